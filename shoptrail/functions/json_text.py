@@ -30,13 +30,13 @@ def read_object(text: Column, schema: StructType) -> Column:
     A string field takes any value: numbers and booleans as written, arrays and objects as JSON text.
     """
     quoted = F.regexp_replace(text, _UP_TO_NEXT_NUMBER, '$1"$2"')
-    return let(_read_sealed(quoted, record(schema, seal=TEXT), _seal(text)), lambda found: found.dropFields("seal"))
+    return let(_read_sealed(quoted, record(schema, seal=TEXT)), lambda found: found.dropFields("seal"))
 
 
 def is_well_formed(text: Column) -> Column:
     """Whether ``text`` is exactly one well-formed JSON value of any type."""
     is_null_literal = text.rlike(r"^[ \t\r\n]*null[ \t\r\n]*\z")
-    return _read_sealed(text, TEXT, _seal(text)).isNotNull() | is_null_literal.eqNullSafe(True)
+    return _read_sealed(text, TEXT).isNotNull() | is_null_literal.eqNullSafe(True)
 
 
 def read_array(array: Column, element: DataType) -> Column:
@@ -55,25 +55,26 @@ def note_opening(text: Column, key: str, note: str) -> Column:
     return F.regexp_replace(text, rf'"{key}"(?<!\\"{key}")\s*+:\s*+(?=([^"]?))', f'"{note}":"$1",$0')
 
 
-def _seal(text: Column) -> Column:
-    return F.xxhash64(text).cast("string")
-
-
-def _read_sealed(text: Column, data_type: DataType, seal: Column) -> Column:
+def _read_sealed(text: Column, data_type: DataType) -> Column:
     """Parse ``text`` as the middle one of three array elements; null unless all three come out in place.
 
     The outer two carry a hash of the text, so the text itself can't supply them.
     """
-    marker = F.concat(F.lit('{"seal":"'), seal, F.lit('"}'))
-    document = F.concat(F.lit('{"values":['), marker, F.lit(","), text, F.lit(","), marker, F.lit("]}"))
-    parsed = F.from_json(document, record(values=ArrayType(data_type), malformed=TEXT), _STRICT)
+    schema = record(values=ArrayType(data_type), malformed=TEXT)
+
+    def read(bound_text: Column) -> Column:
+        seal = F.xxhash64(bound_text).cast("string")
+        marker = F.concat(F.lit('{"seal":"'), seal, F.lit('"}'))
+        document = F.concat(F.lit('{"values":['), marker, F.lit(","), bound_text, F.lit(","), marker, F.lit("]}"))
+
+        def is_marker(value: Column) -> Column:
+            return value == marker if data_type == TEXT else value["seal"] == seal
 
-    def is_marker(value: Column) -> Column:
-        return value == marker if data_type == TEXT else value["seal"] == seal
+        def middle(parsed: Column) -> Column:
+            before, value, after = (F.get(parsed["values"], index) for index in range(3))
+            intact = parsed["malformed"].isNull() & (F.size(parsed["values"]) == 3)
+            return F.when(intact & is_marker(before) & is_marker(after), value)
 
-    def middle(result: Column) -> Column:
-        before, value, after = (F.get(result["values"], index) for index in range(3))
-        intact = result["malformed"].isNull() & (F.size(result["values"]) == 3)
-        return F.when(intact & is_marker(before) & is_marker(after), value)
+        return let(F.from_json(document, schema, _STRICT), middle)
 
-    return let(parsed, middle)
+    return let(text, read)

@@ -15,7 +15,7 @@ from shoptrail.functions.measures import is_event, ratio
 from shoptrail.models.silver import listed_rows
 from shoptrail.operators.ordered import with_next
 from shoptrail.operators.sessions import SESSION_KEY, SLOT_KEY, Measure, session_slots, with_slot
-from shoptrail.runtime import checkpointed, checkpointed_with
+from shoptrail.runtime import staged, staged_with
 from shoptrail.schemas import EVENT_ORDER, LIST_VIEW, PURCHASE
 from shoptrail.settings import SESSION_GAP
 from shoptrail.sources.dataset import read_silver
@@ -36,10 +36,10 @@ def removal_effects(
         {"purchase": F.min("purchase").over(whole_session), "opens": F.col("slot") == F.min("slot").over(whole_session)}
     )
     opens = F.col("opens")
-    slots, totals = checkpointed_with(
+    slots, totals = staged_with(
         slots, sessions=F.count_if(opens), converted=F.count_if(opens & F.col("purchase").isNotNull())
     )
-    steps = checkpointed(_list_steps(events, items, slots, gap))
+    steps = staged(_list_steps(events, items, slots, gap))
 
     is_small = steps.select("source").distinct().count() <= max_dense_lists
     lost = (_conversions_through_dense if is_small else _conversions_through_iterated)(steps)
@@ -104,7 +104,7 @@ def _conversions_through_iterated(steps: DataFrame) -> DataFrame:
     of converting without coming back.
     """
     visits = steps.groupBy("source").agg(F.sum("steps").alias("visits"))
-    chances = checkpointed(
+    chances = staged(
         steps.join(visits, "source").select(
             "source", "target", ratio("steps", "visits").alias("moves"), ratio("conversions", "visits").alias("converts")
         )
@@ -120,7 +120,7 @@ def _conversions_through_iterated(steps: DataFrame) -> DataFrame:
             .where(~F.col("source").eqNullSafe(F.col("item_list_name")))
         )
         merged = advanced.unionByName(walks.where(~under_way)).groupBy("item_list_name", "source").agg(F.sum("mass").alias("mass"))
-        walks, found = checkpointed_with(merged, walking=F.sum(F.when(under_way, F.col("mass"))))
+        walks, found = staged_with(merged, walking=F.sum(F.when(under_way, F.col("mass"))))
         if (found["walking"] or 0) < _NEGLIGIBLE_MASS:
             converted = walks.where(~under_way).select("item_list_name", F.col("mass").alias("conversions"))
             return visits.select(F.col("source").alias("item_list_name")).join(converted, "item_list_name", "left").fillna(0)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.measures import discount_flag
 from shoptrail.learning.logistic import fit_probability, smoothed_log_rate
 from shoptrail.models.journeys import labelled_impressions
-from shoptrail.runtime import checkpointed_with
+from shoptrail.runtime import staged_with
 from shoptrail.sources.dataset import CUTOFF, read_silver
 
 # After this many impressions, a product's own click rate weighs as much as the shop's.
@@ -26,7 +26,7 @@ def predict_clicks(events: DataFrame, items: DataFrame, cutoff: datetime) -> Dat
     shown = labelled_impressions(events, items).select(
         "item_record_id", "item_id", "event_timestamp", "clicked", "clicked_at", "item_list_index", "in_stock", discount_flag()
     )
-    shown, totals = checkpointed_with(shown, shows=F.count_if(is_training), clicks=F.count_if(known_click))
+    shown, totals = staged_with(shown, shows=F.count_if(is_training), clicks=F.count_if(known_click))
     records = shown.where(is_training).groupBy("item_id").agg(F.count("*").alias("shows"), F.count_if(known_click).alias("clicks"))
     # A training row is left out of its own product's record, which would otherwise give its label away.
     described = shown.join(records, "item_id", "left").withColumns(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.measures import count_total, is_event
 from shoptrail.functions.times import utc_date
 from shoptrail.models.silver import item_rows
-from shoptrail.runtime import checkpointed
+from shoptrail.runtime import staged
 from shoptrail.schemas import PURCHASE
 from shoptrail.sources.dataset import read_silver
 
@@ -35,7 +35,7 @@ def forecast_week(demand: DataFrame, start: date) -> DataFrame:
     its own days. The factors are fitted on the whole shop, since most categories sell too little to show theirs.
     """
     offset = F.col("offset")
-    demand = checkpointed(demand.withColumn("offset", F.datediff("day", F.lit(start))))
+    demand = staged(demand.withColumn("offset", F.datediff("day", F.lit(start))))
     shop_days = dict(demand.where(offset < 0).groupBy("offset").agg(F.sum("demand")).collect())
     weights = _day_weights(shop_days)
     factors = _weekday_factors(shop_days, weights)
@@ -72,13 +72,10 @@ def _day_weights(shop_days: dict[int, int]) -> dict[int, float]:
 
 
 def _weekday_factors(shop_days: dict[int, int], weights: dict[int, float]) -> list[float]:
-    """Demand on each of the forecast's weekdays, relative to the mean of the trading days within three of it."""
-    observed, expected = [_PRIOR_PURCHASES] * 7, [_PRIOR_PURCHASES] * 7
-    for day in weights:
-        around = [shop_days[other] for other in range(day - 3, day + 4) if other in weights]
-        observed[day % 7] += shop_days[day]
-        expected[day % 7] += sum(around) / len(around)
-    return [seen / usual for seen, usual in zip(observed, expected, strict=True)]
+    """Demand on each of the forecast's weekdays relative to an average day, over the whole weeks of trade."""
+    starts = [start for start in weights if start % 7 == 0 and all(start + day in weights for day in range(7))]
+    totals = [_PRIOR_PURCHASES + sum(shop_days[start + day] for start in starts) for day in range(7)]
+    return [7 * total / sum(totals) for total in totals]
 
 
 def category_demand_forecast(spark: SparkSession, data_dir: str, start: date = FORECAST_START) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.runtime import checkpointed_with
+from shoptrail.runtime import staged_with
 
 # Just enough to keep the weights finite where a feature separates the classes.
 _REGULARIZATION = 1e-4
@@ -21,7 +21,7 @@ def fit_probability(training: DataFrame, features: Mapping[str, Column], label:
     """
     numeric = {name: feature.cast("double") for name, feature in features.items()}
     table = training.select(label.cast("double").alias("label"), *(value.alias(name) for name, value in numeric.items()))
-    examples, seen = checkpointed_with(table, all=F.count("*"), positive=F.count_if(F.col("label") == 1))
+    examples, seen = staged_with(table, all=F.count("*"), positive=F.count_if(F.col("label") == 1))
     if seen["positive"] in (0, seen["all"]):
         return F.lit((seen["positive"] + 1) / (seen["all"] + 2))
 

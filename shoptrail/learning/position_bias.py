@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.models.journeys import labelled_impressions
-from shoptrail.runtime import checkpointed
+from shoptrail.runtime import staged
 from shoptrail.sources.dataset import read_silver
 
 ITERATIONS = 10
@@ -20,14 +20,14 @@ def fit_position_model(impressions: DataFrame, iterations: int = ITERATIONS) ->
 
     All impressions of a product at one position contribute alike, so the iterations run on their counts.
     """
-    cells = checkpointed(
+    cells = staged(
         impressions.groupBy(F.col("item_list_index").cast("string").alias("position"), F.col("item_id").alias("product")).agg(
             F.count("*").alias("impressions"), F.count_if("clicked").alias("clicks")
         )
     )
     estimates = _reestimate(cells.withColumns(dict.fromkeys(("examination", "appeal"), F.lit(_INITIAL_ESTIMATE))))
     for _ in range(iterations - 1):
-        estimates = checkpointed(estimates)
+        estimates = staged(estimates)
         examination, appeal = _of_kind(estimates, "position", "examination"), _of_kind(estimates, "product", "appeal")
         estimates = _reestimate(cells.join(examination, "position").join(appeal, "product"))
     return estimates

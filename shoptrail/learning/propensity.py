@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.measures import is_event
 from shoptrail.learning.logistic import fit_probability, smoothed_log_rate
 from shoptrail.operators.sessions import first_event, sessions, tally
-from shoptrail.runtime import checkpointed_with
+from shoptrail.runtime import staged_with
 from shoptrail.schemas import CHECKOUT, FUNNEL, PURCHASE
 from shoptrail.sources.dataset import CUTOFF, read_events
 
@@ -40,7 +40,7 @@ def predict_purchases(events: DataFrame, cutoff: datetime) -> DataFrame:
     )
 
     is_training, label = F.col("started_at") < cutoff, F.col("known_orders") > 0
-    described, totals = checkpointed_with(described, sessions=F.count_if(is_training), conversions=F.count_if(label))
+    described, totals = staged_with(described, sessions=F.count_if(is_training), conversions=F.count_if(label))
     features = _features(conversion_rate=(totals["conversions"] + 1) / (totals["sessions"] + 2))
     probability = fit_probability(described.where(is_training), features, label)
     return described.where(~is_training).select(

@@ -14,7 +14,7 @@ from shoptrail.models.silver import product_rows
 from shoptrail.operators.groups import top_per_group
 from shoptrail.operators.incremental import absent_from
 from shoptrail.operators.ordered import with_row_number
-from shoptrail.runtime import checkpointed, checkpointed_with
+from shoptrail.runtime import staged, staged_with
 from shoptrail.schemas import CHECKOUT, PRODUCT_VIEW, PURCHASE
 from shoptrail.sources.dataset import CUTOFF, read_silver
 
@@ -32,16 +32,16 @@ def recommend(events: DataFrame, items: DataFrame, slots: int = 10) -> DataFrame
     they know or the top of the shop, and each ranking is read just deep enough to get past what they have seen.
     """
     interest = F.create_map(*(F.lit(part) for pair in INTEREST.items() for part in pair))[F.col("event_name")]
-    seen = checkpointed(
+    seen = staged(
         product_rows(events.where(is_event(*INTEREST)), items)
         .groupBy("user_id", "item_id")
         .agg(F.max(interest).alias("interest"), F.max(_latest_category()).alias("shown"))
     )
-    products, totals = checkpointed_with(
+    products, totals = staged_with(
         seen.groupBy("item_id").agg(F.sum("interest").alias("popularity"), F.max("shown")["category"].alias("category")),
         popularity=F.sum("popularity"),
     )
-    tastes = checkpointed(
+    tastes = staged(
         seen.join(products, "item_id")
         .groupBy("user_id", "category")
         .agg(F.sum("interest").alias("taste"), F.count("*").alias("products_seen"))

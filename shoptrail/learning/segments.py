@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import is_event
 from shoptrail.operators.sessions import sessions, tally
-from shoptrail.runtime import checkpointed, checkpointed_with
+from shoptrail.runtime import staged, staged_with
 from shoptrail.schemas import FUNNEL
 from shoptrail.sources.dataset import read_events
 
@@ -28,16 +28,21 @@ def assign_segments(profiles: DataFrame, segments: int = 5, seed: int = 1) -> Da
     """
     counts = ["sessions", *STEP_COUNTS]
     point = [F.log1p(name) for name in counts]
-    profiles = checkpointed(profiles)
-    distinct = profiles.groupBy(counts).count().select(array_to_vector(F.array(*point)).alias("features"), "count")
-    distinct, found = checkpointed_with(distinct, points=F.count("*"))
-    if not found["points"]:
-        return profiles.withColumn("segment", F.lit(0))
-
-    model = KMeans(k=segments, seed=seed, weightCol="count", maxIter=100).fit(distinct)
-    centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
+    profiles = staged(profiles)
+    centres = sorted(_centres(profiles.groupBy(F.array(*point).alias("point")).count(), segments, seed), key=sum)
     distances = F.array(*(sum((own - at) ** 2 for own, at in zip(point, centre, strict=True)) for centre in centres))
-    return profiles.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
+    nearest = F.array_position(distances, F.array_min(distances)) - 1 if centres else F.lit(None)
+    return profiles.withColumn("segment", nearest.cast("int"))
+
+
+def _centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
+    points, found = staged_with(points, points=F.count("*"))
+    if found["points"] <= segments:
+        return [row.point for row in points.collect()]
+    # With only the default two seeding steps, a handful of points may yield fewer seeds than segments.
+    k_means = KMeans(k=segments, seed=seed, weightCol="count", initSteps=5, maxIter=100)
+    model = k_means.fit(points.withColumn("features", array_to_vector("point")))
+    return [centre.tolist() for centre in model.clusterCenters()]
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:

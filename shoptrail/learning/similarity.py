@@ -8,7 +8,7 @@ from shoptrail.models.silver import product_rows
 from shoptrail.operators.groups import top_per_group
 from shoptrail.operators.ordered import with_row_number
 from shoptrail.operators.sessions import SESSION_KEY, with_session_number
-from shoptrail.runtime import checkpointed
+from shoptrail.runtime import staged
 from shoptrail.schemas import CHECKOUT, PRODUCT_VIEW, PURCHASE
 from shoptrail.sources.dataset import read_silver
 
@@ -28,7 +28,7 @@ def related_products(events: DataFrame, items: DataFrame, limit: int = 10, conte
     Similarity is that count relative to both products' totals. A product with too few such neighbours is
     topped up with its neighbours' nearest; ``is_direct`` is false for those, and they rank last.
     """
-    direct = checkpointed(_nearest(_co_occurrence(events, items, context).withColumn("is_direct", F.lit(True)), limit))
+    direct = staged(_nearest(_co_occurrence(events, items, context).withColumn("is_direct", F.lit(True)), limit))
     onward = direct.select(
         F.col("item_id").alias("similar_item_id"), F.col("similar_item_id").alias("reached"), F.col("similarity").alias("onward")
     )
@@ -61,7 +61,7 @@ def _co_occurrence(events: DataFrame, items: DataFrame, context: int) -> DataFra
         F.col("item_id").alias("similar_item_id"),
         (context + 1 - F.abs("offset")).alias("closeness"),
     )
-    pairs = checkpointed(
+    pairs = staged(
         placed.join(around, [*SESSION_KEY, "place"])
         .groupBy("item_id", "similar_item_id")
         .agg(F.sum("closeness").alias("together"))

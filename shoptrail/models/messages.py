@@ -3,14 +3,21 @@
 A body is *valid* if it is a JSON object whose ``user_id``, ``event_name`` and ``platform`` are not null and
 whose ``event_timestamp`` is 1 to 17 digits, quoted or not. Unknown names, empty strings and any state of
 ``items`` are accepted: losing an event costs more than keeping an odd one.
+
+Building the large expressions here takes thousands of calls into the JVM. They are cached, so that a stream
+pays for them once and not for every micro-batch.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoptrail.functions import items_text, json_text
-from shoptrail.functions.binding import with_computed
+from shoptrail.functions.binding import let, with_computed
 from shoptrail.functions.numbers import digits
+from shoptrail.functions.times import from_iso_8601
 from shoptrail.schemas import PARAM_SLOTS, SENT_ITEM, record, texts
 
 REQUIRED_TEXTS = ("user_id", "event_name", "platform")
@@ -25,11 +32,7 @@ def decode_deliveries(deliveries: DataFrame, *, with_items: bool = True) -> Data
 
     Items are most of a body, so leaving them out is faster.
     """
-    body = F.col("body")
-    event = json_text.read_object(_noting_items(body), _EVENT_WITH_ITEMS) if with_items else _bare_event(body)
-    not_an_object = F.when(json_text.is_well_formed(body), "not_object").otherwise("not_json")
-    reasons = F.when(F.col("event").isNull(), not_an_object).otherwise(_joined(*_missing_fields()))
-    return with_computed(deliveries, "event", event).withColumn("reasons", reasons)
+    return with_computed(deliveries, "event", _body_event(with_items)).withColumn("reasons", _delivery_reasons())
 
 
 def decode_files(files: DataFrame, *, with_items: bool = True) -> DataFrame:
@@ -38,22 +41,13 @@ def decode_files(files: DataFrame, *, with_items: bool = True) -> DataFrame:
     A file is readable if it is one well-formed JSON object, and valid if it also has a message id and a
     valid body.
     """
-    content = F.col("file_content")
-    text, body = (_noting_items(content), _EVENT_WITH_ITEMS) if with_items else (content, _EVENT)
-    whole = json_text.read_object(text, record(_FILE_HEADER, body=body))
-    parsed = with_computed(files, "_whole", whole)
-    # A body that is no object fails the nested schema, yet leaves the file readable.
-    header = F.coalesce(F.col("_whole").dropFields("body"), json_text.read_object(content, _FILE_HEADER))
-    decoded = _with_header(parsed, header).withColumn("event", F.col("_whole.body")).drop("_whole")
-
-    no_id = F.when(F.col("message_id").isNull(), "message_id")
-    body_faults = F.when(F.col("event").isNull(), "not_object").otherwise(_joined(*_missing_fields()))
-    return decoded.withColumn("reasons", F.when(F.col("is_readable"), _joined(no_id, body_faults)).otherwise("unreadable"))
+    decoded = _with_document(files, _file_document(with_items)).withColumnRenamed("body", "event")
+    return decoded.withColumn("reasons", _file_reasons())
 
 
 def identify_files(files: DataFrame) -> DataFrame:
     """Add only ``is_readable``, ``message_id`` and ``receipt_handle`` to landed files."""
-    return _with_header(files, json_text.read_object(F.col("file_content"), _FILE_HEADER))
+    return _with_document(files, _file_header())
 
 
 def is_valid() -> Column:
@@ -61,11 +55,25 @@ def is_valid() -> Column:
     return F.col("reasons").isNull()
 
 
+@cache
+def is_parse_error() -> Column:
+    """Whether a delivery's body is anything but one well-formed JSON value."""
+    return ~json_text.is_well_formed(F.col("body"))
+
+
+@cache
 def sent_epoch() -> Column:
     """The number in a decoded event's ``event_timestamp``; null unless it is 1 to 17 digits."""
     return digits(F.col("event.event_timestamp"), 17)
 
 
+@cache
+def replay_time() -> Column:
+    """When the sender replayed a decoded event, if it says so in ISO 8601."""
+    return from_iso_8601(F.col("event.replay_timestamp"))
+
+
+@cache
 def items_encoding() -> Column:
     """How a decoded event carries its items: ``array``, ``text``, ``none`` or ``other``."""
     payload = F.col("event.items")
@@ -74,12 +82,14 @@ def items_encoding() -> Column:
     return F.when(payload.isNull(), "none").when(opening == "[", "array").when(opening == "", "text").otherwise("other")
 
 
+@cache
 def item_count() -> Column:
     """The number of a decoded event's items; null if it has no payload or a broken one."""
     payload = F.col("event.items")
     return _by_encoding(F.json_array_length(payload), items_text.count_items(payload))
 
 
+@cache
 def sent_items() -> Column:
     """A decoded event's items in one nested form for both encodings; null without a readable payload."""
     payload = F.col("event.items")
@@ -97,22 +107,50 @@ def _by_encoding(from_array: Column, from_text: Column) -> Column:
     return F.when(encoding == "array", from_array).when(readable_text, from_text)
 
 
-def _bare_event(body: Column) -> Column:
-    return json_text.read_object(body, _EVENT)
+@cache
+def _body_event(with_items: bool) -> Column:
+    return json_text.read_object(*_text_and_event_schema("body", with_items))
+
+
+@cache
+def _file_header() -> Column:
+    return json_text.read_object(F.col("file_content"), _FILE_HEADER)
+
+
+@cache
+def _file_document(with_items: bool) -> Column:
+    text, event = _text_and_event_schema("file_content", with_items)
+    # A body that is no object fails the nested schema, yet leaves the file readable.
+    header_only = let(_file_header(), lambda header: header.withField("body", F.lit(None).cast(event)))
+    return F.coalesce(json_text.read_object(text, record(_FILE_HEADER, body=event)), header_only)
+
+
+def _text_and_event_schema(column: str, with_items: bool) -> tuple[Column, StructType]:
+    if with_items:
+        return json_text.note_opening(F.col(column), "items", "items_opening"), _EVENT_WITH_ITEMS
+    return F.col(column), _EVENT
+
+
+def _with_document(files: DataFrame, document: Column) -> DataFrame:
+    parsed = with_computed(files, "document", document)
+    return parsed.select(*files.columns, F.col("document").isNotNull().alias("is_readable"), "document.*")
 
 
-def _noting_items(text: Column) -> Column:
-    return json_text.note_opening(text, "items", "items_opening")
+@cache
+def _delivery_reasons() -> Column:
+    return _body_faults(if_no_object=F.when(is_parse_error(), "not_json").otherwise("not_object"))
 
 
-def _with_header(files: DataFrame, header: Column) -> DataFrame:
-    parsed = with_computed(files, "_header", header)
-    return parsed.select(*files.columns, F.col("_header").isNotNull().alias("is_readable"), "_header.*")
+@cache
+def _file_reasons() -> Column:
+    faults = _joined(F.when(F.col("message_id").isNull(), "message_id"), _body_faults(if_no_object=F.lit("not_object")))
+    return F.when(F.col("is_readable"), faults).otherwise("unreadable")
 
 
-def _missing_fields() -> list[Column]:
-    absent = [F.when(F.col("event")[name].isNull(), name) for name in REQUIRED_TEXTS]
-    return [F.when(sent_epoch().isNull(), "event_timestamp"), *absent]
+def _body_faults(if_no_object: Column) -> Column:
+    absent = (F.when(F.col("event")[name].isNull(), name) for name in REQUIRED_TEXTS)
+    unfit_fields = _joined(F.when(sent_epoch().isNull(), "event_timestamp"), *absent)
+    return F.when(F.col("event").isNull(), if_no_object).otherwise(unfit_fields)
 
 
 def _joined(*reasons: Column) -> Column:

@@ -1,6 +1,8 @@
 """Silver: one typed row per message, and one flat row per item of it."""
 
+from collections.abc import Callable
 from datetime import UTC, date, datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.binding import with_computed
 from shoptrail.functions.keys import surrogate_key
 from shoptrail.functions.numbers import money, nearest_integer
-from shoptrail.functions.times import from_epoch, from_iso_8601, utc_date
+from shoptrail.functions.times import from_epoch, utc_date
 from shoptrail.models import messages
 from shoptrail.operators.groups import first_per_key
 from shoptrail.schemas import INT, ITEM_FIELDS, MONEY, SILVER_ITEMS, TEXT, TIME
@@ -76,7 +78,7 @@ def silver_events(copies: DataFrame, loaded_at: datetime) -> DataFrame:
         "event_timestamp",
         messages.sent_epoch().alias("event_timestamp_micros"),
         *(f"event.{name}" for name in messages.REQUIRED_TEXTS),
-        from_iso_8601(F.col("event.replay_timestamp")).alias("replay_timestamp"),
+        messages.replay_time().alias("replay_timestamp"),
         F.lit(loaded_at).alias("received_at"),
     )
 
@@ -88,25 +90,7 @@ def silver_items(copies: DataFrame) -> DataFrame:
     needs no shuffle.
     """
     exploded = copies.select("event_id", F.posexplode(messages.sent_items()).alias("index", "item"))
-    as_text = with_computed(exploded, "params", _pivoted(F.col("item.item_params"))).select(
-        "event_id", (F.col("index") + 1).alias("ordinal"), "item.*", "params.*"
-    )
-    converters = {MONEY: money, INT: nearest_integer}
-    typed = as_text.withColumns(
-        {
-            name: convert(F.col(name))
-            for name in (*ITEM_FIELDS.names, *PARAM_KEYS)
-            if (convert := converters.get(SILVER_ITEMS[name].dataType))
-        }
-    )
-    completed = typed.withColumns(
-        {
-            "item_record_id": F.concat_ws("-", "event_id", "ordinal"),
-            "quantity": F.coalesce("quantity", F.lit(1)),
-            "item_list_index": F.coalesce("item_list_index", "ordinal"),
-        }
-    )
-    return completed.selectExpr(*SILVER_ITEMS.names)
+    return with_computed(exploded, "params", _pivoted_params()).select(*_item_columns())
 
 
 def item_ordinal() -> Column:
@@ -141,14 +125,31 @@ def _with_event_time(records: DataFrame, epoch_unit: str) -> DataFrame:
     return records.withColumns({"event_timestamp": time, "reasons": reasons})
 
 
-def _pivoted(params: Column) -> Column:
-    """A struct of the parameter columns. Of several values the textually greatest counts: '9' beats '10'."""
+@cache
+def _item_columns() -> tuple[Column, ...]:
+    """The columns of a silver item, from ``event_id``, ``index``, ``item`` and ``params``."""
+    converters = {MONEY: money, INT: nearest_integer, TEXT: lambda text: text}
+    sent = {name: f"item.{name}" for name in ITEM_FIELDS.names} | {name: f"params.{name}" for name in PARAM_KEYS}
+    columns = {name: converters[SILVER_ITEMS[name].dataType](F.col(path)) for name, path in sent.items()}
+    ordinal = F.col("index") + 1
+    columns |= {
+        "item_record_id": F.concat_ws("-", "event_id", ordinal),
+        "event_id": F.col("event_id"),
+        "quantity": F.coalesce(columns["quantity"], F.lit(1)),
+        "item_list_index": F.coalesce(columns["item_list_index"], ordinal),
+        "in_stock": F.col("params.in_stock"),
+    }
+    return tuple(columns[name].alias(name) for name in SILVER_ITEMS.names)
+
+
+@cache
+def _pivoted_params() -> Column:
+    """A struct of an item's parameter columns. Of several values the textually greatest counts: '9' beats '10'."""
 
-    def under(keys: tuple[str, ...]) -> Column:
-        return F.filter(params, lambda param: param["key"].isin(*keys))
+    def greatest(keys: tuple[str, ...], value: Callable[[Column], Column]) -> Column:
+        return F.array_max(F.transform("item.item_params", lambda param: F.when(param["key"].isin(*keys), value(param))))
 
-    stock_levels = F.transform(under(("in_stock",)), lambda param: nearest_integer(param["value"]["int_value"]))
     return F.struct(
-        F.array_max(stock_levels).alias("in_stock"),
-        *(F.array_max(F.transform(under(keys), messages.param_value)).alias(name) for name, keys in PARAM_KEYS.items()),
+        greatest(("in_stock",), lambda param: nearest_integer(param["value"]["int_value"])).alias("in_stock"),
+        *(greatest(keys, messages.param_value).alias(name) for name, keys in PARAM_KEYS.items()),
     )

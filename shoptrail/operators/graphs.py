@@ -1,13 +1,13 @@
 """Graph algorithms as joins and aggregates over an edge table.
 
 No node's neighbours are ever collected, so a hub costs no more than any hot key of an aggregate. Progress is
-checkpointed, which keeps plans short and survives the loss of executors.
+written to the shared folder, which keeps plans short and survives the loss of executors.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.runtime import checkpointed, checkpointed_with
+from shoptrail.runtime import staged, staged_with
 
 _STEPS_PER_CHECKPOINT = 6
 
@@ -19,20 +19,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the lowest hash. A fresh hash per pass shrinks even a long chain by a constant factor each time
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    edges = checkpointed(edges.toDF("a", "b").distinct())
+    edges = staged(edges.toDF("a", "b").distinct())
     labels = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("label", F.col("node"))
     renamings = []
     edges = edges.where(F.col("a") != F.col("b"))
     while not edges.isEmpty():
-        renaming = checkpointed(_lowest_neighbours(edges, seed=len(renamings)))
+        renaming = staged(_lowest_neighbours(edges, seed=len(renamings)))
         renamings.append(renaming)
-        edges = checkpointed(_contracted(edges, renaming))
+        edges = staged(_contracted(edges, renaming))
 
     # Later renamings are smaller, so composing from the last keeps the total work linear.
     combined = None
     for renaming in reversed(renamings):
         combined = renaming if combined is None else _relabelled(renaming, combined)
-    labels = checkpointed(labels if combined is None else _relabelled(labels, combined))
+    labels = staged(labels if combined is None else _relabelled(labels, combined))
     return labels.join(labels.groupBy("label").agg(F.min("node").alias("component")), "label").select("node", "component")
 
 
@@ -75,14 +75,14 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
         "source", "target", (F.col("weight") / F.col("out_weight") * damping).alias("share"), F.lit(False).alias("is_stay")
     )
     # A link without weight from each node to itself keeps it in every step, and carries its previous mass.
-    links = checkpointed(followed.union(nodes.select("node", "node", F.lit(0.0), F.lit(True))))
+    links = staged(followed.union(nodes.select("node", "node", F.lit(0.0), F.lit(True))))
 
     state, jump = links.where("is_stay").select(F.col("source").alias("node"), F.lit(1.0).alias("mass")), 1 - damping
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
             state = _walk(links, state, jump)
         moved = F.col("mass") - F.col("previous")
-        state, found = checkpointed_with(state, total=F.sum("mass"), largest_move=F.max(F.abs(moved)), drift=F.avg(moved))
+        state, found = staged_with(state, total=F.sum("mass"), largest_move=F.max(F.abs(moved)), drift=F.avg(moved))
         if not found["total"] or found["largest_move"] <= jump * tolerance / 2:
             return state.select("node", (F.col("mass") / F.lit(found["total"])).alias("score"))
         jump -= found["drift"]

@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.json_text import is_well_formed
 from shoptrail.functions.times import folder_date, utc_date
 from shoptrail.models import messages
 from shoptrail.operators.ordered import with_row_number
@@ -27,7 +26,7 @@ def land(store: Store, deliveries: DataFrame, load: Load, landed_at: datetime |
     """
     landed = deliveries.withColumns(
         {
-            "parse_error": ~is_well_formed(F.col("body")),
+            "parse_error": messages.is_parse_error(),
             "ingest_date": utc_date(F.lit(landed_at) if landed_at else "received_at"),
             "load_id": F.lit(load.id),
         }

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.binding import with_computed
 from shoptrail.functions.numbers import digits, exact_integer
-from shoptrail.functions.times import from_iso_8601
 from shoptrail.models import messages
 from shoptrail.operators.groups import first_per_key
 from shoptrail.schemas import ITEM_FIELDS
@@ -23,7 +22,7 @@ def envelopes(deliveries: DataFrame) -> DataFrame:
         F.when(parse_error, F.col("body")).alias("raw_body"),
         messages.sent_epoch().alias("event_timestamp_micros"),
         *(f"event.{name}" for name in messages.REQUIRED_TEXTS),
-        from_iso_8601(F.col("event.replay_timestamp")).alias("replay_timestamp"),
+        messages.replay_time().alias("replay_timestamp"),
         F.timestamp_millis(digits(attributes["SentTimestamp"], 14)).alias("sent_at"),
         digits(attributes["ApproximateReceiveCount"], 9).cast("int").alias("receive_count"),
         F.col("message_attributes")["app_build"]["StringValue"].alias("app_build"),

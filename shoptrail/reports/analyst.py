@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from shoptrail.models.facts import listed_items, listed_items_from_silver
 from shoptrail.schemas import LAYER_TABLES
 from shoptrail.sources.dataset import read_optional_table, read_silver
-from shoptrail.sources.store import Store
 
 ENGAGEMENT_VIEW = "list_items_engagement"
 QUERYABLE_TABLES = (*LAYER_TABLES["silver"], *LAYER_TABLES["gold"])
@@ -33,11 +32,16 @@ class MissingParameter(ValueError):
     """A statement uses a ``:name`` for which no value was given."""
 
 
-def register_store(store: Store) -> None:
-    """Make the store's silver and gold tables and the engagement view available to SQL, as they are now."""
-    tables = {name: store.read(name) for name in QUERYABLE_TABLES}
-    tables[ENGAGEMENT_VIEW] = listed_items(tables["fact_events"], tables["fact_event_items"])
-    for name, rows in tables.items():
+def register_tables(tables: Mapping[str, DataFrame]) -> None:
+    """Make the silver and gold tables available to SQL by name, with the engagement view over them.
+
+    The view reads the stored facts, or builds them from silver as long as there are none.
+    """
+    if tables["fact_events"].inputFiles():
+        view = listed_items(tables["fact_events"], tables["fact_event_items"])
+    else:
+        view = listed_items_from_silver(tables["silver_events"], tables["silver_items"], datetime.now(UTC))
+    for name, rows in {**tables, ENGAGEMENT_VIEW: view}.items():
         rows.createOrReplaceTempView(name)
 
 
@@ -82,8 +86,7 @@ def adhoc_sql(
     spark: SparkSession, data_dir: str, statement: str | None = None, parameters: Mapping[str, Any] | None = None
 ) -> DataFrame:
     """Run a statement on the folder's silver and gold tables; without one, total the iOS purchases by brand."""
-    for name in QUERYABLE_TABLES:
-        read_optional_table(spark, data_dir, name).createOrReplaceTempView(name)
+    register_tables({name: read_optional_table(spark, data_dir, name) for name in QUERYABLE_TABLES})
     if statement is None:
         return run_sql(spark, BRAND_TOTALS, IOS_PURCHASES if parameters is None else parameters)
     return run_sql(spark, statement, parameters or {})

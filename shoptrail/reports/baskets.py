@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.models.journeys import products_on
 from shoptrail.operators.graphs import connected_components
-from shoptrail.runtime import checkpointed
+from shoptrail.runtime import staged
 from shoptrail.schemas import PURCHASE
 from shoptrail.sources.dataset import read_silver
 
@@ -21,7 +21,7 @@ def association_rules(baskets: DataFrame) -> DataFrame:
     that way is the one basket they may have missed looked up.
     """
     sizes = baskets.groupBy("event_id").agg(F.count("*").alias("size"))
-    members = checkpointed(baskets.join(sizes, "event_id").withColumn("basket", F.struct("size", "event_id")))
+    members = staged(baskets.join(sizes, "event_id").withColumn("basket", F.struct("size", "event_id")))
     products = members.groupBy("item_id").agg(F.count("*").alias("baskets"), F.max("basket").alias("largest"))
     prefixes = (
         members.join(products, "item_id")
@@ -53,7 +53,7 @@ def association_rules(baskets: DataFrame) -> DataFrame:
 
 def product_families(baskets: DataFrame) -> DataFrame:
     """Group products that chains of shared baskets connect. A family is named after its smallest product."""
-    members = checkpointed(baskets)
+    members = staged(baskets)
     # Linking each product to its basket's smallest connects the same families as linking every pair.
     hubs = members.groupBy("event_id").agg(F.min("item_id").alias("hub"))
     families = connected_components(members.join(hubs, "event_id").select("item_id", "hub"))

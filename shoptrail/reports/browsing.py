@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.models.journeys import product_moves, products_on
 from shoptrail.operators.graphs import pagerank
 from shoptrail.operators.groups import top_per_group
-from shoptrail.runtime import checkpointed
+from shoptrail.runtime import staged
 from shoptrail.schemas import PRODUCT_VIEW
 from shoptrail.sources.dataset import read_silver
 
@@ -20,7 +20,7 @@ def commonest_moves(events: DataFrame, items: DataFrame, limit: int = 5) -> Data
 
 def browsing_centrality(events: DataFrame, items: DataFrame) -> DataFrame:
     """Every viewed product's PageRank over the moves between products, and the number of moves into it."""
-    moves = checkpointed(product_moves(events, items).toDF("source", "target", "weight"))
+    moves = staged(product_moves(events, items).toDF("source", "target", "weight"))
     viewed = products_on(events, items, PRODUCT_VIEW).select(F.col("item_id").alias("node")).distinct()
     arrivals = moves.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("in_weight"))
     scores = pagerank(viewed, moves).join(arrivals, "node", "left")

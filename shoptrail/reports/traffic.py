@@ -60,14 +60,14 @@ def totals_by_day(events: DataFrame, items: DataFrame, gap: timedelta = SESSION_
 
 def totals_by_hour_of_week(events: DataFrame) -> DataFrame:
     """Events, orders and users per weekday (Monday is 1) and hour; nulls mark the subtotals and the total."""
-    timed = events.withColumns(
-        {"weekday": F.weekday(utc_date("event_timestamp")) + 1, "event_hour": utc_hour("event_timestamp")}
-    )
-    return timed.cube("weekday", "event_hour").agg(
-        F.count("*").alias("events"),
-        F.count_if(is_event(PURCHASE)).alias("orders"),
-        F.count_distinct("user_id").alias("users"),
+    weekday = (F.weekday(utc_date("event_timestamp")) + 1).alias("weekday")
+    per_user = events.groupBy(weekday, utc_hour("event_timestamp").alias("event_hour"), "user_id").agg(
+        F.count("*").alias("events"), F.count_if(is_event(PURCHASE)).alias("orders")
     )
+    totals = [*(count_total(name).alias(name) for name in ("events", "orders")), F.count_distinct("user_id").alias("users")]
+    groups = per_user.groupingSets([["weekday", "event_hour"], ["weekday"], ["event_hour"]], "weekday", "event_hour")
+    # As a grouping set, the total would be missing when there are no events.
+    return groups.agg(*totals).unionByName(per_user.agg(*totals), allowMissingColumns=True)
 
 
 def event_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from shoptrail.functions.times import monday_of, utc_date
 from shoptrail.operators.groups import exact_percentiles
 from shoptrail.operators.sessions import Measure, sessions
 from shoptrail.operators.trailing import trailing_users
-from shoptrail.runtime import checkpointed
+from shoptrail.runtime import staged
 from shoptrail.schemas import MONEY_TOTAL, PURCHASE
 from shoptrail.settings import SESSION_GAP
 from shoptrail.sources.dataset import read_events, read_silver, read_table
@@ -67,7 +67,7 @@ def score_buyers(events: DataFrame, items: DataFrame) -> DataFrame:
         .groupBy("event_id", "user_id", "event_timestamp")
         .agg(F.sum(line_amount()).alias("amount"))
     )
-    buyers = checkpointed(
+    buyers = staged(
         orders.groupBy("user_id").agg(
             F.max("event_timestamp").alias("last_purchase_at"),
             F.count("*").alias("orders"),

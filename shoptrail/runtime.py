@@ -19,6 +19,10 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split the hot keys of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load compiles a few hundred classes. With the default of 100, each load compiles them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every column triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Lets Spark drop checkpoints that a long-running stream no longer refers to.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
@@ -57,10 +61,22 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpointed_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``checkpointed`` rows, and aggregates of them that are gathered on the way."""
+def staged(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as Parquet to a new place in the shared folder, and read them back.
+
+    Loops must use this instead of ``checkpointed``. A checkpoint inherits the size estimate of its plan, and
+    joins multiply estimates, so after a dozen passes the number is long enough to stall the optimizer.
+    """
+    spark = rows.sparkSession
+    folder = new_work_folder(spark, "staged")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def staged_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``staged`` rows, and aggregates of them that are gathered on the way."""
     observation = Observation()
-    kept = checkpointed(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    kept = staged(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
     return kept, observation.get
 
 

@@ -1,4 +1,8 @@
-"""A data folder: one Parquet file or folder per table, named ``<table>.parquet``."""
+"""The data folder that a query reads.
+
+It holds one Parquet file or folder per table, named ``<table>.parquet``. The root of a store serves as well,
+with its landed deliveries standing for the queue.
+"""
 
 from datetime import UTC, datetime
 
@@ -8,7 +12,7 @@ from pyspark.sql import functions as F
 from shoptrail.runtime import new_work_folder
 from shoptrail.schemas import TABLES
 from shoptrail.sources import folders
-from shoptrail.sources.store import Store
+from shoptrail.sources.store import Store, is_store
 from shoptrail.sources.tables import empty_table
 
 # The default moment at which a folder's history is divided into an earlier and a later part: two loads for
@@ -18,13 +22,19 @@ CUTOFF = datetime(2024, 2, 12, tzinfo=UTC)
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the folder, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(_path(data_dir, name))
+    if not is_store(spark, data_dir):
+        return spark.read.schema(TABLES[name]).parquet(_path(data_dir, name))
+    if name == "bronze_files":
+        return empty_table(spark, TABLES[name])
+    return Store(spark, data_dir).read("bronze" if name == "queue_messages" else name).selectExpr(*TABLES[name].names)
 
 
 def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like ``read_table``, but a table that doesn't exist yet is empty."""
-    if folders.exists(spark, _path(data_dir, name)):
+    """Like ``read_table``, but a table that doesn't exist yet is empty. The folder itself must exist."""
+    if folders.exists(spark, _path(data_dir, name)) or is_store(spark, data_dir):
         return read_table(spark, data_dir, name)
+    if not folders.exists(spark, data_dir):
+        raise FileNotFoundError(f"no such data folder: {data_dir}")
     return empty_table(spark, TABLES[name])
 
 

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterator
 from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
@@ -28,19 +29,24 @@ def create(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def data_entries(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names in a folder, without markers and unfinished writes; none if it is missing."""
+def data_entries(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names in a folder, without markers and unfinished writes; none if it is missing."""
     file_system, location = resolve(spark, path)
-    if not file_system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    if file_system.exists(location):
+        listing = file_system.listStatusIterator(location)
+        while listing.hasNext():
+            if not (name := listing.next().getPath().getName()).startswith(("_", ".")):
+                yield name
 
 
 def has_data(spark: SparkSession, path: str) -> bool:
     """Whether a folder holds anything but markers and unfinished writes."""
-    file_system, pattern = resolve(spark, f"{path}/[^_.]*")
-    return bool(file_system.globStatus(pattern))
+    return any(data_entries(spark, path))
+
+
+def literal(path: str) -> str:
+    """A path escaped for Spark's readers, which would take brackets and stars in it for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
 def new_stamp() -> str:
@@ -50,7 +56,7 @@ def new_stamp() -> str:
 
 def stamps(spark: SparkSession, path: str) -> list[str]:
     """The names from ``new_stamp`` in a folder, newest first."""
-    return [name for name in reversed(data_entries(spark, path)) if _STAMP.fullmatch(name)]
+    return sorted(filter(_STAMP.fullmatch, data_entries(spark, path)), reverse=True)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

@@ -36,6 +36,11 @@ class Load:
     on_written: Callable[[str], None] = field(default=lambda table: None)
 
 
+def is_store(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is the root of a store."""
+    return folders.exists(spark, f"{path}/bronze/deliveries")
+
+
 class Store:
     """The bronze, silver and gold tables under ``root``. One job at a time may write to a store.
 

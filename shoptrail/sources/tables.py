@@ -50,7 +50,7 @@ class Table:
         """The rows as of now; none if the folder is missing."""
         if self.is_new():
             return empty_table(self.spark, self.schema)
-        rows = self.spark.read.load(self.path, self.file_format, self.schema, **self.options)
+        rows = self.spark.read.load(folders.literal(self.path), self.file_format, self.schema, **self.options)
         return rows.selectExpr(*self.schema.names)
 
     def append(self, rows: DataFrame) -> int:
@@ -112,7 +112,7 @@ class LoadTable:
     def read(self, load_ids: Collection[str] | None = None) -> DataFrame:
         """The rows of the given loads, or all rows."""
         paths = [self.path] if load_ids is None else [self._folder(load_id) for load_id in load_ids]
-        if written := [path for path in paths if folders.has_data(self.spark, path)]:
+        if written := [folders.literal(path) for path in paths if folders.has_data(self.spark, path)]:
             rows = self.spark.read.schema(self.schema).parquet(*written).selectExpr(*self.schema.names)
         else:
             rows = empty_table(self.spark, self.schema)

@@ -8,12 +8,13 @@ import threading
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from shoptrail.catalog import all_queries
-from shoptrail.plans.medallion import run_batch
+from shoptrail.plans.medallion import repair_gold, run_batch
 from shoptrail.plans.metrics import MetricsLayer
-from shoptrail.reports.analyst import MissingParameter, adhoc_sql
+from shoptrail.reports.analyst import adhoc_sql
 from shoptrail.runtime import build_session
 from shoptrail.settings import DEFAULTS, LAYERS, LOOKBACK_DAYS, MICROS_PER_UNIT, Settings
 from shoptrail.sources.dataset import read_silver
@@ -28,7 +29,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shoptrail").setLevel(logging.INFO)
-    args.run(args)
+    try:
+        args.run(args)
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
+        raise SystemExit(f"shoptrail: {error}") from error
 
 
 def _load(args: argparse.Namespace) -> None:
@@ -52,6 +56,10 @@ def _stream(args: argparse.Namespace) -> None:
             stop_after_batch(query)
 
 
+def _repair(args: argparse.Namespace) -> None:
+    repair_gold(Store(build_session(), args.store), Settings(session_gap=timedelta(minutes=args.session_gap_minutes)))
+
+
 def _metrics(args: argparse.Namespace) -> None:
     spark = build_session()
     events, items = read_silver(spark, args.store)
@@ -65,10 +73,7 @@ def _query(args: argparse.Namespace) -> None:
 
 
 def _sql(args: argparse.Namespace) -> None:
-    try:
-        _deliver(adhoc_sql(build_session(), args.data, args.statement, dict(args.param)), args)
-    except MissingParameter as error:
-        raise SystemExit(f"{error}; pass it with --param NAME VALUE") from error
+    _deliver(adhoc_sql(build_session(), args.data, args.statement, dict(args.param)), args)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -88,12 +93,14 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    loading = argparse.ArgumentParser(add_help=False)
-    loading.add_argument("--store", required=True, help="root folder of the layers")
+    writing = argparse.ArgumentParser(add_help=False)
+    writing.add_argument("--store", required=True, help="root folder of the layers")
+    writing.add_argument("--session-gap-minutes", type=float, default=DEFAULTS.session_gap / timedelta(minutes=1))
+
+    loading = argparse.ArgumentParser(add_help=False, parents=[writing])
     loading.add_argument("--inbox", required=True, help="folder with files of queue deliveries")
     loading.add_argument("--format", choices=("parquet", "json"), default="parquet", help="of the inbox files")
     loading.add_argument("--layer", choices=LAYERS, default=DEFAULTS.target_layer, help="the last layer to write")
-    loading.add_argument("--session-gap-minutes", type=float, default=DEFAULTS.session_gap / timedelta(minutes=1))
     loading.add_argument("--epoch-unit", choices=tuple(MICROS_PER_UNIT), default=DEFAULTS.epoch_unit)
 
     reading = argparse.ArgumentParser(add_help=False)
@@ -116,6 +123,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--once", action="store_true", help="load what is there, then stop")
     stream.set_defaults(run=_stream)
 
+    repair = commands.add_parser("repair", parents=[writing], help="hold gold against all of silver and mend it")
+    repair.set_defaults(run=_repair)
+
     metrics = commands.add_parser("metrics", help="refresh a store's list and product metrics")
     metrics.add_argument("--store", required=True)
     metrics.add_argument("--received-from", type=datetime.fromisoformat, help="only list days changed since then")

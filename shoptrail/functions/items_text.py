@@ -10,6 +10,7 @@ Nothing in this form is quoted or escaped, so only brackets and keys give it str
 Each level is rewritten as JSON with string values and handed to ``from_json``.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -52,8 +53,17 @@ def count_items(text: Column) -> Column:
 
 def read_items(text: Column) -> Column:
     """The items of an unbroken text, as an array of ``SENT_ITEM``."""
+    return _items(text, _params)
+
+
+def read_items_counting_params(text: Column) -> Column:
+    """Like ``read_items`` at half the cost, with ``item_params`` holding only their number."""
+    return _items(text, lambda params: F.size(_objects(params)))
+
+
+def _items(text: Column, read_params: Callable[[Column], Column]) -> Column:
     items = _records(_trimmed(text), texts(*SENT_ITEM.names))
-    return F.transform(items, lambda item: item.withField("item_params", _params(item["item_params"])))
+    return F.transform(items, lambda item: item.withField("item_params", read_params(item["item_params"])))
 
 
 def _trimmed(text: Column) -> Column:

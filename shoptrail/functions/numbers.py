@@ -2,8 +2,9 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from shoptrail.schemas import MONEY
+from shoptrail.schemas import INT, MONEY, TEXT
 
 _DECIMAL = r"^\s*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,4})?\s*\z"
 
@@ -26,3 +27,10 @@ def money(text: Column) -> Column:
 def nearest_integer(text: Column) -> Column:
     """The nearest 32-bit integer; halves go to the even one."""
     return F.when(text.rlike(_DECIMAL), F.bround(text.try_cast("decimal(38,27)")).try_cast("int"))
+
+
+def read_as(text: Column, data_type: DataType) -> Column:
+    """Sent text as a value for a silver column of ``data_type``."""
+    if data_type == TEXT:
+        return text
+    return {MONEY: money, INT: nearest_integer}[data_type](text)

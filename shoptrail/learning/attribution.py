@@ -4,6 +4,7 @@ Each session is a path from its start, through the lists it saw before its first
 lost. A list's removal effect is the share of conversion that is lost if entering the list means lost.
 """
 
+import math
 from datetime import timedelta
 
 import numpy as np
@@ -45,7 +46,8 @@ def removal_effects(
     lost = (_conversions_through_dense if is_small else _conversions_through_iterated)(steps)
     # A chain fitted to whole paths converts exactly as often as the paths did.
     converted, sessions = F.lit(totals["converted"]), F.lit(totals["sessions"])
-    through = F.least("conversions", converted)
+    is_on_every_path = F.col("conversions") > converted * (1 - _NEGLIGIBLE_MASS)
+    through = F.when(is_on_every_path, converted).otherwise(F.col("conversions"))
     effect = ratio(through, converted)
     return lost.select(
         "item_list_name",
@@ -56,7 +58,10 @@ def removal_effects(
 
 
 def _list_steps(events: DataFrame, items: DataFrame, slots: DataFrame, gap: timedelta) -> DataFrame:
-    """Count the ``steps`` from one list to the next. A null target ends a path, in ``conversions`` of them well."""
+    """Count the ``steps`` from one list to the next.
+
+    A null target is the end of a path, and ``conversions`` counts the paths that end in a purchase.
+    """
     list_views = (
         listed_rows(events.where(is_event(LIST_VIEW)), items)
         .groupBy("user_id", *EVENT_ORDER)
@@ -103,27 +108,27 @@ def _conversions_through_iterated(steps: DataFrame) -> DataFrame:
     A path has one last visit to a list, so the conversions that pass the list are its visits times the chance
     of converting without coming back.
     """
-    visits = steps.groupBy("source").agg(F.sum("steps").alias("visits"))
-    chances = staged(
-        steps.join(visits, "source").select(
-            "source", "target", ratio("steps", "visits").alias("moves"), ratio("conversions", "visits").alias("converts")
-        )
-    )
-    # Mass with a null source has converted.
-    walks = visits.select(F.col("source").alias("item_list_name"), "source", F.col("visits").cast("double").alias("mass"))
-    under_way = F.col("source").isNotNull()
-    while True:
-        chance = F.when(F.col("target").isNull(), F.col("converts")).otherwise(F.col("moves"))
+    visits = steps.groupBy("source").agg(F.sum("steps").cast("double").alias("visits"))
+    # Of the steps that end a path, only those that convert are followed.
+    followed = F.when(F.col("target").isNull(), F.col("conversions")).otherwise(F.col("steps"))
+    chances = staged(steps.join(visits, "source").select("source", "target", ratio(followed, "visits").alias("chance")))
+
+    starts = visits.select(F.col("source").alias("item_list_name"), "source", F.col("visits").alias("mass"))
+    has_converted = F.col("source").isNull()
+    walks, still_walking = starts, math.inf
+    while still_walking > _NEGLIGIBLE_MASS:
         advanced = (
             walks.join(chances, "source")
-            .select("item_list_name", F.col("target").alias("source"), (F.col("mass") * chance).alias("mass"))
+            .select("item_list_name", F.col("target").alias("source"), (F.col("mass") * F.col("chance")).alias("mass"))
             .where(~F.col("source").eqNullSafe(F.col("item_list_name")))
+            .unionByName(walks.where(has_converted))
+            .groupBy("item_list_name", "source")
+            .agg(F.sum("mass").alias("mass"))
         )
-        merged = advanced.unionByName(walks.where(~under_way)).groupBy("item_list_name", "source").agg(F.sum("mass").alias("mass"))
-        walks, found = staged_with(merged, walking=F.sum(F.when(under_way, F.col("mass"))))
-        if (found["walking"] or 0) < _NEGLIGIBLE_MASS:
-            converted = walks.where(~under_way).select("item_list_name", F.col("mass").alias("conversions"))
-            return visits.select(F.col("source").alias("item_list_name")).join(converted, "item_list_name", "left").fillna(0)
+        walks, found = staged_with(advanced, walking=F.sum(F.when(~has_converted, F.col("mass"))))
+        still_walking = found["walking"] or 0
+    converted = walks.where(has_converted).select("item_list_name", F.col("mass").alias("conversions"))
+    return starts.select("item_list_name").join(converted, "item_list_name", "left").fillna(0)
 
 
 def markov_list_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

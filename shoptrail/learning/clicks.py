@@ -14,6 +14,8 @@ from shoptrail.sources.dataset import CUTOFF, read_silver
 # After this many impressions, a product's own click rate weighs as much as the shop's.
 _PRIOR_IMPRESSIONS = 50
 
+_KEPT_COLUMNS = ("item_record_id", "item_id", "event_timestamp", "clicked", "clicked_at", "item_list_index", "in_stock")
+
 
 def predict_clicks(events: DataFrame, items: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from the events before ``cutoff``, and give each later impression its outcome and a probability.
@@ -23,18 +25,20 @@ def predict_clicks(events: DataFrame, items: DataFrame, cutoff: datetime) -> Dat
     is_training = F.col("event_timestamp") < cutoff
     # A click after the cutoff is unknown to training, even if its impression came before.
     known_click = (F.col("clicked_at") < cutoff).eqNullSafe(True)
-    shown = labelled_impressions(events, items).select(
-        "item_record_id", "item_id", "event_timestamp", "clicked", "clicked_at", "item_list_index", "in_stock", discount_flag()
-    )
+    shown = labelled_impressions(events, items).select(*_KEPT_COLUMNS, discount_flag())
     shown, totals = staged_with(shown, shows=F.count_if(is_training), clicks=F.count_if(known_click))
-    records = shown.where(is_training).groupBy("item_id").agg(F.count("*").alias("shows"), F.count_if(known_click).alias("clicks"))
+    records = (
+        shown.where(is_training)
+        .groupBy("item_id")
+        .agg(F.count("*").alias("shows"), F.count_if(known_click).alias("clicks"))
+    )
     # A training row is left out of its own product's record, which would otherwise give its label away.
     described = shown.join(records, "item_id", "left").withColumns(
         {"shows": F.col("shows") - is_training.cast("int"), "clicks": F.col("clicks") - known_click.cast("int")}
     )
     features = _features(click_rate=(totals["clicks"] + 1) / (totals["shows"] + 2))
-    probability = fit_probability(described.where(is_training), features, known_click)
-    return described.where(~is_training).select("item_record_id", "item_id", "clicked", probability.alias("probability"))
+    probability = fit_probability(described.where(is_training), features, known_click).alias("probability")
+    return described.where(~is_training).select("item_record_id", "item_id", "clicked", probability)
 
 
 def _features(click_rate: float) -> dict[str, Column]:

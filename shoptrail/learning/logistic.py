@@ -20,14 +20,14 @@ def fit_probability(training: DataFrame, features: Mapping[str, Column], label:
     outcomes occur in training, it is their smoothed base rate.
     """
     numeric = {name: feature.cast("double") for name, feature in features.items()}
-    table = training.select(label.cast("double").alias("label"), *(value.alias(name) for name, value in numeric.items()))
+    table = training.withColumns({"label": label.cast("double"), **numeric}).select("label", *numeric)
     examples, seen = staged_with(table, all=F.count("*"), positive=F.count_if(F.col("label") == 1))
     if seen["positive"] in (0, seen["all"]):
         return F.lit((seen["positive"] + 1) / (seen["all"] + 2))
 
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
     model = LogisticRegression(regParam=_REGULARIZATION, tol=1e-4).fit(vectors)
-    terms = (value * float(weight) for value, weight in zip(numeric.values(), model.coefficients.toArray(), strict=True))
+    terms = (value * weight for value, weight in zip(numeric.values(), model.coefficients.tolist(), strict=True))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 

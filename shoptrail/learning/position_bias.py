@@ -20,11 +20,9 @@ def fit_position_model(impressions: DataFrame, iterations: int = ITERATIONS) ->
 
     All impressions of a product at one position contribute alike, so the iterations run on their counts.
     """
-    cells = staged(
-        impressions.groupBy(F.col("item_list_index").cast("string").alias("position"), F.col("item_id").alias("product")).agg(
-            F.count("*").alias("impressions"), F.count_if("clicked").alias("clicks")
-        )
-    )
+    cell = [F.col("item_list_index").cast("string").alias("position"), F.col("item_id").alias("product")]
+    counts = [F.count("*").alias("impressions"), F.count_if("clicked").alias("clicks")]
+    cells = staged(impressions.groupBy(cell).agg(*counts))
     estimates = _reestimate(cells.withColumns(dict.fromkeys(("examination", "appeal"), F.lit(_INITIAL_ESTIMATE))))
     for _ in range(iterations - 1):
         estimates = staged(estimates)
@@ -44,7 +42,9 @@ def _reestimate(cells: DataFrame) -> DataFrame:
         chance = F.try_divide(F.col(own) * (1 - F.col(other)), 1 - F.col(own) * F.col(other))
         return F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("key_value"), F.zeroifnull(chance).alias("chance"))
 
-    sides = F.array(despite_no_click("position", "examination", "appeal"), despite_no_click("product", "appeal", "examination"))
+    sides = F.array(
+        despite_no_click("position", "examination", "appeal"), despite_no_click("product", "appeal", "examination")
+    )
     expected = F.col("clicks") + (F.col("impressions") - F.col("clicks")) * F.col("chance")
     return (
         cells.select("impressions", "clicks", F.inline(sides))

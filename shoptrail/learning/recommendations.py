@@ -6,7 +6,7 @@ turns to a product is therefore modelled as their taste for its category times i
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import is_event
@@ -24,6 +24,8 @@ INTEREST = {PRODUCT_VIEW: 1, CHECKOUT: 2, PURCHASE: 3}
 # After this much interest of their own, a user's taste weighs as much as that of all users.
 _PRIOR_INTEREST = 3.0
 
+_RANKS_PER_BLOCK = 1_000
+
 
 def recommend(events: DataFrame, items: DataFrame, slots: int = 10) -> DataFrame:
     """For each user who viewed, checked out or bought anything, the ``slots`` likeliest products new to them.
@@ -31,48 +33,62 @@ def recommend(events: DataFrame, items: DataFrame, slots: int = 10) -> DataFrame
     Users are never paired with the whole catalogue. A user's best products lie among the top of a category
     they know or the top of the shop, and each ranking is read just deep enough to get past what they have seen.
     """
-    interest = F.create_map(*(F.lit(part) for pair in INTEREST.items() for part in pair))[F.col("event_name")]
-    seen = staged(
-        product_rows(events.where(is_event(*INTEREST)), items)
+    seen = staged(_interactions(events, items))
+    per_product = seen.groupBy("item_id").agg(
+        F.sum("interest").alias("popularity"), F.max("last_shown")["category"].alias("category")
+    )
+    products, totals = staged_with(per_product, popularity=F.sum("popularity"))
+    tastes = staged(_tastes(seen, products))
+    users = tastes.groupBy("user_id").agg(*(F.sum(name).alias(name) for name in ("taste", "products_seen")))
+
+    from_categories = _leaders(tastes, products, ["category"], slots)
+    from_shop = _leaders(users.withColumn("affinity", F.lit(0.0)), products, [], slots)
+    shop_affinity = _PRIOR_INTEREST / (totals["popularity"] or 1)
+    candidates = (
+        absent_from(seen, from_categories.union(from_shop), ["user_id", "item_id"])
         .groupBy("user_id", "item_id")
-        .agg(F.max(interest).alias("interest"), F.max(_latest_category()).alias("shown"))
+        .agg(F.max((F.col("affinity") + shop_affinity) * F.col("popularity")).alias("weight"))
     )
-    products, totals = staged_with(
-        seen.groupBy("item_id").agg(F.sum("interest").alias("popularity"), F.max("shown")["category"].alias("category")),
-        popularity=F.sum("popularity"),
+    best = top_per_group(candidates, ["user_id"], [F.desc("weight"), "item_id"], slots, "slot")
+    score = F.col("weight") / (F.col("taste") + _PRIOR_INTEREST)
+    return best.join(users, "user_id").select("user_id", "slot", "item_id", score.alias("score"))
+
+
+def _interactions(events: DataFrame, items: DataFrame) -> DataFrame:
+    """Per user and product: the greatest interest shown, and the last category it was shown with, else ``''``."""
+    interest = F.coalesce(*(F.when(is_event(name), amount) for name, amount in INTEREST.items()))
+    category = F.col("item_category")
+    shown = F.struct(category.isNotNull(), "event_timestamp", F.coalesce(category, F.lit("")).alias("category"))
+    return (
+        product_rows(events.where(is_event(*INTEREST)), items)
+        .groupBy("user_id", "item_id")
+        .agg(F.max(interest).alias("interest"), F.max(shown).alias("last_shown"))
     )
-    tastes = staged(
+
+
+def _tastes(seen: DataFrame, products: DataFrame) -> DataFrame:
+    """Per user and category: their interest in it, as ``taste``, and their share of everyone's, as ``affinity``."""
+    categories = products.groupBy("category").agg(F.sum("popularity").alias("category_popularity"))
+    return (
         seen.join(products, "item_id")
         .groupBy("user_id", "category")
         .agg(F.sum("interest").alias("taste"), F.count("*").alias("products_seen"))
-        .join(products.groupBy("category").agg(F.sum("popularity").alias("category_popularity")), "category")
+        .join(categories, "category")
+        .withColumn("affinity", F.col("taste") / F.col("category_popularity"))
     )
-    users = tastes.groupBy("user_id").agg(F.sum("taste").alias("all_tastes"), F.sum("products_seen").alias("products_seen"))
-
-    own_part = F.col("taste") / F.col("category_popularity")
-    candidates = _leaders(tastes, products, ["category"], slots, own_part).union(_leaders(users, products, [], slots, F.lit(0.0)))
-    weight = F.col("own_part") + _PRIOR_INTEREST / (totals["popularity"] or 1)
-    scored = (
-        absent_from(seen, candidates, ["user_id", "item_id"])
-        .groupBy("user_id", "item_id", "popularity")
-        .agg(F.max("own_part").alias("own_part"))
-        .withColumn("weight", weight * F.col("popularity"))
-    )
-    best = top_per_group(scored, ["user_id"], [F.desc("weight"), "item_id"], slots, "slot").join(users, "user_id")
-    return best.select("user_id", "slot", "item_id", (F.col("weight") / (F.col("all_tastes") + _PRIOR_INTEREST)).alias("score"))
 
 
-def _latest_category() -> Column:
-    """A struct whose maximum holds the category that a product was last shown with, or ``''`` if never."""
-    category = F.col("item_category")
-    return F.struct(category.isNotNull(), "event_timestamp", F.coalesce(category, F.lit("")).alias("category"))
-
-
-def _leaders(askers: DataFrame, products: DataFrame, keys: list[str], slots: int, own_part: Column) -> DataFrame:
+def _leaders(askers: DataFrame, products: DataFrame, keys: list[str], slots: int) -> DataFrame:
     """For each asker, enough of the most popular products with the same ``keys`` to hold ``slots`` unseen ones."""
     ranked = with_row_number(products, keys, [F.desc("popularity"), "item_id"], "rank")
-    wanted = askers.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("products_seen") + slots)))
-    return wanted.join(ranked, [*keys, "rank"]).select("user_id", "item_id", "popularity", own_part.alias("own_part"))
+    # A shared user id may have seen the whole catalogue, so deep reads are dealt out in blocks.
+    depth, first = F.col("products_seen") + slots, F.col("first_rank")
+    wanted = (
+        askers.withColumn("first_rank", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_BLOCK))))
+        .repartition("user_id", *keys, first)
+        .withColumn("rank", F.explode(F.sequence(first, F.least(depth, first + _RANKS_PER_BLOCK - 1))))
+    )
+    return wanted.join(ranked, [*keys, "rank"]).select("user_id", "item_id", "popularity", "affinity")
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:

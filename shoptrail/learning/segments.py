@@ -17,7 +17,9 @@ STEP_COUNTS = dict(zip(("list_views", "product_views", "checkouts", "orders"), F
 def activity_profiles(events: DataFrame) -> DataFrame:
     """Per user: the number of sessions, and of events at each funnel step."""
     visits = sessions(events, **{name: tally(is_event(event)) for name, event in STEP_COUNTS.items()})
-    return visits.groupBy("user_id").agg(F.count("*").alias("sessions"), *(F.sum(name).alias(name) for name in STEP_COUNTS))
+    return visits.groupBy("user_id").agg(
+        F.count("*").alias("sessions"), *(F.sum(name).alias(name) for name in STEP_COUNTS)
+    )
 
 
 def assign_segments(profiles: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:

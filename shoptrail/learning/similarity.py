@@ -29,9 +29,7 @@ def related_products(events: DataFrame, items: DataFrame, limit: int = 10, conte
     topped up with its neighbours' nearest; ``is_direct`` is false for those, and they rank last.
     """
     direct = staged(_nearest(_co_occurrence(events, items, context).withColumn("is_direct", F.lit(True)), limit))
-    onward = direct.select(
-        F.col("item_id").alias("similar_item_id"), F.col("similar_item_id").alias("reached"), F.col("similarity").alias("onward")
-    )
+    onward = direct.select("item_id", "similar_item_id", "similarity").toDF("similar_item_id", "reached", "onward")
     indirect = direct.join(onward, "similar_item_id").select(
         "item_id", "reached", F.col("similarity") * F.col("onward"), F.lit(False)
     )
@@ -43,7 +41,8 @@ def related_products(events: DataFrame, items: DataFrame, limit: int = 10, conte
         .agg(F.max(F.struct("is_direct", "similarity")).alias("best"))
         .select("item_id", "similar_item_id", "best.*")
     )
-    return _nearest(candidates, limit).select("item_id", "similarity_rank", "similar_item_id", "similarity", "is_direct")
+    shelves = _nearest(candidates, limit)
+    return shelves.select("item_id", "similarity_rank", "similar_item_id", "similarity", "is_direct")
 
 
 def _co_occurrence(events: DataFrame, items: DataFrame, context: int) -> DataFrame:
@@ -70,7 +69,8 @@ def _co_occurrence(events: DataFrame, items: DataFrame, context: int) -> DataFra
     return (
         pairs.join(totals, "item_id")
         .join(totals.toDF("similar_item_id", "other_total"), "similar_item_id")
-        .select("item_id", "similar_item_id", (F.col("together") / F.sqrt(F.col("total") * F.col("other_total"))).alias("similarity"))
+        .withColumn("similarity", F.col("together") / F.sqrt(F.col("total") * F.col("other_total")))
+        .select("item_id", "similar_item_id", "similarity")
     )
 
 

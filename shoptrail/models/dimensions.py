@@ -63,24 +63,27 @@ def merge_users(stored: DataFrame, visits: DataFrame) -> DataFrame:
 
     An inherited row gains the sessions that start strictly after it last saw the user.
     """
-    # Sessions lie more than a gap apart, so the calendar bounds a user's list of starts, not their traffic.
-    activity = visits.groupBy("user_id").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), F.collect_list("started_at").alias("starts")
+    is_later = F.col("last_seen_at").isNull() | (F.col("seen.started_at") > F.col("last_seen_at"))
+    paired = (
+        _pair_with_current(stored, visits.select("user_id", "started_at", "first", "last"), "user_id", "user_sk")
+        .groupBy(*DIM_USERS.names, "is_own")
+        .agg(
+            F.min("seen.first").alias("first"),
+            F.max("seen.last").alias("last"),
+            F.count("seen").cast("int").alias("sessions"),
+            F.count_if(is_later).cast("int").alias("later_sessions"),
+        )
     )
-    last_seen_at, starts = F.col("last_seen_at"), F.col("seen.starts")
-    later_starts = F.filter(starts, lambda start: last_seen_at.isNull() | (start > last_seen_at))
-    was_seen = F.col("seen").isNotNull()
+    was_seen = F.col("sessions") > 0
     restated = was_seen & F.col("is_own")
+    advanced_total = F.zeroifnull("total_sessions") + F.col("later_sessions")
     changes = {
-        "first_platform": F.when(restated, F.col("seen.first.platform")),
-        "first_seen_at": F.when(restated, F.col("seen.first.event_timestamp")),
-        "last_platform": F.when(was_seen, F.col("seen.last.platform")),
-        "last_seen_at": F.when(was_seen, F.greatest(last_seen_at, "seen.last.event_timestamp")),
-        "total_sessions": F.when(restated, F.size(starts)).when(was_seen, F.col("advanced_total")),
+        "first_platform": F.when(restated, F.col("first.platform")),
+        "first_seen_at": F.when(restated, F.col("first.event_timestamp")),
+        "last_platform": F.when(was_seen, F.col("last.platform")),
+        "last_seen_at": F.when(was_seen, F.greatest("last_seen_at", "last.event_timestamp")),
+        "total_sessions": F.when(restated, F.col("sessions")).when(was_seen, advanced_total),
     }
-    paired = _pair_with_current(stored, activity, "user_id", "user_sk").withColumn(
-        "advanced_total", F.zeroifnull("total_sessions") + F.size(later_starts)
-    )
     current = paired.withColumns({name: change.otherwise(F.col(name)) for name, change in changes.items()})
     return current.select(DIM_USERS.names).unionByName(_closed(stored))
 

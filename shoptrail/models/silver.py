@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.binding import with_computed
 from shoptrail.functions.keys import surrogate_key
-from shoptrail.functions.numbers import money, nearest_integer
+from shoptrail.functions.measures import line_amount, money_total
+from shoptrail.functions.numbers import nearest_integer, read_as
 from shoptrail.functions.times import from_epoch, utc_date
 from shoptrail.models import messages
 from shoptrail.operators.groups import first_per_key
-from shoptrail.schemas import INT, ITEM_FIELDS, MONEY, SILVER_ITEMS, TEXT, TIME
+from shoptrail.schemas import ITEM_FIELDS, SILVER_ITEMS, TEXT, TIME
 from shoptrail.settings import DEFAULTS
 
 # The parameter keys that feed each silver column, spelled as clients send them.
@@ -113,6 +114,12 @@ def product_rows(events: DataFrame, items: DataFrame) -> DataFrame:
     return item_rows(events, items.where(F.col("item_id").isNotNull()))
 
 
+def with_item_totals(events: DataFrame, items: DataFrame) -> DataFrame:
+    """Add each event's number of ``item_rows`` and their ``amount``; both are 0 if it has none."""
+    totals = items.groupBy("event_id").agg(F.count("*").alias("item_rows"), money_total(line_amount()).alias("amount"))
+    return events.join(totals, "event_id", "left").fillna(0, ["item_rows", "amount"])
+
+
 def last_load_date(events: DataFrame) -> date:
     """The UTC date on which the newest event was received; today if there are no events."""
     return events.agg(utc_date(F.max("received_at"))).first()[0] or datetime.now(UTC).date()
@@ -128,9 +135,8 @@ def _with_event_time(records: DataFrame, epoch_unit: str) -> DataFrame:
 @cache
 def _item_columns() -> tuple[Column, ...]:
     """The columns of a silver item, from ``event_id``, ``index``, ``item`` and ``params``."""
-    converters = {MONEY: money, INT: nearest_integer, TEXT: lambda text: text}
     sent = {name: f"item.{name}" for name in ITEM_FIELDS.names} | {name: f"params.{name}" for name in PARAM_KEYS}
-    columns = {name: converters[SILVER_ITEMS[name].dataType](F.col(path)) for name, path in sent.items()}
+    columns = {name: read_as(F.col(path), SILVER_ITEMS[name].dataType) for name, path in sent.items()}
     ordinal = F.col("index") + 1
     columns |= {
         "item_record_id": F.concat_ws("-", "event_id", ordinal),
@@ -147,7 +153,8 @@ def _pivoted_params() -> Column:
     """A struct of an item's parameter columns. Of several values the textually greatest counts: '9' beats '10'."""
 
     def greatest(keys: tuple[str, ...], value: Callable[[Column], Column]) -> Column:
-        return F.array_max(F.transform("item.item_params", lambda param: F.when(param["key"].isin(*keys), value(param))))
+        values = F.transform("item.item_params", lambda param: F.when(param["key"].isin(*keys), value(param)))
+        return F.array_max(values)
 
     return F.struct(
         greatest(("in_stock",), lambda param: nearest_integer(param["value"]["int_value"])).alias("in_stock"),

@@ -18,7 +18,8 @@ WITH placed AS (
 ), last_values AS (
     SELECT items_text, object_number,
            regexp_extract(field, '^,? *(\w+)=', 1) AS key,
-           nullif(nullif(trim(regexp_replace(arg_max(field, field_number), '^[^=]*=', '')), 'null'), '(not set)') AS value,
+           nullif(nullif(trim(regexp_replace(arg_max(field, field_number), '^[^=]*=', '')), 'null'), '(not set)')
+               AS value,
            arg_max(objects, field_number) AS objects
     FROM written
     GROUP BY items_text, object_number, key

@@ -6,4 +6,5 @@ FROM (
     GROUP BY ALL
 )
 GROUP BY items_text
-HAVING bool_and(coalesce(depth = 1 AND brackets = '[]' OR depth > 1 AND regexp_full_match(brackets, '(\[\]|\{\})+'), false))
+HAVING bool_and(coalesce(depth = 1 AND brackets = '[]'
+                         OR depth > 1 AND regexp_full_match(brackets, '(\[\]|\{\})+'), false))

@@ -4,12 +4,16 @@ No node's neighbours are ever collected, so a hub costs no more than any hot key
 written to the shared folder, which keeps plans short and survives the loss of executors.
 """
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.runtime import staged, staged_with
 
-_STEPS_PER_CHECKPOINT = 6
+# A multiple of the lengths of the commonest cycles, which extrapolation relies on.
+_STEPS_PER_JOB = 6
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,27 +23,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the lowest hash. A fresh hash per pass shrinks even a long chain by a constant factor each time
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    edges = staged(edges.toDF("a", "b").distinct())
-    labels = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("label", F.col("node"))
-    renamings = []
-    edges = edges.where(F.col("a") != F.col("b"))
-    while not edges.isEmpty():
-        renaming = staged(_lowest_neighbours(edges, seed=len(renamings)))
-        renamings.append(renaming)
-        edges = staged(_contracted(edges, renaming))
+    links_two = F.col("a") != F.col("b")
+    edges, found = staged_with(edges.toDF("a", "b").distinct(), links=F.count_if(links_two))
+    renamings = [edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("label", F.col("node"))]
+    while found["links"]:
+        edges = edges.where(links_two)
+        renamings.append(staged(_lowest_neighbours(edges, seed=len(renamings))))
+        edges, found = staged_with(_contracted(edges, renamings[-1]), links=F.count("*"))
 
     # Later renamings are smaller, so composing from the last keeps the total work linear.
-    combined = None
-    for renaming in reversed(renamings):
-        combined = renaming if combined is None else _relabelled(renaming, combined)
-    labels = staged(labels if combined is None else _relabelled(labels, combined))
-    return labels.join(labels.groupBy("label").agg(F.min("node").alias("component")), "label").select("node", "component")
+    labels = staged(reduce(lambda later, earlier: _relabelled(earlier, later), reversed(renamings)))
+    smallest = labels.groupBy("label").agg(F.min("node").alias("component"))
+    return labels.join(smallest, "label").select("node", "component")
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name")) for end in "ab"))
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("candidate"))
-    return ends.groupBy("node").agg(F.min("candidate")["name"].alias("label"))
+    ranked_ends = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name")) for end in "ab")
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked_ends).alias("candidate"))
+    return offers.groupBy("node").agg(F.min("candidate")["name"].alias("label"))
 
 
 def _contracted(edges: DataFrame, renaming: DataFrame) -> DataFrame:
@@ -57,35 +58,47 @@ def _relabelled(labels: DataFrame, renaming: DataFrame) -> DataFrame:
     return joined.select("node", F.coalesce("new_label", "label").alias("label"))
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Each ``node``'s ``score``: its long-run share of a random walk over ``source``, ``target``, ``weight``.
 
     The walker follows an edge with probability ``damping``, and otherwise, or from a dead end, jumps to any
     node. Every score is within ``tolerance`` of the true one, relatively.
 
     Scores are proportional to the solution of ``mass = jump + damping * inflow(mass)`` for any constant
-    ``jump``, so several steps can run in one job. Between jobs ``jump`` is set to conserve the mass, which
-    speeds up convergence. Once no node moves by more than ``e * jump`` in a step, each is within a relative
-    ``e`` of the solution.
+    ``jump``, so several steps can run in one job. Between jobs ``jump`` is set to conserve the mass. An iterate
+    is itself the solution for an uneven jump, ``jump`` less its next move, and how uneven that is bounds its error.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
     out_weights = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
-    followed = edges.join(out_weights, "source").select(
-        "source", "target", (F.col("weight") / F.col("out_weight") * damping).alias("share"), F.lit(False).alias("is_stay")
-    )
+    share = (F.col("weight") / F.col("out_weight") * damping).alias("share")
+    followed = edges.join(out_weights, "source").select("source", "target", share, F.lit(False).alias("is_stay"))
     # A link without weight from each node to itself keeps it in every step, and carries its previous mass.
     links = staged(followed.union(nodes.select("node", "node", F.lit(0.0), F.lit(True))))
 
-    state, jump = links.where("is_stay").select(F.col("source").alias("node"), F.lit(1.0).alias("mass")), 1 - damping
+    state = links.where("is_stay").select(F.col("source").alias("node"), F.lit(1.0).alias("mass"))
+    jump, last_error, has_extrapolated = 1 - damping, math.inf, False
+    slowest_decay = damping**_STEPS_PER_JOB
+    moved = F.col("mass") - F.col("previous")
     while True:
-        for _ in range(_STEPS_PER_CHECKPOINT):
+        before = state
+        for _ in range(_STEPS_PER_JOB):
             state = _walk(links, state, jump)
-        moved = F.col("mass") - F.col("previous")
-        state, found = staged_with(state, total=F.sum("mass"), largest_move=F.max(F.abs(moved)), drift=F.avg(moved))
-        if not found["total"] or found["largest_move"] <= jump * tolerance / 2:
-            return state.select("node", (F.col("mass") / F.lit(found["total"])).alias("score"))
-        jump -= found["drift"]
+        state, moves = staged_with(state, mass=F.sum("mass"), low=F.min(moved), high=F.max(moved), mean=F.avg(moved))
+        if not moves["mass"] or (error := moves["high"] - moves["low"]) <= tolerance * (jump - moves["high"]):
+            return state.select("node", (F.col("mass") / F.lit(moves["mass"])).alias("score"))
+        if not has_extrapolated and error > 0.9 * slowest_decay * last_error:
+            state, has_extrapolated = _extrapolated(before, state, slowest_decay), True
+        jump, last_error = jump - moves["mean"], error
+
+
+def _extrapolated(before: DataFrame, after: DataFrame, decay: float) -> DataFrame:
+    """Cancel the part of the error that shrank by exactly ``decay``, as the mass in closed cycles does.
+
+    See Haveliwala et al., "Computing PageRank using power extrapolation", 2003.
+    """
+    both = after.join(before.select("node", F.col("mass").alias("earlier")), "node")
+    return both.select("node", ((F.col("mass") - decay * F.col("earlier")) / (1 - decay)).alias("mass"))
 
 
 def _walk(links: DataFrame, state: DataFrame, jump: float) -> DataFrame:

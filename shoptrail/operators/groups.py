@@ -49,8 +49,8 @@ def exact_percentiles(rows: DataFrame, key: str, value: str, percents: Mapping[s
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One ``table_name`` and ``row_count`` per table, empty ones included."""
-    counts = (rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items())
-    return reduce(DataFrame.union, counts)
+    counts = (rows.agg(F.lit(name), F.count("*")) for name, rows in tables.items())
+    return reduce(DataFrame.union, counts).toDF("table_name", "row_count")
 
 
 def listed_values(spark: SparkSession, name: str, values: Sequence) -> DataFrame:

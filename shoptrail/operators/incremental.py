@@ -17,9 +17,13 @@ def touched_by(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> Dat
     """
     wanted = batch.select(*keys)
     size = wanted.agg(F.sum(F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_HASH_ENTRY)).first()[0] or 0
-    return history.join(F.broadcast(wanted) if size <= MAX_BROADCAST_BYTES else wanted, list(keys), "left_semi")
+    wanted = F.broadcast(wanted) if size <= MAX_BROADCAST_BYTES else wanted.distinct()
+    return history.join(wanted, list(keys), "left_semi")
 
 
 def absent_from(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``batch`` whose keys don't occur in ``history``."""
-    return batch.join(history.select(*keys), list(keys), "left_anti")
+    """The rows of ``batch`` whose keys don't occur in ``history``.
+
+    Spark can't split a hot key on the right of an anti join, so repeated keys are collapsed before the shuffle.
+    """
+    return batch.join(history.select(*keys).distinct(), list(keys), "left_anti")

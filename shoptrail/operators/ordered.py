@@ -9,6 +9,9 @@ has to cross a chunk border is passed on separately: at most one row per chunk.
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -72,17 +75,28 @@ def run_pieces(
     return carried.select(*keys, run.alias("run"), "_state.*", *detail, "rows", "first_at", "last_at", "next_at")
 
 
-def as_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str]) -> DataFrame:
-    """Add ``match`` to each left row: the latest right row with equal keys at or before its ``time``.
+class Side(NamedTuple):
+    """One side of an as-of match: which rows belong to it, and which of their columns to keep."""
 
-    ``match`` is a struct of that row's ``time`` and ``columns``, or null. Among equally late right rows the
-    smallest in ``columns`` wins. Null keys match nothing. The sides are merged in time order, so no pairs of
-    rows are ever formed.
+    condition: Column
+    columns: Sequence[str]
+
+
+def match_as_of(rows: DataFrame, keys: Sequence[str], time: str, left: Side, right: Side) -> DataFrame:
+    """Give each left row its ``match``: the latest right row with equal keys at or before its ``time``.
+
+    ``match`` is a struct of that row's ``time`` and columns, or null. Among equally late right rows, the one
+    that is smallest in those columns wins. Null keys match nothing. The sides are read in one pass and merged
+    in time order, so no pairs of rows are ever formed.
     """
-    asking = left.select(*keys, time, F.struct(*left.columns).alias("_left"))
-    offered = right.dropna(subset=[*keys, time]).select(*keys, time, F.struct(time, *columns).alias("match"))
-    both = asking.unionByName(offered, allowMissingColumns=True)
-    timeline = _chunked(both, keys, [time, F.asc_nulls_first("_left"), F.desc("match")])
+    is_offered = reduce(and_, (F.col(name).isNotNull() for name in (*keys, time)), right.condition)
+    sides = rows.where(left.condition | is_offered).select(
+        *keys,
+        time,
+        F.when(left.condition, F.struct(*left.columns)).alias("_left"),
+        F.when(is_offered, F.struct(time, *right.columns)).alias("match"),
+    )
+    timeline = _chunked(sides, keys, [time, F.asc_nulls_first("_left"), F.desc("match")])
 
     in_chunk = _in_chunk(keys)
     filled = timeline.withColumns(
@@ -93,7 +107,8 @@ def as_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str], time: str
     )
     local = checkpointed(filled.where(F.col("_left").isNotNull() | F.col("_is_last")))
     carried = _with_carry(local, keys, F.max_by("match", "_index"), _last_known)
-    return carried.where(F.col("_left").isNotNull()).select("_left.*", F.coalesce("match", "_carry").alias("match"))
+    match = F.coalesce("match", "_carry").alias("match")
+    return carried.where(F.col("_left").isNotNull()).select(*keys, time, "_left.*", match)
 
 
 def _last_known(value: Column) -> Column:

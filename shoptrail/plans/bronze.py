@@ -22,7 +22,7 @@ def land(store: Store, deliveries: DataFrame, load: Load, landed_at: datetime |
     """Write every delivery unchanged, under its UTC arrival day or that of ``landed_at``; return how many.
 
     Bodies stay text, so a bad one can't stop the batch. Each load has its own folder within a day: later
-    loads leave it alone, and a repeated load replaces its own first attempt.
+    loads leave it alone, and a repeated load replaces only its own first attempt.
     """
     landed = deliveries.withColumns(
         {
@@ -56,7 +56,8 @@ def compact(store: Store, files: DataFrame) -> Table:
         readable = identified.where("is_readable").withColumn("folder_date", folder_date("file_path"))
         packed.append_missing(readable, "file_path")
         unreadable = identified.where("NOT is_readable").withColumn("reasons", F.lit("unreadable"))
-        store.quarantine.append_missing(unreadable.withColumnsRenamed({"file_path": "source", "file_content": "raw"}), "source")
+        rejected = unreadable.withColumnsRenamed({"file_path": "source", "file_content": "raw"})
+        store.quarantine.append_missing(rejected, "source")
     return packed
 
 

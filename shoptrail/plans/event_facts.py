@@ -37,15 +37,15 @@ def merge_event_facts(table: Table, events: DataFrame, load: Load, gap: timedelt
     on_stale_date = F.col("event_date").isin(stale_dates)
     nearby = stored.where(F.col("event_date").isin(stale_dates + other_dates))
     missing = checkpointed(absent_from(touched_by(events, nearby, ["event_id"]), incoming, ["event_id"]))
+    added, to_append = missing.agg(F.count("*"), F.count_if(~on_stale_date)).first()
 
     def with_sessions(facts: DataFrame) -> DataFrame:
         joined = with_slot(facts, gap).join(slots.select(*SLOT_KEY, "right_id"), SLOT_KEY, "left")
         return joined.withColumn("session_id", F.coalesce("right_id", "session_id"))
 
-    added = missing.count()
     if stale_dates:
         table.replace_partitions(with_sessions(stored.unionByName(missing).where(on_stale_date)))
-    if added and other_dates:
+    if to_append:
         table.append(with_sessions(missing.where(~on_stale_date)))
     return added
 
@@ -53,9 +53,8 @@ def merge_event_facts(table: Table, events: DataFrame, load: Load, gap: timedelt
 def _affected_slots(facts: DataFrame, gap: timedelta) -> DataFrame:
     """The slots that hold an incoming event or a wrong stored id (``is_stale``), with their ``right_id``."""
     stored_id = F.col("session_id")
-    slots = session_slots(
-        facts, gap, lowest=Measure(F.min, stored_id), highest=Measure(F.max, stored_id), incoming=tally(stored_id.isNull())
-    )
+    id_range = {"lowest": Measure(F.min, stored_id), "highest": Measure(F.max, stored_id)}
+    slots = session_slots(facts, gap, incoming=tally(stored_id.isNull()), **id_range)
     is_stale = ((F.col("lowest") != session_id()) | (F.col("highest") != F.col("lowest"))).eqNullSafe(True)
     return slots.where(is_stale | (F.col("incoming") > 0)).select(
         *SLOT_KEY, "started_at", "ended_at", session_id().alias("right_id"), is_stale.alias("is_stale")

@@ -138,7 +138,8 @@ def gold_load_recovery(spark: SparkSession, data_dir: str, cutoff: datetime = CU
             count_total("count").alias("item_rows"),
         )
     )
-    return store.dim_users.read().select("user_id", "last_seen_at", "total_sessions").join(from_facts, "user_id", "left")
+    from_dimension = store.dim_users.read().select("user_id", "last_seen_at", "total_sessions")
+    return from_dimension.join(from_facts, "user_id", "left")
 
 
 def _with_stored_key(table: SnapshotTable, key: str) -> DataFrame:

@@ -19,8 +19,15 @@ from shoptrail.sources.tables import SnapshotTable
 logger = logging.getLogger(__name__)
 
 
-def record_load(store: Store, load: Load, added: Mapping[str, int]) -> None:
-    """Add a finished load's rows per table to the store's log."""
+def record_load(store: Store, load: Load, added: Mapping[str, int], *, after_failure: bool = False) -> None:
+    """Add a finished load's rows per table to the store's log.
+
+    A failed attempt leaves rows that it never logged. The load that comes ``after_failure`` counts the tables
+    instead, and is credited with whatever the log lacks, which keeps the totals right.
+    """
+    if after_failure:
+        logged = logged_totals(store)
+        added = {name: store.own_rows(name) - logged.get(name, 0) for name in added}
     counts = F.map_from_arrays(F.lit(list(added)), F.lit(list(added.values())).cast("array<bigint>"))
     entries = store.spark.range(1, numPartitions=1).select(
         F.lit(load.id).alias("load_id"),
@@ -32,11 +39,8 @@ def record_load(store: Store, load: Load, added: Mapping[str, int]) -> None:
 
 
 def logged_totals(store: Store) -> dict[str, int]:
-    """Rows added per table over all logged loads. A load that was logged twice counts once."""
-    if store.load_log.is_new():
-        return {}
-    per_load = store.load_log.read().groupBy("table_name", "load_id").agg(F.max("rows_added").alias("rows_added"))
-    return dict(per_load.groupBy("table_name").agg(F.sum("rows_added")).collect())
+    """Rows added per table over all logged loads."""
+    return dict(store.load_log.read().groupBy("table_name").agg(F.sum("rows_added")).collect())
 
 
 def report_totals(store: Store, added: Mapping[str, int]) -> None:

@@ -15,7 +15,7 @@ from shoptrail.plans.silver import load_silver
 from shoptrail.schemas import LAYER_TABLES
 from shoptrail.settings import DEFAULTS, Settings
 from shoptrail.sources.dataset import read_deliveries, read_events, working_store
-from shoptrail.sources.store import Load, Store
+from shoptrail.sources.store import Load, Store, is_store
 from shoptrail.sources.tables import INHERITED
 
 
@@ -36,26 +36,41 @@ def run_batch(store: Store, deliveries: DataFrame, settings: Settings = DEFAULTS
 
 def run_layers(store: Store, deliveries: DataFrame, load: Load, settings: Settings) -> dict[str, int]:
     """Run one load through the layers and log it. Running the same load again doubles nothing."""
+    failed = [] if load.scope else [load_id for load_id in store.unfinished("logged") if load_id != INHERITED]
+    is_repeat = store.has_reached("started", load.id)
     added = {"bronze": land(store, deliveries, load)}
     if settings.reaches("silver"):
         scoped = replace(load, scope=load.scope or store.unfinished("silver"))
-        added |= load_silver(store, _bronze_records(store, deliveries, scoped, settings.epoch_unit), scoped)
+        added |= load_silver(store, _bronze_records(store, scoped, settings.epoch_unit), scoped)
         store.mark("silver", *scoped.scope)
     if settings.reaches("gold"):
         scoped = replace(load, scope=load.scope or store.unfinished("gold"))
         events, items = store.silver_events.read(scoped.scope), store.silver_items.read(scoped.scope)
         added |= load_gold(store, events, items, scoped, settings.session_gap)
         store.mark("gold", *scoped.scope)
-    record_load(store, load, added)
+    record_load(store, load, added, after_failure=is_repeat or bool(failed))
+    store.mark("logged", load.id, *failed)
     return added
 
 
-def _bronze_records(store: Store, deliveries: DataFrame, load: Load, epoch_unit: str) -> DataFrame:
-    """All of bronze in the load's scope. Its own deliveries are at hand, so they aren't read back."""
-    landed = deliveries.withColumn("load_id", F.lit(load.id))
-    if backlog := [load_id for load_id in load.scope if load_id not in (load.id, INHERITED)]:
-        landed = landed.union(store.bronze.read().where(F.col("load_id").isin(backlog)).select(landed.columns))
-    records = silver.delivery_records(landed, epoch_unit)
+def repair_gold(store: Store, settings: Settings = DEFAULTS) -> dict[str, int]:
+    """Hold gold against all of silver: restore missing rows, and form all sessions with the given gap.
+
+    Use it after changing the session gap, or after a crash in the instant in which Spark swaps the folder of
+    a rewritten date, the one step that a rerun of the load can't make good.
+    """
+    if not is_store(store.spark, store.root):
+        raise FileNotFoundError(f"no store at {store.root}")
+    load = Load()
+    added = load_gold(store, store.silver_events.read(), store.silver_items.read(), load, settings.session_gap)
+    store.mark("gold", *set(store.unfinished("gold")).difference(store.unfinished("silver")))
+    record_load(store, load, added, after_failure=True)
+    return added
+
+
+def _bronze_records(store: Store, load: Load, epoch_unit: str) -> DataFrame:
+    """All of bronze in the load's scope."""
+    records = silver.delivery_records(store.bronze.read_partitions(load_id=load.scope), epoch_unit)
     if store.bronze_files is not None and INHERITED in load.scope:
         records = records.unionByName(silver.file_records(store.bronze_files, epoch_unit))
     return records

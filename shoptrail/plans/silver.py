@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.models import messages, silver
 from shoptrail.operators.incremental import absent_from, touched_by
 from shoptrail.plans.load_log import report_totals
-from shoptrail.runtime import cached, run_together
+from shoptrail.runtime import cached, run_together, staged
 from shoptrail.schemas import SILVER_ITEMS
 from shoptrail.settings import DEFAULTS
 from shoptrail.sources.dataset import read_bronze_files, working_store
@@ -41,15 +41,12 @@ def _append_events(store: Store, copies: DataFrame, load: Load) -> int:
 
 def _append_items(store: Store, copies: DataFrame, load: Load) -> int:
     """Flatten the items of those messages in the load's scope of which no stored event has any."""
-    with_items = store.silver_items.read(load.scope).select("event_id", F.lit(True).alias("has_items")).distinct()
-    waiting = (
-        store.silver_events.read(load.scope)
-        .join(with_items, "event_id", "left")
-        .groupBy("message_id")
-        .agg(F.min("event_id").alias("event_id"), F.count("has_items").alias("events_with_items"))
-        .where(F.col("events_with_items") == 0)
-    )
-    return store.silver_items.append(load.id, silver.silver_items(copies.join(waiting, "message_id")))
+    events = store.silver_events.read(load.scope)
+    if not store.silver_items.is_new(load.scope):
+        events = staged(touched_by(copies, events, ["message_id"]).select("message_id", "event_id"))
+        events = absent_from(silver.item_rows(events, store.silver_items.read(load.scope)), events, ["message_id"])
+    owners = events.groupBy("message_id").agg(F.min("event_id").alias("event_id"))
+    return store.silver_items.append(load.id, silver.silver_items(copies.join(owners, "message_id")))
 
 
 def silver_events_load(spark: SparkSession, data_dir: str, epoch_unit: str = DEFAULTS.epoch_unit) -> DataFrame:

@@ -6,6 +6,7 @@ WITH flagged AS (
 ), versions AS (
     SELECT user_id, version, platform, min(event_timestamp) AS valid_from, count(*) AS events FROM numbered GROUP BY ALL
 )
-SELECT user_id, version, platform, valid_from, lead(valid_from) OVER (PARTITION BY user_id ORDER BY version) AS valid_to,
+SELECT user_id, version, platform, valid_from, lead(valid_from) OVER (PARTITION BY user_id ORDER BY version)
+           AS valid_to,
        valid_to IS NULL AS is_current, events
 FROM versions

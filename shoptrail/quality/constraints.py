@@ -1,4 +1,4 @@
-"""The rules that Parquet can't enforce: keys, required columns, references and expected values."""
+"""The rules that Parquet can't enforce: primary and foreign keys, required columns and expected values."""
 
 from collections.abc import Mapping
 from functools import reduce

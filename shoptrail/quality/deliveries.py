@@ -1,13 +1,15 @@
 """Looking inside queue deliveries: their envelopes, their item payloads and the parameters of those items."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoptrail.functions import items_text
 from shoptrail.functions.binding import with_computed
-from shoptrail.functions.numbers import digits, exact_integer
+from shoptrail.functions.measures import count_total
+from shoptrail.functions.numbers import digits, exact_integer, read_as
 from shoptrail.models import messages
 from shoptrail.operators.groups import first_per_key
-from shoptrail.schemas import ITEM_FIELDS
+from shoptrail.schemas import ITEM_FIELDS, TEXT
 from shoptrail.sources.dataset import read_deliveries
 
 
@@ -25,7 +27,7 @@ def envelopes(deliveries: DataFrame) -> DataFrame:
         messages.replay_time().alias("replay_timestamp"),
         F.timestamp_millis(digits(attributes["SentTimestamp"], 14)).alias("sent_at"),
         digits(attributes["ApproximateReceiveCount"], 9).cast("int").alias("receive_count"),
-        F.col("message_attributes")["app_build"]["StringValue"].alias("app_build"),
+        _app_build(),
     )
 
 
@@ -50,18 +52,16 @@ def payloads(deliveries: DataFrame) -> DataFrame:
 
 def text_items(deliveries: DataFrame) -> DataFrame:
     """One row per item of each message that sends its items as unquoted text, with all fields as written."""
-    return _first_copy_items(deliveries, messages.items_encoding() == "text").select(
-        "message_id",
-        "ordinal",
-        *(f"item.{name}" for name in ITEM_FIELDS.names),
-        F.size("item.item_params").alias("param_count"),
-    )
+    items = items_text.read_items_counting_params(F.col("event.items"))
+    readable = F.when(items_text.is_unbroken(F.col("event.items")), items)
+    found = _first_copy_items(deliveries, messages.items_encoding() == "text", readable)
+    return found.select("message_id", "ordinal", "item.*").withColumnRenamed("item_params", "param_count")
 
 
 def item_parameters(deliveries: DataFrame) -> DataFrame:
     """One row per parameter of each message's items, in either encoding, including those that silver drops."""
     return (
-        _first_copy_items(deliveries, F.col("event").isNotNull())
+        _first_copy_items(deliveries, F.col("event").isNotNull(), messages.sent_items())
         .select("message_id", "ordinal", F.posexplode("item.item_params").alias("index", "param"))
         .select(
             "message_id",
@@ -74,11 +74,61 @@ def item_parameters(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _first_copy_items(deliveries: DataFrame, eligible: Column) -> DataFrame:
-    """The ``ordinal`` and ``item`` of each item on a message's earliest eligible delivery."""
+def rejections_by_build(deliveries: DataFrame) -> DataFrame:
+    """Per app build and reason: the deliveries rejected, and how many of their messages never came valid."""
+    per_message = (
+        messages.decode_deliveries(deliveries, with_items=False)
+        .groupBy("message_id", _app_build(), "reasons")
+        .agg(F.count("*").alias("copies"), F.max("received_at").alias("received_at"))
+    )
+    is_lost = ~F.bool_or(messages.is_valid()).over(Window.partitionBy("message_id"))
+    return (
+        per_message.withColumn("is_lost", is_lost)
+        .withColumn("reason", F.explode(F.split("reasons", ",")))
+        .groupBy("app_build", "reason")
+        .agg(
+            F.sum("copies").alias("deliveries"),
+            F.count_distinct(F.when(F.col("is_lost"), F.col("message_id"))).alias("lost_messages"),
+            F.max("received_at").alias("last_received_at"),
+        )
+    )
+
+
+def unreadable_numbers(deliveries: DataFrame) -> DataFrame:
+    """Per numeric item field: the values that valid messages send, and those that silver can't read."""
+    numeric = [field for field in ITEM_FIELDS if field.dataType != TEXT]
+    fields = (
+        F.struct(
+            F.lit(field.name).alias("field"),
+            F.col("item")[field.name].alias("sent"),
+            read_as(F.col("item")[field.name], field.dataType).isNull().alias("is_lost"),
+        )
+        for field in numeric
+    )
+    return (
+        _first_copy_items(deliveries, messages.is_valid(), messages.sent_items())
+        .select(F.inline(F.array(*fields)))
+        .where(F.col("sent").isNotNull())
+        .groupBy("field", F.when(F.col("is_lost"), F.col("sent")).alias("lost_value"))
+        .count()
+        .groupBy("field")
+        .agg(
+            F.sum("count").alias("sent_values"),
+            count_total(F.when(F.col("lost_value").isNotNull(), F.col("count"))).alias("unreadable"),
+            F.min("lost_value").alias("example"),
+        )
+    )
+
+
+def _app_build() -> Column:
+    return F.col("message_attributes")["app_build"]["StringValue"].alias("app_build")
+
+
+def _first_copy_items(deliveries: DataFrame, eligible: Column, items: Column) -> DataFrame:
+    """The ``ordinal`` and ``item`` of each of the ``items`` on a message's earliest eligible delivery."""
     copies = messages.decode_deliveries(deliveries).where(eligible).select("message_id", "received_at", "body", "event")
     first = first_per_key(copies, ["message_id"], ["received_at", "body"])
-    exploded = first.select("message_id", F.posexplode(messages.sent_items()).alias("index", "item"))
+    exploded = first.select("message_id", F.posexplode(items).alias("index", "item"))
     return exploded.select("message_id", (F.col("index") + 1).alias("ordinal"), "item")
 
 
@@ -100,3 +150,13 @@ def parse_items_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def explode_item_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item parameter in the queue, in long form."""
     return item_parameters(read_deliveries(spark, data_dir))
+
+
+def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which app builds send invalid bodies, and how many events that loses for good."""
+    return rejections_by_build(read_deliveries(spark, data_dir))
+
+
+def unreadable_item_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prices, quantities and positions in the queue that a load would silently drop."""
+    return unreadable_numbers(read_deliveries(spark, data_dir))

@@ -1,9 +1,10 @@
-"""Whether the stored dimensions still describe what the app shows."""
+"""Whether the names that reports group by are still right: product attributes and list names."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.models.dimensions import product_sightings
+from shoptrail.models.silver import listed_rows
 from shoptrail.schemas import PRODUCT_ATTRIBUTES
 from shoptrail.sources.dataset import read_silver, read_table
 
@@ -28,6 +29,19 @@ def attribute_drift(dim_items: DataFrame, sightings: DataFrame) -> DataFrame:
     )
 
 
+def spelling_variants(events: DataFrame, items: DataFrame) -> DataFrame:
+    """List names that differ from a commoner one only in case, accents, Unicode form or surrounding spaces."""
+    names = listed_rows(events, items).groupBy("item_list_name").agg(F.count("*").alias("item_rows"))
+    same_list = Window.partitionBy(F.collate(F.trim("item_list_name"), "UNICODE_CI_AI"))
+    usual_name = F.first("item_list_name").over(same_list.orderBy(F.desc("item_rows"), "item_list_name"))
+    return names.withColumn("usual_name", usual_name).where(F.col("item_list_name") != F.col("usual_name"))
+
+
+def list_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray spellings that split a list's figures in the reports."""
+    return spelling_variants(*read_silver(spark, data_dir))
+
+
 def stale_product_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the product dimension no longer matches what the app last displayed."""
     return attribute_drift(read_table(spark, data_dir, "dim_items"), product_sightings(*read_silver(spark, data_dir)))

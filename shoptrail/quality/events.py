@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import micros, micros_between, utc_date
 from shoptrail.operators.groups import exact_percentiles
+from shoptrail.runtime import staged
 from shoptrail.sources.dataset import read_events, read_silver
 
 LATE_AFTER = timedelta(minutes=30)
@@ -40,20 +41,20 @@ def stored_copies(events: DataFrame, items: DataFrame) -> DataFrame:
 
     A copy was ``redelivered`` if it has the original's message id, and ``resent`` if it has a new one.
     """
-    same = ["user_id", "event_timestamp", "event_name", "platform", "products"]
-    described = events.join(_product_fingerprints(items), "event_id", "left").fillna({"products": ""})
-    groups = (
-        described.groupBy(same)
-        .agg(F.count("*").alias("group_size"), F.min(F.struct("received_at", "message_id", "event_id")).alias("original"))
-        .where(F.col("group_size") > 1)
+    alike = ["user_id", "event_timestamp", "event_name", "platform"]
+    # Few events have a twin in these columns, and only their items need comparing.
+    twins = staged(events.join(events.groupBy(alike).count().where(F.col("count") > 1), alike, "left_semi"))
+    fingerprints = _product_fingerprints(items.join(twins, "event_id", "left_semi"))
+    described = twins.join(fingerprints, "event_id", "left").fillna({"products": ""})
+    groups = described.groupBy(*alike, "products").agg(
+        F.count("*").alias("group_size"), F.min(F.struct("received_at", "message_id", "event_id")).alias("original")
     )
     cause = F.when(F.col("message_id") == F.col("original.message_id"), "redelivered").otherwise("resent")
     return (
-        described.join(groups, same)
-        .where(F.col("event_id") != F.col("original.event_id"))
-        .select(
-            "event_id", "message_id", F.col("original.event_id").alias("original_event_id"), "group_size", cause.alias("cause")
-        )
+        described.join(groups, [*alike, "products"])
+        .withColumns({"original_event_id": F.col("original.event_id"), "cause": cause})
+        .where(F.col("event_id") != F.col("original_event_id"))
+        .select("event_id", "message_id", "original_event_id", "group_size", "cause")
     )
 
 

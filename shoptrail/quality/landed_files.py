@@ -18,6 +18,8 @@ REPLAY_START = date(2024, 2, 28)
 REPLAY_END = date(2024, 3, 1)
 
 _ANY_OBJECT = MapType(TEXT, TEXT)
+# Led by a Unicode noncharacter, so that it can't be taken for a key that a client sent.
+_NOTE = "\ufdd0opening"
 
 
 def readability_by_day(files: DataFrame) -> DataFrame:
@@ -55,24 +57,25 @@ def replay_list(files: DataFrame, start: date | None = None, end: date | None =
 
 def key_census(files: DataFrame) -> DataFrame:
     """Every key that clients send in bodies, items and item parameters, declared or not, and how often."""
-    content = F.col("file_content")
-    noted = json_text.note_opening(content, "items", "opening")
-    parsed = with_computed(files, "body", json_text.read_object(content, record(body=_ANY_OBJECT))["body"])
-    is_array = json_text.read_object(noted, record(body=texts("opening")))["body"]["opening"] == "["
-    with_items = with_computed(parsed, "items", F.when(is_array, F.col("body")["items"]))
+    noted = json_text.note_opening(F.col("file_content"), "items", _NOTE)
+    parsed = with_computed(files, "sent", json_text.read_object(noted, record(body=_ANY_OBJECT))["body"])
+    items = F.when(F.col("sent")[_NOTE] == "[", F.col("sent")["items"])
 
     def all_of(arrays: Column) -> Column:
         return F.flatten(F.array_compact(arrays))
 
-    items = F.col("items")
+    def sent_keys(fields: Column) -> Column:
+        return F.array_remove(F.map_keys(fields), _NOTE)
+
     params = json_text.read_array(items, record(item_params=ArrayType(texts("key"))))["item_params"]
-    keys_by_level = F.create_map(
-        *(F.lit("body"), F.map_keys("body")),
-        *(F.lit("item"), all_of(F.transform(json_text.read_array(items, _ANY_OBJECT), F.map_keys))),
-        *(F.lit("param"), F.array_compact(all_of(params)["key"])),
-    )
+    keys_by_level = {
+        "body": sent_keys(F.col("sent")),
+        "item": all_of(F.transform(json_text.read_array(items, _ANY_OBJECT), sent_keys)),
+        "param": F.array_compact(all_of(params)["key"]),
+    }
     return (
-        with_items.select("file_path", F.explode(keys_by_level).alias("level", "keys"))
+        parsed.withColumns(keys_by_level)
+        .unpivot("file_path", list(keys_by_level), "level", "keys")
         .select("file_path", "level", F.explode("keys").alias("key_name"))
         .groupBy("level", "key_name", "file_path")
         .count()

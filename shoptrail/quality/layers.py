@@ -72,8 +72,9 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every silver and gold table. One that doesn't exist yet has 0 rows."""
-    silver, gold = (
-        row_counts({name: read_optional_table(spark, data_dir, name) for name in names}).select(F.lit(layer).alias("layer"), "*")
-        for layer, names in LAYER_TABLES.items()
-    )
-    return silver.union(gold)
+
+    def sizes(layer: str) -> DataFrame:
+        tables = {name: read_optional_table(spark, data_dir, name) for name in LAYER_TABLES[layer]}
+        return row_counts(tables).select(F.lit(layer).alias("layer"), "*")
+
+    return sizes("silver").union(sizes("gold"))

@@ -1,5 +1,6 @@
 SELECT * FROM (
-    SELECT item_sk, attribute, item_id, stored ->> attribute AS stored_value, latest ->> attribute AS latest_value, seen_at
+    SELECT item_sk, attribute, item_id, stored ->> attribute AS stored_value, latest ->> attribute AS latest_value,
+           seen_at
     FROM (
         SELECT item_sk, item_id, to_json(d) AS stored, to_json(p) AS latest, event_timestamp AS seen_at,
                unnest(['item_name', 'item_brand', 'item_category', 'item_category2', 'item_category3',

@@ -30,7 +30,10 @@ def association_rules(baskets: DataFrame) -> DataFrame:
     )
     # Ordered so, the only shared basket that a pair can have missed is the largest one of ``a``.
     candidates = (
-        prefixes.join(prefixes.toDF("event_id", "b"), "event_id").where(F.col("a") < F.col("b")).groupBy("a", "b").count()
+        prefixes.join(prefixes.toDF("event_id", "b"), "event_id")
+        .where(F.col("a") < F.col("b"))
+        .groupBy("a", "b")
+        .count()
     )
     in_missed_basket = (F.col("event_id") == F.col("a.largest.event_id")) & (F.col("item_id") == F.col("b.item_id"))
     pairs = (

@@ -47,17 +47,20 @@ def reach_by_period(sketches: DataFrame) -> DataFrame:
     return (
         sketches.select("*", F.explode(periods).alias("grain", "period_start"))
         .groupBy("item_list_name", "grain", "period_start")
-        .agg(F.sum("item_rows").alias("item_rows"), F.hll_sketch_estimate(F.hll_union_agg("users")).alias("users_estimate"))
+        .agg(
+            F.sum("item_rows").alias("item_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("users")).alias("users_estimate"),
+        )
     )
 
 
 def session_percentiles(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Percentiles of session length and depth, by the platform on which sessions start."""
-    measures = F.create_map(F.lit("duration_micros"), micros_between("started_at", "ended_at"), F.lit("events"), "events")
     estimates = F.percentile_approx("value", [percent / 100 for percent in PERCENTILES], _RANK_ACCURACY)
     return (
         sessions(events, gap, first=first_event("platform"), events=tally())
-        .select("first.platform", F.explode(measures).alias("measure", "value"))
+        .select("first.platform", micros_between("started_at", "ended_at").alias("duration_micros"), "events")
+        .unpivot("platform", ["duration_micros", "events"], "measure", "value")
         .groupBy("platform", "measure")
         .agg(F.count("*").alias("sessions"), F.map_from_arrays(F.lit(list(PERCENTILES)), estimates).alias("estimates"))
         .select("*", F.explode("estimates").alias("percentile", "estimate"))

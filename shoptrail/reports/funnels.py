@@ -5,10 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.measures import is_event, line_amount, money_total, ratio
+from shoptrail.functions.measures import is_event, ratio
 from shoptrail.functions.times import micros, micros_between
-from shoptrail.models.silver import product_rows
+from shoptrail.models.silver import product_rows, with_item_totals
 from shoptrail.operators.sessions import SESSION_KEY, SLOT_KEY, Measure, session_slots, sessions, tally, with_slot
+from shoptrail.runtime import staged
 from shoptrail.schemas import CHECKOUT, EVENT_ORDER, FUNNEL, LIST_VIEW, PRODUCT_VIEW, PURCHASE
 from shoptrail.settings import SESSION_GAP
 from shoptrail.sources.dataset import read_events, read_silver
@@ -36,19 +37,12 @@ def product_journeys(events: DataFrame, items: DataFrame, gap: timedelta = SESSI
     impression comes before the last checkout before the last purchase, and these are minima and maxima.
     """
     place = F.struct(*EVENT_ORDER)
-    rows = product_rows(with_slot(events, gap).where(is_event(*FUNNEL)), items)
     journey = [*SESSION_KEY, "item_id"]
-    whole_journey = Window.partitionBy(journey)
-    # A journey's bounds are repeated for each of its slots, so that a long session joins in many tasks.
-    bounds = (
-        rows.groupBy(*SLOT_KEY, "item_id")
-        .agg(F.min(F.when(is_event(LIST_VIEW), place)).alias("shown"), F.max(F.when(is_event(PURCHASE), place)).alias("bought"))
-        .join(session_slots(events, gap), SLOT_KEY)
-        .select(*journey, "slot", F.min("shown").over(whole_journey).alias("shown"), F.max("bought").over(whole_journey).alias("bought"))
-    )
-    reached = (
-        rows.join(bounds, [*SLOT_KEY, "item_id"])
-        .where(place >= F.col("shown"))
+    bounds = staged(_journey_bounds(events, items, gap))
+    progress = (
+        product_rows(with_slot(events, gap).where(is_event(PRODUCT_VIEW, CHECKOUT)), items)
+        .join(bounds, [*SLOT_KEY, "item_id"])
+        .where(place > F.col("shown"))
         .groupBy(journey)
         .agg(
             F.min(F.when(is_event(PRODUCT_VIEW), place)).alias("view"),
@@ -56,11 +50,42 @@ def product_journeys(events: DataFrame, items: DataFrame, gap: timedelta = SESSI
             F.max(F.when(is_event(CHECKOUT) & (place < F.col("bought")), place)).alias("paid_checkout"),
         )
     )
-    return reached.groupBy("item_id").agg(
-        F.count("*").alias("listed"),
-        F.count("view").alias("viewed"),
-        F.count_if(F.col("view") < F.col("checkout")).alias("checked_out"),
-        F.count_if(F.col("view") < F.col("paid_checkout")).alias("purchased"),
+    return (
+        bounds.select("item_id", "is_first_slot")
+        .unionByName(progress, allowMissingColumns=True)
+        .groupBy("item_id")
+        .agg(
+            F.count_if("is_first_slot").alias("listed"),
+            F.count("view").alias("viewed"),
+            F.count_if(F.col("view") < F.col("checkout")).alias("checked_out"),
+            F.count_if(F.col("view") < F.col("paid_checkout")).alias("purchased"),
+        )
+    )
+
+
+def _journey_bounds(events: DataFrame, items: DataFrame, gap: timedelta) -> DataFrame:
+    """Where in a session a listed product was first ``shown`` and last ``bought``.
+
+    Both are repeated for each slot in which the product occurs, so that a long session joins in many tasks.
+    """
+    place = F.struct(*EVENT_ORDER)
+    whole_journey = Window.partitionBy(*SESSION_KEY, "item_id")
+    return (
+        product_rows(with_slot(events, gap).where(is_event(*FUNNEL)).join(session_slots(events, gap), SLOT_KEY), items)
+        .groupBy("item_id", *SESSION_KEY, "slot")
+        .agg(
+            F.min(F.when(is_event(LIST_VIEW), place)).alias("first_listing"),
+            F.max(F.when(is_event(PURCHASE), place)).alias("last_purchase"),
+        )
+        .select(
+            "item_id",
+            *SESSION_KEY,
+            "slot",
+            (F.col("slot") == F.min("slot").over(whole_journey)).alias("is_first_slot"),
+            F.min("first_listing").over(whole_journey).alias("shown"),
+            F.max("last_purchase").over(whole_journey).alias("bought"),
+        )
+        .where(F.col("shown").isNotNull())
     )
 
 
@@ -76,18 +101,19 @@ def abandoned_checkouts(
         F.max("last_order").over(Window.partitionBy(SESSION_KEY)).alias("last_order"),
         F.min("first_order").over(later_slots).alias("next_order"),
     )
-    soon_enough = micros_between("event_timestamp", "next_order") <= micros(recovery)
-    return (
+    abandoned = (
         with_slot(events.where(is_event(CHECKOUT)), gap)
         .join(outlook, SLOT_KEY)
         .where(F.col("last_order").isNull() | (F.col("last_order") < F.col("event_timestamp")))
-        .join(items, "event_id", "left")
-        .groupBy("event_id", "user_id", F.col("event_timestamp").alias("checkout_at"))
-        .agg(
-            F.count("item_record_id").alias("item_rows"),
-            money_total(line_amount()).alias("basket_value"),
-            F.min(F.when(soon_enough, F.col("next_order"))).alias("recovered_at"),
-        )
+    )
+    soon_enough = micros_between("event_timestamp", "next_order") <= micros(recovery)
+    return with_item_totals(abandoned, items).select(
+        "event_id",
+        "user_id",
+        F.col("event_timestamp").alias("checkout_at"),
+        "item_rows",
+        F.col("amount").alias("basket_value"),
+        F.when(soon_enough, F.col("next_order")).alias("recovered_at"),
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.measures import ctr, is_event, line_amount, money_total, ratio, step_counts
 from shoptrail.functions.times import micros, micros_between, utc_date
 from shoptrail.models.silver import item_rows, listed_rows
-from shoptrail.operators.ordered import as_of_join, with_row_number
+from shoptrail.operators.ordered import Side, match_as_of, with_row_number
 from shoptrail.operators.trailing import trailing_users
 from shoptrail.schemas import LIST_VIEW, PRODUCT_VIEW, PURCHASE
 from shoptrail.settings import LOOKBACK_DAYS
@@ -62,20 +62,16 @@ def last_view_attribution(events: DataFrame, items: DataFrame, window: timedelta
 
     Purchases with no such view go under a null list, so every one is credited exactly once.
     """
-    purchases = (
-        item_rows(events, items)
-        .where(is_event(PURCHASE))
-        .select("item_record_id", "user_id", "item_id", "event_timestamp", line_amount().alias("amount"))
-    )
-    views = listed_rows(events, items).where(is_event(PRODUCT_VIEW))
+    purchases = Side(is_event(PURCHASE), ["item_record_id", "price", "quantity"])
+    views = Side(is_event(PRODUCT_VIEW) & F.col("item_list_name").isNotNull(), ["item_list_name", "item_record_id"])
     is_recent = micros_between("match.event_timestamp", "event_timestamp") <= micros(window)
     return (
-        as_of_join(purchases, views, ["user_id", "item_id"], "event_timestamp", ["item_list_name"])
+        match_as_of(item_rows(events, items), ["user_id", "item_id"], "event_timestamp", purchases, views)
         .groupBy(F.when(is_recent, F.col("match.item_list_name")).alias("item_list_name"))
         .agg(
             F.count("*").alias("purchases"),
             F.count_distinct("user_id").alias("buyers"),
-            money_total("amount").alias("revenue"),
+            money_total(line_amount()).alias("revenue"),
         )
     )
 

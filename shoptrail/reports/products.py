@@ -1,6 +1,6 @@
 """Which products are shown, opened and bought, and what helps or hinders them."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -61,7 +61,8 @@ def fastest_growing(events: DataFrame, items: DataFrame, as_of: date, limit: int
         .where(F.col("gain") > 0)
         .orderBy(order)
         .limit(limit)
-        .withColumns({"growth": ratio("gain", "earlier_views"), "trend_rank": F.row_number().over(Window.orderBy(order))})
+        .withColumn("growth", ratio("gain", "earlier_views"))
+        .withColumn("trend_rank", F.row_number().over(Window.orderBy(order)))
     )
 
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.measures import ctr, is_event, line_amount, money_total, ratio, revenue, step_counts
+from shoptrail.functions.measures import is_event, line_amount, money_total, ratio, revenue, step_counts
 from shoptrail.models.silver import item_rows, product_rows
 from shoptrail.operators.groups import top_per_group
-from shoptrail.operators.ordered import as_of_join
+from shoptrail.operators.ordered import Side, match_as_of
 from shoptrail.schemas import CATEGORY_LEVELS, LIST_VIEW, MONEY_TOTAL, PURCHASE
 from shoptrail.sources.dataset import read_silver
 
@@ -86,10 +86,9 @@ def installment_plans(events: DataFrame, items: DataFrame) -> DataFrame:
 
 def paid_against_listed(events: DataFrame, items: DataFrame) -> DataFrame:
     """Each purchased item beside the price at which any user last saw it listed; on a tie, the lowest."""
-    rows = item_rows(events, items)
-    purchases = rows.where(is_event(PURCHASE)).select("item_record_id", "item_id", "event_timestamp", "price")
-    listings = rows.where(is_event(LIST_VIEW) & F.col("price").isNotNull())
-    return as_of_join(purchases, listings, ["item_id"], "event_timestamp", ["price"]).select(
+    purchases = Side(is_event(PURCHASE), ["item_record_id", "price"])
+    listings = Side(is_event(LIST_VIEW) & F.col("price").isNotNull(), ["price", "item_record_id"])
+    return match_as_of(item_rows(events, items), ["item_id"], "event_timestamp", purchases, listings).select(
         "item_record_id",
         "item_id",
         F.col("event_timestamp").alias("purchased_at"),

@@ -1,5 +1,6 @@
 WITH active AS (
-    SELECT DISTINCT user_id, event_date AS day, min(event_date) OVER (PARTITION BY user_id) AS first_day FROM dated_events
+    SELECT DISTINCT user_id, event_date AS day, min(event_date) OVER (PARTITION BY user_id) AS first_day
+    FROM dated_events
 )
 SELECT event_date, count(DISTINCT user_id) FILTER (day = event_date) AS users_1d,
        count(DISTINCT user_id) FILTER (day > event_date - 7) AS users_7d, count(DISTINCT user_id) AS users_28d,

@@ -4,7 +4,8 @@ WITH settings AS (
     SELECT *, epoch_us(utc_time) - lag(epoch_us(utc_time)) OVER (PARTITION BY user_id ORDER BY utc_time) AS pause
     FROM dated_events
 ), numbered AS (
-    SELECT *, count(*) FILTER (pause > gap_minutes * 60e6) OVER (PARTITION BY gap_minutes, user_id ORDER BY utc_time) AS breaks
+    SELECT *, count(*) FILTER (pause > gap_minutes * 60e6) OVER (PARTITION BY gap_minutes, user_id ORDER BY utc_time)
+               AS breaks
     FROM (SELECT *, unnest((SELECT list(gap_minutes) FROM settings)) AS gap_minutes FROM paused)
 ), found AS (
     SELECT gap_minutes, count(*) AS events, bool_or(event_name = 'purchase') AS bought,

@@ -1,4 +1,5 @@
-SELECT item_id, count(*) FILTER (age BETWEEN 0 AND 6) AS recent_views, count(*) FILTER (age BETWEEN 7 AND 13) AS earlier_views,
+SELECT item_id, count(*) FILTER (age BETWEEN 0 AND 6) AS recent_views, count(*) FILTER (age BETWEEN 7 AND 13)
+           AS earlier_views,
        recent_views - earlier_views AS gain, gain / nullif(earlier_views, 0) AS growth,
        row_number() OVER (ORDER BY gain DESC, item_id)::INT AS trend_rank
 FROM (

@@ -5,8 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.measures import count_total, ctr, is_event, line_amount, money_total, ratio
+from shoptrail.functions.measures import count_total, ctr, is_event, money_total, ratio
 from shoptrail.functions.times import utc_date, utc_hour
+from shoptrail.models.silver import with_item_totals
 from shoptrail.operators.sessions import with_session_number
 from shoptrail.schemas import LIST_VIEW, PRODUCT_VIEW, PURCHASE
 from shoptrail.settings import SESSION_GAP
@@ -18,7 +19,11 @@ def totals_by_event_name(events: DataFrame, gap: timedelta = SESSION_GAP) -> Dat
     return (
         with_session_number(events, gap)
         .groupBy("event_name", "user_id", "session_number")
-        .agg(F.count("*").alias("events"), F.min("event_timestamp").alias("first"), F.max("event_timestamp").alias("last"))
+        .agg(
+            F.count("*").alias("events"),
+            F.min("event_timestamp").alias("first"),
+            F.max("event_timestamp").alias("last"),
+        )
         .groupBy("event_name")
         .agg(
             F.sum("events").alias("event_count"),
@@ -32,10 +37,8 @@ def totals_by_event_name(events: DataFrame, gap: timedelta = SESSION_GAP) -> Dat
 
 def totals_by_day(events: DataFrame, items: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Users, sessions, click-through, orders and revenue per day and platform; a null platform is all of them."""
-    contents = items.groupBy("event_id").agg(F.count("*").alias("item_rows"), F.sum(line_amount()).alias("amount"))
     per_session = (
-        with_session_number(events, gap)
-        .join(contents, "event_id", "left")
+        with_item_totals(with_session_number(events, gap), items)
         .withColumn("platform", F.explode(F.array("platform", F.lit(None))))
         .groupBy(utc_date("event_timestamp").alias("event_date"), "platform", "user_id", "session_number")
         .agg(
@@ -55,7 +58,8 @@ def totals_by_day(events: DataFrame, items: DataFrame, gap: timedelta = SESSION_
         count_total("views").alias("views"),
         money_total("revenue").alias("revenue"),
     )
-    return totals.select(*totals.drop("revenue").columns, ctr(), "revenue", ratio("revenue", "orders").alias("order_value"))
+    counts = totals.drop("revenue").columns
+    return totals.select(*counts, ctr(), "revenue", ratio("revenue", "orders").alias("order_value"))
 
 
 def totals_by_hour_of_week(events: DataFrame) -> DataFrame:
@@ -64,7 +68,9 @@ def totals_by_hour_of_week(events: DataFrame) -> DataFrame:
     per_user = events.groupBy(weekday, utc_hour("event_timestamp").alias("event_hour"), "user_id").agg(
         F.count("*").alias("events"), F.count_if(is_event(PURCHASE)).alias("orders")
     )
-    totals = [*(count_total(name).alias(name) for name in ("events", "orders")), F.count_distinct("user_id").alias("users")]
+    totals = [
+        *(count_total(name).alias(name) for name in ("events", "orders")), F.count_distinct("user_id").alias("users")
+    ]
     groups = per_user.groupingSets([["weekday", "event_hour"], ["weekday"], ["event_hour"]], "weekday", "event_hour")
     # As a grouping set, the total would be missing when there are no events.
     return groups.agg(*totals).unionByName(per_user.agg(*totals), allowMissingColumns=True)

@@ -5,13 +5,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.measures import is_event, line_amount, money_total, ratio
+from shoptrail.functions.measures import is_event, money_total, ratio
 from shoptrail.functions.times import monday_of, utc_date
+from shoptrail.models.silver import with_item_totals
 from shoptrail.operators.groups import exact_percentiles
+from shoptrail.operators.ordered import with_row_number
 from shoptrail.operators.sessions import Measure, sessions
 from shoptrail.operators.trailing import trailing_users
 from shoptrail.runtime import staged
-from shoptrail.schemas import MONEY_TOTAL, PURCHASE
+from shoptrail.schemas import EVENT_ORDER, MONEY_TOTAL, PURCHASE
 from shoptrail.settings import SESSION_GAP
 from shoptrail.sources.dataset import read_events, read_silver, read_table
 
@@ -61,12 +63,7 @@ def score_buyers(events: DataFrame, items: DataFrame) -> DataFrame:
     A score is one more than the number of quintile borders below the value, so buyers need no ranking:
     twelve exact percentiles are enough.
     """
-    orders = (
-        events.where(is_event(PURCHASE))
-        .join(items, "event_id", "left")
-        .groupBy("event_id", "user_id", "event_timestamp")
-        .agg(F.sum(line_amount()).alias("amount"))
-    )
+    orders = with_item_totals(events.where(is_event(PURCHASE)), items)
     buyers = staged(
         orders.groupBy("user_id").agg(
             F.max("event_timestamp").alias("last_purchase_at"),
@@ -89,6 +86,27 @@ def score_buyers(events: DataFrame, items: DataFrame) -> DataFrame:
     return buyers.withColumns({name: score(name) for name in rated})
 
 
+def order_sequence(events: DataFrame, items: DataFrame) -> DataFrame:
+    """Each purchase event with its value and its place among the buyer's orders, counted from 1."""
+    orders = with_item_totals(events.where(is_event(PURCHASE)), items).select(
+        "user_id", *EVENT_ORDER, "platform", "item_rows", "amount"
+    )
+    return with_row_number(orders, ["user_id"], EVENT_ORDER, "order_number").select(
+        "event_id",
+        "user_id",
+        "order_number",
+        F.col("event_timestamp").alias("ordered_at"),
+        "platform",
+        "item_rows",
+        F.col("amount").alias("order_value"),
+    )
+
+
+def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order table, which tells first purchases from repeat business."""
+    return order_sequence(*read_silver(spark, data_dir))
+
+
 def user_sessions_since(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the stored user dimension lags behind each user's sessions."""
     return sessions_since_last_seen(read_events(spark, data_dir), read_table(spark, data_dir, "dim_users"))

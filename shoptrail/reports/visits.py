@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.keys import session_id
 from shoptrail.functions.measures import is_event, ratio, revenue
-from shoptrail.functions.times import micros_between, utc_date
+from shoptrail.functions.times import micros, micros_between, utc_date
 from shoptrail.models.journeys import next_is_within, with_entries
 from shoptrail.models.silver import item_rows
 from shoptrail.operators.groups import listed_values
@@ -62,6 +62,22 @@ def describe_sessions(events: DataFrame, items: DataFrame, gap: timedelta = SESS
     )
 
 
+def explain_sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Each event with the time of the user's previous one, whether it therefore opens a session, and which."""
+    newest_first = [F.desc(name) for name in EVENT_ORDER]
+    linked = with_next(with_session_number(events, gap), ["user_id"], newest_first, ["event_timestamp"])
+    pause = micros_between("next.event_timestamp", "event_timestamp")
+    return linked.select(
+        "event_id",
+        "user_id",
+        "event_timestamp",
+        F.col("next.event_timestamp").alias("previous_event_at"),
+        (pause.isNull() | (pause > micros(gap))).alias("is_session_start"),
+        "session_number",
+        session_id(),
+    )
+
+
 def daily_bounces(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """The share of one-event sessions, by the date on which sessions start."""
     return (
@@ -79,13 +95,10 @@ def compare_gaps(events: DataFrame, gap_minutes: Sequence[int] = COMPARED_GAP_MI
     """
     measures = {"events": tally(), "orders": tally(is_event(PURCHASE))}
     slots = activity_slots(events, timedelta(minutes=min(gap_minutes)), **measures)
-    numberings = (
-        F.struct(F.lit(minutes).alias("gap_minutes"), session_number(timedelta(minutes=minutes)).alias("session_number"))
-        for minutes in gap_minutes
-    )
+    numberings = (F.struct(F.lit(minutes), session_number(timedelta(minutes=minutes))) for minutes in gap_minutes)
     outcomes = (
         slots.withColumn("numberings", F.array(*numberings))
-        .select("*", F.inline("numberings"))
+        .select("*", F.inline("numberings").alias("gap_minutes", "session_number"))
         .groupBy("gap_minutes", *SESSION_KEY)
         .agg(*merged(measures))
         .groupBy("gap_minutes")
@@ -125,6 +138,11 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_sessions(*read_silver(spark, data_dir))
 
 
+def session_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each event belongs to the session it does."""
+    return explain_sessions(read_events(spark, data_dir))
+
+
 def bounce_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily share of sessions that end after a single event."""
     return daily_bounces(read_events(spark, data_dir))

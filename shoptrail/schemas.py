@@ -62,7 +62,7 @@ DELIVERY = record(
     received_at=TIME,
 )
 
-LANDED_DELIVERY = record(DELIVERY, parse_error=FLAG, ingest_date=DATE)
+LANDED_DELIVERY = record(DELIVERY, parse_error=FLAG, ingest_date=DATE, load_id=TEXT)
 
 MESSAGE_FILE = texts("file_path", "file_content")
 

@@ -44,6 +44,12 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return any(data_entries(spark, path))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, location = resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
 def literal(path: str) -> str:
     """A path escaped for Spark's readers, which would take brackets and stars in it for a pattern."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)

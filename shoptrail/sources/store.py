@@ -7,13 +7,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail import schemas
-from shoptrail.schemas import LAYER_TABLES, TABLES, TEXT, record
+from shoptrail.schemas import LAYER_TABLES, TABLES
 from shoptrail.settings import LAYERS
 from shoptrail.sources import folders
 from shoptrail.sources.tables import INHERITED, LoadTable, SnapshotTable, Table
 
-# Spark's JSON default would cut timestamps to milliseconds.
-JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"}
+# Spark's default would cut timestamps to milliseconds.
+_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"}
 
 # Enough for a reader of a dimension to finish while a stream writes newer snapshots.
 SNAPSHOTS_KEPT = 20
@@ -51,7 +51,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str, inherited: Mapping[str, DataFrame] | None = None) -> None:
         self.spark = spark
         self.root = root
-        inherited = inherited or {}
+        self.inherited = inherited = inherited or {}
 
         def by_load(layer: str, name: str) -> LoadTable:
             return LoadTable(spark, f"{root}/{layer}/{name}", TABLES[name], inherited.get(name))
@@ -63,11 +63,11 @@ class Store:
         self.bronze = Table(
             spark,
             f"{root}/bronze/deliveries",
-            record(schemas.LANDED_DELIVERY, load_id=TEXT),
+            schemas.LANDED_DELIVERY,
             partition_by=("ingest_date", "load_id"),
             rebalance=False,
             file_format="json",
-            options=JSON_OPTIONS,
+            options=_JSON_OPTIONS,
         )
         self.quarantine = Table(spark, f"{root}/bronze/quarantine", schemas.QUARANTINE)
         self.silver_events = by_load("silver", "silver_events")
@@ -82,6 +82,10 @@ class Store:
         """A table by name."""
         return getattr(self, name).read()
 
+    def own_rows(self, name: str) -> int:
+        """How many rows a table has gained since it was created or inherited."""
+        return self.read(name).count() - (self.inherited[name].count() if name in self.inherited else 0)
+
     def create_tables(self, up_to: str = "gold") -> None:
         """Create the missing tables of the layers up to ``up_to``. They read as empty, with their schemas."""
         names = {"bronze": ("bronze", "quarantine"), **LAYER_TABLES}
@@ -90,11 +94,16 @@ class Store:
                 folders.create(self.spark, getattr(self, name).path)
 
     def mark(self, stage: str, *load_ids: str) -> None:
-        """Record that loads were ``started``, or were taken all the way through ``silver`` or ``gold``."""
+        """Record that loads were ``started``, taken all the way through ``silver`` or ``gold``, or ``logged``."""
         for load_id in load_ids:
             folders.create(self.spark, f"{self.root}/progress/{stage}/{load_id}")
 
-    def unfinished(self, layer: str) -> tuple[str, ...]:
-        """The loads that were started or inherited, but not yet taken through ``layer``."""
-        started, done = (folders.data_entries(self.spark, f"{self.root}/progress/{name}") for name in ("started", layer))
+    def has_reached(self, stage: str, load_id: str) -> bool:
+        """Whether a load was marked with ``stage``."""
+        return folders.exists(self.spark, f"{self.root}/progress/{stage}/{load_id}")
+
+    def unfinished(self, stage: str) -> tuple[str, ...]:
+        """The loads that were started or inherited, but have not yet reached ``stage``."""
+        started = folders.data_entries(self.spark, f"{self.root}/progress/started")
+        done = folders.data_entries(self.spark, f"{self.root}/progress/{stage}")
         return tuple(sorted({INHERITED, *started}.difference(done)))

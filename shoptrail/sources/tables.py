@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from shoptrail.operators.incremental import absent_from
 from shoptrail.runtime import cached
+from shoptrail.schemas import DATE, record
 from shoptrail.sources import folders
 
 # The load id that stands for whatever a table inherited.
@@ -48,10 +49,13 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as of now; none if the folder is missing."""
-        if self.is_new():
-            return empty_table(self.spark, self.schema)
-        rows = self.spark.read.load(folders.literal(self.path), self.file_format, self.schema, **self.options)
-        return rows.selectExpr(*self.schema.names)
+        return self._read([] if self.is_new() else [self.path])
+
+    def read_partitions(self, **values: Collection) -> DataFrame:
+        """The rows with the given dates or ids in the named partition columns. No other files are even listed."""
+        choices = {name: "{" + ",".join(map(str, wanted)) + "}" for name, wanted in values.items()}
+        levels = (f"{name}={choices.get(name, '*')}" for name in self.partition_by)
+        return self._read(folders.matching(self.spark, "/".join([folders.literal(self.path), *levels])))
 
     def append(self, rows: DataFrame) -> int:
         """Add rows, and return how many."""
@@ -77,10 +81,17 @@ class Table:
         with cached(rows):
             touched = [row[day] for row in rows.select(day).distinct().collect()]
             if touched:
-                kept = absent_from(rows, self.read().where(F.col(day).isin(touched)), keys)
+                kept = absent_from(rows, self.read_partitions(**{day: touched}), keys)
                 self.replace_partitions(kept.unionByName(rows))
         return touched
 
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return empty_table(self.spark, self.schema)
+        reader = self.spark.read.options(basePath=self.path, **self.options)
+        rows = reader.load([folders.literal(path) for path in paths], self.file_format, self.schema)
+        return rows.selectExpr(*self.schema.names)
+
     def _write(self, rows: DataFrame, mode: str) -> int:
         rows = rows.selectExpr(*self.schema.names)
         if self.partition_by and self.rebalance:
@@ -91,6 +102,11 @@ class Table:
         return written.get["rows"]
 
 
+def table_by_day(spark: SparkSession, path: str, schema: StructType) -> Table:
+    """A table for ``upsert``, partitioned by an extra date column ``day``."""
+    return Table(spark, path, record(schema, day=DATE), partition_by=("day",))
+
+
 @dataclass(frozen=True)
 class LoadTable:
     """An append-only table with a folder per load, so that a load's rows are found without a scan.
@@ -105,19 +121,17 @@ class LoadTable:
     schema: StructType
     inherited: DataFrame | None = None
 
-    def is_new(self) -> bool:
-        """Whether nothing was written or inherited yet."""
-        return self.inherited is None and not folders.has_data(self.spark, self.path)
+    def is_new(self, load_ids: Collection[str] | None = None) -> bool:
+        """Whether nothing was written or inherited yet by the given loads, or by any."""
+        return not self._inherits(load_ids) and not self._written(load_ids)
 
     def read(self, load_ids: Collection[str] | None = None) -> DataFrame:
         """The rows of the given loads, or all rows."""
-        paths = [self.path] if load_ids is None else [self._folder(load_id) for load_id in load_ids]
-        if written := [folders.literal(path) for path in paths if folders.has_data(self.spark, path)]:
+        if written := self._written(load_ids):
             rows = self.spark.read.schema(self.schema).parquet(*written).selectExpr(*self.schema.names)
         else:
             rows = empty_table(self.spark, self.schema)
-        inherits = self.inherited is not None and (load_ids is None or INHERITED in load_ids)
-        return rows.unionByName(self.inherited) if inherits else rows
+        return rows.unionByName(self.inherited) if self._inherits(load_ids) else rows
 
     def append(self, load_id: str, rows: DataFrame) -> int:
         """Add rows to a load, and return how many."""
@@ -126,6 +140,13 @@ class LoadTable:
     def _folder(self, load_id: str) -> str:
         return f"{self.path}/load_id={load_id}"
 
+    def _written(self, load_ids: Collection[str] | None) -> list[str]:
+        paths = [self.path] if load_ids is None else map(self._folder, load_ids)
+        return [folders.literal(path) for path in paths if folders.has_data(self.spark, path)]
+
+    def _inherits(self, load_ids: Collection[str] | None) -> bool:
+        return self.inherited is not None and (load_ids is None or INHERITED in load_ids)
+
 
 @dataclass(frozen=True)
 class SnapshotTable:

@@ -12,9 +12,9 @@ from shoptrail.models import messages
 from shoptrail.operators.groups import first_per_key
 from shoptrail.operators.incremental import absent_from, touched_by
 from shoptrail.runtime import new_work_folder
-from shoptrail.schemas import DATE, DOUBLE, LONG, TEXT, TIME, record
+from shoptrail.schemas import DOUBLE, LONG, TEXT, TIME, record
 from shoptrail.sources.dataset import read_deliveries, read_events, read_table
-from shoptrail.sources.tables import Table
+from shoptrail.sources.tables import Table, table_by_day
 from shoptrail.streaming.running import REPLAY_BATCHES, TRIGGER_INTERVAL, BatchwiseJob, arrivals, triggered
 
 FIRST_DELIVERY = record(message_id=TEXT, receipt_handle=TEXT, received_at=TIME, body=TEXT)
@@ -48,7 +48,7 @@ class QueueHealth:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.root = root
-        self.table = Table(spark, f"{root}/windows", record(HEALTH_WINDOW, day=DATE), partition_by=("day",))
+        self.table = table_by_day(spark, f"{root}/windows", HEALTH_WINDOW)
 
     def start(self, deliveries: DataFrame, interval: timedelta | None = TRIGGER_INTERVAL) -> StreamingQuery:
         """Start or resume the watch. Consumers stamp ``received_at`` themselves, so a day of state is ample."""

@@ -1,6 +1,6 @@
 """List engagement from an event stream: hourly metrics, and the impression behind each product view."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +10,21 @@ from shoptrail.functions.times import micros, micros_between, utc_date, utc_hour
 from shoptrail.models.journeys import CLICK_WINDOW
 from shoptrail.models.silver import listed_rows, product_rows
 from shoptrail.operators.incremental import touched_by
-from shoptrail.operators.ordered import as_of_join
+from shoptrail.operators.ordered import Side, match_as_of
 from shoptrail.runtime import new_work_folder
-from shoptrail.schemas import DATE, DOUBLE, INT, LIST_VIEW, LONG, MONEY_TOTAL, PRODUCT_VIEW, TEXT, TIME, record, texts
+from shoptrail.schemas import DOUBLE, INT, LIST_VIEW, LONG, MONEY_TOTAL, PRODUCT_VIEW, TEXT, TIME, record, texts
 from shoptrail.sources.dataset import read_silver
-from shoptrail.sources.tables import Table
+from shoptrail.sources.tables import table_by_day
 from shoptrail.streaming.running import REPLAY_BATCHES, BatchwiseJob
 
 LIST_HOUR = record(
-    hour_start=TIME, item_list_name=TEXT, interactions=LONG, impressions=LONG, views=LONG, ctr=DOUBLE, revenue=MONEY_TOTAL
+    hour_start=TIME,
+    item_list_name=TEXT,
+    interactions=LONG,
+    impressions=LONG,
+    views=LONG,
+    ctr=DOUBLE,
+    revenue=MONEY_TOTAL,
 )
 ATTRIBUTED_VIEW = record(
     texts("view_record_id", "impression_record_id", "user_id", "item_id", "item_list_name"),
@@ -37,7 +43,7 @@ class HourlyListMetrics(BatchwiseJob):
     def __init__(self, root: str, items: DataFrame) -> None:
         super().__init__(root)
         self.items = items
-        self._table = Table(items.sparkSession, f"{root}/hours", record(LIST_HOUR, day=DATE), partition_by=("day",))
+        self._table = table_by_day(items.sparkSession, f"{root}/hours", LIST_HOUR)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Update the hours in which the micro-batch has events."""
@@ -61,20 +67,21 @@ class ViewAttribution(BatchwiseJob):
     """Matches each product view to the user's latest impression of that product within ``CLICK_WINDOW``.
 
     Either side may arrive first and any time later. A stream-stream join would have to hold both in state
-    forever, and would pair every view with every impression. Here they are stored by date, and a micro-batch
-    rematches only its own users and products, on the dates it can affect.
+    forever, and would pair every view with every impression. Here they are stored in date order, and a
+    micro-batch rematches only its own users, on the dates it can affect.
     """
 
     def __init__(self, root: str, items: DataFrame) -> None:
         super().__init__(root)
         self.items = items
-        self._table = Table(items.sparkSession, f"{root}/views", record(ATTRIBUTED_VIEW, day=DATE), partition_by=("day",))
+        self._table = table_by_day(items.sparkSession, f"{root}/views", ATTRIBUTED_VIEW)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Match the micro-batch's views, and the stored views that its impressions may have led to."""
-        pair, day = ["user_id", "item_id"], F.col("day")
-        touches = product_rows(batch.where(is_event(LIST_VIEW, PRODUCT_VIEW)), touched_by(batch, self.items, ["event_id"])).select(
-            *pair,
+        browsing = batch.where(is_event(LIST_VIEW, PRODUCT_VIEW))
+        touches = product_rows(browsing, touched_by(browsing, self.items, ["event_id"])).select(
+            "user_id",
+            "item_id",
             "event_name",
             "event_timestamp",
             "item_record_id",
@@ -82,28 +89,22 @@ class ViewAttribution(BatchwiseJob):
             "item_list_index",
             utc_date("event_timestamp").alias("day"),
         )
-        stored = self.remember("touches", touches, batch_id, partition_by=["day"])
+        stored = self.remember("touches", touches.sortWithinPartitions("day"), batch_id)
 
         reach = F.array(utc_date("event_timestamp"), utc_date(F.col("event_timestamp") + CLICK_WINDOW))
-        view_days = [row[0] for row in batch.select(F.explode(reach)).distinct().collect()]
-        nearby = stored.where(day.isin([*view_days, *(date - timedelta(days=1) for date in view_days)]))
-        candidates = touched_by(touches, nearby, pair)
-        views = candidates.where(is_event(PRODUCT_VIEW) & day.isin(view_days))
-        self._table.upsert(_match(views, candidates.where(is_event(LIST_VIEW))), ["view_record_id"])
+        view_days = [row[0] for row in browsing.select(F.explode(reach)).distinct().collect()]
+        nearby = stored.where(F.col("day").isin({*view_days, *(day - timedelta(days=1) for day in view_days)}))
+        self._table.upsert(_match(touched_by(browsing, nearby, ["user_id"]), view_days), ["view_record_id"])
 
     def read(self) -> DataFrame:
         """One row per view with a matching impression."""
         return self._table.read().select(ATTRIBUTED_VIEW.names)
 
 
-def _match(views: DataFrame, impressions: DataFrame) -> DataFrame:
-    matched = as_of_join(
-        views.select("item_record_id", "user_id", "item_id", "event_timestamp", "day"),
-        impressions,
-        ["user_id", "item_id"],
-        "event_timestamp",
-        ["item_record_id", "item_list_name", "item_list_index"],
-    )
+def _match(touches: DataFrame, view_days: list[date]) -> DataFrame:
+    views = Side(is_event(PRODUCT_VIEW) & F.col("day").isin(view_days), ["item_record_id", "day"])
+    impressions = Side(is_event(LIST_VIEW), ["item_record_id", "item_list_name", "item_list_index"])
+    matched = match_as_of(touches, ["user_id", "item_id"], "event_timestamp", views, impressions)
     return matched.select(
         F.col("item_record_id").alias("view_record_id"),
         F.col("match.item_record_id").alias("impression_record_id"),

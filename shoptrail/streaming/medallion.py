@@ -1,7 +1,6 @@
 """The layers, run continuously: each micro-batch of deliveries updates bronze, silver and gold."""
 
 import logging
-from collections import Counter
 from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
@@ -38,15 +37,23 @@ class LayerStream(BatchwiseJob):
         self.settings = settings
         self.on_written = on_written
         store.create_tables(settings.target_layer)
-        self.totals = Counter(logged_totals(store))
+        self.totals: dict[str, int] = {}
         self._name = self._lasting_name()
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        """Run the micro-batch through the layers, under the same load id at every attempt."""
+        """Run the micro-batch through the layers, under the same load id at every attempt.
+
+        The first one after a start also takes along whatever earlier loads left in a lower layer.
+        """
         load_id = f"{self._name}-{batch_id:09d}"
-        load = Load(load_id, scope=(load_id,), on_written=self.on_written)
-        self.totals.update(run_layers(self.store, batch, load, self.settings))
-        logger.info("Totals after micro-batch %d: %s", batch_id, dict(self.totals))
+        is_first = not self.totals
+        load = Load(load_id, scope=None if is_first else (load_id,), on_written=self.on_written)
+        added = run_layers(self.store, batch, load, self.settings)
+        if is_first:
+            self.totals = logged_totals(self.store)
+        else:
+            self.totals |= {name: self.totals[name] + count for name, count in added.items()}
+        logger.info("Totals after micro-batch %d: %s", batch_id, self.totals)
 
     def _lasting_name(self) -> str:
         """A name kept with the checkpoint, so that a stream started afresh can't reuse an earlier load id."""

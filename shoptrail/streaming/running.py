@@ -1,7 +1,7 @@
 """Starting and stopping streams, and replaying a stored table as one."""
 
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 from datetime import timedelta
 from itertools import pairwise
 
@@ -58,11 +58,10 @@ class BatchwiseJob:
 
         return triggered(stream, f"{self.root}/checkpoint", interval).foreachBatch(on_batch).start()
 
-    def remember(self, name: str, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> DataFrame:
+    def remember(self, name: str, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store what a micro-batch contributes, in place of any earlier attempt; return that of all batches."""
         tagged = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        folders = (*partition_by, "batch_id")
-        log = Table(rows.sparkSession, f"{self.root}/{name}", tagged.schema, folders, rebalance=bool(partition_by))
+        log = Table(rows.sparkSession, f"{self.root}/{name}", tagged.schema, ("batch_id",), rebalance=False)
         log.replace_partitions(tagged)
         return log.read().drop("batch_id")
 

@@ -12,11 +12,11 @@ from shoptrail.models.dimensions import merge_users, platform_measures
 from shoptrail.operators.incremental import touched_by
 from shoptrail.operators.sessions import Measure, activity_slots, sessions_from_slots, tally
 from shoptrail.runtime import new_work_folder
-from shoptrail.schemas import DATE, DIM_USERS, LONG, PURCHASE, TEXT, TIME, record
+from shoptrail.schemas import DIM_USERS, LONG, PURCHASE, TEXT, TIME, record
 from shoptrail.settings import SESSION_GAP
 from shoptrail.sources.dataset import read_events
 from shoptrail.sources.store import SNAPSHOTS_KEPT
-from shoptrail.sources.tables import SnapshotTable, Table
+from shoptrail.sources.tables import SnapshotTable, table_by_day
 from shoptrail.streaming.running import REPLAY_BATCHES, BatchwiseJob
 
 SESSION = record(user_id=TEXT, started_at=TIME, ended_at=TIME, events=LONG, orders=LONG)
@@ -39,7 +39,7 @@ class LiveSessions(_SlotJob):
 
     def __init__(self, spark: SparkSession, root: str, gap: timedelta = SESSION_GAP) -> None:
         super().__init__(root, gap)
-        self._table = Table(spark, f"{root}/sessions", record(SESSION, day=DATE), partition_by=("day",))
+        self._table = table_by_day(spark, f"{root}/sessions", SESSION)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Open, extend and merge the sessions of the micro-batch's users."""
@@ -64,7 +64,8 @@ class LiveUsers(_SlotJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Insert or restate the micro-batch's users."""
-        self.table.write(merge_users(self.table.read(), self._sessions_of_users_in(batch, batch_id, platform_measures())))
+        visits = self._sessions_of_users_in(batch, batch_id, platform_measures())
+        self.table.write(merge_users(self.table.read(), visits))
 
 
 def stream_sessions(spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:

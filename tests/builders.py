@@ -45,12 +45,13 @@ def item(of_event, item_id, **columns):
 
 
 def body(user, seconds, name="view_item", platform="IOS", **fields):
-    return {"event_timestamp": epoch_micros(seconds), "user_id": user, "event_name": name, "platform": platform} | fields
+    return dict(event_timestamp=epoch_micros(seconds), user_id=user, event_name=name, platform=platform, **fields)
 
 
 def delivery(message_id, content, received=0, **columns):
     text = content if isinstance(content, str) else json.dumps(content)
-    return {"message_id": message_id, "receipt_handle": f"r{next(_serial):06}", "body": text, "received_at": at(received)} | columns
+    ids = {"message_id": message_id, "receipt_handle": f"r{next(_serial):06}"}
+    return ids | {"body": text, "received_at": at(received)} | columns
 
 
 def landed_file(path, message_id, content):

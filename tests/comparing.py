@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB's, regardless of row order."""
 
 import math
+from itertools import compress
 
 import duckdb
 import pyarrow as pa
@@ -24,7 +25,7 @@ def query_table(connection, sql):
 def assert_same_table(actual, expected):
     """Both Arrow tables have the same columns, types and rows. Doubles may differ in their last digits."""
     actual, expected = _normalized(actual), _normalized(expected)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert list(actual.schema) == list(expected.schema)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         assert got == wanted or all(map(_is_close, got, wanted)), f"{got} is not {wanted}"
@@ -42,7 +43,7 @@ def _normalized(table):
 def _sorted_rows(table):
     rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
     exact = [not pa.types.is_floating(field.type) for field in table.schema]
-    return sorted(rows, key=lambda row: [(value is None, value) for value, keep in zip(row, exact, strict=True) if keep])
+    return sorted(rows, key=lambda row: [(value is None, value) for value in compress(row, exact)])
 
 
 def _is_close(got, wanted):

@@ -73,7 +73,10 @@ def odd_shop(seed=7):
     events = _events(pick)
     items = [row for source in events for row in _items(pick, source)] + [item({"event_id": "missing"}, "orphan")]
     for original in events[:40:4]:
-        copy = original | {"event_id": f"copy-{original['event_id']}", "message_id": pick([original["message_id"], "resent"])}
+        copy = original | {
+            "event_id": f"copy-{original['event_id']}",
+            "message_id": pick([original["message_id"], "resent"]),
+        }
         events.append(copy)
         own_items = [row for row in items if row["event_id"] == original["event_id"]]
         items += [item(copy, row["item_id"]) for row in reversed(own_items)]
@@ -84,7 +87,9 @@ def odd_shop(seed=7):
         "queue_messages": _deliveries(pick, loaded_ids),
         "bronze_files": _files(pick, loaded_ids),
         "dim_items": _dimension(pick, "item", ["hot", "007", "b", "gone"], item_name=["Lamp", None]),
-        "dim_users": _dimension(pick, "user", ["guest", "u1", "", "gone"], total_sessions=[4, None], last_platform=["WEB"]),
+        "dim_users": _dimension(
+            pick, "user", ["guest", "u1", "", "gone"], total_sessions=[4, None], last_platform=["WEB"]
+        ),
     }
 
 
@@ -143,8 +148,12 @@ def _deliveries(pick, loaded_ids):
             pick(ids),
             content,
             received=pick(range(0, 2 * DAY, 2700)) + pick([0, 0.123456]),
-            attributes=pick([None, {}, {"SentTimestamp": pick(["1707559200000", "-1"]), "ApproximateReceiveCount": pick(counts)}]),
-            message_attributes=pick([None, {"app_build": None}, {"app_build": {"StringValue": "7.9", "DataType": "String"}}]),
+            attributes=pick(
+                [None, {}, {"SentTimestamp": pick(["1707559200000", "-1"]), "ApproximateReceiveCount": pick(counts)}]
+            ),
+            message_attributes=pick(
+                [None, {"app_build": None}, {"app_build": {"StringValue": "7.9", "DataType": "String"}}]
+            ),
         )
         for content in [_valid_body(pick) for _ in range(110)] + BAD_BODIES
     ]
@@ -153,11 +162,22 @@ def _deliveries(pick, loaded_ids):
 
 def _files(pick, loaded_ids):
     ids = [f"f{number}" for number in range(40)] + loaded_ids * 2 + [None]
-    days = ["2024/02/27/", "2024/02/28/", "2024/02/29/", "2024/03/01/", "2024/03/02/", "2024/02/30/", "old/2024/02/28/", ""]
+    days = [
+        "2024/02/27/",
+        "2024/02/28/",
+        "2024/02/29/",
+        "2024/03/01/",
+        "2024/03/02/",
+        "2024/02/30/",
+        "old/2024/02/28/",
+        "",
+    ]
     contents = [_valid_body(pick) for _ in range(90)] + BAD_BODIES + [json.dumps(body("u1", 0))]
     files = [landed_file(f"{pick(days)}{number}.json", pick(ids), content) for number, content in enumerate(contents)]
     broken = ["", "write failed", files[0]["file_content"][:-3], files[0]["file_content"] + "}", "[]"]
-    return files + [{"file_path": f"{pick(days)}bad{number}.json", "file_content": text} for number, text in enumerate(broken)]
+    return files + [
+        {"file_path": f"{pick(days)}bad{number}.json", "file_content": text} for number, text in enumerate(broken)
+    ]
 
 
 def _dimension(pick, prefix, ids, **choices):

@@ -32,6 +32,14 @@ def test_load_stream_and_query_one_store(spark, configured, tmp_path, capsys):
     assert "rows=3" in capsys.readouterr().out
 
 
+@pytest.mark.usefixtures("spark")
+@pytest.mark.parametrize("command", ["repair --store", "query list_ctr --data", "query layer_stats --data"])
+def test_a_mistyped_folder_is_reported_and_not_created(tmp_path, command):
+    with pytest.raises(SystemExit, match="typo"):
+        main([*command.split(), str(tmp_path / "typo")])
+    assert not (tmp_path / "typo").exists()
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     assert "list_engagement               Which lists engage users most." in capsys.readouterr().out

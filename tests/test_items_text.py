@@ -23,10 +23,22 @@ READABLE = {
 }
 BROKEN = ["", "junk", "[", "[{item_id=1", "[{item_id=1]}", "[][]", "[{a=[}]}]", "{item_id=1}", "x[]"]
 
-_WORDS = ["item_id=", ", item_name=", ", item_params=", "key=", ", value=", "int_value=", "null", "(not set)", *' ,="\\\né']
+_WORDS = [
+    "item_id=",
+    ", item_name=",
+    ", item_params=",
+    "key=",
+    ", value=",
+    "int_value=",
+    "null",
+    "(not set)",
+    *' ,="\\\né',
+]
 _NESTED = st.recursive(
     st.sampled_from(_WORDS),
-    lambda inner: st.builds(str.format, st.sampled_from(["{}", "[{}]", "{{{}}}", "[{{{}}}]"]), st.lists(inner).map("".join)),
+    lambda inner: st.builds(
+        str.format, st.sampled_from(["{}", "[{}]", "{{{}}}", "[{{{}}}]"]), st.lists(inner).map("".join)
+    ),
     max_leaves=20,
 )
 PAYLOADS = st.builds("[{{{}}}{}{}]".format, _NESTED, st.sampled_from(["", "", ", ", "]", "{"]), _NESTED)
@@ -38,7 +50,8 @@ def read(text):
 
 def test_fields_are_kept_as_written(spark):
     for (text, expected), items in zip(READABLE.items(), evaluate(spark, list(READABLE), read), strict=True):
-        assert [{name: value for name, value in item.items() if value not in (None, [])} for item in items] == expected, text
+        filled = [{name: value for name, value in item.items() if value not in (None, [])} for item in items]
+        assert filled == expected, text
 
 
 def test_items_are_counted_without_reading_them(spark):

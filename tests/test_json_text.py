@@ -65,7 +65,10 @@ def test_a_document_of_ten_mebibytes_is_read_whole(spark):
 @pytest.mark.parametrize(
     ("array", "ids"),
     [
-        ('[1, {"item_id": "a", "item_params": "junk"}, null, "{\\"item_id\\": 1}", [2]]', [None, "a", None, None, None]),
+        (
+            '[1, {"item_id": "a", "item_params": "junk"}, null, "{\\"item_id\\": 1}", [2]]',
+            [None, "a", None, None, None],
+        ),
         ('[{"item_id": "first", "item_id": "last"}, 3]', ["last", None]),
         ("[]", []),
     ],

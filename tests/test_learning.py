@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -10,7 +11,16 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.learning import attribution, clicks, demand, position_bias, propensity, recommendations, segments, similarity
+from shoptrail.learning import (
+    attribution,
+    clicks,
+    demand,
+    position_bias,
+    propensity,
+    recommendations,
+    segments,
+    similarity,
+)
 from shoptrail.reports.baskets import copurchase_components
 from shoptrail.reports.browsing import product_pagerank
 from shoptrail.sources.dataset import CUTOFF, read_silver
@@ -31,11 +41,11 @@ def plain_sessions(spark, data_dir):
     for row in items:
         items_of[row["event_id"]].append(row)
     found = []
-    for row in sorted(events, key=lambda row: (row["user_id"], row["event_timestamp"], row["message_id"], row["event_id"])):
+    for row in sorted(events, key=itemgetter("user_id", "event_timestamp", "message_id", "event_id")):
         row["items"] = items_of[row["event_id"]]
         row["products"] = {shown["item_id"] for shown in row["items"]} - {None}
-        last = found[-1][-1] if found else None
-        if not last or last["user_id"] != row["user_id"] or row["event_timestamp"] - last["event_timestamp"] > timedelta(minutes=30):
+        last = found[-1][-1] if found and found[-1][-1]["user_id"] == row["user_id"] else None
+        if not last or row["event_timestamp"] - last["event_timestamp"] > timedelta(minutes=30):
             found.append([])
         found[-1].append(row)
     return found
@@ -101,7 +111,8 @@ def test_removal_effects_equal_solving_each_chain(spark, odd_dir, odd_sessions,
     for session in odd_sessions:
         names = [row["event_name"] for row in session]
         end, outcome = (names.index("purchase"), converted) if "purchase" in names else (None, lost)
-        lists = ({shown["item_list_name"] for shown in row["items"]} - {None} for row in named(session[:end], "view_item_list"))
+        list_views = named(session[:end], "view_item_list")
+        lists = ({shown["item_list_name"] for shown in row["items"]} - {None} for row in list_views)
         steps.update(pairwise([start, *(min(shown) for shown in lists if shown), outcome]))
     states = [start, converted, lost, *{source for source, _ in steps if source != start}]
     counts = np.array([[steps[source, target] for target in states] for source in states])
@@ -121,10 +132,16 @@ def test_pagerank_equals_the_stationary_distribution(spark, odd_dir, odd_session
     views = [named(session, "view_item") for session in odd_sessions]
     nodes = sorted({product for session in views for row in session for product in row["products"]})
     moves = Counter(
-        (a, b) for session in views for row, after in pairwise(session) for a in row["products"] for b in after["products"] - {a}
+        (a, b)
+        for session in views
+        for row, after in pairwise(session)
+        for a in row["products"]
+        for b in after["products"] - {a}
     )
     weights = np.array([[moves[a, b] for b in nodes] for a in nodes])
-    exact = np.linalg.solve(np.eye(len(nodes)) - 0.85 * weights.T / np.maximum(weights.sum(axis=1), 1), np.ones(len(nodes)))
+    exact = np.linalg.solve(
+        np.eye(len(nodes)) - 0.85 * weights.T / np.maximum(weights.sum(axis=1), 1), np.ones(len(nodes))
+    )
     names, scores, in_weights = zip(*tuples(product_pagerank(spark, odd_dir)), strict=True)
     assert (list(names), list(in_weights)) == (nodes, list(weights.sum(axis=0)))
     assert scores == pytest.approx(exact / exact.sum(), rel=1e-3)
@@ -148,7 +165,9 @@ def test_click_predictions_rank_well_and_are_calibrated(spark, large_dir):
 def test_every_later_impression_gets_its_outcome_and_a_probability(spark, odd_dir, odd_sessions):
     found = clicks.click_prediction(spark, odd_dir).where(F.col("probability").between(0, 1))
     later = (row for row in plain_impressions(odd_sessions) if row["event_timestamp"] >= CUTOFF)
-    assert tuples(found, "item_record_id", "clicked") == sorted((row["item_record_id"], row["clicked"]) for row in later)
+    assert tuples(found, "item_record_id", "clicked") == sorted(
+        (row["item_record_id"], row["clicked"]) for row in later
+    )
 
 
 def test_purchase_predictions_rank_well_and_are_calibrated(spark, large_dir):
@@ -159,7 +178,10 @@ def test_purchase_predictions_rank_well_and_are_calibrated(spark, large_dir):
 
 def test_every_later_session_gets_its_outcome_and_a_probability(spark, odd_dir, odd_sessions):
     found = propensity.session_purchase_propensity(spark, odd_dir).where(F.col("probability").between(0, 1))
-    expected = [(session[0]["user_id"], session[0]["event_timestamp"], bool(named(session, "purchase"))) for session in odd_sessions]
+    expected = [
+        (session[0]["user_id"], session[0]["event_timestamp"], bool(named(session, "purchase")))
+        for session in odd_sessions
+    ]
     assert tuples(found, "user_id", "started_at", "converted") == sorted(row for row in expected if row[1] >= CUTOFF)
 
 
@@ -170,7 +192,9 @@ def test_predictions_do_not_depend_on_what_happens_afterwards(spark, odd_dir):
         (lambda known: clicks.predict_clicks(known, items, CUTOFF), ["item_record_id"]),
         (lambda known: propensity.predict_purchases(known, CUTOFF), ["user_id", "started_at"]),
     ):
-        early, late = ({row[:-1]: row[-1] for row in tuples(predict(known), *key, "probability")} for known in (shortened, events))
+        early, late = (
+            {row[:-1]: row[-1] for row in tuples(predict(known), *key, "probability")} for known in (shortened, events)
+        )
         assert 0 < len(early) < len(late)
         assert early == pytest.approx({name: late[name] for name in early}, abs=1e-6)
 
@@ -183,7 +207,9 @@ def test_recommendations_are_taken_up_more_often_than_bestsellers(spark, large_d
     offered = {user: {row[2] for row in rows} for user, rows in groupby(found, key=lambda row: row[0])}
     tested = [user for user in seen if (later[user] - seen[user]) & popularity.keys()]
     hits = sum(bool(offered[user] & later[user]) for user in tested)
-    baseline = sum(not later[user].isdisjoint([name for name in bestsellers if name not in seen[user]][:10]) for user in tested)
+    baseline = sum(
+        not later[user].isdisjoint([name for name in bestsellers if name not in seen[user]][:10]) for user in tested
+    )
     assert hits > max(baseline, 0.3 * len(tested))
 
 
@@ -212,7 +238,9 @@ def test_similar_products_mostly_share_a_category(spark, large_dir):
 
 def test_shelves_are_topped_up_through_neighbours_and_skip_placeholders(spark):
     visits = {"u": ["lamp", "bulb", "(not set)", None, "lamp"], "v": ["bulb", "cable"], "w": ["alone"]}
-    views = [(event(user, second), product) for user, products in visits.items() for second, product in enumerate(products)]
+    views = [
+        (event(user, second), product) for user, products in visits.items() for second, product in enumerate(products)
+    ]
     events = frame(spark, "silver_events", [view for view, _ in views])
     shelves = similarity.related_products(events, frame(spark, "silver_items", [item(*view) for view in views]))
     assert tuples(shelves.where("item_id = 'lamp'"), "similarity_rank", "similar_item_id", "is_direct") == [
@@ -254,5 +282,8 @@ def test_the_forecast_learns_weekdays_and_ignores_stray_and_future_days(spark):
     rows += [("toys", date(1970, 1, 20), 3), ("toys", start, 99_999), ("brand new", start, 5)]
     table = spark.createDataFrame(pa.table(list(zip(*rows, strict=True)), ["item_category", "day", "demand"]))
     week = tuples(demand.forecast_week(table, start))
-    assert [row[:4] for row in week[:2]] == [("toys", start, 99_999, 1000), ("toys", start + timedelta(days=1), 0, 1000)]
+    assert [row[:4] for row in week[:2]] == [
+        ("toys", start, 99_999, 1000),
+        ("toys", start + timedelta(days=1), 0, 1000),
+    ]
     assert [row[4] for row in week] == pytest.approx(pattern, rel=0.1)

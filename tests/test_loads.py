@@ -11,7 +11,7 @@ from shoptrail.plans import bronze, history
 from shoptrail.plans.drills import PlannedStop, stop_after
 from shoptrail.plans.event_facts import merge_event_facts
 from shoptrail.plans.load_log import logged_totals
-from shoptrail.plans.medallion import run_batch, run_layers
+from shoptrail.plans.medallion import repair_gold, run_batch, run_layers
 from shoptrail.plans.metrics import MetricsLayer
 from shoptrail.plans.silver import load_silver
 from shoptrail.reports.lists import list_ctr
@@ -78,6 +78,7 @@ def test_the_next_run_finishes_a_load_that_stopped(store, queue, loaded_at_once,
     run_batch(store, queue(BATCHES[2]), NO_EXPORT)
     assert contents(store) == loaded_at_once
     assert store.read("quarantine").count() == 2
+    assert all(total == store.read(name).count() for name, total in logged_totals(store).items())
 
 
 def test_each_target_layer_stops_there_and_is_caught_up_later(store, queue, loaded_at_once, tmp_path):
@@ -90,6 +91,17 @@ def test_each_target_layer_stops_there_and_is_caught_up_later(store, queue, load
     assert contents(store) == loaded_at_once
 
 
+def test_a_repair_restores_a_lost_date_and_applies_a_new_gap(store, queue, loaded_at_once, tmp_path):
+    run_batch(store, queue(*BATCHES[:2]), Settings(session_gap=timedelta(seconds=1), export=False))
+    run_batch(store, queue(BATCHES[2]), Settings(target_layer="silver", export=False))
+    for lost in files(tmp_path / "gold/fact_events/event_date=2024-02-10"):
+        lost.unlink()
+    repair_gold(store)
+    assert contents(store) == loaded_at_once
+    run_batch(store, queue(), NO_EXPORT)
+    assert contents(store) == loaded_at_once
+
+
 def test_the_epoch_unit_and_session_gap_are_settings(store, queue):
     in_millis = [delivery(f"m{n}", body("u", 0) | {"event_timestamp": 1707559200000 + n * 61_000}) for n in range(2)]
     settings = Settings(session_gap=timedelta(minutes=1), epoch_unit="milliseconds", export=False)
@@ -120,7 +132,7 @@ def test_compaction_loses_and_doubles_nothing(spark, store):
 
 
 def test_items_are_caught_up_for_stored_events_that_have_none(spark, tmp_path):
-    bare, twin, complete = event("u", 0, message_id="bare"), event("u", 0, message_id="done"), event("u", 0, message_id="done")
+    bare, twin, complete = (event("u", 0, message_id=name) for name in ("bare", "done", "done"))
     inherited = {
         "silver_events": frame(spark, "silver_events", [bare, twin, complete]),
         "silver_items": frame(spark, "silver_items", [item(complete, "old")]),
@@ -129,7 +141,10 @@ def test_items_are_caught_up_for_stored_events_that_have_none(spark, tmp_path):
     landed = [landed_file(name, name, body("u", 0, items=[{"item_id": name}])) for name in ("bare", "done")]
     records = silver.file_records(frame(spark, "bronze_files", landed))
     assert [load_silver(store, records, Load())["silver_items"] for _ in range(2)] == [1, 0]
-    assert tuples(store.read("silver_items"), "item_id", "event_id") == [("bare", bare["event_id"]), ("old", complete["event_id"])]
+    assert tuples(store.read("silver_items"), "item_id", "event_id") == [
+        ("bare", bare["event_id"]),
+        ("old", complete["event_id"]),
+    ]
 
 
 def test_only_dates_with_a_changed_session_are_rewritten(spark, store):
@@ -162,10 +177,13 @@ def test_repeating_a_dimension_merge_changes_nothing(spark):
 
 
 def test_a_late_event_splits_a_closed_version(spark, tmp_path):
-    earlier, late = [event("u", 0), event("u", 20), event("u", 30, platform="WEB"), event("v", 0)], [event("u", 10, platform="WEB")]
+    earlier = [event("u", 0), event("u", 20), event("u", 30, platform="WEB"), event("v", 0)]
+    late = [event("u", 10, platform="WEB")]
     table = SnapshotTable(spark, str(tmp_path), history.PLATFORM_HISTORY)
     for loaded, batch in ((earlier, earlier), (earlier + late, late), (earlier + late, late)):
-        history.merge_platform_history(table, frame(spark, "silver_events", loaded), frame(spark, "silver_events", batch))
+        history.merge_platform_history(
+            table, frame(spark, "silver_events", loaded), frame(spark, "silver_events", batch)
+        )
     assert tuples(table.read(), "user_id", "version", "platform", "valid_to") == [
         ("u", 1, "IOS", at(10)),
         ("u", 2, "WEB", at(20)),

@@ -62,25 +62,28 @@ def test_numbering_a_whole_table(spark, rows):
 
 def test_runs(spark, rows):
     pieces = ordered.run_pieces(as_frame(spark, rows), ["key"], ["time", "id"], ["value"])
-    found = pieces.groupBy("key", "run", "value").agg(F.sum("rows"), F.min("first_at"), F.max("last_at"), F.max("next_at"))
+    found = pieces.groupBy("key", "run", "value").agg(
+        F.sum("rows"), F.min("first_at"), F.max("last_at"), F.max("next_at")
+    )
     expected = set()
     for group in by_key(rows):
         runs = [list(run) for _, run in groupby(group, key=lambda row: row["value"])]
         for number, (run, after) in enumerate(pairwise([*runs, None]), start=1):
-            first, last = run[0], run[-1]
-            expected.add((first["key"], number, first["value"], len(run), first["time"], last["time"], after and after[0]["time"]))
+            times = (run[0]["time"], run[-1]["time"], after and after[0]["time"])
+            expected.add((run[0]["key"], number, run[0]["value"], len(run), *times))
     assert set(tuples(found)) == expected
 
 
 @pytest.mark.parametrize("offers", [2, 300])
-def test_as_of_join(spark, rows, offers):
-    right = skewed_rows(offers, seed=2)
+def test_match_as_of(spark, rows, offers):
+    right = [row | {"id": row["id"] + 1000} for row in skewed_rows(offers, seed=2)]
 
     def match(row):
         earlier = [other for other in right if other["key"] == row["key"] is not None and other["time"] <= row["time"]]
         return min(earlier, key=lambda other: (-other["time"], other["id"]))["id"] if earlier else None
 
-    result = ordered.as_of_join(as_frame(spark, rows), as_frame(spark, right), ["key"], "time", ["id"])
+    sides = (ordered.Side(condition, ["id"]) for condition in (F.col("id") < 1000, F.col("id") >= 1000))
+    result = ordered.match_as_of(as_frame(spark, rows + right), ["key"], "time", *sides)
     assert tuples(result, "id", F.col("match.id").alias("match_id")) == [(row["id"], match(row)) for row in rows]
 
 
@@ -143,7 +146,7 @@ def test_pagerank_with_a_hub_dead_ends_and_a_closed_cycle(spark):
     weights[0, 1] = weights[1, 0] = weights[9, 0] = 1
     sources, targets = weights.nonzero()
     edges = spark.createDataFrame(pa.table({"source": sources, "target": targets, "weight": weights[sources, targets]}))
-    scores = [score for _, score in tuples(graphs.pagerank(spark.range(size).toDF("node"), edges))]
+    scores = [score for _, score in tuples(graphs.pagerank(spark.range(size).toDF("node"), edges, tolerance=5e-4))]
 
     shares = weights / np.maximum(weights.sum(axis=1, keepdims=True), 1)
     exact = np.linalg.solve(np.eye(size) - 0.85 * shares.T, np.ones(size))

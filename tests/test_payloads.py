@@ -1,6 +1,6 @@
 import pytest
 
-from shoptrail.quality.deliveries import item_parameters, payloads
+from shoptrail.quality.deliveries import item_parameters, payloads, unreadable_numbers
 from shoptrail.schemas import PARAM_SLOTS
 from shoptrail.sources.dataset import read_deliveries
 from tests.builders import body, delivery, frame, records, tuples
@@ -39,3 +39,14 @@ def test_both_encodings_give_the_same_nested_items(spark):
     from_array, from_text, broken = records(payloads(frame(spark, "queue_messages", rows)))
     assert from_array["items"] == from_text["items"] != []
     assert (broken["items"], broken["errors_parsing_items"], broken["kept_text"]) == ([], True, "[{item_id=")
+
+
+def test_unreadable_numbers_are_counted_once_per_message(spark):
+    sent = [{"price": "1,299.00", "quantity": "2.0"}, {"price": 1e9}, {"price": 5, "item_name": "no number"}]
+    rows = [delivery("a", body("u", 0, items=sent))] * 2
+    rows += [
+        delivery("b", body("u", 0, items="[{quantity=many, price=null}]")),
+        delivery("c", body(None, 0, items=sent)),
+    ]
+    found = unreadable_numbers(frame(spark, "queue_messages", rows))
+    assert tuples(found) == [("price", 3, 2, "1,299.00"), ("quantity", 2, 1, "many")]

@@ -21,7 +21,9 @@ def plan_of(spark, odd_dir, like_a_cluster, capsys):
     return explain
 
 
-@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if re.search("reports|quality", query.__module__)])
+@pytest.mark.parametrize(
+    "name", [name for name, query in QUERIES.items() if re.search("reports|quality", query.__module__)]
+)
 def test_no_python_and_no_cross_join(plan_of, name):
     assert not re.search("EvalPython|InPandas|InArrow|Cartesian|NestedLoop", plan_of(name))
 

@@ -56,12 +56,18 @@ def test_a_refresh_leaves_other_dates_alone_and_can_be_repeated(spark, tmp_path)
     late = frame(spark, "silver_events", [event("u", 1), event("u", -DAY)])
     for _ in range(2):
         assert sorted(refresh_dates(export, late)) == ["2024-02-09", "2024-02-10"]
-    assert tuples(export.read().groupBy("event_date").count()) == [("2024-02-09", 1), ("2024-02-10", 2), ("2024-02-11", 1)]
+    assert tuples(export.read().groupBy("event_date").count()) == [
+        ("2024-02-09", 1),
+        ("2024-02-10", 2),
+        ("2024-02-11", 1),
+    ]
     assert parquet_files(tmp_path / "event_date=2024-02-11") == untouched
 
 
 def test_an_export_is_plain_parquet_by_layer_table_and_date(spark, tmp_path):
-    folder = LayerExport(spark, str(tmp_path), "zstd").write({"silver_events": frame(spark, "silver_events", [event("u", 0)])})
+    folder = LayerExport(spark, str(tmp_path), "zstd").write(
+        {"silver_events": frame(spark, "silver_events", [event("u", 0)])}
+    )
     (written,) = parquet_files(folder)
     assert written.match("silver/silver_events/event_date=2024-02-10/*.zstd.parquet")
 

@@ -45,6 +45,7 @@ def test_a_restarted_stream_ends_up_like_one_batch(spark, tmp_path, loaded_at_on
         LayerStream(store).start(stream, None).awaitTermination()
     assert contents(store) == loaded_at_once
     assert (store.read("bronze").count(), store.read("quarantine").count()) == (13, 2)
+    assert all(total == store.read(name).count() for name, total in logged_totals(store).items())
 
 
 def test_a_stop_request_lets_the_micro_batch_finish(spark, tmp_path):
@@ -71,7 +72,9 @@ def test_each_message_is_passed_on_once(spark, tmp_path):
 
 def test_a_late_event_merges_sessions_across_midnight(spark, tmp_path):
     job = LiveSessions(spark, str(tmp_path))
-    update_twice(spark, job, [event("u", MIDNIGHT - 1000), event("u", MIDNIGHT + 1000, "purchase")], [event("u", MIDNIGHT)])
+    update_twice(
+        spark, job, [event("u", MIDNIGHT - 1000), event("u", MIDNIGHT + 1000, "purchase")], [event("u", MIDNIGHT)]
+    )
     assert tuples(job.read()) == [("u", at(MIDNIGHT - 1000), at(MIDNIGHT + 1000), 3, 1)]
 
 

@@ -25,7 +25,15 @@ CASES = {
     ),
     "nearest_integer": (
         numbers.nearest_integer,
-        {"3.0": 3, "2.7": 3, "2.5": 2, "3.5": 4, "-2.5": -2, "0": 0, **dict.fromkeys(["2147483648", "3d", "true", "1e40"])},
+        {
+            "3.0": 3,
+            "2.7": 3,
+            "2.5": 2,
+            "3.5": 4,
+            "-2.5": -2,
+            "0": 0,
+            **dict.fromkeys(["2147483648", "3d", "true", "1e40"]),
+        },
     ),
     "exact_integer": (numbers.exact_integer, {"-3": -3, **dict.fromkeys(["3.0", "9" * 20, ""])}),
     "digits": (lambda text: numbers.digits(text, 3), {"007": 7, **dict.fromkeys(["1000", "", "-1", "1\n", " 1", "١"])}),
@@ -42,7 +50,10 @@ CASES = {
     ),
     "folder_date": (
         times.folder_date,
-        {"2024/02/29/a": date(2024, 2, 29), **dict.fromkeys(["2024/02/30/a", "old/2024/02/28/a", "2024/2/8/a", "2024/02/28"])},
+        {
+            "2024/02/29/a": date(2024, 2, 29),
+            **dict.fromkeys(["2024/02/30/a", "old/2024/02/28/a", "2024/2/8/a", "2024/02/28"]),
+        },
     ),
     "from_epoch": (
         lambda text: times.from_epoch(text.cast("long"), "milliseconds"),

@@ -112,7 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     load = commands.add_parser("load", parents=[loading], help="take the inbox through the layers once")
-    load.add_argument("--message-files", help="folder of one-message JSON files to adopt on a store's first load")
+    load.add_argument("--message-files", help="folder of one-message JSON files to load as well")
     load.add_argument("--export", action=argparse.BooleanOptionalAction, default=DEFAULTS.export)
     load.add_argument("--compression", default=DEFAULTS.compression, help="Parquet codec of the export")
     load.set_defaults(run=_load)

@@ -28,27 +28,30 @@ _BALANCED = reduce(
     r"[^\[\]{}]*+",
 )
 _LIST = rf"\[({_BALANCED})\]"
+_PADDED_LIST = rf"(?: |\\[trn])*+{_LIST}(?: |\\[trn])*+"
 _OBJECT = rf"\{{ *+({_BALANCED})\}}"
 _KEY_AHEAD = r" *+\w++="
 _VALUE = rf"(?: *+(?:[^\[\]{{}}, ]++|[\[{{]{_BALANCED}[\]}}]|,(?!{_KEY_AHEAD})))*+"
 _FIELD = rf"(?:,(?={_KEY_AHEAD})|^) *+(?:(\w++)=)?+ *+({_VALUE}) *+"
+_BETWEEN_BRACKETS = r"(?<=[\[\]{}])[^\[\]{}]++(?!\z)"
+
+# The values by which clients say that a field is missing.
 _MISSING_VALUE = r':"(?:null|\(not set\))"'
-_PADDING = " \t\r\n"
 
 
 def is_unbroken(text: Column) -> Column:
     """Whether the trimmed text is a single ``[...]`` in which square and curly brackets nest properly."""
 
-    def check(trimmed: Column) -> Column:
-        inside = trimmed.substr(F.lit(2), F.length(trimmed) - 2)
-        return trimmed.startswith("[") & trimmed.endswith("]") & _nests_properly(inside)
+    def check(outline: Column) -> Column:
+        inside = outline.substr(F.lit(2), F.length(outline) - 2)
+        return outline.startswith("[") & outline.endswith("]") & _nest_properly(inside)
 
-    return let(_trimmed(text), check)
+    return let(F.btrim(F.regexp_replace(text, _BETWEEN_BRACKETS, ""), F.lit(" \t\r\n")), check)
 
 
 def count_items(text: Column) -> Column:
     """The number of items in an unbroken text, without reading their fields."""
-    return F.size(_objects(_trimmed(text)))
+    return F.size(_objects(text, _PADDED_LIST))
 
 
 def read_items(text: Column) -> Column:
@@ -58,34 +61,30 @@ def read_items(text: Column) -> Column:
 
 def read_items_counting_params(text: Column) -> Column:
     """Like ``read_items`` at half the cost, with ``item_params`` holding only their number."""
-    return _items(text, lambda params: F.size(_objects(params)))
+    return _items(text, lambda params: F.size(_objects(params, _LIST)))
 
 
 def _items(text: Column, read_params: Callable[[Column], Column]) -> Column:
-    items = _records(_trimmed(text), texts(*SENT_ITEM.names))
+    items = _records(_objects(text, _PADDED_LIST), texts(*SENT_ITEM.names))
     return F.transform(items, lambda item: item.withField("item_params", read_params(item["item_params"])))
 
 
-def _trimmed(text: Column) -> Column:
-    return F.btrim(text, F.lit(_PADDING))
-
-
 def _params(text: Column) -> Column:
     def slots(value: Column) -> Column:
         return F.from_json(_object_as_json(_inside(value, _OBJECT)), PARAM_SLOTS)
 
-    params = _records(text, texts(*SENT_PARAM.names))
+    params = _records(_objects(text, _LIST), texts(*SENT_PARAM.names))
     return F.transform(params, lambda param: param.withField("value", slots(param["value"])))
 
 
-def _records(text: Column, schema: StructType) -> Column:
-    objects = F.array_join(F.transform(_objects(text), _object_as_json), ",")
-    return F.from_json(F.concat(F.lit("["), objects, F.lit("]")), ArrayType(schema))
+def _records(objects: Column, schema: StructType) -> Column:
+    elements = F.array_join(F.transform(objects, _object_as_json), ",")
+    return F.from_json(F.concat(F.lit("["), elements, F.lit("]")), ArrayType(schema))
 
 
-def _objects(text: Column) -> Column:
+def _objects(text: Column, list_pattern: str) -> Column:
     """The escaped contents of a list's objects. A nested list is matched only to step over it."""
-    return F.array_remove(F.regexp_extract_all(_inside(text, _LIST), F.lit(f"{_OBJECT}|{_LIST}"), 1), "")
+    return F.array_remove(F.regexp_extract_all(_inside(text, list_pattern), F.lit(f"{_OBJECT}|{_LIST}"), 1), "")
 
 
 def _object_as_json(contents: Column) -> Column:
@@ -118,12 +117,11 @@ def _escape_deep_brackets(text: Column) -> Column:
     return F.aggregate(pieces, F.expr("named_struct('depth', 0, 'text', '')"), step)["text"]
 
 
-def _nests_properly(text: Column) -> Column:
+def _nest_properly(brackets: Column) -> Column:
     def step(unclosed: Column, bracket: Column) -> Column:
         closes_last = F.concat(F.right(unclosed, F.lit(1)), bracket).isin("[]", "{}")
         return F.when(closes_last, F.left(unclosed, F.length(unclosed) - 1)).otherwise(F.concat(unclosed, bracket))
 
-    brackets = F.regexp_replace(text, r"[^\[\]{}]++", "")
     # Cancelling the pairs of an ordinary item, innermost first, usually leaves nothing to walk through.
     for pair in ("{}", "{}", "[]", "{}"):
         brackets = F.replace(brackets, F.lit(pair))

@@ -18,10 +18,9 @@ _STRICT = {
     "columnNameOfCorruptRecord": "malformed",
 }
 
-_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
-# Each match resumes where the last one ended and steps over whole strings, so their digits are left alone.
-_UP_TO_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})(?!\s*+:)'
+# A quote right after a letter or digit can only close a string, so the number here is never inside one.
+_NUMBER_FIELD = rf'("(?<=\w")\s*+:\s*+)({_NUMBER})'
 
 
 def read_object(text: Column, schema: StructType) -> Column:
@@ -29,7 +28,7 @@ def read_object(text: Column, schema: StructType) -> Column:
 
     A string field takes any value: numbers and booleans as written, arrays and objects as JSON text.
     """
-    quoted = F.regexp_replace(text, _UP_TO_NEXT_NUMBER, '$1"$2"')
+    quoted = F.regexp_replace(text, _NUMBER_FIELD, '$1"$2"')
     return let(_read_sealed(quoted, record(schema, seal=TEXT)), lambda found: found.dropFields("seal"))
 
 

@@ -19,7 +19,7 @@ _STEPS_PER_JOB = 6
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of a two-column table of undirected edges, with the smallest node of its ``component``.
 
-    The graph is contracted until no edge is left: every node takes the name of its neighbour, or itself, with
+    The graph is shrunk until no edge is left: every node takes the name of its neighbour, or itself, with
     the lowest hash. A fresh hash per pass shrinks even a long chain by a constant factor each time
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while found["links"]:
         edges = edges.where(links_two)
         renamings.append(staged(_lowest_neighbours(edges, seed=len(renamings))))
-        edges, found = staged_with(_contracted(edges, renamings[-1]), links=F.count("*"))
+        edges, found = staged_with(_renamed_edges(edges, renamings[-1]), links=F.count("*"))
 
     # Later renamings are smaller, so composing from the last keeps the total work linear.
     labels = staged(reduce(lambda later, earlier: _relabelled(earlier, later), reversed(renamings)))
@@ -43,7 +43,7 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("candidate")["name"].alias("label"))
 
 
-def _contracted(edges: DataFrame, renaming: DataFrame) -> DataFrame:
+def _renamed_edges(edges: DataFrame, renaming: DataFrame) -> DataFrame:
     return (
         edges.join(renaming.toDF("a", "new_a"), "a")
         .join(renaming.toDF("b", "new_b"), "b")

@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shoptrail.runtime import checkpointed
+from shoptrail.runtime import checkpointed_with
 
 Order = Sequence[Column | str]
 
@@ -32,7 +32,7 @@ def with_next(rows: DataFrame, keys: Sequence[str], order: Order, columns: Seque
 def with_running_total(rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
     """Add the sum of the non-null ``value`` over the key's rows up to and including each row."""
     so_far = _in_chunk(keys).rowsBetween(Window.unboundedPreceding, 0)
-    local = checkpointed(_chunked(rows, keys, order).withColumn(name, F.sum(value).over(so_far)))
+    local = _chunked(rows, keys, order).withColumn(name, F.sum(value).over(so_far))
     carried = _with_carry(local, keys, F.max_by(name, "_index"), F.sum)
     return carried.withColumn(name, F.col(name) + F.zeroifnull("_carry")).select(*rows.columns, name)
 
@@ -41,7 +41,7 @@ def with_row_number(rows: DataFrame, keys: Sequence[str], order: Order, name: st
     """Number each key's rows from 1; with no keys, number the whole table."""
     if keys:
         return with_running_total(rows, keys, order, F.lit(1), name)
-    carried = _with_carry(checkpointed(_chunked(rows, keys, order)), keys, F.count("*"), F.sum)
+    carried = _with_carry(_chunked(rows, keys, order), keys, F.count("*"), F.sum)
     return carried.select(*rows.columns, (F.zeroifnull("_carry") + F.col("_index") + 1).alias(name))
 
 
@@ -71,7 +71,7 @@ def run_pieces(
         )
     )
     run = F.zeroifnull("_carry") + F.col("_earlier_ends") + 1
-    carried = _with_carry(checkpointed(pieces), keys, F.sum("_ends"), F.sum)
+    carried = _with_carry(pieces, keys, F.sum("_ends"), F.sum)
     return carried.select(*keys, run.alias("run"), "_state.*", *detail, "rows", "first_at", "last_at", "next_at")
 
 
@@ -105,7 +105,7 @@ def match_as_of(rows: DataFrame, keys: Sequence[str], time: str, left: Side, rig
             "_is_last": F.lead("_index").over(in_chunk).isNull(),
         }
     )
-    local = checkpointed(filled.where(F.col("_left").isNotNull() | F.col("_is_last")))
+    local = filled.where(F.col("_left").isNotNull() | F.col("_is_last"))
     carried = _with_carry(local, keys, F.max_by("match", "_index"), _last_known)
     match = F.coalesce("match", "_carry").alias("match")
     return carried.where(F.col("_left").isNotNull()).select(*keys, time, "_left.*", match)
@@ -149,6 +149,10 @@ def _with_carry(
     chunked: DataFrame, keys: Sequence[str], summary: Column, combine: Callable[[Column], Column]
 ) -> DataFrame:
     """Add ``_carry``: the ``summary`` aggregates of the key's earlier chunks, combined; null if it has none."""
+    chunked, found = checkpointed_with(chunked, last_chunk=F.max("_chunk"))
+    if not found["last_chunk"]:
+        return chunked.withColumn("_carry", F.lit(None))
+
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carries = (
         chunked.groupBy("_chunk", *keys)

@@ -15,7 +15,7 @@ from shoptrail.functions.times import utc_date
 from shoptrail.models.facts import event_facts, event_facts_without_session
 from shoptrail.operators.incremental import absent_from, touched_by
 from shoptrail.operators.sessions import SLOT_KEY, Measure, session_slots, tally, with_slot
-from shoptrail.runtime import checkpointed
+from shoptrail.runtime import checkpointed, checkpointed_with
 from shoptrail.settings import SESSION_GAP
 from shoptrail.sources.dataset import CUTOFF, read_events, split_by_arrival, working_store
 from shoptrail.sources.store import Load
@@ -36,8 +36,8 @@ def merge_event_facts(table: Table, events: DataFrame, load: Load, gap: timedelt
     stale_dates, other_dates = _affected_dates(slots)
     on_stale_date = F.col("event_date").isin(stale_dates)
     nearby = stored.where(F.col("event_date").isin(stale_dates + other_dates))
-    missing = checkpointed(absent_from(touched_by(events, nearby, ["event_id"]), incoming, ["event_id"]))
-    added, to_append = missing.agg(F.count("*"), F.count_if(~on_stale_date)).first()
+    missing = absent_from(touched_by(events, nearby, ["event_id"]), incoming, ["event_id"])
+    missing, counts = checkpointed_with(missing, all=F.count("*"), on_other_dates=F.count_if(~on_stale_date))
 
     def with_sessions(facts: DataFrame) -> DataFrame:
         joined = with_slot(facts, gap).join(slots.select(*SLOT_KEY, "right_id"), SLOT_KEY, "left")
@@ -45,9 +45,9 @@ def merge_event_facts(table: Table, events: DataFrame, load: Load, gap: timedelt
 
     if stale_dates:
         table.replace_partitions(with_sessions(stored.unionByName(missing).where(on_stale_date)))
-    if to_append:
+    if counts["on_other_dates"]:
         table.append(with_sessions(missing.where(~on_stale_date)))
-    return added
+    return counts["all"]
 
 
 def _affected_slots(facts: DataFrame, gap: timedelta) -> DataFrame:

@@ -69,9 +69,9 @@ def repair_gold(store: Store, settings: Settings = DEFAULTS) -> dict[str, int]:
 
 
 def _bronze_records(store: Store, load: Load, epoch_unit: str) -> DataFrame:
-    """All of bronze in the load's scope."""
+    """The deliveries in the load's scope, and any one-message files that the store was given."""
     records = silver.delivery_records(store.bronze.read_partitions(load_id=load.scope), epoch_unit)
-    if store.bronze_files is not None and INHERITED in load.scope:
+    if store.bronze_files is not None:
         records = records.unionByName(silver.file_records(store.bronze_files, epoch_unit))
     return records
 

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH screened AS (
     SELECT message_id, received_at, message_attributes['app_build'].StringValue AS app_build,
            message_id NOT IN (SELECT message_id FROM decoded_deliveries WHERE is_valid) AS is_lost,
            CASE WHEN document IS NULL THEN ['not_json']
@@ -10,5 +10,5 @@ WITH judged AS (
 )
 SELECT app_build, reason, count(*) AS deliveries, count(DISTINCT message_id) FILTER (is_lost) AS lost_messages,
        max(received_at) AS last_received_at
-FROM (SELECT *, unnest(reasons) AS reason FROM judged)
+FROM (SELECT *, unnest(reasons) AS reason FROM screened)
 GROUP BY ALL

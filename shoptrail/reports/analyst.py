@@ -12,7 +12,7 @@ from shoptrail.models.facts import listed_items, listed_items_from_silver
 from shoptrail.schemas import LAYER_TABLES
 from shoptrail.sources.dataset import read_optional_table, read_silver
 
-ENGAGEMENT_VIEW = "list_items_engagement"
+ENGAGEMENT_VIEW = "master_list_items_engagement"
 QUERYABLE_TABLES = (*LAYER_TABLES["silver"], *LAYER_TABLES["gold"])
 
 BRAND_TOTALS = """

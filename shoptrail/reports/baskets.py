@@ -9,6 +9,8 @@ from shoptrail.runtime import staged
 from shoptrail.schemas import PURCHASE
 from shoptrail.sources.dataset import read_silver
 
+_PRODUCTS_PER_BLOCK = 100
+
 
 def association_rules(baskets: DataFrame) -> DataFrame:
     """Confidence and lift, in both directions, of the products that share at least two baskets.
@@ -22,19 +24,7 @@ def association_rules(baskets: DataFrame) -> DataFrame:
     """
     sizes = baskets.groupBy("event_id").agg(F.count("*").alias("size"))
     members = staged(baskets.join(sizes, "event_id").withColumn("basket", F.struct("size", "event_id")))
-    products = members.groupBy("item_id").agg(F.count("*").alias("baskets"), F.max("basket").alias("largest"))
-    prefixes = (
-        members.join(products, "item_id")
-        .where(F.col("basket") < F.col("largest"))
-        .select("event_id", F.struct("largest", "item_id", "baskets").alias("a"))
-    )
-    # Ordered so, the only shared basket that a pair can have missed is the largest one of ``a``.
-    candidates = (
-        prefixes.join(prefixes.toDF("event_id", "b"), "event_id")
-        .where(F.col("a") < F.col("b"))
-        .groupBy("a", "b")
-        .count()
-    )
+    candidates = _pairs_in_prefixes(members)
     in_missed_basket = (F.col("event_id") == F.col("a.largest.event_id")) & (F.col("item_id") == F.col("b.item_id"))
     pairs = (
         candidates.join(members.select("event_id", "item_id"), in_missed_basket, "left")
@@ -54,6 +44,21 @@ def association_rules(baskets: DataFrame) -> DataFrame:
     )
 
 
+def _pairs_in_prefixes(members: DataFrame) -> DataFrame:
+    """Count the baskets in which products ``a`` and ``b`` meet, leaving out the largest basket of each.
+
+    ``a`` is the one whose largest basket is smaller, so that basket is the only one the pair can have missed.
+    """
+    products = members.groupBy("item_id").agg(F.count("*").alias("baskets"), F.max("basket").alias("largest"))
+    prefixes = members.join(products, "item_id").where(F.col("basket") < F.col("largest"))
+    product = F.struct("largest", "item_id", "baskets")
+    # A large basket that is left, such as a bulk order loaded twice, is cut into blocks for separate tasks.
+    blocks = F.ceil(F.col("size") / _PRODUCTS_PER_BLOCK)
+    left = prefixes.select("event_id", F.pmod(F.xxhash64("item_id"), blocks).alias("block"), product.alias("a"))
+    right = prefixes.select("event_id", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), product.alias("b"))
+    return left.join(right, ["event_id", "block"]).where(F.col("a") < F.col("b")).groupBy("a", "b").count()
+
+
 def product_families(baskets: DataFrame) -> DataFrame:
     """Group products that chains of shared baskets connect. A family is named after its smallest product."""
     members = staged(baskets)

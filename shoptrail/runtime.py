@@ -12,26 +12,38 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 Result = TypeVar("Result")
 
-SESSION_DEFAULTS = {
+# Settings that can only be made before the session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Unlike the default INT96, this type has min/max statistics and is read by every tool.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Split the hot keys of a join even where that costs the next step a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A load compiles a few hundred classes. With the default of 100, each load compiles them all again.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python line behind every column triples the time it takes to build a plan.
+    # Recording the Python line behind every column costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Lets Spark drop checkpoints that a long-running stream no longer refers to.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# Settings that apply unless the cluster or the caller makes them.
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Unlike the default INT96, this type has min/max statistics and is read by every tool.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Split the hot keys of a join even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join without sorting wherever every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. No result depends on them."""
-    builder = SparkSession.builder.appName("shoptrail").config(map={**SESSION_DEFAULTS, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session with the recommended settings. They make jobs faster, but no result depends on them."""
+    builder = SparkSession.builder.appName("shoptrail").config(map={**STARTUP_SETTINGS, **(conf or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for key, value in SQL_DEFAULTS.items():
+        if not given.contains(key) and key not in (conf or {}):
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,11 +73,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpointed_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``checkpointed`` rows, and aggregates of them that are gathered on the way."""
+    return _observed(checkpointed, rows, aggregates)
+
+
 def staged(rows: DataFrame) -> DataFrame:
     """Write ``rows`` as Parquet to a new place in the shared folder, and read them back.
 
-    Loops must use this instead of ``checkpointed``. A checkpoint inherits the size estimate of its plan, and
-    joins multiply estimates, so after a dozen passes the number is long enough to stall the optimizer.
+    Unlike a checkpoint, the result has a true size and can be read by column, but Spark never cleans it up.
+    Loops must use it: a checkpoint inherits the size estimate of its plan, and joins multiply estimates, so
+    after a dozen passes the number is long enough to stall the optimizer.
     """
     spark = rows.sparkSession
     folder = new_work_folder(spark, "staged")
@@ -75,9 +93,7 @@ def staged(rows: DataFrame) -> DataFrame:
 
 def staged_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``staged`` rows, and aggregates of them that are gathered on the way."""
-    observation = Observation()
-    kept = staged(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    return kept, observation.get
+    return _observed(staged, rows, aggregates)
 
 
 @contextmanager
@@ -95,3 +111,11 @@ def run_together(spark: SparkSession, jobs: Mapping[str, Callable[[], Result]])
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
     return {name: future.result() for name, future in running.items()}
+
+
+def _observed(
+    keep: Callable[[DataFrame], DataFrame], rows: DataFrame, aggregates: Mapping[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
+    observation = Observation()
+    kept = keep(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return kept, observation.get

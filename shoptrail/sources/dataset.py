@@ -19,6 +19,8 @@ from shoptrail.sources.tables import empty_table
 # the incremental jobs, training and evaluation for the learned models.
 CUTOFF = datetime(2024, 2, 12, tzinfo=UTC)
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the folder, with its declared schema."""
@@ -50,12 +52,12 @@ def read_silver(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries waiting in the queue."""
-    return spread_over_cores(read_table(spark, data_dir, "queue_messages"))
+    return _read_for_parsing(spark, data_dir, "queue_messages")
 
 
 def read_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed one-message files, as ``file_path`` and ``file_content``."""
-    return spread_over_cores(read_table(spark, data_dir, "bronze_files"))
+    return _read_for_parsing(spark, data_dir, "bronze_files")
 
 
 def working_store(spark: SparkSession, data_dir: str, *inherited: str) -> Store:
@@ -67,17 +69,19 @@ def working_store(spark: SparkSession, data_dir: str, *inherited: str) -> Store:
     return Store(spark, new_work_folder(spark, "store"), tables)
 
 
-def spread_over_cores(table: DataFrame) -> DataFrame:
-    """Deal out a table with fewer files than there are cores, since parsing costs far more than scanning."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if len(table.inputFiles()) < cores else table
-
-
 def split_by_arrival(events: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     """The events received before ``cutoff``, and the rest."""
     earlier = F.col("received_at") < cutoff
     return events.where(earlier), events.where(~earlier)
 
 
+def _read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Deal out a table too small to give every core a row group, since parsing costs far more than scanning."""
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    if is_store(spark, data_dir) or len(table.inputFiles()) >= cores:
+        return table
+    return table.repartition(cores) if folders.size(spark, _path(data_dir, name)) < cores * _ROW_GROUP_BYTES else table
+
+
 def _path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"

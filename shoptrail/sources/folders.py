@@ -29,6 +29,12 @@ def create(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    file_system, location = resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def data_entries(spark: SparkSession, path: str) -> Iterator[str]:
     """The names in a folder, without markers and unfinished writes; none if it is missing."""
     file_system, location = resolve(spark, path)

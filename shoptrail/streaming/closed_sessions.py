@@ -30,7 +30,7 @@ class ClosedSessions:
     """Appends each session to a table once no accepted event can extend it; only open ones are kept in state.
 
     An event is set aside, with its reason, if it was received more than ``max_lateness`` after it happened
-    or claims a time more than ``max_lead`` after it was received. Judging events by their own two times keeps
+    or claims a time more than ``max_lead`` after it was received. Screening events by their own two times keeps
     the outcome independent of how the stream is cut, and stops one fast clock from closing everyone's
     sessions. As long as events come in the order received, the watermark then never drops one.
     """
@@ -45,10 +45,10 @@ class ClosedSessions:
         """Start or resume both outputs: the sessions and the events set aside."""
         lag = micros_between("event_timestamp", "received_at")
         reason = F.when(lag > micros(self.max_lateness), "too_late").when(-lag > micros(self.max_lead), "clock_ahead")
-        judged = events.withColumn("reason", reason)
+        screened = events.withColumn("reason", reason)
         outputs = {
-            "sessions": self._sessions(judged.where(F.col("reason").isNull())),
-            "set_aside": judged.where(F.col("reason").isNotNull()),
+            "sessions": self._sessions(screened.where(F.col("reason").isNull())),
+            "set_aside": screened.where(F.col("reason").isNotNull()),
         }
         with _merging_before_shuffle(events.sparkSession):
             return [

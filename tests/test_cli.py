@@ -7,7 +7,7 @@ from tests.builders import body, landed_file, tuples
 from tests.story import BATCHES
 
 
-def test_load_stream_and_query_one_store(spark, configured, tmp_path, capsys):
+def test_load_stream_and_query_one_store(spark, tmp_path, capsys):
     store, result = str(tmp_path / "store"), str(tmp_path / "result")
     for folder, rows in (("first", BATCHES[0]), ("second", BATCHES[1])):
         (tmp_path / folder).mkdir()
@@ -17,15 +17,14 @@ def test_load_stream_and_query_one_store(spark, configured, tmp_path, capsys):
     (tmp_path / "old" / old["file_path"]).write_text(old["file_content"])
 
     loading = ["--store", store, "--format", "json", "--inbox"]
-    with configured({"spark.sql.session.timeZone": "UTC"}):
-        main(["load", *loading, str(tmp_path / "first"), "--message-files", str(tmp_path / "old"), "--no-export"])
-        main(["stream", *loading, str(tmp_path / "second"), "--once"])
-        main(["metrics", "--store", store, "--as-of", "2024-02-10"])
-        main(["query", "list_engagement", "--data", store, "--output", result])
-        statement = "SELECT concat('rows=', count(*)) FROM list_items_engagement WHERE user_id = :user"
-        main(["sql", statement, "--data", store, "--param", "user", "u1"])
-        with pytest.raises(SystemExit, match="no value for :user"):
-            main(["sql", statement, "--data", store])
+    main(["load", *loading, str(tmp_path / "first"), "--message-files", str(tmp_path / "old"), "--no-export"])
+    main(["stream", *loading, str(tmp_path / "second"), "--once"])
+    main(["metrics", "--store", store, "--as-of", "2024-02-10"])
+    main(["query", "list_engagement", "--data", store, "--output", result])
+    statement = "SELECT concat('rows=', count(*)) FROM master_list_items_engagement WHERE user_id = :user"
+    main(["sql", statement, "--data", store, "--param", "user", "u1"])
+    with pytest.raises(SystemExit, match="no value for :user"):
+        main(["sql", statement, "--data", store])
 
     assert tuples(spark.read.parquet(result)) == [("Deals", 2, 2), ("Trending", 3, 1)]
     assert spark.read.parquet(f"{store}/metrics/product_metrics").count() == 3

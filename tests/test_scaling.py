@@ -47,3 +47,9 @@ def test_a_bulk_order_is_not_squared(spark):
     singles = bulk.select(F.when(F.col("item_id") == "1", "0").otherwise(F.col("item_id")), "item_id")
     rules = association_rules(bulk.union(singles))
     assert tuples(rules, "item_id", "other_item_id", "together") == [("0", "1", 2), ("1", "0", 2)]
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_repeated_bulk_order_gives_every_rule_once(spark):
+    orders = spark.range(3 * 250).selectExpr("string(id % 3) AS event_id", "string(id div 3) AS item_id")
+    assert tuples(association_rules(orders).groupBy("together", "lift").count()) == [(3, 1.0, 250 * 249)]

@@ -6,7 +6,7 @@ import logging
 import signal
 import threading
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -16,14 +16,32 @@ from shoptrail.plans.medallion import repair_gold, run_batch
 from shoptrail.plans.metrics import MetricsLayer
 from shoptrail.reports.analyst import adhoc_sql
 from shoptrail.runtime import build_session
+from shoptrail.schemas import DELIVERY
 from shoptrail.settings import DEFAULTS, LAYERS, LOOKBACK_DAYS, MICROS_PER_UNIT, Settings
 from shoptrail.sources.dataset import read_silver
 from shoptrail.sources.inbox import read_inbox, read_message_files, stream_inbox
 from shoptrail.sources.store import Store
+from shoptrail.sources.tables import empty_table
 from shoptrail.streaming.medallion import LayerStream
 from shoptrail.streaming.running import TRIGGER_INTERVAL, stop_after_batch
 
 
+def _instant(text: str) -> datetime:
+    """An ISO 8601 time, in UTC unless it names an offset."""
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
+# How the optional parameters of the ready-made queries are read from text. A gap is given in minutes.
+_QUERY_PARAMETERS = {
+    **dict.fromkeys(("cutoff", "landed_at"), _instant),
+    **dict.fromkeys(("start", "end", "as_of"), date.fromisoformat),
+    **dict.fromkeys(("lookback_days", "batches"), int),
+    **dict.fromkeys(("epoch_unit", "compression"), str),
+    "gap": lambda minutes: timedelta(minutes=float(minutes)),
+}
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command named in ``argv``."""
     args = _parser().parse_args(argv)
@@ -39,7 +57,8 @@ def _load(args: argparse.Namespace) -> None:
     spark = build_session()
     inherited = {"bronze_files": read_message_files(spark, args.message_files)} if args.message_files else None
     settings = _settings(args, export=args.export, compression=args.compression)
-    run_batch(Store(spark, args.store, inherited), read_inbox(spark, args.inbox, args.format), settings)
+    deliveries = read_inbox(spark, args.inbox, args.format) if args.inbox else empty_table(spark, DELIVERY)
+    run_batch(Store(spark, args.store, inherited), deliveries, settings)
 
 
 def _stream(args: argparse.Namespace) -> None:
@@ -69,7 +88,12 @@ def _metrics(args: argparse.Namespace) -> None:
 
 
 def _query(args: argparse.Namespace) -> None:
-    _deliver(all_queries()[args.name](build_session(), args.data), args)
+    query = all_queries()[args.name]
+    accepted = [name for name in inspect.signature(query).parameters if name in _QUERY_PARAMETERS]
+    if unknown := [name for name, _ in args.param if name not in accepted]:
+        raise ValueError(f"{args.name} has no parameter {unknown[0]}; it takes {', '.join(accepted) or 'none'}")
+    parameters = {name: _QUERY_PARAMETERS[name](value) for name, value in args.param}
+    _deliver(query(build_session(), args.data, **parameters), args)
 
 
 def _sql(args: argparse.Namespace) -> None:
@@ -98,13 +122,13 @@ def _parser() -> argparse.ArgumentParser:
     writing.add_argument("--session-gap-minutes", type=float, default=DEFAULTS.session_gap / timedelta(minutes=1))
 
     loading = argparse.ArgumentParser(add_help=False, parents=[writing])
-    loading.add_argument("--inbox", required=True, help="folder with files of queue deliveries")
     loading.add_argument("--format", choices=("parquet", "json"), default="parquet", help="of the inbox files")
     loading.add_argument("--layer", choices=LAYERS, default=DEFAULTS.target_layer, help="the last layer to write")
     loading.add_argument("--epoch-unit", choices=tuple(MICROS_PER_UNIT), default=DEFAULTS.epoch_unit)
 
     reading = argparse.ArgumentParser(add_help=False)
     reading.add_argument("--data", required=True, help="a store, or a folder of <table>.parquet")
+    reading.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     reading.add_argument("--output", help="write the whole result to this new Parquet folder")
     reading.add_argument("--show", type=int, default=20, help="rows to print if there is no --output")
 
@@ -112,12 +136,14 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     load = commands.add_parser("load", parents=[loading], help="take the inbox through the layers once")
+    load.add_argument("--inbox", help="folder with files of deliveries; without one, only finish earlier loads")
     load.add_argument("--message-files", help="folder of one-message JSON files to load as well")
     load.add_argument("--export", action=argparse.BooleanOptionalAction, default=DEFAULTS.export)
     load.add_argument("--compression", default=DEFAULTS.compression, help="Parquet codec of the export")
     load.set_defaults(run=_load)
 
     stream = commands.add_parser("stream", parents=[loading], help="keep loading files as they reach the inbox")
+    stream.add_argument("--inbox", required=True, help="folder in which files of deliveries appear")
     stream.add_argument("--interval-seconds", type=float, default=TRIGGER_INTERVAL.total_seconds())
     stream.add_argument("--max-files", type=int, help="most files per micro-batch")
     stream.add_argument("--once", action="store_true", help="load what is there, then stop")
@@ -128,7 +154,7 @@ def _parser() -> argparse.ArgumentParser:
 
     metrics = commands.add_parser("metrics", help="refresh a store's list and product metrics")
     metrics.add_argument("--store", required=True)
-    metrics.add_argument("--received-from", type=datetime.fromisoformat, help="only list days changed since then")
+    metrics.add_argument("--received-from", type=_instant, help="only list days changed since then")
     metrics.add_argument("--as-of", type=date.fromisoformat, help="last day of the product metrics")
     metrics.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS)
     metrics.set_defaults(run=_metrics)
@@ -139,7 +165,6 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = commands.add_parser("sql", parents=[reading], help="run SQL on the silver and gold tables")
     sql.add_argument("statement")
-    sql.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     sql.set_defaults(run=_sql)
 
     commands.add_parser("list", help="list the ready-made queries").set_defaults(run=_list)

@@ -27,12 +27,18 @@ _BALANCED = reduce(
     range(_PATTERN_DEPTH),
     r"[^\[\]{}]*+",
 )
+
+# These match JSON-escaped text, and capture what is inside the outer brackets.
 _LIST = rf"\[({_BALANCED})\]"
 _PADDED_LIST = rf"(?: |\\[trn])*+{_LIST}(?: |\\[trn])*+"
 _OBJECT = rf"\{{ *+({_BALANCED})\}}"
+
+# A field captures its key, which a junk first field lacks, and its value without the spaces around it.
 _KEY_AHEAD = r" *+\w++="
 _VALUE = rf"(?: *+(?:[^\[\]{{}}, ]++|[\[{{]{_BALANCED}[\]}}]|,(?!{_KEY_AHEAD})))*+"
 _FIELD = rf"(?:,(?={_KEY_AHEAD})|^) *+(?:(\w++)=)?+ *+({_VALUE}) *+"
+
+# Removing this leaves the brackets, and whatever stands before the first and after the last.
 _BETWEEN_BRACKETS = r"(?<=[\[\]{}])[^\[\]{}]++(?!\z)"
 
 # The values by which clients say that a field is missing.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.measures import discount_flag
 from shoptrail.learning.logistic import fit_probability, smoothed_log_rate
 from shoptrail.models.journeys import labelled_impressions
-from shoptrail.runtime import staged_with
+from shoptrail.runtime import staged, staged_with
 from shoptrail.sources.dataset import CUTOFF, read_silver
 
 # After this many impressions, a product's own click rate weighs as much as the shop's.
@@ -27,7 +27,7 @@ def predict_clicks(events: DataFrame, items: DataFrame, cutoff: datetime) -> Dat
     known_click = (F.col("clicked_at") < cutoff).eqNullSafe(True)
     shown = labelled_impressions(events, items).select(*_KEPT_COLUMNS, discount_flag())
     shown, totals = staged_with(shown, shows=F.count_if(is_training), clicks=F.count_if(known_click))
-    records = (
+    records = staged(
         shown.where(is_training)
         .groupBy("item_id")
         .agg(F.count("*").alias("shows"), F.count_if(known_click).alias("clicks"))

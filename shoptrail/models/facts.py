@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.keys import session_id
 from shoptrail.functions.measures import discount_flag, stock_flag
 from shoptrail.functions.times import utc_date, utc_hour
+from shoptrail.operators.incremental import without_orphans
 from shoptrail.operators.sessions import with_session_number
 from shoptrail.schemas import FACT_EVENT_ITEMS, TEXT
 from shoptrail.settings import SESSION_GAP
@@ -25,7 +26,7 @@ def event_facts_without_session(events: DataFrame, processed_at: datetime) -> Da
 
 def item_facts(items: DataFrame, facts: DataFrame) -> DataFrame:
     """One fact per silver item whose event is among ``facts``. The others are held back until it is."""
-    return _as_item_facts(items).join(facts.select("event_id"), "event_id", "left_semi").select(FACT_EVENT_ITEMS.names)
+    return _as_item_facts(without_orphans(items, facts, "event_id"))
 
 
 def listed_items(facts: DataFrame, facts_of_items: DataFrame) -> DataFrame:

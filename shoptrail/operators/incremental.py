@@ -1,23 +1,27 @@
-"""Comparing a batch with a stored history that may be far larger."""
+"""Filtering a large table by the keys of another, without shuffling it where that can be avoided.
+
+Keys are broadcast only after they were measured to fit ``MAX_BROADCAST_BYTES``. Beyond that, both sides are
+shuffled, and the result is the same.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 128 << 20
+from shoptrail.functions.measures import count_total
+from shoptrail.runtime import checkpointed_with
+
+MAX_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_HASH_ENTRY = 64
 
 
 def touched_by(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``history`` whose keys occur in ``batch``.
-
-    The batch's keys are measured first. If they fit ``MAX_BROADCAST_BYTES`` they are broadcast, and the
-    history is filtered where it is scanned. Otherwise both sides are shuffled.
-    """
-    wanted = batch.select(*keys)
-    size = wanted.agg(F.sum(F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_HASH_ENTRY)).first()[0] or 0
-    wanted = F.broadcast(wanted) if size <= MAX_BROADCAST_BYTES else wanted.distinct()
+    """The rows of ``history`` whose keys occur in ``batch``, which is usually far smaller."""
+    # Dropping repeats costs a shuffle, so it is tried only if the keys don't fit as they are.
+    for wanted in (batch.select(*keys), batch.select(*keys).distinct()):
+        if wanted.agg(_broadcast_bytes(keys)).first()[0] <= MAX_BROADCAST_BYTES:
+            return history.join(F.broadcast(wanted), list(keys), "left_semi")
     return history.join(wanted, list(keys), "left_semi")
 
 
@@ -27,3 +31,20 @@ def absent_from(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
     Spark can't split a hot key on the right of an anti join, so repeated keys are collapsed before the shuffle.
     """
     return batch.join(history.select(*keys).distinct(), list(keys), "left_anti")
+
+
+def without_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """The rows of ``children`` whose key occurs in ``parents``.
+
+    Orphans are usually rare, so they are found on the key column alone, and the wide rows stay where they are.
+    """
+    children = children.where(F.col(key).isNotNull())
+    orphans = children.select(key).distinct().join(parents, key, "left_anti")
+    orphans, found = checkpointed_with(orphans, size=_broadcast_bytes([key]))
+    if found["size"] <= MAX_BROADCAST_BYTES:
+        return children.join(F.broadcast(orphans), key, "left_anti")
+    return children.join(parents, key, "left_semi")
+
+
+def _broadcast_bytes(keys: Sequence[str]) -> Column:
+    return count_total(F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_HASH_ENTRY)

@@ -148,7 +148,10 @@ def _with_next(chunked: DataFrame, keys: Sequence[str], columns: Sequence[str])
 def _with_carry(
     chunked: DataFrame, keys: Sequence[str], summary: Column, combine: Callable[[Column], Column]
 ) -> DataFrame:
-    """Add ``_carry``: the ``summary`` aggregates of the key's earlier chunks, combined; null if it has none."""
+    """Add ``_carry``: the ``summary`` aggregates of the key's earlier chunks, combined; null if it has none.
+
+    The chunks are needed twice, so this computes them at once and checkpoints them.
+    """
     chunked, found = checkpointed_with(chunked, last_chunk=F.max("_chunk"))
     if not found["last_chunk"]:
         return chunked.withColumn("_carry", F.lit(None))

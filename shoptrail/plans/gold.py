@@ -39,6 +39,7 @@ def load_gold(
         facts = store.fact_events.read().withColumnRenamed("raw_message_id", "message_id")
         return touched_by(events, facts, ["user_id"])
 
+    # Each of the events has its fact by now, so they can stand for the fact table without a scan of it.
     dependents = {
         "fact_event_items": lambda: append_item_facts(store.fact_event_items, items, events, load),
         "dim_items": lambda: upsert_products(store.dim_items, events, items),

@@ -22,9 +22,8 @@ def merge_platform_history(table: SnapshotTable, loaded: DataFrame, batch: DataF
     A late event may split a closed version, so the batch's users get their versions rebuilt. All other
     users keep theirs.
     """
-    users = batch.select("user_id").distinct()
-    rebuilt = platform_versions(touched_by(users, loaded, ["user_id"]))
-    table.write(absent_from(users, table.read(), ["user_id"]).unionByName(rebuilt))
+    rebuilt = platform_versions(touched_by(batch, loaded, ["user_id"]))
+    table.write(absent_from(batch, table.read(), ["user_id"]).unionByName(rebuilt))
 
 
 def dim_items_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,6 +133,10 @@ class LoadTable:
             rows = empty_table(self.spark, self.schema)
         return rows.unionByName(self.inherited) if self._inherits(load_ids) else rows
 
+    def read_stream(self) -> DataFrame:
+        """The written rows as a stream, which picks up each further load."""
+        return self.spark.readStream.load(folders.literal(self.path), "parquet", self.schema, recursiveFileLookup=True)
+
     def append(self, load_id: str, rows: DataFrame) -> int:
         """Add rows to a load, and return how many."""
         return Table(self.spark, self._folder(load_id), self.schema).append(rows)

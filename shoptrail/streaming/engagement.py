@@ -1,7 +1,5 @@
 """List engagement from an event stream: hourly metrics, and the impression behind each product view."""
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from shoptrail.models.journeys import CLICK_WINDOW
 from shoptrail.models.silver import listed_rows, product_rows
 from shoptrail.operators.incremental import touched_by
 from shoptrail.operators.ordered import Side, match_as_of
+from shoptrail.operators.sessions import SLOT_KEY, with_slot
 from shoptrail.runtime import new_work_folder
 from shoptrail.schemas import DOUBLE, INT, LIST_VIEW, LONG, MONEY_TOTAL, PRODUCT_VIEW, TEXT, TIME, record, texts
 from shoptrail.sources.dataset import read_silver
@@ -54,7 +53,7 @@ class HourlyListMetrics(BatchwiseJob):
             .groupBy(key)
             .agg(F.count("*").alias("interactions"), *step_counts("impressions", "views"), revenue())
         )
-        parts = touched_by(timed.select("hour_start").distinct(), self.remember("sums", own, batch_id), ["hour_start"])
+        parts = touched_by(timed, self.remember("sums", own, batch_id), ["hour_start"])
         totals = parts.groupBy(key).agg(*(F.sum(name).alias(name) for name in sums))
         self._table.upsert(totals.select("*", ctr(), utc_date("hour_start").alias("day")), key)
 
@@ -68,7 +67,7 @@ class ViewAttribution(BatchwiseJob):
 
     Either side may arrive first and any time later. A stream-stream join would have to hold both in state
     forever, and would pair every view with every impression. Here they are stored in date order, and a
-    micro-batch rematches only its own users, on the dates it can affect.
+    micro-batch rematches only what its own users did around the times of its events.
     """
 
     def __init__(self, root: str, items: DataFrame) -> None:
@@ -91,18 +90,21 @@ class ViewAttribution(BatchwiseJob):
         )
         stored = self.remember("touches", touches.sortWithinPartitions("day"), batch_id)
 
-        reach = F.array(utc_date("event_timestamp"), utc_date(F.col("event_timestamp") + CLICK_WINDOW))
-        view_days = [row[0] for row in browsing.select(F.explode(reach)).distinct().collect()]
-        nearby = stored.where(F.col("day").isin({*view_days, *(day - timedelta(days=1) for day in view_days)}))
-        self._table.upsert(_match(touched_by(browsing, nearby, ["user_id"]), view_days), ["view_record_id"])
+        times = (F.timestamp_micros(F.unix_micros("event_timestamp") + n * micros(CLICK_WINDOW)) for n in (-1, 0, 1))
+        around = F.explode(F.array(*times)).alias("event_timestamp")
+        reach = with_slot(browsing.select("user_id", around), CLICK_WINDOW)
+        days = [row[0] for row in reach.select(utc_date("event_timestamp")).distinct().collect()]
+        # Slots are taken whole, so a view can lack only impressions older than any it is matched with here.
+        nearby = touched_by(reach, with_slot(stored.where(F.col("day").isin(days)), CLICK_WINDOW), SLOT_KEY)
+        self._table.upsert(_match(nearby), ["view_record_id"])
 
     def read(self) -> DataFrame:
         """One row per view with a matching impression."""
         return self._table.read().select(ATTRIBUTED_VIEW.names)
 
 
-def _match(touches: DataFrame, view_days: list[date]) -> DataFrame:
-    views = Side(is_event(PRODUCT_VIEW) & F.col("day").isin(view_days), ["item_record_id", "day"])
+def _match(touches: DataFrame) -> DataFrame:
+    views = Side(is_event(PRODUCT_VIEW), ["item_record_id", "day"])
     impressions = Side(is_event(LIST_VIEW), ["item_record_id", "item_list_name", "item_list_index"])
     matched = match_as_of(touches, ["user_id", "item_id"], "event_timestamp", views, impressions)
     return matched.select(

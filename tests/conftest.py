@@ -17,7 +17,8 @@ from tests.story import BATCHES, contents
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[4]",
+        # Four threads, and a second attempt for a failed task.
+        "local[4,2]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",

@@ -19,7 +19,7 @@ def test_load_stream_and_query_one_store(spark, tmp_path, capsys):
     loading = ["--store", store, "--format", "json", "--inbox"]
     main(["load", *loading, str(tmp_path / "first"), "--message-files", str(tmp_path / "old"), "--no-export"])
     main(["stream", *loading, str(tmp_path / "second"), "--once"])
-    main(["metrics", "--store", store, "--as-of", "2024-02-10"])
+    main(["metrics", "--store", store, "--as-of", "2024-02-10", "--received-from", "2024-02-10"])
     main(["query", "list_engagement", "--data", store, "--output", result])
     statement = "SELECT concat('rows=', count(*)) FROM master_list_items_engagement WHERE user_id = :user"
     main(["sql", statement, "--data", store, "--param", "user", "u1"])
@@ -28,6 +28,7 @@ def test_load_stream_and_query_one_store(spark, tmp_path, capsys):
 
     assert tuples(spark.read.parquet(result)) == [("Deals", 2, 2), ("Trending", 3, 1)]
     assert spark.read.parquet(f"{store}/metrics/product_metrics").count() == 3
+    assert spark.read.parquet(f"{store}/metrics/list_metrics").count() == 2
     assert "rows=3" in capsys.readouterr().out
 
 
@@ -39,6 +40,15 @@ def test_a_mistyped_folder_is_reported_and_not_created(tmp_path, command):
     assert not (tmp_path / "typo").exists()
 
 
+def test_query_parameters_are_passed_on_or_refused(spark, odd_dir, tmp_path):
+    command = ["query", "bronze_date_range", "--data", odd_dir, "--output", str(tmp_path / "files")]
+    with pytest.raises(SystemExit, match="no parameter cutoff; it takes start, end"):
+        main([*command, "--param", "cutoff", "2024-03-01"])
+    main([*command, "--param", "start", "2024-03-01", "--param", "end", "2024-03-02"])
+    days = spark.read.parquet(str(tmp_path / "files")).selectExpr("string(folder_date)").distinct()
+    assert tuples(days) == [("2024-03-01",), ("2024-03-02",), (None,)]
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     assert "list_engagement               Which lists engage users most." in capsys.readouterr().out

@@ -114,6 +114,16 @@ def test_batch_keys_are_broadcast_only_if_they_fit(spark, monkeypatch, capsys, l
     assert tuples(touched) == [(3,), (4,)]
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(10_000, True), (100, False)])
+def test_orphans_are_broadcast_only_if_they_fit(spark, monkeypatch, capsys, limit, is_broadcast):
+    monkeypatch.setattr(incremental, "MAX_BROADCAST_BYTES", limit)
+    children = spark.range(10).selectExpr("nullif(id div 2, 0) AS id")
+    kept = incremental.without_orphans(children, spark.range(4, 100), "id")
+    kept.explain()
+    assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+    assert tuples(kept) == [(4,), (4,)]
+
+
 def test_a_session_ends_only_after_more_than_the_gap(spark):
     events = frame(spark, "silver_events", [event("u", seconds) for seconds in (0, 0, 1800, 3600.000001, 5400.000001)])
     found = sessions.sessions(events, events=sessions.tally())

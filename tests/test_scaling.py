@@ -1,12 +1,15 @@
-"""Properties of the physical plans that decide whether a job holds up on a cluster."""
+"""Properties that decide whether a job holds up on a cluster."""
 
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from shoptrail.catalog import all_queries
+from shoptrail.operators.ordered import with_next
 from shoptrail.reports.baskets import association_rules
+from shoptrail.sources.tables import Table
 from tests.builders import tuples
 
 QUERIES = all_queries()
@@ -53,3 +56,16 @@ def test_a_bulk_order_is_not_squared(spark):
 def test_a_repeated_bulk_order_gives_every_rule_once(spark):
     orders = spark.range(3 * 250).selectExpr("string(id % 3) AS event_id", "string(id div 3) AS item_id")
     assert tuples(association_rules(orders).groupBy("together", "lift").count()) == [(3, 1.0, 250 * 249)]
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_tasks_that_die_halfway_change_neither_rows_nor_counts(spark, tmp_path):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    linked = with_next(spark.range(50_000).withColumn("key", F.lit("hot")), ["key"], ["id"], ["id"])
+    table = Table(spark, str(tmp_path), linked.schema)
+    assert table.append(linked.mapInArrow(die_on_first_attempt, linked.schema)) == 50_000
+    assert table.read().where("next.id = id + 1").count() == 49_999

@@ -8,6 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from shoptrail.plans.drills import stop_after
 from shoptrail.plans.load_log import logged_totals
+from shoptrail.plans.medallion import run_batch
+from shoptrail.settings import Settings
 from shoptrail.sources.inbox import stream_inbox
 from shoptrail.sources.store import Store
 from shoptrail.streaming.closed_sessions import ClosedSessions
@@ -48,6 +50,17 @@ def test_a_restarted_stream_ends_up_like_one_batch(spark, tmp_path, loaded_at_on
     assert all(total == store.read(name).count() for name, total in logged_totals(store).items())
 
 
+def test_a_micro_batch_that_a_batch_run_finished_is_not_doubled(spark, tmp_path, loaded_at_once):
+    store = Store(spark, str(tmp_path / "store"))
+    stream = deliver(spark, tmp_path / "inbox", [row for rows in BATCHES for row in rows])
+    with pytest.raises(StreamingQueryException, match="PlannedStop"):
+        LayerStream(store, on_written=stop_after("silver_events")).start(stream, None).awaitTermination()
+    run_batch(store, frame(spark, "queue_messages", []), Settings(export=False))
+    LayerStream(store).start(stream, None).awaitTermination()
+    assert contents(store) == loaded_at_once
+    assert all(total == store.read(name).count() for name, total in logged_totals(store).items())
+
+
 def test_a_stop_request_lets_the_micro_batch_finish(spark, tmp_path):
     store, has_begun = Store(spark, str(tmp_path / "store")), Event()
     job = LayerStream(store, on_written=lambda table: has_begun.set())
@@ -64,6 +77,15 @@ def test_an_empty_micro_batch_is_skipped(spark, tmp_path):
     assert logged_totals(store) == {}
 
 
+def test_sessions_follow_the_loads_of_a_store(spark, tmp_path):
+    store, job = Store(spark, str(tmp_path / "store")), LiveSessions(spark, str(tmp_path / "sessions"))
+    store.create_tables()
+    for load_id, seconds in (("a", 0), ("b", 60)):
+        store.silver_events.append(load_id, frame(spark, "silver_events", [event("u", seconds)]))
+        job.start(store.silver_events.read_stream(), interval=None).awaitTermination()
+    assert tuples(job.read()) == [("u", at(0), at(60), 2, 0)]
+
+
 def test_each_message_is_passed_on_once(spark, tmp_path):
     job = FirstDeliveries(str(tmp_path), frame(spark, "silver_events", [event("u", 0, message_id="m3")]))
     update_twice(spark, job, *BATCHES[:2], table="queue_messages")

@@ -12,6 +12,9 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from shoptrail.functions.binding import let
 from shoptrail.schemas import TEXT, record
 
+# Led by a Unicode noncharacter, so that it can't be taken for a key that a client sent.
+OPENING = "\ufdd0opening"
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -46,12 +49,12 @@ def read_array(array: Column, element: DataType) -> Column:
     return F.coalesce(lenient, one_by_one)
 
 
-def note_opening(text: Column, key: str, note: str) -> Column:
-    """Give each ``key`` a sibling field ``note`` that tells its value's type.
+def note_opening(text: Column, key: str) -> Column:
+    """Give each ``key`` a sibling field ``OPENING`` that tells its value's type.
 
     The note is the value's first character, such as ``[`` for an array, and is empty for a string.
     """
-    return F.regexp_replace(text, rf'"{key}"(?<!\\"{key}")\s*+:\s*+(?=([^"]?))', f'"{note}":"$1",$0')
+    return F.regexp_replace(text, rf'"{key}"(?<!\\"{key}")\s*+:\s*+(?=([^"]?))', f'"{OPENING}":"$1",$0')
 
 
 def _read_sealed(text: Column, data_type: DataType) -> Column:

@@ -23,7 +23,7 @@ from shoptrail.schemas import PARAM_SLOTS, SENT_ITEM, record, texts
 REQUIRED_TEXTS = ("user_id", "event_name", "platform")
 
 _EVENT = texts("event_timestamp", *REQUIRED_TEXTS, "replay_timestamp")
-_EVENT_WITH_ITEMS = record(_EVENT, texts("items", "items_opening"))
+_EVENT_WITH_ITEMS = record(_EVENT, texts("items", json_text.OPENING))
 _FILE_HEADER = texts("message_id", "receipt_handle")
 
 
@@ -78,7 +78,8 @@ def items_encoding() -> Column:
     """How a decoded event carries its items: ``array``, ``text``, ``none`` or ``other``."""
     payload = F.col("event.items")
     # The note is missing only where the key itself was spelled with escapes.
-    opening = F.coalesce("event.items_opening", F.when(F.json_array_length(payload).isNull(), "").otherwise("["))
+    guess = F.when(F.json_array_length(payload).isNull(), "").otherwise("[")
+    opening = F.coalesce(F.col("event")[json_text.OPENING], guess)
     return F.when(payload.isNull(), "none").when(opening == "[", "array").when(opening == "", "text").otherwise("other")
 
 
@@ -127,7 +128,7 @@ def _file_document(with_items: bool) -> Column:
 
 def _text_and_event_schema(column: str, with_items: bool) -> tuple[Column, StructType]:
     if with_items:
-        return json_text.note_opening(F.col(column), "items", "items_opening"), _EVENT_WITH_ITEMS
+        return json_text.note_opening(F.col(column), "items"), _EVENT_WITH_ITEMS
     return F.col(column), _EVENT
 
 
@@ -138,20 +139,17 @@ def _with_document(files: DataFrame, document: Column) -> DataFrame:
 
 @cache
 def _delivery_reasons() -> Column:
-    return _body_faults(if_no_object=F.when(is_parse_error(), "not_json").otherwise("not_object"))
+    return _faults(if_no_object=F.when(is_parse_error(), "not_json").otherwise("not_object"))
 
 
 @cache
 def _file_reasons() -> Column:
-    faults = _joined(F.when(F.col("message_id").isNull(), "message_id"), _body_faults(if_no_object=F.lit("not_object")))
-    return F.when(F.col("is_readable"), faults).otherwise("unreadable")
+    return F.when(F.col("is_readable"), _faults(if_no_object=F.lit("not_object"))).otherwise("unreadable")
 
 
-def _body_faults(if_no_object: Column) -> Column:
+def _faults(if_no_object: Column) -> Column:
+    """The names of all that a message lacks, joined by commas; null if it lacks nothing."""
     absent = (F.when(F.col("event")[name].isNull(), name) for name in REQUIRED_TEXTS)
-    unfit_fields = _joined(F.when(sent_epoch().isNull(), "event_timestamp"), *absent)
-    return F.when(F.col("event").isNull(), if_no_object).otherwise(unfit_fields)
-
-
-def _joined(*reasons: Column) -> Column:
-    return F.nullif(F.concat_ws(",", *reasons), F.lit(""))
+    unfit_fields = F.array(F.when(sent_epoch().isNull(), "event_timestamp"), *absent)
+    of_body = F.when(F.col("event").isNull(), F.array(if_no_object)).otherwise(unfit_fields)
+    return F.nullif(F.concat_ws(",", F.when(F.col("message_id").isNull(), "message_id"), of_body), F.lit(""))

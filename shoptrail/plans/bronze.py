@@ -27,7 +27,7 @@ def land(store: Store, deliveries: DataFrame, load: Load, landed_at: datetime |
     landed = deliveries.withColumns(
         {
             "parse_error": messages.is_parse_error(),
-            "ingest_date": utc_date(F.lit(landed_at) if landed_at else "received_at"),
+            "ingest_date": utc_date(F.lit(landed_at) if landed_at else F.coalesce("received_at", F.lit(load.time))),
             "load_id": F.lit(load.id),
         }
     )

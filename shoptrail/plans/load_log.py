@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.measures import count_total
 from shoptrail.functions.times import utc_hour_start
 from shoptrail.models import messages
-from shoptrail.operators.groups import first_per_key
-from shoptrail.operators.incremental import absent_from
-from shoptrail.runtime import cached, new_work_folder
+from shoptrail.runtime import new_work_folder
 from shoptrail.sources.dataset import read_deliveries, read_events
 from shoptrail.sources.store import Load, Store
 from shoptrail.sources.tables import SnapshotTable
@@ -50,43 +48,45 @@ def report_totals(store: Store, added: Mapping[str, int]) -> None:
             logger.info("%s: %d rows added, %d in total", name, count, store.read(name).count())
 
 
-def hourly_batches(decoded: DataFrame, loaded: DataFrame) -> DataFrame:
-    """What loading decoded deliveries hour by hour adds to the ``loaded`` events, with running totals."""
-    batch_start = utc_hour_start("received_at").alias("batch_start")
-    received = decoded.groupBy(batch_start).agg(
-        F.count("*").alias("messages_received"), F.count_if(~messages.is_valid()).alias("invalid")
+def hourly_batches(deliveries: DataFrame, loaded: DataFrame) -> DataFrame:
+    """What loading deliveries hour by hour adds to the ``loaded`` events, with running totals."""
+    copy = F.when(messages.is_valid(), F.struct("received_at", "body", messages.item_count().alias("items")))
+    message_hours = (
+        messages.decode_deliveries(deliveries)
+        .select("message_id", utc_hour_start("received_at").alias("batch_start"), copy.alias("copy"))
+        .groupBy("message_id", "batch_start")
+        .agg(F.count("*").alias("received"), F.count("copy").alias("valid"), F.min("copy")["items"].alias("items"))
+        .join(loaded.groupBy("message_id").agg(F.count("*").alias("stored")), "message_id", "left")
     )
-    valid = decoded.where(messages.is_valid()).select(
-        "message_id", "received_at", "body", messages.item_count().alias("items")
-    )
-    added = (
-        absent_from(loaded, first_per_key(valid, ["message_id"], ["received_at", "body"]), ["message_id"])
-        .groupBy(batch_start)
-        .agg(F.count("*").alias("events_added"), count_total("items").alias("items_added"))
+    first_valid_hour = F.min(F.when(F.col("valid") > 0, F.col("batch_start"))).over(Window.partitionBy("message_id"))
+    batches = (
+        message_hours.withColumn("is_added", F.isnull("stored") & (F.col("batch_start") == first_valid_hour))
+        .groupBy("batch_start")
+        .agg(
+            F.sum("received").alias("messages_received"),
+            F.sum("valid").alias("valid"),
+            F.count_if("is_added").alias("events_added"),
+            count_total(F.when(F.col("is_added"), F.col("items"))).alias("items_added"),
+        )
     )
     # One row per hour, so a single window is small however many messages there are.
     in_order = Window.orderBy("batch_start")
-    return (
-        received.join(added, "batch_start", "left")
-        .fillna(0)
-        .select(
-            "batch_start",
-            F.row_number().over(in_order).alias("batch_number"),
-            "messages_received",
-            "invalid",
-            (F.col("messages_received") - F.col("invalid") - F.col("events_added")).alias("duplicates"),
-            "events_added",
-            "items_added",
-            F.sum("messages_received").over(in_order).alias("total_received"),
-            F.sum("events_added").over(in_order).alias("total_events"),
-        )
+    return batches.select(
+        "batch_start",
+        F.row_number().over(in_order).alias("batch_number"),
+        "messages_received",
+        (F.col("messages_received") - F.col("valid")).alias("invalid"),
+        (F.col("valid") - F.col("events_added")).alias("duplicates"),
+        "events_added",
+        "items_added",
+        F.sum("messages_received").over(in_order).alias("total_received"),
+        F.sum("events_added").over(in_order).alias("total_events"),
     )
 
 
 def load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the batch log of the queue, taking each UTC hour as a batch, and return it."""
-    with cached(messages.decode_deliveries(read_deliveries(spark, data_dir))) as decoded:
-        batches = hourly_batches(decoded, read_events(spark, data_dir))
-        log = SnapshotTable(spark, new_work_folder(spark, "batch_log"), batches.schema)
-        log.write(batches)
+    batches = hourly_batches(read_deliveries(spark, data_dir), read_events(spark, data_dir))
+    log = SnapshotTable(spark, new_work_folder(spark, "batch_log"), batches.schema)
+    log.write(batches)
     return log.read()

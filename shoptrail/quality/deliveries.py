@@ -15,7 +15,7 @@ from shoptrail.sources.dataset import read_deliveries
 
 def envelopes(deliveries: DataFrame) -> DataFrame:
     """Each delivery's body and queue attributes as typed columns. An unfit value is null and harms no other."""
-    parse_error = F.col("reasons").eqNullSafe("not_json")
+    parse_error = F.col("event").isNull() & messages.is_parse_error()
     attributes = F.col("attributes")
     return messages.decode_deliveries(deliveries, with_items=False).select(
         "message_id",

@@ -18,8 +18,6 @@ REPLAY_START = date(2024, 2, 28)
 REPLAY_END = date(2024, 3, 1)
 
 _ANY_OBJECT = MapType(TEXT, TEXT)
-# Led by a Unicode noncharacter, so that it can't be taken for a key that a client sent.
-_NOTE = "\ufdd0opening"
 
 
 def readability_by_day(files: DataFrame) -> DataFrame:
@@ -57,15 +55,15 @@ def replay_list(files: DataFrame, start: date | None = None, end: date | None =
 
 def key_census(files: DataFrame) -> DataFrame:
     """Every key that clients send in bodies, items and item parameters, declared or not, and how often."""
-    noted = json_text.note_opening(F.col("file_content"), "items", _NOTE)
+    noted = json_text.note_opening(F.col("file_content"), "items")
     parsed = with_computed(files, "sent", json_text.read_object(noted, record(body=_ANY_OBJECT))["body"])
-    items = F.when(F.col("sent")[_NOTE] == "[", F.col("sent")["items"])
+    items = F.when(F.col("sent")[json_text.OPENING] == "[", F.col("sent")["items"])
 
     def all_of(arrays: Column) -> Column:
         return F.flatten(F.array_compact(arrays))
 
     def sent_keys(fields: Column) -> Column:
-        return F.array_remove(F.map_keys(fields), _NOTE)
+        return F.array_remove(F.map_keys(fields), json_text.OPENING)
 
     params = json_text.read_array(items, record(item_params=ArrayType(texts("key"))))["item_params"]
     keys_by_level = {

@@ -28,6 +28,7 @@ _RANK_ACCURACY = 10_000
 _TRACKED_VALUES = 10_000
 _HEAVY_SHARE = 0.0045
 _MOST_HEAVY_VALUES = 250
+_MERGE_GROUPS = 1_000
 
 
 def reach_sketches(events: DataFrame, items: DataFrame) -> DataFrame:
@@ -70,10 +71,17 @@ def session_percentiles(events: DataFrame, gap: timedelta = SESSION_GAP) -> Data
 
 def dominant_values(rows: DataFrame, column: str) -> DataFrame:
     """The values on about 0.5% of the non-null rows or more, in one pass that shuffles only sketches."""
-    frequent = F.call_function("approx_top_k", column, F.lit(_MOST_HEAVY_VALUES), F.lit(_TRACKED_VALUES))
+    size = F.lit(_TRACKED_VALUES)
+    merged = F.call_function("approx_top_k_combine", "sketch", size)
+    frequent = F.call_function("approx_top_k_estimate", merged, F.lit(_MOST_HEAVY_VALUES))
     return (
         rows.where(F.col(column).isNotNull())
-        .agg(frequent.alias("frequent"), F.count("*").alias("total_rows"))
+        # Merging in two steps spares one task the sketches of every task of the scan.
+        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(F.call_function("approx_top_k_accumulate", column, size).alias("sketch"), F.count("*").alias("rows"))
+        # An ungrouped aggregate would also run on empty partitions, and the merge fails without a sketch.
+        .groupBy(F.lit("all"))
+        .agg(frequent.alias("frequent"), F.sum("rows").alias("total_rows"))
         .select(F.inline("frequent").alias("key_value", "rows_estimate"), "total_rows")
         .where(F.col("rows_estimate") >= F.col("total_rows") * _HEAVY_SHARE)
     )

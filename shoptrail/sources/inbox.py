@@ -5,13 +5,16 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.schemas import DELIVERY
+from shoptrail.schemas import DELIVERY, TEXT, record
 from shoptrail.sources import folders
 
+_INBOX_ROW = record(DELIVERY, broken_line=TEXT)
+_INBOX_OPTIONS = {"columnNameOfCorruptRecord": "broken_line"}
+
 
 def read_inbox(spark: SparkSession, inbox: str, file_format: str = "parquet") -> DataFrame:
     """All deliveries in a Parquet or JSON Lines file or folder."""
-    return spark.read.load(inbox, file_format, DELIVERY, mode="FAILFAST")
+    return _keeping_broken_lines(spark.read.load(inbox, file_format, _INBOX_ROW, **_INBOX_OPTIONS))
 
 
 def stream_inbox(
@@ -19,7 +22,7 @@ def stream_inbox(
 ) -> DataFrame:
     """The deliveries in a folder as a stream, which picks up files as they appear."""
     limit = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
-    return spark.readStream.load(inbox, file_format, DELIVERY, mode="FAILFAST", **limit)
+    return _keeping_broken_lines(spark.readStream.load(inbox, file_format, _INBOX_ROW, **_INBOX_OPTIONS, **limit))
 
 
 def read_message_files(spark: SparkSession, root: str) -> DataFrame:
@@ -34,3 +37,8 @@ def read_message_files(spark: SparkSession, root: str) -> DataFrame:
         F.regexp_replace("path", f"^{prefix}/", "").alias("file_path"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("file_content"),
     )
+
+
+def _keeping_broken_lines(rows: DataFrame) -> DataFrame:
+    """A line that is no delivery becomes the body of one, so it is landed and quarantined like any bad message."""
+    return rows.withColumn("body", F.coalesce("body", "broken_line")).drop("broken_line")

@@ -78,7 +78,7 @@ def arrivals(table: DataFrame, inbox: str, batches: int = REPLAY_BATCHES) -> Ite
     """
     received = F.unix_micros("received_at")
     shares = [part / batches for part in range(batches)]
-    starts = sorted(set(table.agg(F.percentile_approx(received, shares)).first()[0] or ()))
+    starts = sorted(set(table.agg(F.percentile_approx(received, shares, accuracy=100)).first()[0] or ()))
     for start, end in pairwise([None, *starts[1:], None]):
         part = table if start is None else table.where(received >= start)
         part = part if end is None else part.where(received < end)

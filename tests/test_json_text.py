@@ -81,6 +81,6 @@ def test_the_opening_tells_an_array_from_a_string_that_holds_one(spark):
     documents = ['{"a": []}', '{"a" : "[]"}', '{"a": 5}', '{"b": {"a": []}}', '{"b": "\\"a\\": ["}', '{"x\\"a": []}']
 
     def opening(text):
-        return json_text.read_object(json_text.note_opening(text, "a", "note"), texts("note"))["note"]
+        return json_text.read_object(json_text.note_opening(text, "a"), texts(json_text.OPENING))[json_text.OPENING]
 
     assert evaluate(spark, documents, opening) == ["[", "", "5", None, None, None]

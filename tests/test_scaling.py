@@ -38,7 +38,7 @@ def test_scans_are_pruned_and_filtered(plan_of):
 
 
 def test_a_body_is_parsed_once_however_many_filters_follow(plan_of):
-    assert plan_of("normalize_items").count('"items_opening":"$1"') == 1
+    assert plan_of("normalize_items").count('opening":"$1"') == 1
 
 
 def test_top_products_are_limited_before_the_shuffle(plan_of):

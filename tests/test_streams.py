@@ -1,5 +1,6 @@
 """The streaming jobs under restarts, repeated micro-batches and late events."""
 
+import json
 from datetime import timedelta
 from threading import Event
 
@@ -71,6 +72,20 @@ def test_a_stop_request_lets_the_micro_batch_finish(spark, tmp_path):
     assert job.totals["fact_events"] == logged_totals(store)["fact_events"] == 3
 
 
+def test_a_broken_envelope_is_quarantined_and_stops_nothing(spark, tmp_path):
+    # Made-up inbox lines: one cut off on purpose, one without a message id, and a sound one.
+    sound = json.dumps(BATCHES[0][0], default=str)
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox/poll.json").write_text("\n".join(['{"mess', sound.replace("message_id", "other"), sound]))
+    store = Store(spark, str(tmp_path / "store"))
+    LayerStream(store).start(stream_inbox(spark, str(tmp_path / "inbox"), "json"), None).awaitTermination()
+    assert tuples(store.read("fact_events"), "raw_message_id") == [("m1",)]
+    assert tuples(store.read("quarantine"), "reasons", "raw") == [
+        ("message_id", BATCHES[0][0]["body"]),
+        ("message_id,not_json", '{"mess'),
+    ]
+
+
 def test_an_empty_micro_batch_is_skipped(spark, tmp_path):
     store = Store(spark, str(tmp_path / "store"))
     LayerStream(store).start(deliver(spark, tmp_path / "inbox", []), None).awaitTermination()

@@ -1,6 +1,7 @@
 """A week's forecast of daily purchases per category."""
 
 from datetime import date
+from statistics import median_low
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,9 @@ FORECAST_START = date(2024, 2, 19)
 _HALF_LIFE_DAYS = 10
 # Weekday factors stay near 1 until a weekday has about this many purchases behind it.
 _PRIOR_PURCHASES = 200
-# A day with under this share of the usual demand is a stray clock or an outage, not a day of trade.
-_MIN_TRADE_SHARE = 0.2
+# A day this many times below or above the recent median is a stray clock, an outage or a one-off sale.
+_OUTLIER_FACTOR = 4
+_RECENT_DAYS = 21
 
 
 def daily_demand(events: DataFrame, items: DataFrame) -> DataFrame:
@@ -61,18 +63,17 @@ def forecast_week(demand: DataFrame, start: date) -> DataFrame:
 
 
 def _day_weights(shop_days: dict[int, int]) -> dict[int, float]:
-    """The weight of each trading day, given the shop's demand by day."""
+    """The weight of each ordinary day, given the shop's demand by day."""
     if not shop_days:
         return {}
-    # The demand of the day on which a typical purchase is made, which stray days hardly lower.
-    usual = sum(total**2 for total in shop_days.values()) / sum(shop_days.values())
-    trading_days = [day for day, total in shop_days.items() if total >= usual * _MIN_TRADE_SHARE]
-    latest = max(trading_days)
-    return {day: 0.5 ** ((latest - day) / _HALF_LIFE_DAYS) for day in trading_days}
+    usual = median_low(shop_days[day] for day in sorted(shop_days)[-_RECENT_DAYS:])
+    ordinary = [day for day, total in shop_days.items() if 1 / _OUTLIER_FACTOR <= total / usual <= _OUTLIER_FACTOR]
+    latest = max(ordinary)
+    return {day: 0.5 ** ((latest - day) / _HALF_LIFE_DAYS) for day in ordinary}
 
 
 def _weekday_factors(shop_days: dict[int, int], weights: dict[int, float]) -> list[float]:
-    """Demand on each of the forecast's weekdays relative to an average day, over the whole weeks of trade."""
+    """Demand on each of the forecast's weekdays relative to an average day, over whole ordinary weeks."""
     starts = [start for start in weights if start % 7 == 0 and all(start + day in weights for day in range(7))]
     totals = [_PRIOR_PURCHASES + sum(shop_days[start + day] for start in starts) for day in range(7)]
     return [7 * total / sum(totals) for total in totals]

@@ -25,8 +25,8 @@ def related_products(events: DataFrame, items: DataFrame, limit: int = 10, conte
 
     As with words in a sentence, two products co-occur when a session opens them within ``context`` products
     of each other, and count for more the closer they are. The work is thus linear in the length of a session.
-    Similarity is that count relative to both products' totals. A product with too few such neighbours is
-    topped up with its neighbours' nearest; ``is_direct`` is false for those, and they rank last.
+    Similarity is that count relative to both products' totals. Rare products meet few others, so a product is
+    also similar to its neighbours' nearest, by the two similarities multiplied; ``is_direct`` is then false.
     """
     direct = staged(_nearest(_co_occurrence(events, items, context).withColumn("is_direct", F.lit(True)), limit))
     onward = direct.select("item_id", "similar_item_id", "similarity").toDF("similar_item_id", "reached", "onward")
@@ -38,7 +38,7 @@ def related_products(events: DataFrame, items: DataFrame, limit: int = 10, conte
         .union(indirect)
         .where(F.col("item_id") != F.col("similar_item_id"))
         .groupBy("item_id", "similar_item_id")
-        .agg(F.max(F.struct("is_direct", "similarity")).alias("best"))
+        .agg(F.max(F.struct("similarity", "is_direct")).alias("best"))
         .select("item_id", "similar_item_id", "best.*")
     )
     shelves = _nearest(candidates, limit)
@@ -75,7 +75,7 @@ def _co_occurrence(events: DataFrame, items: DataFrame, context: int) -> DataFra
 
 
 def _nearest(candidates: DataFrame, limit: int) -> DataFrame:
-    order = [F.desc("is_direct"), F.desc("similarity"), "similar_item_id"]
+    order = [F.desc("similarity"), "similar_item_id"]
     return top_per_group(candidates, ["item_id"], order, limit, "similarity_rank")
 
 

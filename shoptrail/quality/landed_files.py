@@ -11,6 +11,7 @@ from shoptrail.functions.binding import with_computed
 from shoptrail.functions.times import folder_date
 from shoptrail.models import messages
 from shoptrail.operators.ordered import with_row_number
+from shoptrail.runtime import checkpointed
 from shoptrail.schemas import TEXT, record, texts
 from shoptrail.sources.dataset import read_bronze_files
 
@@ -50,7 +51,8 @@ def landed_between(files: DataFrame, start: date | None = None, end: date | None
 def replay_list(files: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
     """The files ``landed_between`` two days with their message, numbered by path, which is arrival order."""
     chosen = messages.identify_files(landed_between(files, start, end)).select("file_path", "folder_date", "message_id")
-    return with_row_number(chosen, [], ["file_path"], "file_number")
+    # Numbering samples its input first, which would parse every file a second time.
+    return with_row_number(checkpointed(chosen), [], ["file_path"], "file_number")
 
 
 def key_census(files: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Starting and stopping streams, and replaying a stored table as one."""
 
 import time
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from datetime import timedelta
 from itertools import pairwise
@@ -36,7 +37,7 @@ def stop_after_batch(query: StreamingQuery) -> None:
     query.stop()
 
 
-class BatchwiseJob:
+class BatchwiseJob(ABC):
     """A streaming job that keeps its tables and its progress under ``root``.
 
     After a failure Spark offers the unfinished micro-batch again, so ``update`` must be safe to repeat.
@@ -45,9 +46,9 @@ class BatchwiseJob:
     def __init__(self, root: str) -> None:
         self.root = root
 
+    @abstractmethod
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the job's tables up to date with one micro-batch."""
-        raise NotImplementedError
 
     def start(self, stream: DataFrame, interval: timedelta | None = TRIGGER_INTERVAL) -> StreamingQuery:
         """Start the job, or resume it from its saved progress. Empty micro-batches are skipped."""

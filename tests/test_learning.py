@@ -287,3 +287,10 @@ def test_the_forecast_learns_weekdays_and_ignores_stray_and_future_days(spark):
         ("toys", start + timedelta(days=1), 0, 1000),
     ]
     assert [row[4] for row in week] == pytest.approx(pattern, rel=0.1)
+
+
+def test_a_day_with_a_third_of_all_demand_does_not_set_the_forecast(spark):
+    start = date(2024, 2, 19)
+    rows = [("toys", start + timedelta(days=day), 1700 if day == -3 else 100) for day in range(-35, 0)]
+    table = spark.createDataFrame(pa.table(list(zip(*rows, strict=True)), ["item_category", "day", "demand"]))
+    assert [row[4] for row in tuples(demand.forecast_week(table, start))] == pytest.approx([100] * 7)

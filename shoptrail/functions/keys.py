@@ -12,3 +12,14 @@ def surrogate_key(natural_key: str, *ordinals: Column | str) -> Column:
 def session_id() -> Column:
     """The first 16 hex digits of the MD5 of ``<user_id>_<session_number>``."""
     return F.substring(F.md5(F.concat_ws("_", "user_id", "session_number")), 1, 16).alias("session_id")
+
+
+def fingerprint(text: str) -> Column:
+    """Aggregate: a value that is equal for groups with the same texts, nulls included, equally often, in any order.
+
+    It is the exact sum of a 120-bit hash per row, kept in two halves. Unlike a sorted list of the texts, it has
+    a fixed size and is combined before the shuffle.
+    """
+    digest = F.md5(F.coalesce(F.concat(F.lit("="), text), F.lit("null")))
+    halves = (F.sum(F.conv(F.substring(digest, start, 15), 16, 10).cast("decimal(19,0)")) for start in (1, 16))
+    return F.concat_ws(":", *halves)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.measures import discount_flag
 from shoptrail.learning.logistic import fit_probability, smoothed_log_rate
 from shoptrail.models.journeys import labelled_impressions
+from shoptrail.operators.skew import salted_join
 from shoptrail.runtime import staged, staged_with
 from shoptrail.sources.dataset import CUTOFF, read_silver
 
@@ -33,7 +34,7 @@ def predict_clicks(events: DataFrame, items: DataFrame, cutoff: datetime) -> Dat
         .agg(F.count("*").alias("shows"), F.count_if(known_click).alias("clicks"))
     )
     # A training row is left out of its own product's record, which would otherwise give its label away.
-    described = shown.join(records, "item_id", "left").withColumns(
+    described = salted_join(shown, records, ["item_id"], "left", spread_by="item_record_id").withColumns(
         {"shows": F.col("shows") - is_training.cast("int"), "clicks": F.col("clicks") - known_click.cast("int")}
     )
     features = _features(click_rate=(totals["clicks"] + 1) / (totals["shows"] + 2))

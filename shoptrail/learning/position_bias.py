@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.models.journeys import labelled_impressions
+from shoptrail.operators.skew import hot_keys, salted_join
 from shoptrail.runtime import staged
 from shoptrail.sources.dataset import read_silver
 
@@ -23,11 +24,13 @@ def fit_position_model(impressions: DataFrame, iterations: int = ITERATIONS) ->
     cell = [F.col("item_list_index").cast("string").alias("position"), F.col("item_id").alias("product")]
     counts = [F.count("*").alias("impressions"), F.count_if("clicked").alias("clicks")]
     cells = staged(impressions.groupBy(cell).agg(*counts))
+    crowded = hot_keys(cells, ["position"])
     estimates = _reestimate(cells.withColumns(dict.fromkeys(("examination", "appeal"), F.lit(_INITIAL_ESTIMATE))))
     for _ in range(iterations - 1):
         estimates = staged(estimates)
         examination, appeal = _of_kind(estimates, "position", "examination"), _of_kind(estimates, "product", "appeal")
-        estimates = _reestimate(cells.join(examination, "position").join(appeal, "product"))
+        examined = salted_join(cells, examination, ["position"], spread_by="product", hot=crowded)
+        estimates = _reestimate(examined.join(appeal, "product"))
     return estimates
 
 

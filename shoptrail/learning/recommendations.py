@@ -14,6 +14,7 @@ from shoptrail.models.silver import product_rows
 from shoptrail.operators.groups import top_per_group
 from shoptrail.operators.incremental import absent_from
 from shoptrail.operators.ordered import with_row_number
+from shoptrail.operators.skew import hot_keys, salted_join
 from shoptrail.runtime import staged, staged_with
 from shoptrail.schemas import CHECKOUT, PRODUCT_VIEW, PURCHASE
 from shoptrail.sources.dataset import CUTOFF, read_silver
@@ -69,13 +70,14 @@ def _interactions(events: DataFrame, items: DataFrame) -> DataFrame:
 def _tastes(seen: DataFrame, products: DataFrame) -> DataFrame:
     """Per user and category: their interest in it, as ``taste``, and their share of everyone's, as ``affinity``."""
     categories = products.groupBy("category").agg(F.sum("popularity").alias("category_popularity"))
-    return (
-        seen.join(products, "item_id")
+    tastes = (
+        salted_join(seen, products, ["item_id"], spread_by="user_id")
         .groupBy("user_id", "category")
         .agg(F.sum("interest").alias("taste"), F.count("*").alias("products_seen"))
-        .join(categories, "category")
-        .withColumn("affinity", F.col("taste") / F.col("category_popularity"))
     )
+    popular = hot_keys(products, ["category"], weight="popularity")
+    compared = salted_join(tastes, categories, ["category"], spread_by="user_id", hot=popular)
+    return compared.withColumn("affinity", F.col("taste") / F.col("category_popularity"))
 
 
 def _leaders(askers: DataFrame, products: DataFrame, keys: list[str], slots: int) -> DataFrame:
@@ -88,7 +90,9 @@ def _leaders(askers: DataFrame, products: DataFrame, keys: list[str], slots: int
         .repartition("user_id", *keys, first)
         .withColumn("rank", F.explode(F.sequence(first, F.least(depth, first + _RANKS_PER_BLOCK - 1))))
     )
-    return wanted.join(ranked, [*keys, "rank"]).select("user_id", "item_id", "popularity", "affinity")
+    # Every user asks for the first few ranks.
+    leaders = salted_join(wanted, ranked, [*keys, "rank"], spread_by="user_id")
+    return leaders.select("user_id", "item_id", "popularity", "affinity")
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:

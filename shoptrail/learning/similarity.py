@@ -8,6 +8,7 @@ from shoptrail.models.silver import product_rows
 from shoptrail.operators.groups import top_per_group
 from shoptrail.operators.ordered import with_row_number
 from shoptrail.operators.sessions import SESSION_KEY, with_session_number
+from shoptrail.operators.skew import hot_keys, salted_join
 from shoptrail.runtime import staged
 from shoptrail.schemas import CHECKOUT, PRODUCT_VIEW, PURCHASE
 from shoptrail.sources.dataset import read_silver
@@ -30,7 +31,7 @@ def related_products(events: DataFrame, items: DataFrame, limit: int = 10, conte
     """
     direct = staged(_nearest(_co_occurrence(events, items, context).withColumn("is_direct", F.lit(True)), limit))
     onward = direct.select("item_id", "similar_item_id", "similarity").toDF("similar_item_id", "reached", "onward")
-    indirect = direct.join(onward, "similar_item_id").select(
+    indirect = salted_join(direct, onward, ["similar_item_id"], spread_by="item_id").select(
         "item_id", "reached", F.col("similarity") * F.col("onward"), F.lit(False)
     )
     candidates = (
@@ -66,12 +67,13 @@ def _co_occurrence(events: DataFrame, items: DataFrame, context: int) -> DataFra
         .agg(F.sum("closeness").alias("together"))
     )
     totals = pairs.groupBy("item_id").agg((F.sum("together") + _SHRINKAGE * context).alias("total"))
-    return (
-        pairs.join(totals, "item_id")
-        .join(totals.toDF("similar_item_id", "other_total"), "similar_item_id")
-        .withColumn("similarity", F.col("together") / F.sqrt(F.col("total") * F.col("other_total")))
-        .select("item_id", "similar_item_id", "similarity")
-    )
+    # Every pair is there in both directions, so the same bestsellers are hot on either side.
+    bestsellers = hot_keys(pairs, ["item_id"])
+    pairs = salted_join(pairs, totals, ["item_id"], spread_by="similar_item_id", hot=bestsellers)
+    other_totals = totals.toDF("similar_item_id", "other_total")
+    pairs = salted_join(pairs, other_totals, ["similar_item_id"], spread_by="item_id", hot=bestsellers)
+    similarity = F.col("together") / F.sqrt(F.col("total") * F.col("other_total"))
+    return pairs.select("item_id", "similar_item_id", similarity.alias("similarity"))
 
 
 def _nearest(candidates: DataFrame, limit: int) -> DataFrame:

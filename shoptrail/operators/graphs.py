@@ -1,15 +1,15 @@
 """Graph algorithms as joins and aggregates over an edge table.
 
-No node's neighbours are ever collected, so a hub costs no more than any hot key of an aggregate. Progress is
-written to the shared folder, which keeps plans short and survives the loss of executors.
+No node's neighbours are ever collected, and the edges of a hub are salted in every join. Progress is written
+to the shared folder, which keeps plans short and survives the loss of executors.
 """
 
 import math
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.operators.skew import HotKeys, hot_keys, salted_join
 from shoptrail.runtime import staged, staged_with
 
 # A multiple of the lengths of the commonest cycles, which extrapolation relies on.
@@ -17,45 +17,52 @@ _STEPS_PER_JOB = 6
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of a two-column table of undirected edges, with the smallest node of its ``component``.
+    """Each ``node`` of a two-column table of undirected edges, with its ``component`` and ``component_size``.
 
-    The graph is shrunk until no edge is left: every node takes the name of its neighbour, or itself, with
-    the lowest hash. A fresh hash per pass shrinks even a long chain by a constant factor each time
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    A component is named after its smallest node. The graph is shrunk until no edge is left: every node takes
+    the name of its neighbour, or itself, with the lowest hash. A fresh hash per pass shrinks even a long chain
+    by a constant factor each time (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    links_two = F.col("a") != F.col("b")
-    edges, found = staged_with(edges.toDF("a", "b").distinct(), links=F.count_if(links_two))
-    renamings = [edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("label", F.col("node"))]
-    while found["links"]:
-        edges = edges.where(links_two)
-        renamings.append(staged(_lowest_neighbours(edges, seed=len(renamings))))
-        edges, found = staged_with(_renamed_edges(edges, renamings[-1]), links=F.count("*"))
+    edges = staged(edges.toDF("a", "b").distinct())
+    passes: list[tuple[DataFrame, HotKeys]] = []
+    while True:
+        renaming = staged(_lowest_neighbours(edges, seed=len(passes)))
+        hubs = hot_keys(renaming, ["node"], weight="degree")
+        passes.append((renaming.drop("degree"), hubs))
+        edges, found = staged_with(_renamed_edges(edges, *passes[-1]), links=F.count("*"))
+        if not found["links"]:
+            break
 
     # Later renamings are smaller, so composing from the last keeps the total work linear.
-    labels = staged(reduce(lambda later, earlier: _relabelled(earlier, later), reversed(renamings)))
-    smallest = labels.groupBy("label").agg(F.min("node").alias("component"))
-    return labels.join(smallest, "label").select("node", "component")
+    labels, _ = passes.pop()
+    for renaming, hubs in reversed(passes):
+        labels = _relabelled(renaming, hubs, labels)
+    labels = staged(labels)
+    components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
+    return salted_join(labels, components, ["label"], spread_by="node").drop("label")
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     ranked_ends = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name")) for end in "ab")
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked_ends).alias("candidate"))
-    return offers.groupBy("node").agg(F.min("candidate")["name"].alias("label"))
+    return offers.groupBy("node").agg(F.min("candidate")["name"].alias("label"), F.count("*").alias("degree"))
 
 
-def _renamed_edges(edges: DataFrame, renaming: DataFrame) -> DataFrame:
+def _renamed_edges(edges: DataFrame, renaming: DataFrame, hubs: HotKeys) -> DataFrame:
+    for end, other_end in ("ab", "ba"):
+        edges = salted_join(edges, renaming.toDF(end, f"new_{end}"), [end], spread_by=other_end, hot=hubs)
     return (
-        edges.join(renaming.toDF("a", "new_a"), "a")
-        .join(renaming.toDF("b", "new_b"), "b")
-        .where(F.col("new_a") != F.col("new_b"))
+        edges.where(F.col("new_a") != F.col("new_b"))
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
         .distinct()
     )
 
 
-def _relabelled(labels: DataFrame, renaming: DataFrame) -> DataFrame:
-    joined = labels.join(renaming.toDF("label", "new_label"), "label", "left")
-    return joined.select("node", F.coalesce("new_label", "label").alias("label"))
+def _relabelled(renaming: DataFrame, hubs: HotKeys, final_labels: DataFrame) -> DataFrame:
+    """Only a node's neighbours can take its name, so the labels that many nodes share are among the hubs."""
+    onward = final_labels.toDF("label", "final_label")
+    joined = salted_join(renaming, onward, ["label"], "left", spread_by="node", hot=hubs)
+    return joined.select("node", F.coalesce("final_label", "label").alias("label"))
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -72,7 +79,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
     out_weights = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
     share = (F.col("weight") / F.col("out_weight") * damping).alias("share")
-    followed = edges.join(out_weights, "source").select("source", "target", share, F.lit(False).alias("is_stay"))
+    hubs = hot_keys(edges, ["source"])
+    weighed = salted_join(edges, out_weights, ["source"], spread_by="target", hot=hubs)
+    followed = weighed.select("source", "target", share, F.lit(False).alias("is_stay"))
     # A link without weight from each node to itself keeps it in every step, and carries its previous mass.
     links = staged(followed.union(nodes.select("node", "node", F.lit(0.0), F.lit(True))))
 
@@ -83,7 +92,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     while True:
         before = state
         for _ in range(_STEPS_PER_JOB):
-            state = _walk(links, state, jump)
+            state = _walk(links, hubs, state, jump)
         state, moves = staged_with(state, mass=F.sum("mass"), low=F.min(moved), high=F.max(moved), mean=F.avg(moved))
         if not moves["mass"] or (error := moves["high"] - moves["low"]) <= tolerance * (jump - moves["high"]):
             return state.select("node", (F.col("mass") / F.lit(moves["mass"])).alias("score"))
@@ -101,9 +110,10 @@ def _extrapolated(before: DataFrame, after: DataFrame, decay: float) -> DataFram
     return both.select("node", ((F.col("mass") - decay * F.col("earlier")) / (1 - decay)).alias("mass"))
 
 
-def _walk(links: DataFrame, state: DataFrame, jump: float) -> DataFrame:
+def _walk(links: DataFrame, hubs: HotKeys, state: DataFrame, jump: float) -> DataFrame:
+    masses = state.select(F.col("node").alias("source"), "mass")
     return (
-        links.join(state.select(F.col("node").alias("source"), "mass"), "source")
+        salted_join(links, masses, ["source"], spread_by="target", hot=hubs)
         .groupBy(F.col("target").alias("node"))
         .agg(
             (F.sum(F.col("mass") * F.col("share")) + jump).alias("mass"),

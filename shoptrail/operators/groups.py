@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.operators.ordered import with_running_total
+from shoptrail.operators.skew import salted_join
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -44,7 +45,7 @@ def exact_percentiles(rows: DataFrame, key: str, value: str, percents: Mapping[s
         F.min(F.when(F.col("position") * 100 >= F.col("size") * percent, F.col(value))).alias(name)
         for name, percent in percents.items()
     )
-    return ranked.join(sizes, key).groupBy(key).agg(*picks)
+    return salted_join(ranked, sizes, [key], spread_by=value).groupBy(key).agg(*picks)
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -10,25 +10,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import count_total
+from shoptrail.operators.skew import salted_join
 from shoptrail.runtime import checkpointed_with
 
 MAX_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_HASH_ENTRY = 64
 
 
-def touched_by(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``history`` whose keys occur in ``batch``, which is usually far smaller."""
+def touched_by(batch: DataFrame, history: DataFrame, keys: Sequence[str], spread_by: str | None = None) -> DataFrame:
+    """The rows of ``history`` whose keys occur in ``batch``, which is usually far smaller.
+
+    Where ``history`` may have hot keys, ``spread_by`` names a column by which to salt them if it must be shuffled.
+    """
     # Dropping repeats costs a shuffle, so it is tried only if the keys don't fit as they are.
     for wanted in (batch.select(*keys), batch.select(*keys).distinct()):
         if wanted.agg(_broadcast_bytes(keys)).first()[0] <= MAX_BROADCAST_BYTES:
             return history.join(F.broadcast(wanted), list(keys), "left_semi")
+    if spread_by:
+        return salted_join(history, wanted, keys, "left_semi", spread_by=spread_by)
     return history.join(wanted, list(keys), "left_semi")
 
 
 def absent_from(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``batch`` whose keys don't occur in ``history``.
 
-    Spark can't split a hot key on the right of an anti join, so repeated keys are collapsed before the shuffle.
+    Repeated keys of ``history`` are collapsed before the shuffle. For hot keys in ``batch``, use ``salted_join``.
     """
     return batch.join(history.select(*keys).distinct(), list(keys), "left_anti")
 

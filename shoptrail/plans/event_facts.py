@@ -32,7 +32,8 @@ def merge_event_facts(table: Table, events: DataFrame, load: Load, gap: timedelt
         return table.append(event_facts(events, load.time, gap))
 
     stored, incoming = table.read(), event_facts_without_session(events, load.time)
-    slots = checkpointed(_affected_slots(touched_by(events, stored, ["user_id"]).unionByName(incoming), gap))
+    histories = touched_by(events, stored, ["user_id"], spread_by="event_id")
+    slots = checkpointed(_affected_slots(histories.unionByName(incoming), gap))
     stale_dates, other_dates = _affected_dates(slots)
     on_stale_date = F.col("event_date").isin(stale_dates)
     nearby = stored.where(F.col("event_date").isin(stale_dates + other_dates))

@@ -37,7 +37,7 @@ def load_gold(
         if is_first_load:
             return events
         facts = store.fact_events.read().withColumnRenamed("raw_message_id", "message_id")
-        return touched_by(events, facts, ["user_id"])
+        return touched_by(events, facts, ["user_id"], spread_by="event_id")
 
     # Each of the events has its fact by now, so they can stand for the fact table without a scan of it.
     dependents = {

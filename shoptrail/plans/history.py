@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.models.dimensions import platform_versions, product_versions
-from shoptrail.operators.incremental import absent_from, touched_by
+from shoptrail.operators.incremental import touched_by
+from shoptrail.operators.skew import salted_join
 from shoptrail.runtime import new_work_folder
 from shoptrail.schemas import FLAG, INT, LONG, PRODUCT_ATTRIBUTES, TEXT, TIME, record, texts
 from shoptrail.sources.dataset import CUTOFF, read_events, read_silver, split_by_arrival
@@ -22,8 +23,9 @@ def merge_platform_history(table: SnapshotTable, loaded: DataFrame, batch: DataF
     A late event may split a closed version, so the batch's users get their versions rebuilt. All other
     users keep theirs.
     """
-    rebuilt = platform_versions(touched_by(batch, loaded, ["user_id"]))
-    table.write(absent_from(batch, table.read(), ["user_id"]).unionByName(rebuilt))
+    rebuilt = platform_versions(touched_by(batch, loaded, ["user_id"], spread_by="event_id"))
+    kept = salted_join(table.read(), batch.select("user_id").distinct(), ["user_id"], "left_anti", spread_by="version")
+    table.write(kept.unionByName(rebuilt))
 
 
 def dim_items_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import utc_date
 from shoptrail.models import silver
+from shoptrail.operators.skew import salted_join
 from shoptrail.plans.bronze import land
 from shoptrail.plans.exports import LayerExport
 from shoptrail.plans.gold import load_gold
@@ -80,9 +81,9 @@ def medallion_batch(spark: SparkSession, data_dir: str, settings: Settings = DEF
     """Load the queue into a new store; return each gold event with its item count and its user's sessions."""
     store = working_store(spark, data_dir)
     run_batch(store, read_deliveries(spark, data_dir), settings)
+    users = store.dim_users.read().select("user_id", "total_sessions")
     return (
-        store.fact_events.read()
-        .join(store.dim_users.read().select("user_id", "total_sessions"), "user_id", "left")
+        salted_join(store.fact_events.read(), users, ["user_id"], "left", spread_by="event_id")
         .join(store.fact_event_items.read().groupBy("event_id").count(), "event_id", "left")
         .select(
             "raw_message_id",

@@ -32,10 +32,15 @@ def load_silver(store: Store, records: DataFrame, load: Load, *, with_items: boo
     return added
 
 
+def events_of_messages(wanted: DataFrame, events: DataFrame) -> DataFrame:
+    """The silver events that were loaded from any ``message_id`` in ``wanted``."""
+    return touched_by(wanted, events, ["message_id"], spread_by="event_id")
+
+
 def _append_events(store: Store, copies: DataFrame, load: Load) -> int:
     events = silver.silver_events(copies, load.time)
     if not store.silver_events.is_new():
-        events = absent_from(touched_by(copies, store.silver_events.read(), ["message_id"]), events, ["message_id"])
+        events = absent_from(events_of_messages(copies, store.silver_events.read()), events, ["message_id"])
     return store.silver_events.append(load.id, events)
 
 
@@ -43,7 +48,7 @@ def _append_items(store: Store, copies: DataFrame, load: Load) -> int:
     """Flatten the items of those messages in the load's scope of which no stored event has any."""
     events = store.silver_events.read(load.scope)
     if not store.silver_items.is_new(load.scope):
-        events = staged(touched_by(copies, events, ["message_id"]).select("message_id", "event_id"))
+        events = staged(events_of_messages(copies, events).select("message_id", "event_id"))
         events = absent_from(silver.item_rows(events, store.silver_items.read(load.scope)), events, ["message_id"])
     owners = events.groupBy("message_id").agg(F.min("event_id").alias("event_id"))
     return store.silver_items.append(load.id, silver.silver_items(copies.join(owners, "message_id")))

@@ -5,8 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.functions.keys import fingerprint
 from shoptrail.functions.times import micros, micros_between, utc_date
 from shoptrail.operators.groups import exact_percentiles
+from shoptrail.operators.skew import hot_keys, salted_join
 from shoptrail.runtime import staged
 from shoptrail.sources.dataset import read_events, read_silver
 
@@ -43,32 +45,24 @@ def stored_copies(events: DataFrame, items: DataFrame) -> DataFrame:
     """
     alike = ["user_id", "event_timestamp", "event_name", "platform"]
     # Few events have a twin in these columns, and only their items need comparing.
-    twins = staged(events.join(events.groupBy(alike).count().where(F.col("count") > 1), alike, "left_semi"))
-    fingerprints = _product_fingerprints(items.join(twins, "event_id", "left_semi"))
-    described = twins.join(fingerprints, "event_id", "left").fillna({"products": ""})
+    shared = staged(events.groupBy(alike).count().where(F.col("count") > 1))
+    bursts = hot_keys(shared, alike, weight="count")
+    twins = staged(salted_join(events, shared, alike, "left_semi", spread_by="event_id", hot=bursts))
+    their_items = items.join(twins, "event_id", "left_semi")
+    contents = their_items.groupBy("event_id").agg(fingerprint("item_id").alias("products"))
+    described = staged(twins.join(contents, "event_id", "left").fillna({"products": ""}))
     groups = described.groupBy(*alike, "products").agg(
         F.count("*").alias("group_size"), F.min(F.struct("received_at", "message_id", "event_id")).alias("original")
     )
     cause = F.when(F.col("message_id") == F.col("original.message_id"), "redelivered").otherwise("resent")
     return (
-        described.join(groups, [*alike, "products"])
+        salted_join(described, groups, [*alike, "products"], spread_by="event_id")
         .withColumns({"original_event_id": F.col("original.event_id"), "cause": cause})
         .where(F.col("event_id") != F.col("original_event_id"))
         .select("event_id", "message_id", "original_event_id", "group_size", "cause")
     )
 
 
-def _product_fingerprints(items: DataFrame) -> DataFrame:
-    """Per event, a value that is equal for the same product ids, equally often, in any order.
-
-    It is the exact sum of a 120-bit hash per row, kept in two halves. Unlike a sorted list of the ids, it has
-    a fixed size and is combined before the shuffle.
-    """
-    digest = F.md5(F.coalesce(F.concat(F.lit("="), "item_id"), F.lit("null")))
-    halves = (F.sum(F.conv(F.substring(digest, start, 15), 16, 10).cast("decimal(19,0)")) for start in (1, 16))
-    return items.groupBy("event_id").agg(F.concat_ws(":", *halves).alias("products"))
-
-
 def arrival_lag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each day's events arrived."""
     return arrival_lags(read_events(spark, data_dir))

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.functions.keys import fingerprint
 from shoptrail.models.journeys import products_on
 from shoptrail.operators.graphs import connected_components
-from shoptrail.runtime import staged
+from shoptrail.operators.skew import salted_join
+from shoptrail.runtime import staged, staged_with
 from shoptrail.schemas import PURCHASE
 from shoptrail.sources.dataset import read_silver
 
@@ -22,41 +24,61 @@ def association_rules(baskets: DataFrame) -> DataFrame:
     basket, and two products that share two baskets still meet in the smaller one. Only for the pairs found
     that way is the one basket they may have missed looked up.
     """
-    sizes = baskets.groupBy("event_id").agg(F.count("*").alias("size"))
-    members = staged(baskets.join(sizes, "event_id").withColumn("basket", F.struct("size", "event_id")))
+    baskets = staged(baskets)
+    stand_ins, totals = staged_with(_stand_ins(baskets), baskets=F.sum("copies"))
+    members = staged(baskets.join(stand_ins, "event_id").withColumn("basket", F.struct("size", "event_id", "copies")))
     candidates = _pairs_in_prefixes(members)
     in_missed_basket = (F.col("event_id") == F.col("a.largest.event_id")) & (F.col("item_id") == F.col("b.item_id"))
+    missed = F.when(F.col("event_id").isNotNull(), F.col("a.largest.copies")).otherwise(0)
     pairs = (
         candidates.join(members.select("event_id", "item_id"), in_missed_basket, "left")
-        .select("a", "b", (F.col("count") + F.col("event_id").isNotNull().cast("int")).alias("together"))
+        .select("a", "b", (F.col("meetings") + missed).alias("together"))
         .where(F.col("together") >= 2)
     )
 
     both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     confidence = F.col("together") / F.col("a.baskets")
-    all_baskets = members.agg(F.count_distinct("event_id")).scalar()
     return pairs.select("together", F.inline(both_ways)).select(
         "a.item_id",
         F.col("b.item_id").alias("other_item_id"),
         "together",
         confidence.alias("confidence"),
-        (confidence * all_baskets / F.col("b.baskets")).alias("lift"),
+        (confidence * F.lit(totals["baskets"]) / F.col("b.baskets")).alias("lift"),
     )
 
 
+def _stand_ins(baskets: DataFrame) -> DataFrame:
+    """The baskets that stand for all with the same products: their ``size``, and the ``copies`` each stands for.
+
+    An order that is repeated a million times is thus paired up once. It gets two stand-ins, one for itself and
+    one for all its repeats, because the prefix filter finds only products that share two baskets.
+    """
+    alike = (
+        baskets.groupBy("event_id")
+        .agg(F.count("*").alias("size"), fingerprint("item_id").alias("products"))
+        .groupBy("size", "products")
+        .agg(F.min("event_id").alias("first"), F.max("event_id").alias("last"), (F.count("*") - 1).alias("repeats"))
+    )
+    both = F.stack(F.lit(2), "first", F.lit(1).cast("long"), "last", "repeats").alias("event_id", "copies")
+    return alike.select("size", both).where(F.col("copies") > 0)
+
+
 def _pairs_in_prefixes(members: DataFrame) -> DataFrame:
     """Count the baskets in which products ``a`` and ``b`` meet, leaving out the largest basket of each.
 
     ``a`` is the one whose largest basket is smaller, so that basket is the only one the pair can have missed.
     """
-    products = members.groupBy("item_id").agg(F.count("*").alias("baskets"), F.max("basket").alias("largest"))
-    prefixes = members.join(products, "item_id").where(F.col("basket") < F.col("largest"))
+    products = members.groupBy("item_id").agg(F.sum("copies").alias("baskets"), F.max("basket").alias("largest"))
+    described = salted_join(members, products, ["item_id"], spread_by="event_id")
+    prefixes = described.where(F.col("basket") < F.col("largest"))
     product = F.struct("largest", "item_id", "baskets")
     # A large basket that is left, such as a bulk order loaded twice, is cut into blocks for separate tasks.
     blocks = F.ceil(F.col("size") / _PRODUCTS_PER_BLOCK)
-    left = prefixes.select("event_id", F.pmod(F.xxhash64("item_id"), blocks).alias("block"), product.alias("a"))
+    own_block = F.pmod(F.xxhash64("item_id"), blocks)
+    left = prefixes.select("event_id", own_block.alias("block"), product.alias("a"), "copies")
     right = prefixes.select("event_id", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), product.alias("b"))
-    return left.join(right, ["event_id", "block"]).where(F.col("a") < F.col("b")).groupBy("a", "b").count()
+    met = left.join(right, ["event_id", "block"]).where(F.col("a") < F.col("b"))
+    return met.groupBy("a", "b").agg(F.sum("copies").alias("meetings"))
 
 
 def product_families(baskets: DataFrame) -> DataFrame:
@@ -64,11 +86,9 @@ def product_families(baskets: DataFrame) -> DataFrame:
     members = staged(baskets)
     # Linking each product to its basket's smallest connects the same families as linking every pair.
     hubs = members.groupBy("event_id").agg(F.min("item_id").alias("hub"))
-    families = connected_components(members.join(hubs, "event_id").select("item_id", "hub"))
-    sizes = families.groupBy("component").agg(F.count("*").alias("component_size"))
-    return families.join(sizes, "component").select(
-        F.col("node").alias("item_id"), F.col("component").alias("component_id"), "component_size"
-    )
+    links = salted_join(members, hubs, ["event_id"], spread_by="item_id").select("item_id", "hub")
+    families = connected_components(links)
+    return families.withColumnsRenamed({"node": "item_id", "component": "component_id"})
 
 
 def basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from shoptrail.operators import skew
 from shoptrail.plans.medallion import run_batch
 from shoptrail.runtime import build_session
 from shoptrail.settings import Settings
@@ -23,6 +24,8 @@ def spark():
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
+            # Thousands of tiny jobs end before the optimizing compiler pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             # A zone with a half-hour offset exposes any date or hour that isn't taken in UTC.
             "spark.sql.session.timeZone": "America/St_Johns",
         },
@@ -70,8 +73,9 @@ def configured(spark):
 
 
 @pytest.fixture
-def like_a_cluster(configured):
-    """Spreads even a handful of rows over several partitions, and joins them by shuffling."""
+def like_a_cluster(configured, monkeypatch):
+    """Spreads even a handful of rows over several partitions, joins them by shuffling, and salts repeated keys."""
+    monkeypatch.setattr(skew, "PIECE_ROWS", 2)
     settings = {
         "spark.sql.shuffle.partitions": "7",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

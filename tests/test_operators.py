@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.operators import graphs, groups, incremental, ordered, sessions
+from shoptrail.operators import graphs, groups, incremental, ordered, sessions, skew
 from tests.builders import at, event, frame, records, tuples
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -95,6 +95,42 @@ def test_one_key_at_one_instant_is_spread_over_tasks(spark, configured):
     assert max(sizes) < 20_000 / 5
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_the_plain_one(spark, how):
+    rows = as_frame(spark, skewed_rows(400, seed=1))
+    partners = [("hot", 5, "x"), ("hot", 5, "y"), ("a", 5, "z"), (None, 5, "no key"), ("unused", 0, "alone")]
+    lookup = spark.createDataFrame(partners, "key string, time int, partner string")
+    salted = skew.salted_join(rows, lookup, ["key", "time"], how, spread_by="id")
+    plain = rows.join(lookup, ["key", "time"], how)
+    assert (salted.columns, tuples(salted)) == (plain.columns, tuples(plain))
+
+
+def test_a_hot_key_meets_its_own_total_in_many_tasks(spark):
+    rows = spark.range(3_000).withColumn("key", F.least("id", F.lit(100)))
+    joined = skew.salted_join(rows, rows.groupBy("key").count(), ["key"], spread_by="id")
+    sizes = [size for _, size in tuples(joined.groupBy(F.spark_partition_id()).agg(F.count("count")))]
+    assert sum(sizes) == 3_000
+    assert max(sizes) < 3_000 / 5
+
+
+def test_keys_beyond_the_largest_are_joined_whole(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
+    rows = spark.range(100).withColumn("key", F.col("id") % 10)
+    assert len(skew.hot_keys(rows, ["key"])) == 2
+    assert skew.salted_join(rows, spark.range(10).toDF("key"), ["key"], spread_by="id").count() == 100
+    with pytest.raises(ValueError, match="full"):
+        skew.salted_join(rows, rows, ["key"], "full", spread_by="id")
+
+
+def test_a_hot_history_is_salted_if_the_batch_is_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(incremental, "MAX_BROADCAST_BYTES", 0)
+    history = spark.range(1_000).withColumn("key", F.least("id", F.lit(9)))
+    touched = incremental.touched_by(spark.range(8, 20).toDF("key"), history, ["key"], spread_by="id")
+    sizes = [size for _, size in tuples(touched.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 992
+    assert max(sizes) < 992 / 4
+
+
 def test_exact_percentiles(spark, rows):
     result = groups.exact_percentiles(as_frame(spark, rows), "key", "time", {"low": 20, "high": 95, "top": 100})
     expected = [
@@ -146,6 +182,7 @@ def test_components_of_a_long_chain_a_star_and_a_loner(spark):
     edges = [*chain, *(("hub", f"s{number}") for number in range(500)), ("alone", "alone")]
     found = graphs.connected_components(spark.createDataFrame(pa.table(list(zip(*edges, strict=True)), ["x", "y"])))
     assert tuples(found.groupBy("component").count()) == [("alone", 1), ("c0000", 3000), ("hub", 501)]
+    assert tuples(found.drop("node").distinct()) == [("alone", 1), ("c0000", 3000), ("hub", 501)]
 
 
 def test_pagerank_with_a_hub_dead_ends_and_a_closed_cycle(spark):

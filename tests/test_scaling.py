@@ -7,10 +7,12 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from shoptrail.catalog import all_queries
+from shoptrail.operators import skew
 from shoptrail.operators.ordered import with_next
 from shoptrail.reports.baskets import association_rules
 from shoptrail.sources.tables import Table
 from tests.builders import tuples
+from tests.comparing import assert_same_table
 
 QUERIES = all_queries()
 
@@ -58,6 +60,18 @@ def test_a_repeated_bulk_order_gives_every_rule_once(spark):
     assert tuples(association_rules(orders).groupBy("together", "lift").count()) == [(3, 1.0, 250 * 249)]
 
 
+def test_copies_of_one_order_are_paired_up_once(spark):
+    orders = spark.range(2_000 * 300).selectExpr("string(id div 300) AS event_id", "string(id % 300) AS item_id")
+    assert tuples(association_rules(orders).groupBy("together", "lift").count()) == [(2_000, 1.0, 300 * 299)]
+
+
+@pytest.mark.parametrize("name", ["position_bias_model", "product_recommendations", "similar_products"])
+def test_salting_changes_no_learned_result(spark, odd_dir, monkeypatch, name):
+    whole = QUERIES[name](spark, odd_dir).toArrow()
+    monkeypatch.setattr(skew, "PIECE_ROWS", 2)
+    assert_same_table(QUERIES[name](spark, odd_dir).toArrow(), whole)
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_tasks_that_die_halfway_change_neither_rows_nor_counts(spark, tmp_path):
     def die_on_first_attempt(batches):

@@ -12,7 +12,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from shoptrail.catalog import all_queries
-from shoptrail.plans.medallion import repair_gold, run_batch
+from shoptrail.plans.maintenance import backfill, repair_gold
+from shoptrail.plans.medallion import run_batch
 from shoptrail.plans.metrics import MetricsLayer
 from shoptrail.reports.analyst import adhoc_sql
 from shoptrail.runtime import build_session
@@ -32,13 +33,13 @@ def _instant(text: str) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=UTC)
 
 
-# How the optional parameters of the ready-made queries are read from text. A gap is given in minutes.
+# How the optional parameters of the ready-made queries are read from text. Spans are given in minutes.
 _QUERY_PARAMETERS = {
     **dict.fromkeys(("cutoff", "landed_at"), _instant),
     **dict.fromkeys(("start", "end", "as_of"), date.fromisoformat),
-    **dict.fromkeys(("lookback_days", "batches"), int),
+    **dict.fromkeys(("lookback_days", "recent_days", "batches"), int),
     **dict.fromkeys(("epoch_unit", "compression"), str),
-    "gap": lambda minutes: timedelta(minutes=float(minutes)),
+    **dict.fromkeys(("gap", "period"), lambda minutes: timedelta(minutes=float(minutes))),
 }
 
 
@@ -79,6 +80,10 @@ def _repair(args: argparse.Namespace) -> None:
     repair_gold(Store(build_session(), args.store), Settings(session_gap=timedelta(minutes=args.session_gap_minutes)))
 
 
+def _backfill(args: argparse.Namespace) -> None:
+    backfill(Store(build_session(), args.store), args.start, args.end, _settings(args))
+
+
 def _metrics(args: argparse.Namespace) -> None:
     spark = build_session()
     events, items = read_silver(spark, args.store)
@@ -121,10 +126,12 @@ def _parser() -> argparse.ArgumentParser:
     writing.add_argument("--store", required=True, help="root folder of the layers")
     writing.add_argument("--session-gap-minutes", type=float, default=DEFAULTS.session_gap / timedelta(minutes=1))
 
-    loading = argparse.ArgumentParser(add_help=False, parents=[writing])
+    parsing = argparse.ArgumentParser(add_help=False, parents=[writing])
+    parsing.add_argument("--epoch-unit", choices=tuple(MICROS_PER_UNIT), default=DEFAULTS.epoch_unit)
+
+    loading = argparse.ArgumentParser(add_help=False, parents=[parsing])
     loading.add_argument("--format", choices=("parquet", "json"), default="parquet", help="of the inbox files")
     loading.add_argument("--layer", choices=LAYERS, default=DEFAULTS.target_layer, help="the last layer to write")
-    loading.add_argument("--epoch-unit", choices=tuple(MICROS_PER_UNIT), default=DEFAULTS.epoch_unit)
 
     reading = argparse.ArgumentParser(add_help=False)
     reading.add_argument("--data", required=True, help="a store, or a folder of <table>.parquet")
@@ -152,6 +159,12 @@ def _parser() -> argparse.ArgumentParser:
     repair = commands.add_parser("repair", parents=[writing], help="hold gold against all of silver and mend it")
     repair.set_defaults(run=_repair)
 
+    refill = commands.add_parser("backfill", parents=[parsing], help="load what is missing from bronze again")
+    refill.add_argument("--start", type=date.fromisoformat, help="first arrival day; without one, the earliest")
+    refill.add_argument("--end", type=date.fromisoformat, help="last arrival day; without one, the latest")
+    refill.add_argument("--layer", choices=LAYERS[1:], default=DEFAULTS.target_layer, help="the last layer to write")
+    refill.set_defaults(run=_backfill)
+
     metrics = commands.add_parser("metrics", help="refresh a store's list and product metrics")
     metrics.add_argument("--store", required=True)
     metrics.add_argument("--received-from", type=_instant, help="only list days changed since then")

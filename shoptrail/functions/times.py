@@ -39,10 +39,14 @@ def utc_hour(time: Column | str) -> Column:
     return F.pmod(period_number(time, timedelta(hours=1)), 24).cast("int")
 
 
+def period_start(time: Column | str, length: timedelta) -> Column:
+    """The instant at which a timestamp's period begins, with periods of ``length`` counted from the epoch."""
+    return F.timestamp_micros(period_number(time, length) * micros(length))
+
+
 def utc_hour_start(time: Column | str) -> Column:
     """The instant at which a timestamp's UTC hour begins."""
-    hour = timedelta(hours=1)
-    return F.timestamp_micros(period_number(time, hour) * micros(hour))
+    return period_start(time, timedelta(hours=1))
 
 
 def within_days(time: str, last_day: date, days: int) -> Column:

@@ -1,6 +1,7 @@
 """The rules that Parquet can't enforce: primary and foreign keys, required columns and expected values."""
 
 from collections.abc import Mapping
+from datetime import UTC, datetime, timedelta
 from functools import reduce
 from operator import or_
 
@@ -8,9 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import count_total, is_event
+from shoptrail.models.facts import event_facts
+from shoptrail.models.silver import item_rows
 from shoptrail.operators.incremental import absent_from
+from shoptrail.plans.gold import load_gold
 from shoptrail.schemas import FUNNEL, PLATFORMS
-from shoptrail.sources.dataset import read_table
+from shoptrail.settings import SESSION_GAP
+from shoptrail.sources.dataset import read_silver, read_table, working_store
+from shoptrail.sources.store import Load, Store, is_store
+
+_GIVEN_TABLES = ("silver_events", "silver_items", "dim_items", "dim_users")
 
 # The columns that must be filled. The first of each table is its primary key.
 REQUIRED = {
@@ -24,6 +32,17 @@ REQUIRED = {
         "platform",
     ),
     "silver_items": ("item_record_id", "event_id"),
+    "fact_events": (
+        "event_id",
+        "event_timestamp",
+        "user_id",
+        "event_name",
+        "platform",
+        "session_id",
+        "event_date",
+        "event_hour",
+    ),
+    "fact_event_items": ("event_item_id", "event_id"),
     "dim_items": ("item_sk", "item_id"),
     "dim_users": ("user_sk", "user_id"),
 }
@@ -39,13 +58,49 @@ def violations(tables: Mapping[str, DataFrame]) -> DataFrame:
             "event_name": F.count_if(~is_event(*FUNNEL)),
             "platform": F.count_if(~F.col("platform").isin(*PLATFORMS)),
         },
-        "silver_items": {"foreign_key": orphans.agg(F.count("*")).scalar()},
+        "silver_items": {"foreign_key": _size(orphans)},
         "dim_items": {"one_current_row": _ids_without_one_current_row(tables["dim_items"], "item_id")},
         "dim_users": {"one_current_row": _ids_without_one_current_row(tables["dim_users"], "user_id")},
     }
     return reduce(DataFrame.union, (_check(name, tables[name], rules) for name, rules in own_rules.items()))
 
 
+def gold_violations(tables: Mapping[str, DataFrame], gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Like ``violations``, for the star schema and its agreement with silver.
+
+    ``missing`` counts the events, items, products or users that a table should hold and doesn't. ``out_of_date``
+    counts the event facts whose session, date or hour silver doesn't bear out, and the current users with an
+    event after their ``last_seen_at``.
+    """
+    events, facts, item_facts = tables["silver_events"], tables["fact_events"], tables["fact_event_items"]
+    products, users = (tables[name].where("is_current") for name in ("dim_items", "dim_users"))
+    due_facts = event_facts(events, datetime.now(UTC), gap)
+    due_items = item_rows(events, tables["silver_items"]).select(F.col("item_record_id").alias("event_item_id"))
+    due_products = item_facts.select("item_id").dropna().distinct()
+    due_users = facts.groupBy("user_id").agg(F.max("event_timestamp").alias("last_event_at"))
+    is_behind = F.col("last_seen_at").isNull() | (F.col("last_seen_at") < F.col("last_event_at"))
+    own_rules = {
+        "fact_events": {
+            "missing": _size(absent_from(facts, events, ["event_id"])),
+            "out_of_date": _size(absent_from(due_facts, facts, ["event_id", "session_id", "event_date", "event_hour"])),
+        },
+        "fact_event_items": {
+            "missing": _size(absent_from(item_facts, due_items, ["event_item_id"])),
+            "foreign_key": _size(absent_from(facts, item_facts, ["event_id"])),
+        },
+        "dim_items": {"missing": _size(absent_from(products, due_products, ["item_id"]))},
+        "dim_users": {
+            "missing": _size(absent_from(users, due_users, ["user_id"])),
+            "out_of_date": _size(users.join(due_users, "user_id").where(is_behind)),
+        },
+    }
+    return reduce(DataFrame.union, (_check(name, tables[name], rules) for name, rules in own_rules.items()))
+
+
+def _size(rows: DataFrame) -> Column:
+    return rows.agg(F.count("*")).scalar()
+
+
 def _check(name: str, rows: DataFrame, own_rules: Mapping[str, Column]) -> DataFrame:
     lacks_value = reduce(or_, (F.col(column).isNull() for column in REQUIRED[name]))
     rules = {"primary_key": _repeats(rows, REQUIRED[name][0]), "not_null": F.count_if(lacks_value), **own_rules}
@@ -69,4 +124,17 @@ def _ids_without_one_current_row(dimension: DataFrame, natural_key: str) -> Colu
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The breaches of every rule in the silver tables and the dimensions."""
-    return violations({name: read_table(spark, data_dir, name) for name in REQUIRED})
+    return violations({name: read_table(spark, data_dir, name) for name in _GIVEN_TABLES})
+
+
+def gold_audit(spark: SparkSession, data_dir: str, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Whether the star schema keeps its rules and agrees with silver, or needs a repair.
+
+    A store is audited as it stands. A data folder has no facts, so gold is first loaded into a working copy.
+    """
+    if is_store(spark, data_dir):
+        store = Store(spark, data_dir)
+    else:
+        store = working_store(spark, data_dir, *_GIVEN_TABLES)
+        load_gold(store, *read_silver(spark, data_dir), Load(), gap)
+    return gold_violations({name: store.read(name) for name in REQUIRED}, gap)

@@ -1,4 +1,4 @@
-"""Audits of loaded events: how late they came, and which are stored more than once."""
+"""Audits of loaded events: how late they came, when they were held back, and which are stored more than once."""
 
 from datetime import timedelta
 
@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.keys import fingerprint
-from shoptrail.functions.times import micros, micros_between, utc_date
+from shoptrail.functions.times import micros, micros_between, period_start, utc_date
 from shoptrail.operators.groups import exact_percentiles
 from shoptrail.operators.skew import hot_keys, salted_join
-from shoptrail.runtime import staged
+from shoptrail.runtime import staged, staged_with
 from shoptrail.sources.dataset import read_events, read_silver
 
 LATE_AFTER = timedelta(minutes=30)
@@ -17,6 +17,11 @@ LATE_AFTER = timedelta(minutes=30)
 # As microseconds this is early 1973, so anything smaller was most likely sent in milliseconds.
 _SMALLEST_PLAUSIBLE_MICROS = 10**14
 
+OUTAGE_PERIOD = timedelta(days=1)
+# An outage has this many times the late events expected, and this many standard deviations more.
+_OUTAGE_FACTOR = 2
+_OUTAGE_DEVIATIONS = 3
+
 
 def arrival_lags(events: DataFrame) -> DataFrame:
     """Per day received: events with a wrong time unit, ahead of their arrival or late, and exact lag percentiles."""
@@ -38,6 +43,40 @@ def arrival_lags(events: DataFrame) -> DataFrame:
     return counts.join(percentiles, "received_date", "left")
 
 
+def held_back_periods(events: DataFrame, period: timedelta = OUTAGE_PERIOD) -> DataFrame:
+    """The stretches of event time from which far more events came late than the overall share would explain.
+
+    Adjacent periods form one outage. Reports on it were incomplete until ``caught_up_at``, when its last late
+    event arrived.
+    """
+    is_late = micros_between("event_timestamp", "received_at") > micros(LATE_AFTER)
+    periods = (
+        events.where(F.col("event_timestamp_micros") >= _SMALLEST_PLAUSIBLE_MICROS)
+        .groupBy(period_start("event_timestamp", period).alias("period_start"))
+        .agg(
+            F.count("*").alias("events"),
+            F.count_if(is_late).alias("late"),
+            F.max(F.when(is_late, F.col("received_at"))).alias("caught_up_at"),
+        )
+    )
+    periods, overall = staged_with(periods, late_share=F.sum("late") / F.sum("events"))
+    expected = F.col("events") * (overall["late_share"] or 0.0)
+    # The square root of a Poisson count has a standard deviation of one half, whatever its mean.
+    deviations = 2 * (F.sqrt("late") - F.sqrt(expected))
+    return (
+        periods.where((F.col("late") >= _OUTAGE_FACTOR * expected) & (deviations >= _OUTAGE_DEVIATIONS))
+        .groupBy(F.session_window("period_start", f"{micros(period)} microseconds"))
+        .agg(
+            F.sum("events").alias("events"),
+            F.sum("late").alias("late"),
+            F.sum(expected).alias("expected_late"),
+            F.max("caught_up_at").alias("caught_up_at"),
+        )
+        .select(F.col("session_window.start").alias("started_at"), F.col("session_window.end").alias("ended_at"), "*")
+        .drop("session_window")
+    )
+
+
 def stored_copies(events: DataFrame, items: DataFrame) -> DataFrame:
     """Every event that repeats an earlier one in user, time, name, platform and products.
 
@@ -68,6 +107,11 @@ def arrival_lag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival_lags(read_events(spark, data_dir))
 
 
+def delivery_outages(spark: SparkSession, data_dir: str, period: timedelta = OUTAGE_PERIOD) -> DataFrame:
+    """When events were held back on their way, and when the last of them arrived."""
+    return held_back_periods(read_events(spark, data_dir), period)
+
+
 def duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that are stored more than once."""
     return stored_copies(*read_silver(spark, data_dir))

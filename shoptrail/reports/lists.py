@@ -10,15 +10,21 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import ctr, is_event, line_amount, money_total, ratio, step_counts
 from shoptrail.functions.times import micros, micros_between, utc_date
+from shoptrail.models.journeys import labelled_impressions
 from shoptrail.models.silver import item_rows, listed_rows
 from shoptrail.operators.ordered import Side, match_as_of, with_row_number
+from shoptrail.operators.skew import salted_join
 from shoptrail.operators.trailing import trailing_users
+from shoptrail.runtime import staged
 from shoptrail.schemas import LIST_VIEW, PRODUCT_VIEW, PURCHASE
 from shoptrail.settings import LOOKBACK_DAYS
 from shoptrail.sources.dataset import read_silver
 
 ATTRIBUTION_WINDOW = timedelta(days=7)
 
+# The square root of a Poisson count lies this close to that of its mean 95 times in 100.
+_ROOT_MARGIN = 0.98
+
 
 def rank_lists(events: DataFrame, items: DataFrame) -> DataFrame:
     """Lists ranked by their item rows on events of any kind."""
@@ -46,6 +52,36 @@ def click_through_by_position(events: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def position_adjusted_clicks(events: DataFrame, items: DataFrame) -> DataFrame:
+    """Per list: its clicks against those expected from its positions, as a ``lift`` with a 95% interval.
+
+    Plain click-through favours short lists, since top positions are clicked most in any list. Here each
+    impression is expected to do as well as its position does over all lists.
+    """
+    cells = staged(
+        labelled_impressions(events, items)
+        .where(F.col("item_list_name").isNotNull())
+        .groupBy("item_list_name", "item_list_index")
+        .agg(F.count("*").alias("impressions"), F.count_if("clicked").alias("clicks"))
+    )
+    rates = cells.groupBy("item_list_index").agg(ratio(F.sum("clicks"), F.sum("impressions")).alias("rate"))
+    clicks = {
+        "lift": F.col("clicks"),
+        "lift_low": F.greatest(F.sqrt("clicks") - _ROOT_MARGIN, F.lit(0)) ** 2,
+        "lift_high": (F.sqrt(F.col("clicks") + 1) + _ROOT_MARGIN) ** 2,
+    }
+    return (
+        salted_join(cells, rates, ["item_list_index"], spread_by="item_list_name")
+        .groupBy("item_list_name")
+        .agg(
+            F.sum("impressions").alias("impressions"),
+            F.sum("clicks").alias("clicks"),
+            F.sum(F.col("impressions") * F.col("rate")).alias("expected_clicks"),
+        )
+        .withColumns({name: ratio(count, "expected_clicks") for name, count in clicks.items()})
+    )
+
+
 def trailing_click_through(events: DataFrame, items: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """For every day on which a list appears, its click-through and distinct users over the days ending then."""
     daily = (
@@ -91,6 +127,11 @@ def position_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     return click_through_by_position(*read_silver(spark, data_dir))
 
 
+def list_click_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which lists draw more clicks than their positions explain, and how sure that is."""
+    return position_adjusted_clicks(*read_silver(spark, data_dir))
+
+
 def lookback_list_metrics(spark: SparkSession, data_dir: str, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Each list's click-through over a trailing period, for every day of history."""
     return trailing_click_through(*read_silver(spark, data_dir), lookback_days)

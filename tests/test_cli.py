@@ -19,6 +19,7 @@ def test_load_stream_and_query_one_store(spark, tmp_path, capsys):
     loading = ["--store", store, "--format", "json", "--inbox"]
     main(["load", *loading, str(tmp_path / "first"), "--message-files", str(tmp_path / "old"), "--no-export"])
     main(["stream", *loading, str(tmp_path / "second"), "--once"])
+    main(["backfill", "--store", store, "--start", "2024-02-11", "--layer", "silver"])
     main(["metrics", "--store", store, "--as-of", "2024-02-10", "--received-from", "2024-02-10"])
     main(["query", "list_engagement", "--data", store, "--output", result])
     statement = "SELECT concat('rows=', count(*)) FROM master_list_items_engagement WHERE user_id = :user"
@@ -33,7 +34,9 @@ def test_load_stream_and_query_one_store(spark, tmp_path, capsys):
 
 
 @pytest.mark.usefixtures("spark")
-@pytest.mark.parametrize("command", ["repair --store", "query list_ctr --data", "query layer_stats --data"])
+@pytest.mark.parametrize(
+    "command", ["repair --store", "backfill --store", "query list_ctr --data", "query layer_stats --data"]
+)
 def test_a_mistyped_folder_is_reported_and_not_created(tmp_path, command):
     with pytest.raises(SystemExit, match="typo"):
         main([*command.split(), str(tmp_path / "typo")])

@@ -11,7 +11,8 @@ from shoptrail.plans import bronze, history
 from shoptrail.plans.drills import PlannedStop, stop_after
 from shoptrail.plans.event_facts import merge_event_facts
 from shoptrail.plans.load_log import logged_totals
-from shoptrail.plans.medallion import repair_gold, run_batch, run_layers
+from shoptrail.plans.maintenance import backfill, repair_gold
+from shoptrail.plans.medallion import run_batch, run_layers
 from shoptrail.plans.metrics import MetricsLayer
 from shoptrail.plans.silver import load_silver
 from shoptrail.reports.lists import list_ctr
@@ -102,6 +103,23 @@ def test_a_repair_restores_a_lost_date_and_applies_a_new_gap(store, queue, loade
     assert contents(store) == loaded_at_once
 
 
+@pytest.mark.parametrize("job", [repair_gold, backfill])
+def test_mending_a_store_between_a_failed_load_and_the_next_doubles_nothing(store, queue, loaded_at_once, job):
+    with pytest.raises(PlannedStop):
+        run_layers(store, queue(*BATCHES[:2]), Load(on_written=stop_after("silver_items")), NO_EXPORT)
+    job(store)
+    run_batch(store, queue(BATCHES[2]), NO_EXPORT)
+    assert contents(store) == loaded_at_once
+    assert all(total == store.read(name).count() for name, total in logged_totals(store).items())
+
+
+def test_a_backfill_recovers_deliveries_rejected_under_a_wrong_epoch_unit(store, queue, loaded_at_once):
+    assert run_batch(store, queue(*BATCHES), Settings(epoch_unit="seconds", export=False))["silver_events"] == 0
+    assert backfill(store, end=at(0).date())["fact_events"] == 3
+    assert backfill(store, start=at(DAY).date())["fact_events"] == 5
+    assert contents(store) == loaded_at_once
+
+
 def test_the_epoch_unit_and_session_gap_are_settings(store, queue):
     in_millis = [delivery(f"m{n}", body("u", 0) | {"event_timestamp": 1707559200000 + n * 61_000}) for n in range(2)]
     settings = Settings(session_gap=timedelta(minutes=1), epoch_unit="milliseconds", export=False)

@@ -2,7 +2,9 @@
 
 import pytest
 
-from shoptrail.quality.constraints import violations
+from shoptrail.models.facts import event_facts
+from shoptrail.quality.constraints import gold_violations, violations
+from shoptrail.quality.events import held_back_periods
 from shoptrail.quality.landed_files import landed_between
 from shoptrail.reports import analyst, lists
 from tests.builders import DAY, at, event, frame, item, tuples
@@ -48,6 +50,47 @@ def test_broken_keys_and_missing_values_are_reported(spark):
     ]
 
 
+def test_the_gold_audit_finds_what_a_skipped_late_event_left_wrong(spark):
+    stored, late = event("u", DAY), event("u", 0)
+    known, unknown = event("known", 0), event("unknown", 0)
+    rows = {
+        "silver_events": [stored, late, known, unknown],
+        "silver_items": [item(late, "A"), item({"event_id": "orphan"}, "A")],
+        "fact_event_items": [{"event_item_id": "twice", "event_id": "gone", "item_id": "B"}] * 2,
+        "dim_items": [{"item_sk": "1", "item_id": "B", "is_current": False}],
+        "dim_users": [
+            {"user_sk": name, "user_id": name, "last_seen_at": at(0), "is_current": True} for name in ("u", "known")
+        ],
+    }
+    tables = {name: frame(spark, name, table) for name, table in rows.items()}
+    tables["fact_events"] = event_facts(frame(spark, "silver_events", [stored, known, unknown]), at(0))
+    assert tuples(gold_violations(tables).where("violations > 0"), "table_name", "check_name", "violations") == [
+        ("dim_items", "missing", 1),
+        ("dim_users", "missing", 1),
+        ("dim_users", "out_of_date", 1),
+        ("fact_event_items", "foreign_key", 2),
+        ("fact_event_items", "missing", 1),
+        ("fact_event_items", "primary_key", 1),
+        ("fact_events", "missing", 1),
+        ("fact_events", "out_of_date", 1),
+    ]
+
+
+def test_adjacent_days_form_one_outage_and_a_few_stragglers_none(spark):
+    late_events = {3: 30, 4: 30, 9: 2, 12: 30}
+    rows = [
+        event("u", day * DAY, received=(day + 2 * (number < late_events.get(day, 0))) * DAY)
+        for day in range(20)
+        for number in range(40)
+    ]
+    outages = held_back_periods(frame(spark, "silver_events", rows))
+    midnight = -10 * 3600
+    assert tuples(outages, "started_at", "ended_at", "late", "caught_up_at") == [
+        (at(3 * DAY + midnight), at(5 * DAY + midnight), 60, at(6 * DAY)),
+        (at(12 * DAY + midnight), at(13 * DAY + midnight), 30, at(14 * DAY)),
+    ]
+
+
 def test_the_engagement_view_can_be_queried_and_replaced(spark, odd_dir, data_root):
     for data_dir in (odd_dir, str(data_root / "sf0.001")):
         rows = analyst.list_items_engagement(spark, data_dir).count()

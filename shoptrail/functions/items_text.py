@@ -7,10 +7,10 @@ Nothing in this form is quoted or escaped, so only brackets and keys give it str
 * Values lose surrounding spaces. ``null`` and ``(not set)`` mean missing; all else stays as written.
 * The last value of a repeated key wins, and unknown keys are ignored.
 
-Each level is rewritten as JSON with string values and handed to ``from_json``.
+The text is rewritten as JSON with string values and handed to ``from_json``: in one pass if it is regular, as
+nearly all are, and otherwise level by level, which costs half as much again.
 """
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from shoptrail.functions.binding import let
-from shoptrail.schemas import PARAM_SLOTS, SENT_ITEM, SENT_PARAM, texts
+from shoptrail.schemas import PARAM_SLOTS, SENT_ITEM, SENT_PARAM, TEXT, record, texts
 
 # A pattern can follow brackets only to a fixed depth. Deeper ones are escaped first, so any depth is read.
 _PATTERN_DEPTH = 8
@@ -38,6 +38,13 @@ _KEY_AHEAD = r" *+\w++="
 _VALUE = rf"(?: *+(?:[^\[\]{{}}, ]++|[\[{{]{_BALANCED}[\]}}]|,(?!{_KEY_AHEAD})))*+"
 _FIELD = rf"(?:,(?={_KEY_AHEAD})|^) *+(?:(\w++)=)?+ *+({_VALUE}) *+"
 
+# The keys whose values nest, with the bracket that opens them. Read at any level, their fields end at it.
+_NESTING_KEYS = {"item_params": "[", "value": "{"}
+_OPENS_LEVEL = "|".join(rf"(?<=\W{key}=)(?=\{bracket})" for key, bracket in _NESTING_KEYS.items())
+_FIELD_AT_ANY_LEVEL = rf"([{{,]) *+(\w++)=(?:{_OPENS_LEVEL}| *+({_VALUE}) *+)"
+# JSON would take these for list elements, but here they are none.
+_VOID_ELEMENT = r"[\[,] *+(?:null|\{ *+\})"
+
 # Removing this leaves the brackets, and whatever stands before the first and after the last.
 _BETWEEN_BRACKETS = r"(?<=[\[\]{}])[^\[\]{}]++(?!\z)"
 
@@ -62,17 +69,32 @@ def count_items(text: Column) -> Column:
 
 def read_items(text: Column) -> Column:
     """The items of an unbroken text, as an array of ``SENT_ITEM``."""
-    return _items(text, _params)
+    return F.coalesce(_items_in_one_pass(text), _items_level_by_level(text))
+
+
+def _items_in_one_pass(text: Column) -> Column:
+    """Null unless the text is regular. Anything but fields, objects and lists in their places spoils the JSON."""
+    escaped = F.btrim(F.btrim(F.to_json(F.array(text)), F.lit("[]")), F.lit('"'))
+    rewritten = F.regexp_replace(F.regexp_replace(escaped, _FIELD_AT_ANY_LEVEL, '$1"$2":"$3"'), _MISSING_VALUE, ":null")
+    for key, bracket in _NESTING_KEYS.items():
+        rewritten = F.regexp_replace(rewritten, f'"{key}":""(?=\\{bracket})', f'"{key}":')
+    document = F.concat(F.lit('{"items":'), rewritten, F.lit("}"))
+    schema = record(items=ArrayType(SENT_ITEM), malformed=TEXT)
+    parsed = F.from_json(document, schema, {"columnNameOfCorruptRecord": "malformed"})
+    items = let(parsed, lambda found: F.when(found["malformed"].isNull(), found["items"]))
+    return F.when(~text.rlike(_VOID_ELEMENT), F.transform(items, _with_all_levels))
 
 
-def read_items_counting_params(text: Column) -> Column:
-    """Like ``read_items`` at half the cost, with ``item_params`` holding only their number."""
-    return _items(text, lambda params: F.size(_objects(params, _LIST)))
+def _with_all_levels(item: Column) -> Column:
+    """Give an item without parameters an empty list, and a parameter without a value empty slots."""
+    no_slots = F.struct(*(F.lit(None).cast(TEXT).alias(name) for name in PARAM_SLOTS.names))
+    params = F.transform(item["item_params"], lambda sent: sent.withField("value", F.coalesce(sent["value"], no_slots)))
+    return item.withField("item_params", F.coalesce(params, F.array()))
 
 
-def _items(text: Column, read_params: Callable[[Column], Column]) -> Column:
+def _items_level_by_level(text: Column) -> Column:
     items = _records(_objects(text, _PADDED_LIST), texts(*SENT_ITEM.names))
-    return F.transform(items, lambda item: item.withField("item_params", read_params(item["item_params"])))
+    return F.transform(items, lambda item: item.withField("item_params", _params(item["item_params"])))
 
 
 def _params(text: Column) -> Column:

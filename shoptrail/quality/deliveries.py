@@ -52,10 +52,11 @@ def payloads(deliveries: DataFrame) -> DataFrame:
 
 def text_items(deliveries: DataFrame) -> DataFrame:
     """One row per item of each message that sends its items as unquoted text, with all fields as written."""
-    items = items_text.read_items_counting_params(F.col("event.items"))
+    items = items_text.read_items(F.col("event.items"))
     readable = F.when(items_text.is_unbroken(F.col("event.items")), items)
     found = _first_copy_items(deliveries, messages.items_encoding() == "text", readable)
-    return found.select("message_id", "ordinal", "item.*").withColumnRenamed("item_params", "param_count")
+    fields = (f"item.{name}" for name in ITEM_FIELDS.names)
+    return found.select("message_id", "ordinal", *fields, F.size("item.item_params").alias("param_count"))
 
 
 def item_parameters(deliveries: DataFrame) -> DataFrame:

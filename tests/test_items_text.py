@@ -1,3 +1,5 @@
+import random
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -72,3 +74,17 @@ def test_a_long_text_is_read_to_its_end(spark):
 @given(payloads=st.lists(PAYLOADS, min_size=20, max_size=20))
 def test_any_payload_is_read_like_the_plain_parser_reads_it(spark, payloads):
     assert evaluate(spark, payloads, read) == [text_items(text) for text in payloads]
+
+
+def test_a_regular_payload_with_a_few_pieces_changed_is_read_like_the_plain_parser_reads_it(spark):
+    regular = "[|{|item_id=|7|, item_params=|[|{|key=|k|, value=|{|int_value=|1|}|}|]|, price=|2|}|, |{|coupon=|c|}|]"
+    others = [*_WORDS, "", "{}", "{ }", "[]", "[1]", ", null", ", true", ", {}", ", [{key=x}]", "{int_value=2}", DEEP]
+    generator, payloads = random.Random(5), []
+    for _ in range(5_000):
+        pieces = regular.split("|")
+        for _ in range(generator.randint(1, 3)):
+            place = generator.randrange(len(pieces) + 1)
+            pieces[place : place + generator.choice([0, 0, 1, 4])] = [generator.choice(others)]
+        payloads.append("".join(pieces))
+    for text, items in zip(payloads, evaluate(spark, payloads, read), strict=True):
+        assert items == text_items(text), text

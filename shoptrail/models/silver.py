@@ -120,6 +120,11 @@ def with_item_totals(events: DataFrame, items: DataFrame) -> DataFrame:
     return events.join(totals, "event_id", "left").fillna(0, ["item_rows", "amount"])
 
 
+def event_dates(events: DataFrame) -> list[date]:
+    """The UTC dates on which there are events."""
+    return [day for (day,) in events.select(utc_date("event_timestamp")).distinct().collect()]
+
+
 def last_load_date(events: DataFrame) -> date:
     """The UTC date on which the newest event was received; today if there are no events."""
     return events.agg(utc_date(F.max("received_at"))).first()[0] or datetime.now(UTC).date()

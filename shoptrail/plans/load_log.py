@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.measures import count_total
 from shoptrail.functions.times import utc_hour_start
 from shoptrail.models import messages
+from shoptrail.operators.incremental import absent_from
 from shoptrail.runtime import new_work_folder
 from shoptrail.sources.dataset import read_deliveries, read_events
 from shoptrail.sources.store import Load, Store
@@ -20,22 +21,33 @@ logger = logging.getLogger(__name__)
 def record_load(store: Store, load: Load, added: Mapping[str, int], *, after_failure: bool = False) -> None:
     """Add a finished load's rows per table to the store's log.
 
-    A failed attempt leaves rows that it never logged. The load that comes ``after_failure`` counts the tables
-    instead, and is credited with whatever the log lacks, which keeps the totals right.
+    A failed attempt leaves rows that it never logged. The load that comes ``after_failure`` counts the Parquet
+    tables instead, which reads only their footers, and is credited with whatever the log lacks.
     """
     if after_failure:
         logged = logged_totals(store)
-        added = {name: store.own_rows(name) - logged.get(name, 0) for name in added}
-    counts = F.map_from_arrays(F.lit(list(added)), F.lit(list(added.values())).cast("array<bigint>"))
-    entries = store.spark.range(1, numPartitions=1).select(
-        F.lit(load.id).alias("load_id"),
-        F.lit(load.time).alias("loaded_at"),
-        F.explode(counts).alias("table_name", "rows_added"),
-    )
-    store.load_log.append(entries)
+        lacking = {name: store.own_rows(name) - logged.get(name, 0) for name in added if name != "bronze"}
+        entries = _entries(store, load, lacking).unionByName(_unlogged_landings(store))
+    else:
+        entries = _entries(store, load, added)
+    store.load_log.append(entries.withColumn("loaded_at", F.lit(load.time)))
     logger.info("Load %s added %s", load.id, dict(added))
 
 
+def _entries(store: Store, load: Load, added: Mapping[str, int]) -> DataFrame:
+    names, counts = F.lit(list(added)).cast("array<string>"), F.lit(list(added.values())).cast("array<bigint>")
+    return store.spark.range(1, numPartitions=1).select(
+        F.lit(load.id).alias("load_id"), F.explode(F.map_from_arrays(names, counts)).alias("table_name", "rows_added")
+    )
+
+
+def _unlogged_landings(store: Store) -> DataFrame:
+    """Entries for the loads whose landing the log lacks. Counting JSON means reading it, so no others are counted."""
+    landed = store.bronze.read_partitions(load_id=store.unfinished("logged"))
+    entries = landed.groupBy("load_id").agg(F.lit("bronze").alias("table_name"), F.count("*").alias("rows_added"))
+    return absent_from(store.load_log.read(), entries, ["load_id", "table_name"])
+
+
 def logged_totals(store: Store) -> dict[str, int]:
     """Rows added per table over all logged loads."""
     return dict(store.load_log.read().groupBy("table_name").agg(F.sum("rows_added")).collect())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import STEP_EVENTS, revenue, step_counts
 from shoptrail.functions.times import utc_date, within_days
-from shoptrail.models.silver import last_load_date, listed_rows
+from shoptrail.models.silver import event_dates, last_load_date, listed_rows
 from shoptrail.reports.products import product_funnels
 from shoptrail.runtime import new_work_folder
 from shoptrail.schemas import DATE, DOUBLE, LONG, MONEY_TOTAL, TEXT, TIME, record
@@ -44,9 +44,8 @@ class MetricsLayer:
         if received_from is None:
             metrics = _daily_list_metrics(events, items)
         else:
-            day = utc_date("event_timestamp")
-            new_days = events.where(F.col("received_at") >= received_from).select(day).distinct().collect()
-            recomputed = _daily_list_metrics(events.where(day.isin([row[0] for row in new_days])), items)
+            new_days = event_dates(events.where(F.col("received_at") >= received_from))
+            recomputed = _daily_list_metrics(events.where(utc_date("event_timestamp").isin(new_days)), items)
             metrics = recomputed.where(F.col("last_received_at") >= received_from)
         self.lists.upsert(metrics, ["event_date", "item_list_name"])
 

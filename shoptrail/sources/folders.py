@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
@@ -56,6 +56,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def any_of(names: Collection) -> str:
+    """A glob pattern for any of the names. A single one stays plain, so that finding it lists no folder."""
+    choices = ",".join(map(str, names))
+    return choices if len(names) == 1 else f"{{{choices}}}"
+
+
 def literal(path: str) -> str:
     """A path escaped for Spark's readers, which would take brackets and stars in it for a pattern."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)

@@ -53,7 +53,7 @@ class Table:
 
     def read_partitions(self, **values: Collection) -> DataFrame:
         """The rows with the given dates or ids in the named partition columns. No other files are even listed."""
-        choices = {name: "{" + ",".join(map(str, wanted)) + "}" for name, wanted in values.items()}
+        choices = {name: folders.any_of(wanted) for name, wanted in values.items()}
         levels = (f"{name}={choices.get(name, '*')}" for name in self.partition_by)
         return self._read(folders.matching(self.spark, "/".join([folders.literal(self.path), *levels])))
 

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from shoptrail.functions.measures import ctr, is_event, revenue, step_counts
 from shoptrail.functions.times import micros, micros_between, utc_date, utc_hour_start
 from shoptrail.models.journeys import CLICK_WINDOW
-from shoptrail.models.silver import listed_rows, product_rows
-from shoptrail.operators.incremental import touched_by
+from shoptrail.models.silver import event_dates, listed_rows, product_rows
+from shoptrail.operators.incremental import absent_from, touched_by
 from shoptrail.operators.ordered import Side, match_as_of
 from shoptrail.operators.sessions import SLOT_KEY, with_slot
 from shoptrail.runtime import new_work_folder
-from shoptrail.schemas import DOUBLE, INT, LIST_VIEW, LONG, MONEY_TOTAL, PRODUCT_VIEW, TEXT, TIME, record, texts
+from shoptrail.schemas import DATE, DOUBLE, INT, LIST_VIEW, LONG, MONEY_TOTAL, PRODUCT_VIEW, TEXT, TIME, record, texts
 from shoptrail.sources.dataset import read_silver
-from shoptrail.sources.tables import table_by_day
+from shoptrail.sources.tables import Table, table_by_day
 from shoptrail.streaming.running import REPLAY_BATCHES, BatchwiseJob
 
 LIST_HOUR = record(
@@ -30,32 +30,44 @@ ATTRIBUTED_VIEW = record(
     position_in_list=INT,
     delay_micros=LONG,
 )
+_TOUCH = record(
+    texts("user_id", "item_id", "event_name", "item_record_id", "item_list_name"),
+    item_list_index=INT,
+    event_timestamp=TIME,
+    day=DATE,
+    batch_id=LONG,
+)
 
 
 class HourlyListMetrics(BatchwiseJob):
     """Keeps each list's metrics per hour of event time, looking up the events' rows in ``items``.
 
-    Each micro-batch's own sums are stored, and the hours it touches are added up again from all of those.
-    So nothing is held in memory, no event is too late, and a repeated batch counts once.
+    The table is the only state, so no event is too late, and a micro-batch reads only the days it touches.
+    Each row names the last batch that was added to it, so a repeated batch counts once.
     """
 
     def __init__(self, root: str, items: DataFrame) -> None:
         super().__init__(root)
         self.items = items
-        self._table = table_by_day(items.sparkSession, f"{root}/hours", LIST_HOUR)
+        self._table = table_by_day(items.sparkSession, f"{root}/hours", record(LIST_HOUR, batch_id=LONG))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Update the hours in which the micro-batch has events."""
-        key, sums = ["hour_start", "item_list_name"], ["interactions", "impressions", "views", "revenue"]
-        timed = batch.withColumn("hour_start", utc_hour_start("event_timestamp"))
+        key, sums = ["day", "hour_start", "item_list_name"], ["interactions", "impressions", "views", "revenue"]
+        timed = batch.withColumns({"day": utc_date("event_timestamp"), "hour_start": utc_hour_start("event_timestamp")})
         own = (
             listed_rows(timed, touched_by(batch, self.items, ["event_id"]))
             .groupBy(key)
             .agg(F.count("*").alias("interactions"), *step_counts("impressions", "views"), revenue())
+            .withColumn("batch_id", F.lit(batch_id))
+        )
+        stored = self._table.read_partitions(day=event_dates(batch)).drop("ctr")
+        totals = (
+            stored.unionByName(absent_from(stored, own, [*key, "batch_id"]))
+            .groupBy(key)
+            .agg(*(F.sum(name).alias(name) for name in sums), F.max("batch_id").alias("batch_id"))
         )
-        parts = touched_by(timed, self.remember("sums", own, batch_id), ["hour_start"])
-        totals = parts.groupBy(key).agg(*(F.sum(name).alias(name) for name in sums))
-        self._table.upsert(totals.select("*", ctr(), utc_date("hour_start").alias("day")), key)
+        self._table.replace_partitions(totals.select("*", ctr()))
 
     def read(self) -> DataFrame:
         """One row per hour and list with item rows."""
@@ -66,36 +78,29 @@ class ViewAttribution(BatchwiseJob):
     """Matches each product view to the user's latest impression of that product within ``CLICK_WINDOW``.
 
     Either side may arrive first and any time later. A stream-stream join would have to hold both in state
-    forever, and would pair every view with every impression. Here they are stored in date order, and a
+    forever, and would pair every view with every impression. Here they are stored by date, and a
     micro-batch rematches only what its own users did around the times of its events.
     """
 
     def __init__(self, root: str, items: DataFrame) -> None:
         super().__init__(root)
         self.items = items
+        self._touches = Table(items.sparkSession, f"{root}/touches", _TOUCH, partition_by=("day", "batch_id"))
         self._table = table_by_day(items.sparkSession, f"{root}/views", ATTRIBUTED_VIEW)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Match the micro-batch's views, and the stored views that its impressions may have led to."""
         browsing = batch.where(is_event(LIST_VIEW, PRODUCT_VIEW))
-        touches = product_rows(browsing, touched_by(browsing, self.items, ["event_id"])).select(
-            "user_id",
-            "item_id",
-            "event_name",
-            "event_timestamp",
-            "item_record_id",
-            "item_list_name",
-            "item_list_index",
-            utc_date("event_timestamp").alias("day"),
-        )
-        stored = self.remember("touches", touches.sortWithinPartitions("day"), batch_id)
+        touches = product_rows(browsing, touched_by(browsing, self.items, ["event_id"]))
+        folder = {"day": utc_date("event_timestamp"), "batch_id": F.lit(batch_id)}
+        self._touches.replace_partitions(touches.withColumns(folder))
 
         times = (F.timestamp_micros(F.unix_micros("event_timestamp") + n * micros(CLICK_WINDOW)) for n in (-1, 0, 1))
         around = F.explode(F.array(*times)).alias("event_timestamp")
         reach = with_slot(browsing.select("user_id", around), CLICK_WINDOW)
-        days = [row[0] for row in reach.select(utc_date("event_timestamp")).distinct().collect()]
+        stored = with_slot(self._touches.read_partitions(day=event_dates(reach)), CLICK_WINDOW)
         # Slots are taken whole, so a view can lack only impressions older than any it is matched with here.
-        nearby = touched_by(reach, with_slot(stored.where(F.col("day").isin(days)), CLICK_WINDOW), SLOT_KEY)
+        nearby = touched_by(reach, stored, SLOT_KEY, spread_by="item_record_id")
         self._table.upsert(_match(nearby), ["view_record_id"])
 
     def read(self) -> DataFrame:

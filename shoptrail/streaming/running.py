@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shoptrail.sources.tables import Table
-
 TRIGGER_INTERVAL = timedelta(seconds=5)
 REPLAY_BATCHES = 3
 
@@ -59,13 +57,6 @@ class BatchwiseJob(ABC):
 
         return triggered(stream, f"{self.root}/checkpoint", interval).foreachBatch(on_batch).start()
 
-    def remember(self, name: str, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store what a micro-batch contributes, in place of any earlier attempt; return that of all batches."""
-        tagged = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        log = Table(rows.sparkSession, f"{self.root}/{name}", tagged.schema, ("batch_id",), rebalance=False)
-        log.replace_partitions(tagged)
-        return log.read().drop("batch_id")
-
     def replay(self, table: DataFrame, batches: int = REPLAY_BATCHES) -> None:
         """Run the job over a stored table, in the order in which its rows were received."""
         for stream in arrivals(table, f"{self.root}/inbox", batches):

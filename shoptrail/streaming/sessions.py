@@ -16,7 +16,7 @@ from shoptrail.schemas import DIM_USERS, LONG, PURCHASE, TEXT, TIME, record
 from shoptrail.settings import SESSION_GAP
 from shoptrail.sources.dataset import read_events
 from shoptrail.sources.store import SNAPSHOTS_KEPT
-from shoptrail.sources.tables import SnapshotTable, table_by_day
+from shoptrail.sources.tables import SnapshotTable, Table, table_by_day
 from shoptrail.streaming.running import REPLAY_BATCHES, BatchwiseJob
 
 SESSION = record(user_id=TEXT, started_at=TIME, ended_at=TIME, events=LONG, orders=LONG)
@@ -30,8 +30,11 @@ class _SlotJob(BatchwiseJob):
         self.gap = gap
 
     def _sessions_of_users_in(self, batch: DataFrame, batch_id: int, measures: Mapping[str, Measure]) -> DataFrame:
-        slots = self.remember("slots", activity_slots(batch, self.gap, **measures), batch_id)
-        return sessions_from_slots(touched_by(batch, slots, ["user_id"]), self.gap, **measures)
+        """Store the micro-batch's slots, in place of any earlier attempt, and form its users' sessions anew."""
+        slots = activity_slots(batch, self.gap, **measures).withColumn("batch_id", F.lit(batch_id).cast(LONG))
+        log = Table(batch.sparkSession, f"{self.root}/slots", slots.schema, ("batch_id",), rebalance=False)
+        log.replace_partitions(slots)
+        return sessions_from_slots(touched_by(batch, log.read(), ["user_id"], spread_by="slot"), self.gap, **measures)
 
 
 class LiveSessions(_SlotJob):

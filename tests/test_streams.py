@@ -132,6 +132,20 @@ def test_a_repeated_batch_counts_once_in_the_hourly_metrics(spark, tmp_path):
     assert tuples(job.read()) == [(at(0), "L", 3, 2, 1, 0.5, 0)]
 
 
+def test_hourly_metrics_of_other_days_are_neither_read_nor_changed(spark, tmp_path):
+    first, second = event("u", 0), event("u", DAY)
+    items = frame(spark, "silver_items", [item(source, "A", item_list_name="L") for source in (first, second)])
+    job = HourlyListMetrics(str(tmp_path), items)
+    job.update(frame(spark, "silver_events", [first]), 0)
+    (earlier,) = tmp_path.rglob("*.parquet")
+    content = earlier.read_bytes()
+    # Corrupted on purpose, so that reading it would fail.
+    earlier.write_bytes(b"x" * len(content))
+    job.update(frame(spark, "silver_events", [second]), 1)
+    earlier.write_bytes(content)
+    assert tuples(job.read(), "hour_start", "views") == [(at(0), 1), (at(DAY), 1)]
+
+
 def test_a_late_impression_takes_over_a_view_after_midnight(spark, tmp_path):
     far, near = (event("u", MIDNIGHT - seconds, "view_item_list") for seconds in (900, 10))
     opened = event("u", MIDNIGHT + 10)

@@ -1,7 +1,9 @@
 import json
+from pathlib import Path
 
 import pytest
 
+from shoptrail.catalog import all_queries
 from shoptrail.cli import main
 from tests.builders import body, landed_file, tuples
 from tests.story import BATCHES
@@ -55,3 +57,8 @@ def test_query_parameters_are_passed_on_or_refused(spark, odd_dir, tmp_path):
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     assert "list_engagement               Which lists engage users most." in capsys.readouterr().out
+
+
+def test_every_query_is_documented():
+    documentation = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert [name for name in all_queries() if f"[`{name}`]" not in documentation] == []

@@ -47,7 +47,7 @@ def held_back_periods(events: DataFrame, period: timedelta = OUTAGE_PERIOD) -> D
     """The stretches of event time from which far more events came late than the overall share would explain.
 
     Adjacent periods form one outage. Reports on it were incomplete until ``caught_up_at``, when its last late
-    event arrived.
+    event arrived. Periods that began before the first load are never outages: their events can only be late.
     """
     is_late = micros_between("event_timestamp", "received_at") > micros(LATE_AFTER)
     periods = (
@@ -57,9 +57,13 @@ def held_back_periods(events: DataFrame, period: timedelta = OUTAGE_PERIOD) -> D
             F.count("*").alias("events"),
             F.count_if(is_late).alias("late"),
             F.max(F.when(is_late, F.col("received_at"))).alias("caught_up_at"),
+            F.min("received_at").alias("first_received_at"),
         )
     )
-    periods, overall = staged_with(periods, late_share=F.sum("late") / F.sum("events"))
+    periods, overall = staged_with(
+        periods, late_share=F.sum("late") / F.sum("events"), first_load=F.unix_micros(F.min("first_received_at"))
+    )
+    periods = periods.where(F.unix_micros("period_start") >= F.lit(overall["first_load"]))
     expected = F.col("events") * (overall["late_share"] or 0.0)
     # The square root of a Poisson count has a standard deviation of one half, whatever its mean.
     deviations = 2 * (F.sqrt("late") - F.sqrt(expected))

@@ -10,6 +10,7 @@ WITH days AS (
     SELECT *, event_date - row_number() OVER (ORDER BY event_date)::INT AS outage
     FROM (SELECT *, events * (sum(late) OVER () / sum(events) OVER ()) AS expected FROM days)
     WHERE late >= 2 * expected AND sqrt(late) - sqrt(expected) >= 1.5
+      AND epoch_us(event_date::TIMESTAMP) >= (SELECT epoch_us(min(received_at)) FROM silver_events)
 )
 SELECT min(event_date)::TIMESTAMP AS started_at, (max(event_date) + 1)::TIMESTAMP AS ended_at,
        sum(events)::BIGINT AS events, sum(late)::BIGINT AS late, sum(expected) AS expected_late,

@@ -83,7 +83,8 @@ def test_adjacent_days_form_one_outage_and_a_few_stragglers_none(spark):
         for day in range(20)
         for number in range(40)
     ]
-    outages = held_back_periods(frame(spark, "silver_events", rows))
+    before_the_first_load = [event("u", -2 * DAY, received=0) for _ in range(30)]
+    outages = held_back_periods(frame(spark, "silver_events", rows + before_the_first_load))
     midnight = -10 * 3600
     assert tuples(outages, "started_at", "ended_at", "late", "caught_up_at") == [
         (at(3 * DAY + midnight), at(5 * DAY + midnight), 60, at(6 * DAY)),

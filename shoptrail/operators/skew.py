@@ -6,28 +6,36 @@ totals. Here the hot keys are measured and *salted*: their rows are dealt into p
 on the other side are repeated, once per piece.
 """
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.runtime import staged_with
+
 # A key with more rows than this is hot, and is cut into pieces of about this size.
 PIECE_ROWS = 5_000
-MAX_PIECES = 10_000
-# Any further key holds less than a thousandth of the rows, and is joined whole.
-MAX_HOT_KEYS = 1_000
+# Up to this many hot keys, of 16 bytes each, are broadcast. More are shuffled, in a join that Spark can split.
+BROADCAST_KEYS = 1_000_000
+
+
+class HotKeys(NamedTuple):
+    """A stored table of the ``_pieces`` of every hot key, and its number of rows.
+
+    ``_key`` is the key's hash. Keys that share one are merely salted alike.
+    """
 
-# The number of pieces for each hot key, by the key's hash. Keys that share a hash are merely salted alike.
-HotKeys = Mapping[int, int]
+    table: DataFrame
+    size: int
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> HotKeys:
     """The keys that are too large to join in one piece. A row counts once, or as often as its ``weight`` says."""
     size = F.sum(weight) if weight else F.count("*")
-    sizes = rows.groupBy(F.xxhash64(*keys)).agg(size.alias("size")).where(F.col("size") > PIECE_ROWS)
-    largest = sizes.orderBy(F.desc("size")).limit(MAX_HOT_KEYS).collect()
-    return {key: min(math.ceil(count / PIECE_ROWS), MAX_PIECES) for key, count in largest}
+    pieces = rows.groupBy(F.xxhash64(*keys).alias("_key")).agg(F.ceil(size / PIECE_ROWS).alias("_pieces"))
+    table, found = staged_with(pieces.where(F.col("_pieces") > 1), size=F.count("*"))
+    return HotKeys(table, found["size"])
 
 
 def salted_join(
@@ -50,13 +58,14 @@ def salted_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join can't be salted, since it would keep the repeated rows")
     hot = hot_keys(rows, keys) if hot is None else hot
-    if not hot:
+    if not hot.size:
         return rows.join(lookup, list(keys), how)
 
     # Equal values of different types hash differently.
     key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
-    pieces_by_key = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
-    pieces = F.coalesce(F.try_element_at(pieces_by_key, key), F.lit(1))
-    dealt = rows.withColumn("_piece", F.pmod(F.xxhash64(spread_by), pieces).cast("int"))
-    repeated = lookup.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    table = F.broadcast(hot.table) if hot.size <= BROADCAST_KEYS else hot.table
+    left, right = (side.withColumn("_key", key).join(table, "_key", "left") for side in (rows, lookup))
+    pieces = F.coalesce("_pieces", F.lit(1))
+    dealt = left.withColumn("_piece", F.pmod(F.xxhash64(spread_by), pieces)).drop("_key", "_pieces")
+    repeated = right.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1))).drop("_key", "_pieces")
     return dealt.join(repeated, [*keys, "_piece"], how).drop("_piece")

@@ -30,7 +30,7 @@ class ChainCrf:
                 labels[position] = came_from.pop()[labels[position + 1]]
         return np.array(labels, bool)
 
-    def fitted(self, features: np.ndarray, labels: np.ndarray, stiffness: float = 1.0, steps: int = 150) -> "ChainCrf":
+    def fitted(self, features: np.ndarray, labels: np.ndarray, stiffness: float = 0.1, steps: int = 150) -> "ChainCrf":
         """The most probable model for equally long labelled sequences, under a Gaussian prior around this one.
 
         ``features`` has the shape (sequences, positions, features). The optimizer is resilient propagation.

@@ -22,6 +22,7 @@ PRIOR_WEIGHTS = {
     "bias": -2.0,
     "brevity": 3.0,
     "symbols_per_word": 6.0,
+    "separators_share": 8.0,
     "exclamations_per_word": 3.0,
     "capitals_share": 4.0,
     "digits_share": 4.0,
@@ -32,6 +33,7 @@ PRIOR_WEIGHTS = {
 UNTRAINED = ChainCrf(np.array(list(PRIOR_WEIGHTS.values())), np.array([[0.0, -1.5], [-1.5, 0.0]]))
 
 _SYMBOLS = b"#*$%&|<>"
+_SEPARATORS = b"|/>-*"
 _SENTENCE_ENDS = b".?!\"')"
 _REPEAT_WINDOW = 8
 _TRAINING_LINES = 24
@@ -114,11 +116,14 @@ class _Lines:
         data, words = self.texts.data, self.texts.word_hashes.values
         stutters = ~opens_run(words)
         stutters[self.word_offsets[:-1]] = False
-        last_bytes = data[self.texts.words[1][self.word_offsets[1:] - 1] - 1]
+        starts, ends = self.texts.words
+        separators = (ends - starts == 1) & _among(data[starts], _SEPARATORS)
+        last_bytes = data[ends[self.word_offsets[1:] - 1] - 1]
         columns = {
             "bias": np.ones(len(self.words)),
             "brevity": 20 / np.maximum(self.chars, 1),
             "symbols_per_word": self.symbols / self.words,
+            "separators_share": sums_between(separators, self.word_offsets) / self.words,
             "exclamations_per_word": self._count(data == ord("!")) / self.words,
             "capitals_share": self._count(data - ord("A") < 26) / np.maximum(self.chars, 1),
             "digits_share": self._count(data - ord("0") < 10) / np.maximum(self.chars, 1),

@@ -1,17 +1,25 @@
 """The Spark session, the shared scratch folder, and ways to reuse intermediate results."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from shoptrail.sources import folders
+
 Result = TypeVar("Result")
 
+_LIBRARY = Path(__file__).parent
+_supplied_applications: set[str] = set()
+
 # Settings that can only be made before the session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -67,6 +75,28 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/shoptrail-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+def supply_library(spark: SparkSession) -> None:
+    """Send the library to the executors, once per application, so that they needn't have it installed.
+
+    A library that was itself submitted as an archive is there already.
+    """
+    context = spark.sparkContext
+    if context.applicationId in _supplied_applications or not _LIBRARY.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in _LIBRARY.rglob("*.py"):
+            archive.writestr(source.relative_to(_LIBRARY.parent).as_posix(), source.read_bytes())
+    file_system, location = folders.resolve(spark, new_work_folder(spark, "library") + ".zip")
+    stream = file_system.create(location)
+    try:
+        stream.write(content.getvalue())
+    finally:
+        stream.close()
+    context.addPyFile(file_system.makeQualified(location).toString())
+    _supplied_applications.add(context.applicationId)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, where a lost executor can't take them."""
     shared_folder(rows.sparkSession)

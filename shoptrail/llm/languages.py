@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import Ragged, contiguous, opens_run
-from shoptrail.llm.tasks import per_text, supply_library, with_fields
+from shoptrail.llm.tasks import per_text, with_fields
 from shoptrail.llm.texts import Texts, chunks
 from shoptrail.operators.groups import top_per_group
+from shoptrail.runtime import supply_library
 
 UNDETERMINED = "und"
 

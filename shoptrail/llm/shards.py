@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import Ragged, opens_run
-from shoptrail.llm.tasks import supply_library
+from shoptrail.runtime import supply_library
 
 SHARD_BYTES = 4 << 20
 # What stands in for a null id, so that such documents come last.

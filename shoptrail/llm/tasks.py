@@ -1,46 +1,17 @@
 """Running this package's Python code in Spark tasks, and keeping what they return."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm.texts import CHUNK_BYTES, chunks
-from shoptrail.runtime import new_work_folder
-from shoptrail.sources import folders
+from shoptrail.runtime import supply_library
 
-_LIBRARY = Path(__file__).parent.parent
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_supplied_applications: set[str] = set()
-
-
-def supply_library(spark: SparkSession) -> None:
-    """Send the library to the executors, once per application, so that they needn't have it installed.
-
-    A library that was itself submitted as an archive is there already.
-    """
-    context = spark.sparkContext
-    if context.applicationId in _supplied_applications or not _LIBRARY.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in _LIBRARY.rglob("*.py"):
-            archive.writestr(source.relative_to(_LIBRARY.parent).as_posix(), source.read_bytes())
-    file_system, location = folders.resolve(spark, new_work_folder(spark, "library") + ".zip")
-    stream = file_system.create(location)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    context.addPyFile(file_system.makeQualified(location).toString())
-    _supplied_applications.add(context.applicationId)
-
 
 def per_text(
     function: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str, chunk_bytes: int = CHUNK_BYTES

@@ -13,7 +13,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.binding import let
 from shoptrail.llm.arrays import Ragged, offsets_of
 from shoptrail.llm.tasks import per_text
 from shoptrail.llm.texts import Texts, as_sets
@@ -60,9 +59,9 @@ def containment(part: Column | str, whole: Column | str) -> Column:
 
 def resemblance(first: Column | str, second: Column | str) -> Column:
     """The estimated Jaccard similarity of two texts. Equal sketches give 1, even empty ones."""
-    sizes = F.size(first) + F.size(second)
     shared = F.size(F.array_intersect(first, second))
-    return F.when(sizes == 0, 1.0).otherwise(let(shared, lambda both: both / (sizes - both)))
+    either = F.size(first) + F.size(second) - shared
+    return F.when(either == 0, 1.0).otherwise(shared / either)
 
 
 def _threshold(scale: int) -> int:

@@ -4,8 +4,8 @@ A *window* is a run of ``min_length`` bytes within one text, and its *anchor* th
 of about a third that length. Neighbouring windows mostly share their anchor, and together form a *segment*.
 Equal windows have equal anchors, so the suffixes of different anchors never need to meet:
 
-1. Anchors are counted over the corpus. A segment whose anchor occurs once repeats nothing.
-2. The other segments are shuffled by anchor. Tasks sort their suffixes and scan them for maximal repeats.
+1. Anchors are counted over the corpus. A segment whose anchor occurs once can repeat only itself.
+2. The segments that may repeat are shuffled by anchor. Tasks scan their sorted suffixes for maximal repeats.
 3. The segments of an anchor that is too common for one task are taken apart into single windows, the deepest
    level of the same tree, and Spark groups those with partial aggregation.
 
@@ -20,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,6 +58,7 @@ class _Segments(NamedTuple):
     start: np.ndarray
     end: np.ndarray
     keys: np.ndarray
+    is_periodic: np.ndarray
 
 
 def mark_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
@@ -126,16 +128,15 @@ def _joined_pieces(pieces: DataFrame) -> DataFrame:
 
 
 def _shared_segments(docs: DataFrame, search: RepeatSearch) -> DataFrame:
-    """The place, ``bytes`` and ``anchor`` of every segment whose anchor recurs, and whether that ``is_crowded``."""
+    """The place, ``bytes`` and ``anchor`` of every segment that may repeat, and whether its anchor ``is_crowded``."""
 
     def pick(shard: pa.Table, segments: _Segments, counts: np.ndarray) -> pa.Table:
-        row, start, end, anchor = (column[counts > 1] for column in segments)
+        may_repeat = (counts > 1) | segments.is_periodic
+        row, start, end, anchor, _ = (column[may_repeat] for column in segments)
         texts = shard["text"].cast(pa.binary()).to_pylist()
         content = [texts[i][a:b] for i, a, b in zip(row.tolist(), start.tolist(), end.tolist(), strict=True)]
-        is_crowded = counts[counts > 1] > search.anchor_segments
-        return _rows(
-            shard, row, start=start, bytes=pa.array(content, pa.binary()), anchor=anchor.view(np.int64), is_crowded=is_crowded
-        )
+        routing = {"anchor": anchor.view(np.int64), "is_crowded": counts[may_repeat] > search.anchor_segments}
+        return _rows(shard, row, start=start, bytes=pa.array(content, pa.binary()), **routing)
 
     shards, cut = sharded(docs, search.shard_bytes), partial(_segments, min_length=search.min_length)
     return staged(map_with_counts(shards, cut, pick, f"{_PASSAGES}, anchor long, is_crowded boolean"))
@@ -146,7 +147,8 @@ def _segments(texts: pa.ChunkedArray, min_length: int) -> _Segments:
     reach = min_length - anchor_bytes + 1
     found, first_row = [], 0
     for chunk in map(Texts, chunks(texts)):
-        anchors = _anchors(chunk, anchor_bytes, reach)
+        hashes = _substring_hashes(chunk, anchor_bytes)
+        anchors = _running_minimum(hashes, reach)
         starts, ends = chunk.offsets[:-1], chunk.offsets[1:] - min_length
         opens = opens_run(anchors)
         opens[starts[starts < ends]] = True
@@ -158,20 +160,28 @@ def _segments(texts: pa.ChunkedArray, min_length: int) -> _Segments:
         run, part = expand(np.maximum(run_ends - runs + reach - 1, 0) // reach)
         row, start = rows[run], runs[run] + part * reach
         end = np.minimum(start + reach, run_ends[run]) + min_length - 1
-        found.append(_Segments(row + first_row, start - starts[row], end - starts[row], mix(anchors[start])))
+        # Every window of a segment holds the substring that opens the last, so equal windows make that recur.
+        ahead = sliding_window_view(np.pad((hashes >> 32).astype(np.uint32), (0, reach)), reach)[end - min_length]
+        is_periodic = (ahead[:, 1:] == ahead[:, :1]).any(axis=1)
+        found.append((row + first_row, start - starts[row], end - starts[row], mix(anchors[start]), is_periodic))
         first_row += len(chunk)
     return _Segments(*map(np.concatenate, zip(*found, strict=True)))
 
 
-def _anchors(texts: Texts, anchor_bytes: int, reach: int) -> np.ndarray:
-    """For each position, the lowest hash of the ``reach`` substrings from there on."""
+def _substring_hashes(texts: Texts, length: int) -> np.ndarray:
+    """For each position, a hash of the ``length`` bytes from there on, which must be a multiple of 8."""
     blocks = texts.octets * ODD_MULTIPLIER
     blocks ^= blocks >> 32
-    lowest = blocks
-    for shift in range(8, anchor_bytes, 8):
-        lowest = lowest[:-8] * ODD_MULTIPLIER
-        lowest += blocks[shift:]
-    covered = 1
+    hashes = blocks
+    for shift in range(8, length, 8):
+        hashes = hashes[:-8] * ODD_MULTIPLIER
+        hashes += blocks[shift:]
+    return hashes
+
+
+def _running_minimum(values: np.ndarray, reach: int) -> np.ndarray:
+    """For each position, the lowest of the ``reach`` values from there on."""
+    lowest, covered = values, 1
     while step := min(covered, reach - covered):
         lowest = np.minimum(lowest[:-step], lowest[step:])
         covered += step

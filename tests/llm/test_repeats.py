@@ -48,6 +48,12 @@ def test_the_result_does_not_depend_on_how_work_is_divided(spark, like_a_cluster
     assert found == plain.repeated_spans(rows, min_length)
 
 
+def test_a_text_that_overlaps_only_itself_is_found_at_every_period(spark):
+    rows = [(period, (random.Random(period).randbytes(60).hex()[:period] * 200)[: 100 + period]) for period in range(1, 120)]
+    marked = mark_repeats(frame(spark, rows)).collect()
+    assert {row.doc_id: row.repeated_spans for row in marked} == {period: [(period, 100 + period)] for period, _ in rows}
+
+
 def test_removal_needs_a_whole_window_and_leaves_whole_characters(spark):
     passage = prose("passage", 40)[:100]
     # The two accented letters share their first byte.

@@ -30,7 +30,8 @@ _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo
 # Words in a class or id that mark furniture for certain, that mostly do, and that speak for content.
 _FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert adverts advertisement advertising breadcrumb breadcrumbs comment comments consent
-    cookie cookies disqus gdpr newsletter pagination popup promo related replies reply share sponsor sponsored""".split()
+    cookie cookies disqus gdpr newsletter pagination popup promo related replies reply share sponsor
+    sponsored""".split()
 )
 _DOUBTFUL_WORDS = frozenset(
     """aside banner foot footer header masthead menu modal nav navbar navigation notice pager sidebar social subscribe

@@ -104,7 +104,7 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     totals = rooted.groupBy("root").agg(F.min("first").alias("first"), F.sum("copies").alias("component_size"))
     named = salted_join(rooted.select("digest", "root"), totals, ["root"], spread_by="digest")
     grouped = salted_join(candidates, named.drop("root"), ["digest"], spread_by="node")
-    alone = profiles.where(F.col("digest").isNull()).withColumns({"first": F.struct(*IDENTITY), "component_size": F.lit(1)})
+    alone = profiles.where("digest IS NULL").withColumns({"first": F.struct(*IDENTITY), "component_size": F.lit(1)})
     component_id = F.when(F.col("first.doc") == NO_ID, F.col("doc_id")).otherwise(F.col("first.doc"))
     is_first = F.col("first") == F.struct(*IDENTITY)
     return grouped.unionByName(alone).withColumns({"component_id": component_id, "is_first": is_first})
@@ -165,7 +165,8 @@ def _open_tiles(members: DataFrame, nodes: DataFrame, similarity: Similarity) ->
     sizes = members.groupBy("cluster", "label").count()
     largest = sizes.groupBy("cluster").agg(F.max_by("label", F.struct("count", "label")).alias("largest"))
     marked = salted_join(members, largest, ["cluster"], spread_by="node")
-    blocked = _in_blocks(marked.withColumn("inside", F.col("label") == F.col("largest")), ["cluster", "inside"], similarity)
+    divided = marked.withColumn("inside", F.col("label") == F.col("largest"))
+    blocked = _in_blocks(divided, ["cluster", "inside"], similarity)
     side = F.when(F.col("inside"), -1 - F.col("block")).otherwise(F.col("block")).alias("side")
     placed = staged(blocked.select("node", "cluster", "label", side))
 

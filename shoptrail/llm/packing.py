@@ -24,7 +24,8 @@ from shoptrail.llm.arrays import Ragged, offsets_of
 from shoptrail.llm.shards import IDENTITY, sharded
 from shoptrail.llm.units import encode_by_units
 
-_PIECES = "doc_id long, doc_tokens long, start long, length long, sequence_id long, offset long, cost double, ids binary"
+_PIECES = """doc_id long, doc_tokens long, start long, length long, sequence_id long, offset long, cost double,
+    ids binary"""
 _REMEMBERED_UNITS = 1_000_000
 _UNITS_AT_ONCE = 2_000
 

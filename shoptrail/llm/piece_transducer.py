@@ -100,7 +100,8 @@ class PieceTransducer:
         normalised = Ragged.from_binary(self._normalised(texts))
         pairs = np.roll(normalised.values, 1).astype(np.uint16) << 8 | normalised.values
         ids = encode_by_units(normalised, self._passes_root[pairs], self._encode_units)
-        return pa.ListArray.from_arrays(pa.array(ids.offsets, pa.int32()), ids.values.view(np.int32), mask=texts.is_null())
+        offsets = pa.array(ids.offsets, pa.int32())
+        return pa.ListArray.from_arrays(offsets, ids.values.view(np.int32), mask=texts.is_null())
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """Run the lexicon backwards, and take off the space that the normaliser added."""

@@ -82,8 +82,8 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, sample_size: int = 3000,
     order = F.xxhash64("doc_id", "quality")
     chosen = labels.select("doc_id", "quality").dropna().orderBy(order).limit(sample_size)
     run = per_text(partial(_feature_runs, run_lines=run_lines), "array<double>", "text").alias("run")
-    runs = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(order.alias("order"), "quality", run)
-    sample = runs.orderBy("order", "run").limit(sample_size).toArrow()
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    sample = labelled.select(order.alias("order"), "quality", run).orderBy("order", "run").limit(sample_size).toArrow()
 
     listed, width = contiguous(sample["run"]), len(PRIOR_WEIGHTS)
     is_boilerplate = (sample["quality"].to_numpy() == 0).repeat(listed.value_lengths().to_numpy() // width)

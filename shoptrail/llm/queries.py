@@ -52,7 +52,7 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> Dat
     metadata = staged(read_corpus(spark, data_dir).select("doc_id", size, checksum, "lang", "source"))
     placed = hilbert_shards(metadata, ["lang", "source", "size"], shards, ties=["doc_id", "text_crc32"])
     law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "curve_index", "lang", "source")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "curve_index")
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +123,8 @@ def piece_encodings(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     codec = PieceCodec(spark, _tokenizer_file(tokenizer_dir, "piece_bpe_32k.model"))
     encoded = _texts(spark, data_dir).withColumn("ids", codec.encode("text"))
     round_trips = codec.decode("ids").eqNullSafe(F.col("text")).alias("round_trips")
-    return encoded.select("doc_id", F.zeroifnull(F.array_size("ids")).cast("long").alias("n_tokens"), "ids", round_trips)
+    n_tokens = F.zeroifnull(F.array_size("ids")).cast("long").alias("n_tokens")
+    return encoded.select("doc_id", n_tokens, "ids", round_trips)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

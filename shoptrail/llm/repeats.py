@@ -118,7 +118,8 @@ def _joined_pieces(pieces: DataFrame) -> DataFrame:
     alike, end = [*IDENTITY, "shape"], F.col("start") + F.col("length")
     in_order = Window.partitionBy(*alike).orderBy("start", "length")
     reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    chained = shapes.withColumn("opens", F.col("start") > reached).withColumn("chain", F.count_if("opens").over(in_order))
+    marked = shapes.withColumn("opens", F.col("start") > reached)
+    chained = marked.withColumn("chain", F.count_if("opens").over(in_order))
     chains = chained.groupBy(*alike, "chain").agg(
         F.min_by("piece", F.struct("start", "length")).alias("piece"), (F.max(end) - F.min("start")).alias("length")
     )

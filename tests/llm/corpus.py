@@ -43,7 +43,8 @@ def odd_texts():
         *[article] * 3,
         article.upper(),
         *(edited(article, seed, seed) for seed in range(1, 9)),
-        *[None, None, "", "", " \t\n\x0b\x0c\r", "one", "ONE", "one two", "a\x00b " * 60, "\x00" * 150, "12 34", "😀" * 90],
+        *[None, None, "", "", " \t\n\x0b\x0c\r", "one", "ONE", "one two"],
+        *["a\x00b " * 60, "\x00" * 150, "12 34", "😀" * 90],
         "a" * 400,
         "ab" * 300 + "c" + "ab" * 80,
         "中文没有空格" * 50,

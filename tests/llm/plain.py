@@ -29,7 +29,9 @@ def components(size, links):
 def duplicate_groups(rows, percent=80):
     sets = [shingles(text) for _, text in rows]
     pairs = combinations(enumerate(sets), 2)
-    labels = components(len(rows), ((i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= percent * len(a | b)))
+    labels = components(
+        len(rows), ((i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= percent * len(a | b))
+    )
     members = defaultdict(list)
     for (doc_id, _), label in zip(rows, labels, strict=True):
         members[label].append(doc_id)

@@ -47,7 +47,8 @@ def test_a_prediction_depends_on_nothing_but_its_own_text(spark, model, rows):
 def test_only_texts_without_letters_are_undetermined(spark, corpus_dir, rows):
     for row, (doc_id, text) in zip(document_languages(spark, corpus_dir).collect(), rows, strict=True):
         assert row.held_out == (doc_id is not None and zlib.crc32(str(doc_id).encode()) % 3 == 1)
-        assert (row.lang_pred in LANGUAGES) if any(map(str.isalpha, text or "")) else (row.lang_pred, row.score) == ("und", 0)
+        has_letter = any(map(str.isalpha, text or ""))
+        assert row.lang_pred in LANGUAGES if has_letter else (row.lang_pred, row.score) == ("und", 0)
 
 
 def test_held_out_labels_are_never_learned(spark, tmp_path):

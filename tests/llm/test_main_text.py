@@ -24,7 +24,7 @@ LINKS = "".join(f"<li><a href='/{n}'>Another long headline, with commas, about s
         f"<div class='cookieBanner'>{NOISE}</div><div>{BODY}</div><div id=comments><div><p>{NOISE}</div></div>",
         f"<div><ul>{LINKS}</ul></div><div>{BODY}</div><div>Imprint</div>",
         f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td>Imprint</table>",
-        f"<div class='page has-sidebar'><div class=post>{BODY}</div><div class=sidebar><div><p>{NOISE}</div></div></div>",
+        f"<div class='page has-sidebar'><div class=post>{BODY}</div><div class=sidebar><div><p>{NOISE}",
         f"<form id=everything><div class=menu>Home</div><div>{BODY}</div></form>",
         f"<article><p>{FIRST}<div class='ad-slot'>{NOISE}</div><ul>{LINKS}</ul><p hidden>{NOISE}<p>{SECOND}</article>",
         f"<title>{NOISE}</title><style>p{{}}</style><script>a = '</p><p>{NOISE}'</script><!-- <p>{NOISE} -->{BODY}",
@@ -66,7 +66,9 @@ def test_no_markup_raises_or_leaves_untidy_lines(parts):
 
 def test_odd_pages(spark, tmp_path):
     htmls = [BODY, BODY, None, "", "<nav>Home</nav>", "no markup 😀", BODY * 5000]
-    pages = pa.table({"page_id": [1, 1, None, 3, 4, 5, 6], "url": ["u", "u", *[None] * 5], "html": htmls, "text": range(7)})
+    pages = pa.table(
+        {"page_id": [1, 1, None, 3, 4, 5, 6], "url": ["u", "u", *[None] * 5], "html": htmls, "text": range(7)}
+    )
     pq.write_table(pages, tmp_path / "pages.parquet")
     article = f"{FIRST}\n{SECOND}"
     expected = [article, article, "", "", "", "no markup 😀", "\n".join([article] * 5000)]

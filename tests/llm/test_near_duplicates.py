@@ -32,7 +32,9 @@ def joined_signatures(sets, threshold):
 @given(st.integers(1, 300), st.integers(1, 10**9), st.sampled_from([Fraction(4, 5), Fraction(1, 3), Fraction(1)]))
 def test_similar_sets_always_share_a_joined_signature(size, seed, threshold):
     chance = random.Random(seed)
-    sets = [set(range(seed + chance.randint(0, size // 3), seed + size + chance.randint(0, size // 3))) for _ in range(25)]
+    sets = [
+        set(range(seed + chance.randint(0, size // 3), seed + size + chance.randint(0, size // 3))) for _ in range(25)
+    ]
     signatures = joined_signatures(sets, threshold)
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
         assert len(a & b) < threshold * len(a | b) or signatures[i] & signatures[j]
@@ -44,7 +46,9 @@ def test_a_passage_in_every_set_makes_no_candidates():
 
 
 def test_odd_documents_group_as_by_brute_force(spark, corpus_dir, rows):
-    assert Counter(map(tuple, near_duplicate_groups(spark, corpus_dir).collect())) == Counter(plain.duplicate_groups(rows))
+    assert Counter(map(tuple, near_duplicate_groups(spark, corpus_dir).collect())) == Counter(
+        plain.duplicate_groups(rows)
+    )
 
 
 def test_groups_that_span_many_blocks_lose_no_link(spark, like_a_cluster):

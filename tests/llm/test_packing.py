@@ -47,13 +47,17 @@ def test_a_document_is_cut_only_if_it_fits_nowhere():
 def test_sequences_give_back_the_tokens_of_each_whole_text(spark, tokenizer_dir, rows, name):
     chance, fragments = random.Random(1), [" ", " ", "  ", "\n", "\t", " ", "　", "a", "é", "'s", "1", "<|endoftext|>"]
     texts = [*(text for _, text in rows), *("".join(chance.choices(fragments, k=12)) for _ in range(600))]
-    pieces = pack_documents(frame(spark, list(enumerate(texts))), str(tokenizer_dir / name), Packing(64, shard_bytes=50_000))
+    pieces = pack_documents(
+        frame(spark, list(enumerate(texts))), str(tokenizer_dir / name), Packing(64, shard_bytes=50_000)
+    )
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(pieces).collect()}
     restored = defaultdict(list)
     for piece in sorted(pieces.collect(), key=lambda piece: piece.start):
         restored[piece.doc_id] += sequences[piece.sequence_id][piece.offset :][: piece.length].tolist()
     tokenizer = Tokenizer.from_file(str(tokenizer_dir / name))
-    assert restored == {n: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for n, text in enumerate(texts)}
+    assert restored == {
+        n: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for n, text in enumerate(texts)
+    }
 
 
 def test_odd_rows_are_all_packed(spark, tokenizer_dir, corpus_dir, rows):

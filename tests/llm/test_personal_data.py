@@ -60,7 +60,8 @@ def test_neighbouring_and_overlapping_numbers_are_all_masked(spark):
 
 def test_very_long_runs_are_read_to_their_end(spark):
     texts = [f"{run * 100_000}, ann@example.org" for run in ("a", "1", "1.", "a@", "one ", " at a")]
-    for row in find_personal_data(frame(spark, list(enumerate(texts)))).selectExpr("n_chars", "spans[0] as first").collect():
+    found = find_personal_data(frame(spark, list(enumerate(texts))))
+    for row in found.selectExpr("n_chars", "spans[0] as first").collect():
         assert tuple(row.first) == ("email", row.n_chars - 15, row.n_chars, True)
 
 

@@ -8,7 +8,9 @@ from shoptrail.llm.piece_models import Kind, Piece, PieceModel, parse_model
 from shoptrail.llm.piece_transducer import PieceTransducer
 from shoptrail.llm.queries import piece_encodings
 
-FRAGMENTS = [" ", "   ", "▁", "\n", "the", "ing", "inter", "national", "e", "s", "==", "-", "12", "<s>", "<0x41>", "ß", "中", "𓀀"]
+FRAGMENTS = [
+    " ", "   ", "▁", "\n", "the", "ing", "inter", "national", "e", "s", "==", "-", "12", "<s>", "<0x41>", "ß", "中", "𓀀"
+]
 TEXTS = st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=8)
 
 
@@ -52,7 +54,9 @@ def test_a_unigram_model_takes_the_most_probable_of_all_segmentations(text, weig
     # A vocabulary made up for the test.
     scores = dict(zip("▁ a b ab ba ▁a aa bab ▁ab".split(), weights, strict=True))
     fallback = [Piece(f"<0x{byte:02X}>", 0, Kind.BYTE) for byte in range(256)]
-    model = PieceModel((*fallback, *(Piece(piece, score, Kind.NORMAL) for piece, score in scores.items())), is_bpe=False)
+    model = PieceModel(
+        (*fallback, *(Piece(piece, score, Kind.NORMAL) for piece, score in scores.items())), is_bpe=False
+    )
 
     def best(rest):
         steps = (scores | {"é": 0}).items()

@@ -64,7 +64,9 @@ def test_a_doubtful_line_takes_the_label_of_its_neighbours(spark):
 def test_training_learns_junk_that_the_prior_takes_for_content(spark):
     # Every fourth document shouts, in a way made up for the test.
     rows = [(n, prose(n, 90) if n % 4 else prose(n, 90).replace("n ", "n!! ")) for n in range(300)]
-    labels = spark.createDataFrame([*((n, int(n % 4 > 0)) for n in range(200)), (None, 1), (1, None)], "doc_id long, quality int")
+    labels = spark.createDataFrame(
+        [*((n, int(n % 4 > 0)) for n in range(200)), (None, 1), (1, None)], "doc_id long, quality int"
+    )
     docs = frame(spark, rows)
     held_out = docs.where("doc_id >= 200")
     assert keep_good(held_out).count() > 95

@@ -19,7 +19,10 @@ from tests.llm.corpus import frame, prose
 @given(st.lists(st.text("ab\x00", min_size=3, max_size=14).map(str.encode), min_size=1, max_size=6), st.integers(1, 3))
 def test_the_interval_scan_lists_each_maximal_repeat_with_all_occurrences(strings, min_length):
     groups = [
-        (strings[found.string[a]][found.start[a] :][: found.length[a]], sorted(zip(found.string[a:b], found.start[a:b])))
+        (
+            strings[found.string[a]][found.start[a] :][: found.length[a]],
+            sorted(zip(found.string[a:b], found.start[a:b])),
+        )
         for found in maximal_repeats(pa.array(strings), min_length)
         for a, b in pairwise(found.groups)
     ]
@@ -34,11 +37,15 @@ def test_odd_documents_lose_what_brute_force_removes(spark, corpus_dir, rows):
         (spans, kept), size = expected[doc_id, text], len((text or "").encode())
         return doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()
 
-    assert Counter(row[:5] for row in repeated_passages(spark, corpus_dir).collect()) == Counter(summary(*r) for r in rows)
+    assert Counter(row[:5] for row in repeated_passages(spark, corpus_dir).collect()) == Counter(
+        summary(*r) for r in rows
+    )
 
 
 @pytest.mark.parametrize(("min_length", "anchor_segments"), [(8, 4096), (17, 4096), (17, 1), (50, 5)])
-def test_the_result_does_not_depend_on_how_work_is_divided(spark, like_a_cluster, configured, min_length, anchor_segments):
+def test_the_result_does_not_depend_on_how_work_is_divided(
+    spark, like_a_cluster, configured, min_length, anchor_segments
+):
     chance = random.Random(min_length)
     phrases = ["".join(chance.choices("abé", k=chance.randint(1, 40))) for _ in range(12)]
     rows = [(n, "".join(chance.choices(phrases, k=chance.randint(0, 12)))) for n in chance.sample(range(500), 80)]
@@ -49,9 +56,13 @@ def test_the_result_does_not_depend_on_how_work_is_divided(spark, like_a_cluster
 
 
 def test_a_text_that_overlaps_only_itself_is_found_at_every_period(spark):
-    rows = [(period, (random.Random(period).randbytes(60).hex()[:period] * 200)[: 100 + period]) for period in range(1, 120)]
+    rows = [
+        (period, (random.Random(period).randbytes(60).hex()[:period] * 200)[: 100 + period]) for period in range(1, 120)
+    ]
     marked = mark_repeats(frame(spark, rows)).collect()
-    assert {row.doc_id: row.repeated_spans for row in marked} == {period: [(period, 100 + period)] for period, _ in rows}
+    assert {row.doc_id: row.repeated_spans for row in marked} == {
+        period: [(period, 100 + period)] for period, _ in rows
+    }
 
 
 def test_removal_needs_a_whole_window_and_leaves_whole_characters(spark):

@@ -22,7 +22,9 @@ def test_a_short_text_is_found_in_a_very_long_one(spark):
     short = prose("short", 600)
     texts = spark.createDataFrame([(short, edited(short, 1, 60), f"{prose(1, 50_000)} {short} {prose(2, 500)}")])
     quoted, reworded, book = map(scaled_sketch, texts.columns)
-    found = texts.select(containment(quoted, book), containment(reworded, book), resemblance(quoted, book), F.size(book))
+    found = texts.select(
+        containment(quoted, book), containment(reworded, book), resemblance(quoted, book), F.size(book)
+    )
     whole, partly, jaccard, size = found.first()
     assert whole == 1 and partly == pytest.approx(0.9**5, abs=0.15) and jaccard < 0.02
     assert size == pytest.approx(51_100 / 8, rel=0.05)
@@ -34,7 +36,8 @@ def test_sketches_merge_and_coarsen_like_their_texts(spark):
     head, tail, whole = map(scaled_sketch, texts.columns)
     assert all(texts.select(merged(head, tail) == whole, coarsened(whole, 32) == scaled_sketch("_3", 32)).first())
     halves = texts.select(F.lit("group").alias("group"), F.explode(F.array(head, tail)).alias("sketch"))
-    assert sorted(row.hash for row in merged_by(halves, ["group"], "sketch").collect()) == texts.select(whole).first()[0]
+    hashes = [row.hash for row in merged_by(halves, ["group"], "sketch").collect()]
+    assert sorted(hashes) == texts.select(whole).first()[0]
 
 
 def test_each_text_is_edited_with_the_one_before(spark, like_a_cluster, tmp_path):

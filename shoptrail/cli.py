@@ -12,7 +12,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from shoptrail.catalog import all_queries
-from shoptrail.plans.maintenance import backfill, repair_gold
+from shoptrail.plans.exports import LayerExport
+from shoptrail.plans.load_log import report_totals
+from shoptrail.plans.maintenance import backfill, catch_up, repair_gold, restore
 from shoptrail.plans.medallion import run_batch
 from shoptrail.plans.metrics import MetricsLayer
 from shoptrail.reports.analyst import adhoc_sql
@@ -33,13 +35,20 @@ def _instant(text: str) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=UTC)
 
 
+def _minutes(text: str) -> timedelta:
+    """A positive span of time."""
+    if float(text) <= 0:
+        raise ValueError(f"a span must be positive, not {text} minutes")
+    return timedelta(minutes=float(text))
+
+
 # How the optional parameters of the ready-made queries are read from text. Spans are given in minutes.
 _QUERY_PARAMETERS = {
     **dict.fromkeys(("cutoff", "landed_at"), _instant),
     **dict.fromkeys(("start", "end", "as_of"), date.fromisoformat),
     **dict.fromkeys(("lookback_days", "recent_days", "batches"), int),
-    **dict.fromkeys(("epoch_unit", "compression"), str),
-    **dict.fromkeys(("gap", "period"), lambda minutes: timedelta(minutes=float(minutes))),
+    **dict.fromkeys(("epoch_unit", "compression", "output"), str),
+    **dict.fromkeys(("gap", "period"), _minutes),
 }
 
 
@@ -55,11 +64,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _load(args: argparse.Namespace) -> None:
-    spark = build_session()
-    inherited = {"bronze_files": read_message_files(spark, args.message_files)} if args.message_files else None
+    store = _store_with_files(args)
     settings = _settings(args, export=args.export, compression=args.compression)
-    deliveries = read_inbox(spark, args.inbox, args.format) if args.inbox else empty_table(spark, DELIVERY)
-    run_batch(Store(spark, args.store, inherited), deliveries, settings)
+    deliveries = read_inbox(store.spark, args.inbox, args.format) if args.inbox else empty_table(store.spark, DELIVERY)
+    report_totals(store, run_batch(store, deliveries, settings))
 
 
 def _stream(args: argparse.Namespace) -> None:
@@ -70,14 +78,23 @@ def _stream(args: argparse.Namespace) -> None:
 
     deliveries = stream_inbox(spark, args.inbox, args.format, args.max_files)
     interval = None if args.once else timedelta(seconds=args.interval_seconds)
-    query = LayerStream(Store(spark, args.store), _settings(args)).start(deliveries, interval)
+    export = LayerExport(spark, args.export_to, args.compression) if args.export_to else None
+    query = LayerStream(Store(spark, args.store), _settings(args), export=export).start(deliveries, interval)
     while not query.awaitTermination(timeout=1):
         if stop_requested.is_set():
             stop_after_batch(query)
 
 
 def _repair(args: argparse.Namespace) -> None:
-    repair_gold(Store(build_session(), args.store), Settings(session_gap=timedelta(minutes=args.session_gap_minutes)))
+    log = repair_gold(Store(build_session(), args.store), args.gap, recount=args.recount)
+    log.groupBy("table_name", "action").count().orderBy("table_name", "action").show()
+
+
+def _restore(args: argparse.Namespace) -> None:
+    store = _store_with_files(args)
+    store.adopt_gap(args.gap)
+    restore(store, LayerExport(store.spark, args.export))
+    catch_up(store, _settings(args))
 
 
 def _backfill(args: argparse.Namespace) -> None:
@@ -110,8 +127,14 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
 
 
+def _store_with_files(args: argparse.Namespace) -> Store:
+    spark = build_session()
+    files = {"bronze_files": read_message_files(spark, args.message_files)} if args.message_files else None
+    return Store(spark, args.store, files)
+
+
 def _settings(args: argparse.Namespace, **more: object) -> Settings:
-    return Settings(args.layer, timedelta(minutes=args.session_gap_minutes), args.epoch_unit, **more)
+    return Settings(args.layer, args.gap, args.epoch_unit, **more)
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
@@ -124,7 +147,7 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     writing = argparse.ArgumentParser(add_help=False)
     writing.add_argument("--store", required=True, help="root folder of the layers")
-    writing.add_argument("--session-gap-minutes", type=float, default=DEFAULTS.session_gap / timedelta(minutes=1))
+    writing.add_argument("--session-gap-minutes", dest="gap", type=_minutes, help="by default the store's, or 30")
 
     parsing = argparse.ArgumentParser(add_help=False, parents=[writing])
     parsing.add_argument("--epoch-unit", choices=tuple(MICROS_PER_UNIT), default=DEFAULTS.epoch_unit)
@@ -132,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     loading = argparse.ArgumentParser(add_help=False, parents=[parsing])
     loading.add_argument("--format", choices=("parquet", "json"), default="parquet", help="of the inbox files")
     loading.add_argument("--layer", choices=LAYERS, default=DEFAULTS.target_layer, help="the last layer to write")
+    loading.add_argument("--compression", default=DEFAULTS.compression, help="Parquet codec of the export")
 
     reading = argparse.ArgumentParser(add_help=False)
     reading.add_argument("--data", required=True, help="a store, or a folder of <table>.parquet")
@@ -146,7 +170,6 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--inbox", help="folder with files of deliveries; without one, only finish earlier loads")
     load.add_argument("--message-files", help="folder of one-message JSON files to load as well")
     load.add_argument("--export", action=argparse.BooleanOptionalAction, default=DEFAULTS.export)
-    load.add_argument("--compression", default=DEFAULTS.compression, help="Parquet codec of the export")
     load.set_defaults(run=_load)
 
     stream = commands.add_parser("stream", parents=[loading], help="keep loading files as they reach the inbox")
@@ -154,11 +177,18 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval-seconds", type=float, default=TRIGGER_INTERVAL.total_seconds())
     stream.add_argument("--max-files", type=int, help="most files per micro-batch")
     stream.add_argument("--once", action="store_true", help="load what is there, then stop")
+    stream.add_argument("--export-to", help="folder of a Parquet export to keep in step with the store")
     stream.set_defaults(run=_stream)
 
     repair = commands.add_parser("repair", parents=[writing], help="hold gold against all of silver and mend it")
+    repair.add_argument("--recount", action="store_true", help="count sessions anew; silver must hold all history")
     repair.set_defaults(run=_repair)
 
+    rebuild = commands.add_parser("restore", parents=[parsing], help="fill a new store from an export, and catch up")
+    rebuild.add_argument("--export", required=True, help="folder of the exports")
+    rebuild.add_argument("--message-files", help="folder of one-message JSON files to catch up from")
+    rebuild.set_defaults(run=_restore, layer="gold")
+
     refill = commands.add_parser("backfill", parents=[parsing], help="load what is missing from bronze again")
     refill.add_argument("--start", type=date.fromisoformat, help="first arrival day; without one, the earliest")
     refill.add_argument("--end", type=date.fromisoformat, help="last arrival day; without one, the latest")

@@ -1,6 +1,10 @@
 """Dates and times in UTC, whatever the time zone of the session."""
 
+from collections.abc import Collection
 from datetime import UTC, date, datetime, timedelta
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,8 +13,13 @@ from shoptrail.settings import MICROS_PER_UNIT
 
 _END_OF_YEAR_9999_MICROS = 253_402_300_799_999_999
 
-# Groups: date, hour and minute, seconds with their fraction, offset.
-_ISO_8601 = r"^(\d{4}-\d\d-\d\d)(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+# Calendar dates and times, with or without their separators. Groups: year, month, day, hour, minute, second, the
+# fraction of the second, offset.
+_ISO_8601 = (
+    r"^(?=\d{8}|\d{4}-\d\d-)(\d{4})-?(\d\d)-?(\d\d)"
+    r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+)
+_MAX_TIME_RANGES = 32
 
 
 def micros(span: timedelta) -> int:
@@ -55,6 +64,23 @@ def within_days(time: str, last_day: date, days: int) -> Column:
     return (F.col(time) >= end - timedelta(days=days)) & (F.col(time) < end)
 
 
+def in_range(day: Column, start: date | None, end: date | None) -> Column:
+    """Whether a date lies from ``start`` to ``end``, where ``None`` is no bound."""
+    return (day >= start if start else F.lit(True)) & (day <= end if end else F.lit(True))
+
+
+def on_dates(time: str, dates: Collection[date]) -> Column:
+    """Whether a timestamp lies on one of some UTC dates, with a few ranges around them that a scan can use."""
+    if not (days := sorted(dates)):
+        return F.lit(False)
+    gaps = sorted(((after - before).days, number) for number, (before, after) in enumerate(pairwise(days), start=1))
+    cuts = sorted(number for length, number in gaps[1 - _MAX_TIME_RANGES :] if length > 1)
+    firsts = (datetime.combine(days[number], datetime.min.time(), UTC) for number in [0, *cuts])
+    lasts = (datetime.combine(days[number - 1], datetime.max.time(), UTC) for number in [*cuts, len(days)])
+    ranges = map(F.col(time).between, firsts, lasts)
+    return reduce(or_, ranges) & utc_date(time).isin(days)
+
+
 def monday_of(day: Column) -> Column:
     """The Monday on or before a date."""
     return F.date_sub(day, F.weekday(day))
@@ -71,12 +97,9 @@ def from_iso_8601(text: Column) -> Column:
 
     A plain cast would use the session's zone, and would take junk such as ``'2024'`` or ``'10:30'``.
     """
-
-    def part(group: int, default: str) -> Column:
-        return F.coalesce(F.nullif(F.regexp_extract(text, _ISO_8601, group), F.lit("")), F.lit(default))
-
-    complete = F.concat(F.substring(text, 1, 10), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
-    return F.when(text.rlike(_ISO_8601), complete.try_cast("timestamp"))
+    spelled_out = F.regexp_replace(text, _ISO_8601, "$1-$2-$3T$4:$5:$6.$7 $8")
+    filled = F.regexp_replace(F.regexp_replace(spelled_out, r"(?<=[T:.])(?!\d)", "00"), r" \z", "Z")
+    return F.when(text.rlike(_ISO_8601), F.replace(filled, F.lit(" ")).try_cast("timestamp"))
 
 
 def folder_date(path: Column | str) -> Column:

@@ -1,16 +1,14 @@
 """The product and user dimensions, and their versioned histories.
 
 A merge keeps every stored row, updates the current rows of the ids that were seen, and gives an id without a
-current row a new one. How far a current row is updated depends on where it came from, which its key tells:
-
-* A row inserted here describes events that are all still stored. It is restated from them, so a late event
-  can move its first appearance or lower its session count.
-* A row inherited from elsewhere also covers history that is gone. It is only moved forward.
+current row a new one. A stored row may cover history that is gone, so it is only ever moved forward. A caller that
+knows the whole history can have it *restated* instead; then a late event can move a first appearance, or lower a
+session count.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.keys import surrogate_key
@@ -35,17 +33,16 @@ def product_sightings(events: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def merge_products(stored: DataFrame, sightings: DataFrame) -> DataFrame:
+def merge_products(stored: DataFrame, sightings: DataFrame, *, restate: bool = False) -> DataFrame:
     """The product dimension after ``product_sightings``. A known product keeps its stored attributes."""
-    is_new, is_own = F.col("is_new"), F.col("is_own")
+    is_new = F.col("is_new")
     earliest = F.least("first_seen_at", "seen.first_seen_at")
     changes = {
         **{name: F.when(is_new, F.col("seen")[name]).otherwise(F.col(name)) for name in PRODUCT_ATTRIBUTES},
-        "first_seen_at": F.when(is_own, earliest).otherwise(F.col("first_seen_at")),
+        "first_seen_at": F.when(is_new | restate, earliest).otherwise(F.col("first_seen_at")),
         "last_seen_at": F.greatest("last_seen_at", "seen.last_seen_at"),
     }
-    current = _pair_with_current(stored, sightings, "item_id", "item_sk").withColumns(changes)
-    return current.select(DIM_ITEMS.names).unionByName(_closed(stored))
+    return _with_seen(stored, sightings, "item_id", "item_sk").withColumns(changes).select(DIM_ITEMS.names)
 
 
 def platform_measures() -> dict[str, Measure]:
@@ -58,34 +55,34 @@ def user_sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     return sessions(events, gap, **platform_measures())
 
 
-def merge_users(stored: DataFrame, visits: DataFrame) -> DataFrame:
-    """The user dimension after ``visits``, which are all ``user_sessions`` of the users to update.
+def merge_users(stored: DataFrame, visits: DataFrame, *, restate: bool = False) -> DataFrame:
+    """The user dimension after ``visits``, which are ``user_sessions`` up to each user's last.
 
-    An inherited row gains the sessions that start strictly after it last saw the user.
+    A stored row gains the sessions that start strictly after it last saw the user. To ``restate`` it, the sessions
+    must be numbered over the user's whole history, though early ones that didn't change may be left out.
     """
-    is_later = F.col("last_seen_at").isNull() | (F.col("seen.started_at") > F.col("last_seen_at"))
-    paired = (
-        _pair_with_current(stored, visits.select("user_id", "started_at", "first", "last"), "user_id", "user_sk")
-        .groupBy(*DIM_USERS.names, "is_own")
-        .agg(
-            F.min("seen.first").alias("first"),
-            F.max("seen.last").alias("last"),
-            F.count("seen").cast("int").alias("sessions"),
-            F.count_if(is_later).cast("int").alias("later_sessions"),
-        )
+    # A user has at most one session per gap, so their starts are bounded by time rather than by traffic.
+    users = visits.groupBy("user_id").agg(
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.max("session_number").cast("int").alias("sessions"),
+        F.collect_list("started_at").alias("starts"),
     )
-    was_seen = F.col("sessions") > 0
-    restated = was_seen & F.col("is_own")
+    was_seen = F.col("seen").isNotNull()
+    restated = was_seen & (F.col("is_new") | restate)
+    is_earliest = restated & ~(F.col("seen.first.event_timestamp") > F.col("first_seen_at")).eqNullSafe(True)
+    later = F.filter("seen.starts", lambda start: F.col("last_seen_at").isNull() | (start > F.col("last_seen_at")))
     advanced_total = F.zeroifnull("total_sessions") + F.col("later_sessions")
     changes = {
-        "first_platform": F.when(restated, F.col("first.platform")),
-        "first_seen_at": F.when(restated, F.col("first.event_timestamp")),
-        "last_platform": F.when(was_seen, F.col("last.platform")),
-        "last_seen_at": F.when(was_seen, F.greatest("last_seen_at", "last.event_timestamp")),
-        "total_sessions": F.when(restated, F.col("sessions")).when(was_seen, advanced_total),
+        "first_platform": F.when(is_earliest, F.col("seen.first.platform")),
+        "first_seen_at": F.when(is_earliest, F.col("seen.first.event_timestamp")),
+        "last_platform": F.when(was_seen, F.col("seen.last.platform")),
+        "last_seen_at": F.when(was_seen, F.greatest("last_seen_at", "seen.last.event_timestamp")),
+        "total_sessions": F.when(restated, F.col("seen.sessions")).when(was_seen, advanced_total),
     }
-    current = paired.withColumns({name: change.otherwise(F.col(name)) for name, change in changes.items()})
-    return current.select(DIM_USERS.names).unionByName(_closed(stored))
+    merged = {name: change.otherwise(F.col(name)) for name, change in changes.items()}
+    paired = _with_seen(stored, users, "user_id", "user_sk").withColumn("later_sessions", F.size(later))
+    return paired.withColumns(merged).select(DIM_USERS.names)
 
 
 def product_versions(events: DataFrame, items: DataFrame) -> DataFrame:
@@ -112,21 +109,19 @@ def _versions(rows: DataFrame, key: str, order: tuple[str, ...], tracked: tuple[
     )
 
 
-def _closed(stored: DataFrame) -> DataFrame:
-    return stored.where(~F.col("is_current").eqNullSafe(True))
-
-
-def _pair_with_current(stored: DataFrame, seen: DataFrame, natural_key: str, key: str) -> DataFrame:
-    """Current and new rows, with ``seen`` (a struct, null for ids not seen), ``is_new`` and ``is_own``."""
+def _with_seen(stored: DataFrame, seen: DataFrame, natural_key: str, key: str) -> DataFrame:
+    """The stored rows and the new ones (``is_new``). Current rows get their id's one row of ``seen``, as a struct."""
+    offered = seen.select(natural_key, F.struct(*seen.columns).alias("seen"))
+    same_id, is_new = Window.partitionBy(natural_key), F.col("seen").isNotNull()
+    is_current = F.col("is_current").eqNullSafe(True)
     # Counting an id's closed rows into its key keeps the key unique when a closed id comes back.
-    closed_rows = _closed(stored).groupBy(natural_key).agg(F.count("*").alias("closed_rows"))
-    own_key = surrogate_key(natural_key, F.zeroifnull("closed_rows"))
-    final_key = F.coalesce(key, own_key)
-    return (
-        stored.where("is_current")
-        .join(seen.select(natural_key, F.struct(*seen.columns).alias("seen")), natural_key, "full")
-        .join(closed_rows, natural_key, "left")
-        .withColumns(
-            {key: final_key, "is_new": F.col(key).isNull(), "is_own": final_key == own_key, "is_current": F.lit(True)}
-        )
-    )
+    new_key = surrogate_key(natural_key, F.count_if(~is_new).over(same_id))
+    columns = {
+        key: F.when(is_new, new_key).otherwise(F.col(key)),
+        "is_new": is_new,
+        "is_current": is_new | F.col("is_current"),
+        "has_current": F.bool_or(is_current).over(same_id),
+        "seen": F.when(is_new | is_current, F.first("seen", ignorenulls=True).over(same_id)),
+    }
+    both = stored.unionByName(offered, allowMissingColumns=True)
+    return both.withColumns(columns).where("NOT (is_new AND has_current)")

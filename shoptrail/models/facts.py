@@ -9,6 +9,7 @@ from shoptrail.functions.keys import session_id
 from shoptrail.functions.measures import discount_flag, stock_flag
 from shoptrail.functions.times import utc_date, utc_hour
 from shoptrail.operators.incremental import without_orphans
+from shoptrail.operators.ordered import with_row_number
 from shoptrail.operators.sessions import with_session_number
 from shoptrail.schemas import FACT_EVENT_ITEMS, TEXT
 from shoptrail.settings import SESSION_GAP
@@ -26,7 +27,30 @@ def event_facts_without_session(events: DataFrame, processed_at: datetime) -> Da
 
 def item_facts(items: DataFrame, facts: DataFrame) -> DataFrame:
     """One fact per silver item whose event is among ``facts``. The others are held back until it is."""
-    return _as_item_facts(without_orphans(items, facts, "event_id"))
+    return as_item_facts(without_orphans(items, facts, "event_id"))
+
+
+def compare_facts(stored: DataFrame, due: DataFrame) -> DataFrame:
+    """Hold ``stored`` facts, each with a ``row_key``, against those that are ``due``, whose first column is their id.
+
+    Per stored or missing fact: ``fact_id``, ``row_key``, the ``action`` that sets it right, the ``changed_columns``
+    of an update, and the right ``fact``. Of several rows with one id, that with the smallest key counts. The audit
+    time isn't compared, and a fact that is kept keeps its own.
+    """
+    key, fact = due.columns[0], F.struct(*due.columns)
+    numbered = with_row_number(stored.select(key, "row_key", fact.alias("old")), [key], ["row_key"], "copy")
+    paired = numbered.where("copy = 1").join(due.select(key, fact.alias("new")), key, "full")
+    old, new = F.col("old"), F.col("new")
+    differing = (F.when(~old[name].eqNullSafe(new[name]), name) for name in due.columns if name != "processed_at")
+    changed = F.when(old.isNotNull() & new.isNotNull(), F.nullif(F.concat_ws(",", *differing), F.lit("")))
+    action = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").when(F.isnull("changed_columns"), "kept")
+    return (
+        paired.unionByName(numbered.where("copy > 1"), allowMissingColumns=True)
+        .withColumn("changed_columns", changed)
+        .withColumn("action", action.otherwise("updated"))
+        .withColumn("fact", F.when(F.col("action") == "kept", old).otherwise(new))
+        .select(F.col(key).alias("fact_id"), "row_key", "action", "changed_columns", "fact")
+    )
 
 
 def listed_items(facts: DataFrame, facts_of_items: DataFrame) -> DataFrame:
@@ -46,9 +70,9 @@ def listed_items(facts: DataFrame, facts_of_items: DataFrame) -> DataFrame:
     )
 
 
-def listed_items_from_silver(events: DataFrame, items: DataFrame, processed_at: datetime) -> DataFrame:
+def listed_items_from_silver(events: DataFrame, items: DataFrame, processed_at: datetime, gap: timedelta) -> DataFrame:
     """``listed_items`` where no facts are stored yet."""
-    return listed_items(event_facts(events, processed_at), _as_item_facts(items))
+    return listed_items(event_facts(events, processed_at, gap), as_item_facts(items))
 
 
 def _as_facts(events: DataFrame, session: Column, processed_at: datetime) -> DataFrame:
@@ -66,7 +90,8 @@ def _as_facts(events: DataFrame, session: Column, processed_at: datetime) -> Dat
     )
 
 
-def _as_item_facts(items: DataFrame) -> DataFrame:
+def as_item_facts(items: DataFrame) -> DataFrame:
+    """One fact per silver item, for items whose events are known to have theirs."""
     derived = {
         "event_item_id": F.col("item_record_id"),
         "position_in_list": F.col("item_list_index"),

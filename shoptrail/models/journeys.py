@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import is_event
@@ -14,6 +14,8 @@ from shoptrail.schemas import EVENT_ORDER, LIST_VIEW, PRODUCT_VIEW
 from shoptrail.settings import SESSION_GAP
 
 CLICK_WINDOW = timedelta(minutes=30)
+_PRODUCTS_PER_BLOCK = 100
+_BLOCK = ["next_event_id", "block"]
 
 
 def products_on(events: DataFrame, items: DataFrame, event_name: str) -> DataFrame:
@@ -51,15 +53,22 @@ def with_entries(steps: DataFrame) -> DataFrame:
 def product_moves(events: DataFrame, items: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Count the ``moves`` from ``item_id`` to a different ``next_item_id``.
 
-    A move leads from a product view to the next one of the same session, whatever other events lie between.
+    A move leads from a product view to the next one of the same session, whatever other events lie between. A large
+    view is cut into blocks, which separate tasks pair with the view before.
     """
     views = with_session_number(events, gap).where(is_event(PRODUCT_VIEW))
     steps = with_next(views, SESSION_KEY, EVENT_ORDER, ["event_id"])
     viewed = products_on(events, items, PRODUCT_VIEW)
+    blocks = F.ceil(F.count("*").over(Window.partitionBy("event_id")) / _PRODUCTS_PER_BLOCK)
+    targets = viewed.select("event_id", F.pmod(F.xxhash64("item_id"), blocks), "item_id").toDF(*_BLOCK, "next_item_id")
+    # Few rows can make many pairs, so the number of tasks is fixed rather than fitted to the rows.
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         steps.select("event_id", F.col("next.event_id").alias("next_event_id"))
+        .join(targets.select(_BLOCK).distinct(), "next_event_id")
         .join(viewed, "event_id")
-        .join(viewed.toDF("next_event_id", "next_item_id"), "next_event_id")
+        .repartition(tasks, *_BLOCK)
+        .join(targets.repartition(tasks, *_BLOCK), _BLOCK)
         .where(F.col("item_id") != F.col("next_item_id"))
         .groupBy("item_id", "next_item_id")
         .agg(F.count("*").alias("moves"))

@@ -18,7 +18,7 @@ from shoptrail.functions import items_text, json_text
 from shoptrail.functions.binding import let, with_computed
 from shoptrail.functions.numbers import digits
 from shoptrail.functions.times import from_iso_8601
-from shoptrail.schemas import PARAM_SLOTS, SENT_ITEM, record, texts
+from shoptrail.schemas import PARAM_SLOTS, SENT_ITEM, TEXT, record, texts
 
 REQUIRED_TEXTS = ("user_id", "event_name", "platform")
 
@@ -45,6 +45,18 @@ def decode_files(files: DataFrame, *, with_items: bool = True) -> DataFrame:
     return decoded.withColumn("reasons", _file_reasons())
 
 
+def as_files(landed: DataFrame) -> DataFrame:
+    """Landed deliveries as the one-message files they would be: a body is nested if it is JSON, and text if not."""
+    name = F.concat_ws("_", F.unix_micros("received_at"), "message_id", "receipt_handle", "load_id")
+    path = F.concat(F.translate(F.col("ingest_date").cast(TEXT), "-", "/"), F.lit("/"), name, F.lit(".json"))
+    is_nested = F.col("body").isNotNull() & ~F.col("parse_error")
+    text_body = F.when(~is_nested, F.col("body")).alias("body")
+    envelope = F.struct("message_id", "receipt_handle", "attributes", "message_attributes", "parse_error", text_body)
+    header = F.to_json(envelope, {"ignoreNullFields": "true"})
+    nested = F.concat(F.lit('{"body":'), "body", F.lit(","), F.substr(header, F.lit(2)))
+    return landed.select(path.alias("file_path"), F.when(is_nested, nested).otherwise(header).alias("file_content"))
+
+
 def identify_files(files: DataFrame) -> DataFrame:
     """Add only ``is_readable``, ``message_id`` and ``receipt_handle`` to landed files."""
     return _with_document(files, _file_header())

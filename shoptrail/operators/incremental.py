@@ -1,10 +1,13 @@
 """Filtering a large table by the keys of another, without shuffling it where that can be avoided.
 
-Keys are broadcast only after they were measured to fit ``MAX_BROADCAST_BYTES``. Beyond that, both sides are
-shuffled, and the result is the same.
+A few keys become a filter of the scan, which then skips every row group whose Bloom filter has none of them. More
+are broadcast, but only after they were measured to fit ``MAX_BROADCAST_BYTES``. Beyond that, both sides are
+shuffled. The result is always the same.
 """
 
+import re
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,22 +16,54 @@ from shoptrail.functions.measures import count_total
 from shoptrail.operators.skew import salted_join
 from shoptrail.runtime import checkpointed_with
 
+MAX_LISTED_KEYS = 5_000
 MAX_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_HASH_ENTRY = 64
 
 
-def touched_by(batch: DataFrame, history: DataFrame, keys: Sequence[str], spread_by: str | None = None) -> DataFrame:
-    """The rows of ``history`` whose keys occur in ``batch``, which is usually far smaller.
+class BatchKeys:
+    """The keys of a batch, measured once however many tables are narrowed to them."""
+
+    def __init__(self, batch: DataFrame, keys: Sequence[str]) -> None:
+        self._keys = list(keys)
+        self._values = batch.select(*keys)
+
+    def narrow(self, history: DataFrame, spread_by: str | None = None) -> DataFrame:
+        """The rows of ``history`` that have one of the keys.
+
+        Where ``history`` may have hot keys, ``spread_by`` names a column by which to salt them if it must be shuffled.
+        """
+        if self._condition:
+            return history.where(self._condition)
+        if self._small_values is not None:
+            return history.join(F.broadcast(self._small_values), self._keys, "left_semi")
+        if spread_by:
+            return salted_join(history, self._values.distinct(), self._keys, "left_semi", spread_by=spread_by)
+        return history.join(self._values.distinct(), self._keys, "left_semi")
+
+    @cached_property
+    def _condition(self) -> str | None:
+        """SQL that lists the keys, if they are few and one column of text."""
+        if [data_type for _, data_type in self._values.dtypes] != ["string"]:
+            return None
+        found = self._values.take(MAX_LISTED_KEYS + 1)
+        if len(found) > MAX_LISTED_KEYS:
+            return None
+        literals = sorted({_literal(value) for (value,) in found if value is not None})
+        return f"`{self._keys[0]}` IN ({', '.join(literals)})" if literals else "false"
+
+    @cached_property
+    def _small_values(self) -> DataFrame | None:
+        # Dropping repeats costs a shuffle, so it is tried only if the keys don't fit as they are.
+        for values in (self._values, self._values.distinct()):
+            if values.agg(_broadcast_bytes(self._keys)).first()[0] <= MAX_BROADCAST_BYTES:
+                return values
+        return None
 
-    Where ``history`` may have hot keys, ``spread_by`` names a column by which to salt them if it must be shuffled.
-    """
-    # Dropping repeats costs a shuffle, so it is tried only if the keys don't fit as they are.
-    for wanted in (batch.select(*keys), batch.select(*keys).distinct()):
-        if wanted.agg(_broadcast_bytes(keys)).first()[0] <= MAX_BROADCAST_BYTES:
-            return history.join(F.broadcast(wanted), list(keys), "left_semi")
-    if spread_by:
-        return salted_join(history, wanted, keys, "left_semi", spread_by=spread_by)
-    return history.join(wanted, list(keys), "left_semi")
+
+def touched_by(batch: DataFrame, history: DataFrame, keys: Sequence[str], spread_by: str | None = None) -> DataFrame:
+    """The rows of ``history`` whose keys occur in ``batch``, which is usually far smaller."""
+    return BatchKeys(batch, keys).narrow(history, spread_by)
 
 
 def absent_from(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -54,3 +89,8 @@ def without_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFr
 
 def _broadcast_bytes(keys: Sequence[str]) -> Column:
     return count_total(F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_HASH_ENTRY)
+
+
+def _literal(text: str) -> str:
+    """A text as SQL. Unless it is plain, it is written in hex, which no setting can make Spark read otherwise."""
+    return f"'{text}'" if re.fullmatch(r"[\w ./+=:-]*", text, re.ASCII) else f"string(X'{text.encode().hex()}')"

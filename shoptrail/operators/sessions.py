@@ -6,7 +6,7 @@ first aggregated per user and slot, and the window sees only those rows: at most
 default gap, however many events the user has.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -87,10 +87,20 @@ def sessions(events: DataFrame, gap: timedelta = SESSION_GAP, /, **measures: Mea
     return session_slots(events, gap, **measures).groupBy(SESSION_KEY).agg(*merged(measures))
 
 
-def sessions_from_slots(slots: DataFrame, gap: timedelta = SESSION_GAP, /, **measures: Measure) -> DataFrame:
-    """``sessions``, from the ``activity_slots`` of any number of separate batches of the events."""
-    whole_slots = slots.groupBy(SLOT_KEY).agg(*merged(measures))
-    return whole_slots.withColumn("session_number", session_number(gap)).groupBy(SESSION_KEY).agg(*merged(measures))
+def stitched(spans: DataFrame, keys: Sequence[str], gap: timedelta, sums: Sequence[str] = ()) -> DataFrame:
+    """Join each key's spans from ``started_at`` to ``ended_at`` that overlap or lie within ``gap``, adding up ``sums``.
+
+    Given parts of sessions, such as the ``activity_slots`` of separate batches, this gives the sessions.
+    """
+    in_order = Window.partitionBy(*keys).orderBy("started_at")
+    reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("opens", micros_between(reached, "started_at") > micros(gap))
+        .withColumn("run", F.count_if("opens").over(in_order))
+        .groupBy(*keys, "run")
+        .agg(*merged({}), *(F.sum(name).alias(name) for name in sums))
+        .drop("run")
+    )
 
 
 def with_session_number(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:

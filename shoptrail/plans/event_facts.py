@@ -1,20 +1,25 @@
 """Keeping the event fact table right as loads arrive in any order.
 
 A session id contains the session's ordinal, so a late event that opens a session, or joins two, renumbers
-all later sessions of its user. Sessions are therefore formed anew for the users that a load touches, on slot
-aggregates rather than events, and only dates on which a stored id changes are rewritten.
+all later sessions of its user. Sessions are therefore formed anew for the users that a load touches, from their
+earliest new event on, and only dates on which a stored id changes are rewritten. Events that come in order continue
+from their user's *tail*, the time of the last event and the number of sessions, and need no stored fact at all.
 """
 
+from collections.abc import Callable, Collection
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.keys import session_id
-from shoptrail.functions.times import utc_date
+from shoptrail.functions.measures import count_total
+from shoptrail.functions.times import micros, micros_between, utc_date
+from shoptrail.models.dimensions import platform_measures, user_sessions
 from shoptrail.models.facts import event_facts, event_facts_without_session
 from shoptrail.operators.incremental import absent_from, touched_by
-from shoptrail.operators.sessions import SLOT_KEY, Measure, session_slots, tally, with_slot
+from shoptrail.operators.sessions import SESSION_KEY, SLOT_KEY, Measure, merged, session_slots, tally, with_slot
 from shoptrail.runtime import checkpointed, checkpointed_with
 from shoptrail.settings import SESSION_GAP
 from shoptrail.sources.dataset import CUTOFF, read_events, split_by_arrival, working_store
@@ -22,51 +27,101 @@ from shoptrail.sources.store import Load
 from shoptrail.sources.tables import Table
 
 
-def merge_event_facts(table: Table, events: DataFrame, load: Load, gap: timedelta = SESSION_GAP) -> int:
-    """Give every event a fact under its own date and repair its user's sessions; return the facts added.
+class Merged(NamedTuple):
+    """How many facts a merge ``added``, and its users' sessions from the first that changed on."""
 
-    The outcome equals a single load of everything. Repeating a load changes nothing, and repeating one that
-    stopped halfway finishes it.
+    added: int
+    visits: DataFrame
+
+
+def merge_event_facts(
+    table: Table,
+    events: DataFrame,
+    load: Load,
+    gap: timedelta = SESSION_GAP,
+    tails: DataFrame | None = None,
+    announce: Callable[[Collection[str]], None] = lambda dates: None,
+) -> Merged:
+    """Give every event a fact under its own date and repair its user's sessions, as if all had come in one load.
+
+    Args:
+        tails: The ``last_seen_at`` and ``total_sessions`` of the users with stored facts. Give them only if none of
+            ``events`` has a fact yet. Without them whole histories are read; then repeating a load changes nothing,
+            and repeating one that stopped halfway finishes it.
+        announce: Told which dates of an existing table are about to change.
     """
+    table.recover()
     if table.is_new():
-        return table.append(event_facts(events, load.time, gap))
-
-    stored, incoming = table.read(), event_facts_without_session(events, load.time)
-    histories = touched_by(events, stored, ["user_id"], spread_by="event_id")
-    slots = checkpointed(_affected_slots(histories.unionByName(incoming), gap))
-    stale_dates, other_dates = _affected_dates(slots)
-    on_stale_date = F.col("event_date").isin(stale_dates)
-    nearby = stored.where(F.col("event_date").isin(stale_dates + other_dates))
-    missing = absent_from(touched_by(events, nearby, ["event_id"]), incoming, ["event_id"])
-    missing, counts = checkpointed_with(missing, all=F.count("*"), on_other_dates=F.count_if(~on_stale_date))
+        return Merged(table.append(event_facts(events, load.time, gap)), user_sessions(events, gap))
+
+    incoming = event_facts_without_session(events, load.time)
+    if tails is None:
+        slots = _slots(touched_by(events, table.read(), ["user_id"], spread_by="event_id").unionByName(incoming), gap)
+    else:
+        slots = _continued(_slots(_with_recent_facts(incoming, table, tails, gap), gap), tails, gap)
+    slots, found = checkpointed_with(
+        slots.withColumn("right_id", session_id()),
+        stale=_dates_where((F.col("lowest") != F.col("right_id")) | (F.col("highest") != F.col("lowest"))),
+        gaining=_dates_where(F.col("incoming") > 0),
+        added=count_total("incoming"),
+    )
+    stale_dates, gaining_dates = found["stale"].split(), found["gaining"].split()
+    if tails is None:
+        stored = touched_by(events, table.read_partitions(event_date=gaining_dates), ["event_id"])
+        incoming, found = checkpointed_with(absent_from(stored, incoming, ["event_id"]), added=F.count("*"))
 
     def with_sessions(facts: DataFrame) -> DataFrame:
         joined = with_slot(facts, gap).join(slots.select(*SLOT_KEY, "right_id"), SLOT_KEY, "left")
         return joined.withColumn("session_id", F.coalesce("right_id", "session_id"))
 
+    announce({*stale_dates, *gaining_dates})
+    on_stale_date = F.col("event_date").isin(stale_dates)
     if stale_dates:
-        table.replace_partitions(with_sessions(stored.unionByName(missing).where(on_stale_date)))
-    if counts["on_other_dates"]:
-        table.append(with_sessions(missing.where(~on_stale_date)))
-    return counts["all"]
-
-
-def _affected_slots(facts: DataFrame, gap: timedelta) -> DataFrame:
-    """The slots that hold an incoming event or a wrong stored id (``is_stale``), with their ``right_id``."""
+        stale = table.read_partitions(event_date=stale_dates)
+        table.revise_partitions(with_sessions(stale.unionByName(incoming.where(on_stale_date))))
+    if found["added"] and set(gaining_dates) - set(stale_dates):
+        table.append(with_sessions(incoming.where(~on_stale_date)))
+    return Merged(found["added"], slots.groupBy(SESSION_KEY).agg(*merged(platform_measures())))
+
+
+def _with_recent_facts(incoming: DataFrame, table: Table, tails: DataFrame, gap: timedelta) -> DataFrame:
+    """Add the stored facts of the users with a late event, from a gap before the earliest such event on."""
+    late = incoming.groupBy("user_id").agg(F.min("event_timestamp").alias("earliest")).join(tails, "user_id")
+    late = late.where(F.col("earliest") <= F.col("last_seen_at"))
+    reach = F.timestamp_micros(F.unix_micros(F.min("earliest")) - micros(gap))
+    if not (since := late.agg(utc_date(reach).cast("string")).first()[0]):
+        return incoming
+    recent = table.read_partitions(event_date=[day for day in table.partitions() if day >= since])
+    return touched_by(late, recent, ["user_id"], spread_by="event_id").unionByName(incoming)
+
+
+def _slots(facts: DataFrame, gap: timedelta) -> DataFrame:
+    """Session slots with their number of ``incoming`` events and the ``lowest`` and ``highest`` stored id."""
     stored_id = F.col("session_id")
     id_range = {"lowest": Measure(F.min, stored_id), "highest": Measure(F.max, stored_id)}
-    slots = session_slots(facts, gap, incoming=tally(stored_id.isNull()), **id_range)
-    is_stale = ((F.col("lowest") != session_id()) | (F.col("highest") != F.col("lowest"))).eqNullSafe(True)
-    return slots.where(is_stale | (F.col("incoming") > 0)).select(
-        *SLOT_KEY, "started_at", "ended_at", session_id().alias("right_id"), is_stale.alias("is_stale")
+    events = facts.withColumnRenamed("raw_message_id", "message_id")
+    return session_slots(events, gap, incoming=tally(stored_id.isNull()), **id_range, **platform_measures())
+
+
+def _continued(slots: DataFrame, tails: DataFrame, gap: timedelta) -> DataFrame:
+    """Raise the session numbers by the stored sessions that the slots neither include nor continue."""
+    in_order = Window.partitionBy("user_id").orderBy("slot")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    id_before = F.last("lowest", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = slots.withColumn("opens", F.col("lowest").isNotNull() & ~F.col("lowest").eqNullSafe(id_before))
+    counted = marked.withColumns(
+        {"included": F.count_if("opens").over(whole), "begin": F.min("started_at").over(whole)}
     )
+    continues = (micros_between("last_seen_at", "begin") <= micros(gap)).cast("int")
+    earlier = F.zeroifnull(F.col("total_sessions") - F.greatest("included", continues))
+    joined = counted.join(tails.select("user_id", "last_seen_at", "total_sessions"), "user_id", "left")
+    return joined.withColumn("session_number", F.col("session_number") + earlier).select(slots.columns)
 
 
-def _affected_dates(slots: DataFrame) -> tuple[list[str], list[str]]:
-    """The dates with a stale slot, and those that only gain events."""
-    days = slots.select("is_stale", F.explode(F.sequence(utc_date("started_at"), utc_date("ended_at"))).alias("day"))
-    found = days.groupBy(F.col("day").cast("string")).agg(F.bool_or("is_stale")).collect()
-    return [day for day, is_stale in found if is_stale], [day for day, is_stale in found if not is_stale]
+def _dates_where(condition: Column) -> Column:
+    """Aggregate: the dates that the slots which meet ``condition`` lie on, with spaces between them."""
+    days = F.sequence(utc_date("started_at"), utc_date("ended_at")).cast("array<string>")
+    return F.array_join(F.array_distinct(F.flatten(F.collect_set(F.when(condition, days)))), " ")
 
 
 def fact_events_build(spark: SparkSession, data_dir: str, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -80,7 +135,8 @@ def late_events_merge(spark: SparkSession, data_dir: str, cutoff: datetime = CUT
     """Load the events received before ``cutoff``, then the rest; return each fact's session after each load."""
     table = working_store(spark, data_dir).fact_events
     earlier, later = split_by_arrival(read_events(spark, data_dir), cutoff)
-    merge_event_facts(table, earlier, Load())
+    visits = merge_event_facts(table, earlier, Load()).visits.groupBy("user_id")
+    tails = visits.agg(F.max("ended_at").alias("last_seen_at"), F.max("session_number").alias("total_sessions"))
     previous = checkpointed(table.read().select("event_id", F.col("session_id").alias("previous_session_id")))
-    merge_event_facts(table, later, Load())
+    merge_event_facts(table, later, Load(), tails=checkpointed(tails))
     return table.read().select("event_id", "user_id", "event_date", "session_id").join(previous, "event_id", "left")

@@ -1,7 +1,7 @@
-"""Parquet copies of the tables for other tools: whole layers, snapshots, or just the dates that changed."""
+"""Parquet copies of the tables for other tools: whole layers, snapshots, or just what changed."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial, reduce
 
@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import utc_date
-from shoptrail.models.facts import event_facts, item_facts
 from shoptrail.operators.groups import listed_values
 from shoptrail.runtime import checkpointed, new_work_folder, run_together
-from shoptrail.schemas import FACT_EVENTS, SILVER_EVENTS, TABLES, TEXT, record
+from shoptrail.schemas import FACT_EVENTS, LAYER_TABLES, SILVER_EVENTS, TABLES, TEXT, record
 from shoptrail.settings import COMPRESSION
 from shoptrail.sources import folders
-from shoptrail.sources.dataset import CUTOFF, read_events, read_table, split_by_arrival
-from shoptrail.sources.store import Load
+from shoptrail.sources.dataset import CUTOFF, read_events, read_layers, split_by_arrival
+from shoptrail.sources.store import Store
 from shoptrail.sources.tables import SnapshotTable, Table, empty_table
 
 _BY_DATE = {"silver_events": record(SILVER_EVENTS, event_date=TEXT), "fact_events": FACT_EVENTS}
@@ -26,8 +25,8 @@ _BY_DATE = {"silver_events": record(SILVER_EVENTS, event_date=TEXT), "fact_event
 class LayerExport:
     """Exports under ``<root>/<time stamp>/<layer>/<table>``, the event tables with a folder per date.
 
-    Each export is a complete set of plain Parquet folders. A new one never mixes with an earlier one, which
-    stays readable while it is written.
+    Each export is a complete set of plain Parquet folders. ``write`` makes a new one, which never mixes with an
+    earlier one. ``follow`` keeps one in step with a store.
     """
 
     spark: SparkSession
@@ -44,17 +43,73 @@ class LayerExport:
         run_together(self.spark, jobs)
         return f"{self.root}/{stamp}"
 
+    def follow(self, store: Store, up_to: str = "gold") -> None:
+        """Export what the store's finished loads changed since the last call.
+
+        New events and items go to a folder per load, and only the changed dates of the event facts are written
+        again. A dimension that changed is replaced, since readers of plain Parquet can't apply updates. Every step
+        replaces its own earlier attempt, so the next call finishes one that stopped. After a repair of the store a
+        new export is begun.
+        """
+        stamp = self._following(store)
+        jobs, done = {}, []
+        for layer in ("silver", "gold")[: 1 + (up_to == "gold")]:
+            exported = set(folders.data_entries(self.spark, self._progress(stamp, layer)))
+            if loads := store.loads_at(layer) - exported:
+                jobs |= self._jobs(store, stamp, layer, loads, is_first=not exported)
+                done += [f"{layer}/{load_id}" for load_id in loads]
+        run_together(self.spark, jobs)
+        for step in done:
+            folders.create(self.spark, self._progress(stamp, step))
+
     def read(self, name: str) -> DataFrame:
         """The newest complete export of a table; empty if there is none."""
         for stamp in folders.stamps(self.spark, self.root):
             table = self._table(stamp, name)
-            if folders.is_complete(self.spark, table.path):
+            is_followed = folders.has_data(self.spark, self._progress(stamp, _layer_of(name)))
+            if is_followed or folders.is_complete(self.spark, table.path):
                 return table.read()
         return empty_table(self.spark, _BY_DATE.get(name, TABLES[name]))
 
+    def _following(self, store: Store) -> str:
+        """The export that follows the current edition of the store's facts."""
+        edition = f"edition/{store.edition or 'first'}"
+        for stamp in folders.stamps(self.spark, self.root)[:1]:
+            if folders.exists(self.spark, self._progress(stamp, edition)):
+                return stamp
+        folders.create(self.spark, self._progress(stamp := folders.new_stamp(), edition))
+        return stamp
+
+    def _jobs(self, store: Store, stamp: str, layer: str, loads: set[str], *, is_first: bool) -> dict[str, Callable]:
+        """For each table of a layer, the write that brings in what ``loads`` changed."""
+        jobs = {}
+        for name in LAYER_TABLES[layer]:
+            source, target = getattr(store, name), self._table(stamp, name)
+            if name == "fact_events":
+                dates = set(source.partitions()) - set(() if is_first else target.partitions())
+                rows = source.read_partitions(event_date=dates.union(*map(store.announced_dates, loads)))
+            elif name.startswith("dim_"):
+                rows, target = source.read().withColumn("snapshot", F.lit("latest")), _subdivided(target, "snapshot")
+            else:
+                rows, target = source.read_by_load(loads), _subdivided(target, "load_id")
+            jobs[name] = partial(target.replace_partitions, with_event_date(rows) if name == "silver_events" else rows)
+        return jobs
+
+    def _progress(self, stamp: str, step: str) -> str:
+        return f"{self.root}/_progress/{stamp}/{step}"
+
     def _table(self, stamp: str, name: str) -> Table:
-        layer = "silver" if name.startswith("silver") else "gold"
-        return export_table(self.spark, f"{self.root}/{stamp}/{layer}/{name}", name, self.compression)
+        return export_table(self.spark, f"{self.root}/{stamp}/{_layer_of(name)}/{name}", name, self.compression)
+
+
+def _layer_of(name: str) -> str:
+    return "silver" if name in LAYER_TABLES["silver"] else "gold"
+
+
+def _subdivided(table: Table, column: str) -> Table:
+    """The same folder with one more level of partitions."""
+    schema, levels = record(table.schema, **{column: TEXT}), (*table.partition_by, column)
+    return replace(table, schema=schema, partition_by=levels, rebalance=bool(table.partition_by))
 
 
 def export_table(spark: SparkSession, path: str, name: str, compression: str = COMPRESSION) -> Table:
@@ -75,11 +130,7 @@ def refresh_dates(export: Table, events: DataFrame) -> list[str]:
 
 def export_layers(spark: SparkSession, data_dir: str, compression: str = COMPRESSION) -> DataFrame:
     """Export all six tables twice, and count the rows and keys that a reader sees per table and date."""
-    tables = {
-        name: read_table(spark, data_dir, name) for name in ("silver_events", "silver_items", "dim_items", "dim_users")
-    }
-    tables["fact_events"] = checkpointed(event_facts(tables["silver_events"], Load().time))
-    tables["fact_event_items"] = item_facts(tables["silver_items"], tables["fact_events"])
+    tables = read_layers(spark, data_dir)
     export = LayerExport(spark, new_work_folder(spark, "export"), compression)
     export.write(tables)
     export.write(tables)

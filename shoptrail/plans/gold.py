@@ -1,5 +1,6 @@
-"""The gold load: event facts first, then the item facts and both dimensions."""
+"""The gold load: event facts first, then the item facts, the products and the users."""
 
+from collections.abc import Collection
 from contextlib import suppress
 from datetime import datetime, timedelta
 
@@ -8,46 +9,64 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import count_total
 from shoptrail.models import dimensions
-from shoptrail.models.facts import event_facts, item_facts
+from shoptrail.models.facts import as_item_facts, event_facts, item_facts
 from shoptrail.operators.groups import row_counts
-from shoptrail.operators.incremental import absent_from, touched_by
+from shoptrail.operators.incremental import BatchKeys, absent_from
 from shoptrail.plans.drills import PlannedStop, stop_after
 from shoptrail.plans.event_facts import merge_event_facts
-from shoptrail.runtime import checkpointed, run_together
+from shoptrail.runtime import checkpointed, checkpointed_with
 from shoptrail.schemas import LAYER_TABLES
-from shoptrail.settings import SESSION_GAP
-from shoptrail.sources.dataset import CUTOFF, read_events, read_silver, split_by_arrival, working_store
+from shoptrail.sources.dataset import CUTOFF, read_events, read_silver, session_gap, split_by_arrival, working_store
 from shoptrail.sources.store import Load, Store
-from shoptrail.sources.tables import LoadTable, SnapshotTable
+from shoptrail.sources.tables import KeyedTable, LoadTable
 
 
 def load_gold(
-    store: Store, events: DataFrame, items: DataFrame, load: Load, gap: timedelta = SESSION_GAP
+    store: Store,
+    events: DataFrame,
+    items: DataFrame,
+    load: Load,
+    gap: timedelta | None = None,
+    *,
+    are_new: bool = False,
 ) -> dict[str, int]:
     """Bring silver events and their items into the star schema, and return the rows added per table.
 
-    Every table works from all of ``events``, not only from those that were new to the table before it.
-    That is what lets a rerun finish a load that stopped between two tables.
+    Every table works from all of ``events``, not only from those that were new to the table before it. That is what
+    lets a rerun finish a load that stopped between two tables.
+
+    Args:
+        gap: The session gap; by default the store's.
+        are_new: Promises that no load has tried these events before, that none stopped halfway, and that ``items``
+            are just theirs. The load then needs only the dimension rows of its own users and products, and stored
+            facts only where an event is late.
     """
-    is_first_load = store.fact_events.is_new()
-    added = {"fact_events": merge_event_facts(store.fact_events, events, load, gap)}
-    load.on_written("fact_events")
-
-    def whole_histories() -> DataFrame:
-        if is_first_load:
-            return events
-        facts = store.fact_events.read().withColumnRenamed("raw_message_id", "message_id")
-        return touched_by(events, facts, ["user_id"], spread_by="event_id")
-
-    # Each of the events has its fact by now, so they can stand for the fact table without a scan of it.
-    dependents = {
-        "fact_event_items": lambda: append_item_facts(store.fact_event_items, items, events, load),
-        "dim_items": lambda: upsert_products(store.dim_items, events, items),
-        "dim_users": lambda: upsert_users(store.dim_users, whole_histories(), gap),
-    }
-    added |= run_together(store.spark, dependents)
-    for name in dependents:
-        load.on_written(name)
+    gap, restate, added = store.adopt_gap(gap), store.has_whole_history, {}
+    if not restate:
+        store.note_partial_history()
+
+    def written(table_name: str, rows: int) -> None:
+        added[table_name] = rows
+        load.on_written(table_name)
+
+    def announce(dates: Collection[str]) -> None:
+        store.announce_dates(load.id, dates)
+
+    users, known_users = _rows_for(store.dim_users, events)
+    tails = users if are_new and store.has_sound_tails else None
+    merged = merge_event_facts(store.fact_events, events, load, gap, tails, announce)
+    written("fact_events", merged.added)
+    if are_new:
+        written("fact_event_items", store.fact_event_items.append(load.id, as_item_facts(items)))
+    else:
+        # Each of the events has its fact by now, so they can stand for the fact table without a scan of it.
+        written("fact_event_items", append_item_facts(store.fact_event_items, items, events, load))
+
+    products, known_products = _rows_for(store.dim_items, items)
+    products = dimensions.merge_products(products, dimensions.product_sightings(events, items), restate=restate)
+    written("dim_items", store.dim_items.update(products) - known_products)
+    users = dimensions.merge_users(users, merged.visits, restate=restate)
+    written("dim_users", store.dim_users.update(users) - known_users)
     return added
 
 
@@ -56,16 +75,12 @@ def append_item_facts(table: LoadTable, items: DataFrame, facts: DataFrame, load
     return table.append(load.id, absent_from(table.read(load.scope), item_facts(items, facts), ["event_item_id"]))
 
 
-def upsert_products(table: SnapshotTable, events: DataFrame, items: DataFrame) -> int:
-    """Merge the products on these events into the dimension, and return how many were inserted."""
-    stored = table.read()
-    return table.write(dimensions.merge_products(stored, dimensions.product_sightings(events, items))) - stored.count()
-
-
-def upsert_users(table: SnapshotTable, histories: DataFrame, gap: timedelta = SESSION_GAP) -> int:
-    """Merge users into the dimension, given all their stored events, and return how many were inserted."""
-    stored = table.read()
-    return table.write(dimensions.merge_users(stored, dimensions.user_sessions(histories, gap))) - stored.count()
+def _rows_for(dimension: KeyedTable, batch: DataFrame) -> tuple[DataFrame, int]:
+    """The rows of a dimension whose ids occur in ``batch``, and their number."""
+    if dimension.is_new():
+        return dimension.read(), 0
+    rows, found = checkpointed_with(dimension.read(narrow=BatchKeys(batch, [dimension.key]).narrow), size=F.count("*"))
+    return rows, found["size"]
 
 
 def fact_event_items_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,14 +94,15 @@ def fact_event_items_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_items_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge silver's products into a working copy of the product dimension, and return all of it."""
     table = working_store(spark, data_dir, "dim_items").dim_items
-    upsert_products(table, *read_silver(spark, data_dir))
+    table.write(dimensions.merge_products(table.read(), dimensions.product_sightings(*read_silver(spark, data_dir))))
     return _with_stored_key(table, "item_sk")
 
 
 def dim_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge silver's users into a working copy of the user dimension, and return all of it."""
     table = working_store(spark, data_dir, "dim_users").dim_users
-    upsert_users(table, read_events(spark, data_dir))
+    visits = dimensions.user_sessions(read_events(spark, data_dir), session_gap(spark, data_dir))
+    table.write(dimensions.merge_users(table.read(), visits))
     return _with_stored_key(table, "user_sk")
 
 
@@ -126,7 +142,8 @@ def gold_load_recovery(spark: SparkSession, data_dir: str, cutoff: datetime = CU
     store = working_store(spark, data_dir)
     load_gold(store, earlier, items, Load())
     with suppress(PlannedStop):
-        load_gold(store, later, items, Load(on_written=stop_after("fact_events")))
+        own_items = items.join(later, "event_id", "left_semi")
+        load_gold(store, later, own_items, Load(on_written=stop_after("fact_events")), are_new=True)
     load_gold(store, later, items, Load())
 
     from_facts = (
@@ -143,7 +160,7 @@ def gold_load_recovery(spark: SparkSession, data_dir: str, cutoff: datetime = CU
     return from_dimension.join(from_facts, "user_id", "left")
 
 
-def _with_stored_key(table: SnapshotTable, key: str) -> DataFrame:
+def _with_stored_key(table: KeyedTable, key: str) -> DataFrame:
     """The dimension with ``stored_sk``, which repeats the key of inherited rows and is null for new ones."""
     inherited_keys = table.inherited.select(key, F.col(key).alias("stored_sk"))
     return table.read().join(inherited_keys, key, "left").select(key, "stored_sk", *table.schema.names[1:])

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.measures import count_total
 from shoptrail.functions.times import utc_hour_start
 from shoptrail.models import messages
+from shoptrail.operators.groups import row_counts
 from shoptrail.operators.incremental import absent_from
 from shoptrail.runtime import new_work_folder
 from shoptrail.sources.dataset import read_deliveries, read_events
@@ -18,6 +20,13 @@ from shoptrail.sources.tables import SnapshotTable
 logger = logging.getLogger(__name__)
 
 
+class Growth(NamedTuple):
+    """The rows that a load added to a table, and those it has in total now."""
+
+    added: int
+    total: int
+
+
 def record_load(store: Store, load: Load, added: Mapping[str, int], *, after_failure: bool = False) -> None:
     """Add a finished load's rows per table to the store's log.
 
@@ -53,11 +62,15 @@ def logged_totals(store: Store) -> dict[str, int]:
     return dict(store.load_log.read().groupBy("table_name").agg(F.sum("rows_added")).collect())
 
 
-def report_totals(store: Store, added: Mapping[str, int]) -> None:
-    """Log the rows added to each table and its new size. The tables are counted only if that is logged."""
-    if logger.isEnabledFor(logging.INFO):
-        for name, count in added.items():
-            logger.info("%s: %d rows added, %d in total", name, count, store.read(name).count())
+def report_totals(store: Store, added: Mapping[str, int]) -> dict[str, Growth]:
+    """Log and return the growth of each table. Parquet is counted from its footers, and bronze from the log."""
+    totals = logged_totals(store) if "bronze" in added else {}
+    if tables := {name: store.read(name) for name in added if name != "bronze"}:
+        totals |= dict(row_counts(tables).collect())
+    report = {name: Growth(count, totals[name]) for name, count in added.items()}
+    for name, growth in report.items():
+        logger.info("%s: %d rows added, %d in total", name, *growth)
+    return report
 
 
 def hourly_batches(deliveries: DataFrame, loaded: DataFrame) -> DataFrame:

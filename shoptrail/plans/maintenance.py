@@ -1,31 +1,34 @@
-"""Jobs that go back over data that was loaded before: repairing gold, and backfilling from bronze."""
+"""Jobs that go back over data that was loaded before: backfilling, repairing gold, and restoring a lost store."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.models.silver import delivery_records, last_load_date
+from shoptrail.functions.times import utc_date
+from shoptrail.models import dimensions
+from shoptrail.models.facts import compare_facts, event_facts, item_facts
+from shoptrail.models.messages import identify_files
+from shoptrail.models.silver import delivery_records, file_records, last_load_date
 from shoptrail.operators.incremental import touched_by
+from shoptrail.operators.skew import salted_join
 from shoptrail.plans.bronze import land
+from shoptrail.plans.exports import LayerExport
 from shoptrail.plans.gold import load_gold
-from shoptrail.plans.load_log import record_load
+from shoptrail.plans.load_log import Growth, record_load, report_totals
 from shoptrail.plans.silver import events_of_messages, load_silver
-from shoptrail.runtime import staged
+from shoptrail.runtime import new_work_folder, staged, staged_with
+from shoptrail.schemas import LAYER_TABLES, LONG, TEXT
 from shoptrail.settings import DEFAULTS, Settings
-from shoptrail.sources.dataset import read_deliveries, working_store
+from shoptrail.sources.dataset import read_deliveries, read_layers, read_stored_facts, working_store
 from shoptrail.sources.store import Load, Store, is_store
 
-
-def repair_gold(store: Store, settings: Settings = DEFAULTS) -> dict[str, int]:
-    """Hold gold against all of silver: restore missing rows, and form all sessions with the given gap.
-
-    Use it after changing the session gap, or after a crash in the instant in which Spark swaps the folder of
-    a rewritten date, the one step that a rerun of the load can't make good.
-    """
-    load = _begin(store)
-    added = load_gold(store, store.silver_events.read(), store.silver_items.read(), load, settings.session_gap)
-    return _finish(store, load, added)
+_ALL_TABLES = (*LAYER_TABLES["silver"], *LAYER_TABLES["gold"])
+_RESTORED = "restored"
 
 
 def backfill(
@@ -36,38 +39,157 @@ def backfill(
     Ordinary loads read each delivery once. Use this after they rejected sound ones, for example under a wrong
     epoch unit. Stored events stay as they are, and so does the quarantine's record of the rejection.
     """
-    load = _begin(store)
-    landed = store.bronze.read()
-    if start:
-        landed = landed.where(F.col("ingest_date") >= start)
-    if end:
-        landed = landed.where(F.col("ingest_date") <= end)
+    with _checking_load(store) as (load, added):
+        landed, files = store.bronze_between(start, end)
+        records = delivery_records(landed, settings.epoch_unit).unionByName(file_records(files, settings.epoch_unit))
+        added |= load_silver(store, records, load)
+        if settings.reaches("gold"):
+            wanted = staged(landed.select("message_id").union(identify_files(files).select("message_id")))
+            events = staged(events_of_messages(wanted, store.silver_events.read()))
+            items = touched_by(events, store.silver_items.read(), ["event_id"])
+            added |= load_gold(store, events, items, load, settings.session_gap)
+    return added
+
 
-    added = load_silver(store, delivery_records(landed, settings.epoch_unit), load)
-    if settings.reaches("gold"):
-        events = staged(events_of_messages(staged(landed.select("message_id")), store.silver_events.read()))
-        items = touched_by(events, store.silver_items.read(), ["event_id"])
-        added |= load_gold(store, events, items, load, settings.session_gap)
-    return _finish(store, load, added)
+def repair_gold(
+    store: Store,
+    gap: timedelta | None = None,
+    *,
+    recount: bool = False,
+    found: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
+    """Make the facts equal what all of silver gives, merge silver into the dimensions, and return the stored log.
 
+    If any fact is missing, doubled or wrong, both fact tables are written as a new edition, to which the store switches
+    in one last step. So a repair that stops leaves the facts as they were, and a second repair changes nothing.
 
-def _begin(store: Store) -> Load:
-    """Start a load that checks against all stored rows.
+    Args:
+        gap: The session gap from now on; by default the store's.
+        recount: Count each user's sessions anew, even though the dimension came from elsewhere. That is right only if
+            silver holds all history. A dimension that the store built itself is always recounted.
+        found: The event facts and item facts to start from, each with a ``row_key``; by default the store's.
+    """
+    with _checking_load(store) as (load, added):
+        store.begin_repair()
+        store.fact_events.recover()
+        gap, restate = gap or store.session_gap, recount or store.has_whole_history
+        events, items = store.silver_events.read(), store.silver_items.read()
+        old_events, old_items = found or store.keyed_facts()
+        action = F.col("action")
+        tallies = {"wrong": F.count_if(action != "kept"), "inserted": F.count_if(action == "inserted")}
+        by_event, of_events = staged_with(compare_facts(old_events, event_facts(events, load.time, gap)), **tallies)
+        by_item, of_items = staged_with(compare_facts(old_items, item_facts(items, events)), **tallies)
+        added |= {"fact_events": of_events["inserted"], "fact_event_items": of_items["inserted"]}
+
+        edition = store.edition
+        if found or of_events["wrong"] or of_items["wrong"]:
+            new_events, new_items = store.facts_of(edition := load.id)
+            new_events.append(by_event.where("action != 'deleted'").select("fact.*"))
+            new_items.append(load.id, by_item.where("action != 'deleted'").select("fact.*"))
+        for name, merge, seen in (
+            ("dim_items", dimensions.merge_products, dimensions.product_sightings(events, items)),
+            ("dim_users", dimensions.merge_users, dimensions.user_sessions(events, gap)),
+        ):
+            before = store.read(name)
+            added[name] = getattr(store, name).write(merge(before, seen, restate=restate)) - before.count()
+        store.repair_log.append(load.id, _repair_log(by_event, by_item))
+        store.end_repair(edition, gap)
+    return store.repair_log.read([load.id])
+
+
+def restore(store: Store, export: LayerExport) -> None:
+    """Fill a new store with the six tables of an export, unchanged. A rerun does only what is left to do."""
+    if not store.loads_at(_RESTORED) and store.loads_at("started") - {_RESTORED}:
+        raise ValueError(f"{store.root} is in use; restore into a new store")
+    store.create_tables()
+    store.note_partial_history()
+    for stage in ("started", "entered_gold"):
+        store.mark(stage, _RESTORED)
+    for name in (name for name in _ALL_TABLES if not store.has_reached(_RESTORED, name)):
+        table, rows = getattr(store, name), export.read(name)
+        if name == "fact_events":
+            table.replace_partitions(rows)
+        elif name.startswith("dim_"):
+            table.write(rows)
+        else:
+            table.replace(_RESTORED, rows)
+        store.mark(_RESTORED, name)
+
+
+def catch_up(store: Store, settings: Settings = DEFAULTS) -> dict[str, Growth]:
+    """Load into silver whatever bronze has beyond it, and into gold whatever silver has; report each table's growth."""
+    to_silver = backfill(store, settings=replace(settings, target_layer="silver"))
+    with _checking_load(store) as (load, added):
+        added |= load_gold(store, store.silver_events.read(), store.silver_items.read(), load, settings.session_gap)
+    return report_totals(store, to_silver | added)
+
+
+@contextmanager
+def _checking_load(store: Store) -> Iterator[tuple[Load, dict[str, int]]]:
+    """A load that checks against all stored rows, and the counts to log for it.
 
     It may write rows on behalf of a load that stopped halfway. It is therefore left for the next ordinary load
     to mark as done, which then sees those rows instead of writing them again.
     """
     if not is_store(store.spark, store.root):
         raise FileNotFoundError(f"no store at {store.root}")
-    load = Load()
-    store.mark("started", load.id)
-    return load
-
-
-def _finish(store: Store, load: Load, added: dict[str, int]) -> dict[str, int]:
+    if not store.has_whole_history:
+        store.note_partial_history()
+    load, added = Load(), {}
+    for stage in ("entered_gold", "started"):
+        store.mark(stage, load.id)
+    yield load, added
     record_load(store, load, added, after_failure=True)
     store.mark("logged", load.id)
-    return added
+
+
+def _repair_log(by_event: DataFrame, by_item: DataFrame) -> DataFrame:
+    """What happened to each stored or missing fact, and the session and date of its event afterwards."""
+
+    def entries(table_name: str, compared: DataFrame) -> DataFrame:
+        kept_event = F.when(F.col("action") != "deleted", F.col("fact.event_id"))
+        return compared.withColumns({"table_name": F.lit(table_name), "event_id": kept_event}).drop("fact")
+
+    both = entries("fact_events", by_event).union(entries("fact_event_items", by_item))
+    places = by_event.where("action != 'deleted'").select("fact.event_id", "fact.session_id", "fact.event_date")
+    return salted_join(both, places, ["event_id"], "left", spread_by="fact_id")
+
+
+def gold_repair(spark: SparkSession, data_dir: str, gap: timedelta | None = None) -> DataFrame:
+    """Repair a working copy of the stored gold from silver, and return what happened to every fact."""
+    store = working_store(spark, data_dir, *LAYER_TABLES["silver"], "dim_items", "dim_users")
+    store.create_tables()
+    return repair_gold(store, gap, found=read_stored_facts(spark, data_dir))
+
+
+def store_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild a store from an export and the landed files; count what came from each, per table and date."""
+    export = LayerExport(spark, new_work_folder(spark, "export"))
+    export.write(read_layers(spark, data_dir))
+    store = working_store(spark, data_dir, "bronze_files")
+
+    def size(name: str) -> DataFrame:
+        rows, count = store.read(name), F.count("*").alias("rows")
+        sessions = F.count_distinct("user_id", "session_id") if name == "fact_events" else F.lit(None).cast(LONG)
+        if "event_timestamp" in rows.columns:
+            counted = rows.groupBy(utc_date("event_timestamp").cast(TEXT)).agg(count, sessions)
+        else:
+            counted = rows.agg(F.lit(None).cast(TEXT), count, sessions)
+        return counted.toDF("event_date", "rows", "sessions").select(F.lit(name).alias("table_name"), "*")
+
+    def sizes(column: str) -> DataFrame:
+        return reduce(DataFrame.union, map(size, _ALL_TABLES)).withColumnRenamed("rows", column)
+
+    restore(store, export)
+    restored = staged(sizes("before").drop("sessions"))
+    catch_up(store)
+    before, after = (F.zeroifnull(F.sum(name)) for name in ("before", "after"))
+    return (
+        restored.unionByName(sizes("after"), allowMissingColumns=True)
+        .groupBy("table_name", "event_date")
+        .agg(before, after - before, after, F.max("sessions"))
+        .toDF("table_name", "event_date", "rows_restored", "rows_added", "rows_after", "sessions")
+    )
 
 
 def bronze_backfill(spark: SparkSession, data_dir: str, recent_days: int = 3) -> DataFrame:

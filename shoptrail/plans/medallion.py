@@ -1,6 +1,8 @@
 """The main job: queue deliveries through bronze and silver to the star schema."""
 
+from collections.abc import Sequence
 from dataclasses import replace
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,27 +13,28 @@ from shoptrail.operators.skew import salted_join
 from shoptrail.plans.bronze import land
 from shoptrail.plans.exports import LayerExport
 from shoptrail.plans.gold import load_gold
-from shoptrail.plans.load_log import record_load
+from shoptrail.plans.load_log import record_load, report_totals
 from shoptrail.plans.silver import load_silver
-from shoptrail.schemas import LAYER_TABLES
+from shoptrail.runtime import staged
 from shoptrail.settings import DEFAULTS, Settings
-from shoptrail.sources.dataset import read_deliveries, read_events, working_store
+from shoptrail.sources.dataset import read_deliveries, read_events, split_by_arrival, working_store
 from shoptrail.sources.store import Load, Store
 from shoptrail.sources.tables import INHERITED
 
+# The default moments at which the queue is divided among three runs.
+CATCH_UP_CUTOFFS = (datetime(2024, 3, 6, tzinfo=UTC), datetime(2024, 3, 8, tzinfo=UTC))
+
 
 def run_batch(store: Store, deliveries: DataFrame, settings: Settings = DEFAULTS) -> dict[str, int]:
-    """Take deliveries to the target layer, export the layers reached, and return the rows added per table.
+    """Take deliveries to the target layer, export what changed, and return the rows added per table.
 
     Whatever earlier runs left in a lower layer, by their target or by failing, is taken along. Loads that
     are already through are not read again.
     """
     store.create_tables(settings.target_layer)
     added = run_layers(store, deliveries, Load(), settings)
-    exported = [name for layer, names in LAYER_TABLES.items() if settings.reaches(layer) for name in names]
-    if settings.export and exported:
-        export = LayerExport(store.spark, f"{store.root}/export", settings.compression)
-        export.write({name: store.read(name) for name in exported})
+    if settings.export and settings.reaches("silver"):
+        LayerExport(store.spark, f"{store.root}/export", settings.compression).follow(store, settings.target_layer)
     return added
 
 
@@ -47,7 +50,10 @@ def run_layers(store: Store, deliveries: DataFrame, load: Load, settings: Settin
     if settings.reaches("gold"):
         scoped = replace(load, scope=load.scope or store.unfinished("gold"))
         events, items = store.silver_events.read(scoped.scope), store.silver_items.read(scoped.scope)
-        added |= load_gold(store, events, items, scoped, settings.session_gap)
+        were_tried = any(store.has_reached("entered_gold", load_id) for load_id in scoped.scope)
+        store.mark("entered_gold", *scoped.scope)
+        are_new = not were_tried and "silver_items" not in store.inherited
+        added |= load_gold(store, events, items, scoped, settings.session_gap, are_new=are_new)
         store.mark("gold", *scoped.scope)
     record_load(store, load, added, after_failure=is_repeat or bool(failed))
     store.mark("logged", load.id, *failed)
@@ -62,10 +68,8 @@ def _bronze_records(store: Store, load: Load, epoch_unit: str) -> DataFrame:
     return records
 
 
-def medallion_batch(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Load the queue into a new store; return each gold event with its item count and its user's sessions."""
-    store = working_store(spark, data_dir)
-    run_batch(store, read_deliveries(spark, data_dir), settings)
+def _described_facts(store: Store) -> DataFrame:
+    """Each gold event with its number of ``item_rows`` and its user's ``total_sessions``."""
     users = store.dim_users.read().select("user_id", "total_sessions")
     return (
         salted_join(store.fact_events.read(), users, ["user_id"], "left", spread_by="event_id")
@@ -85,6 +89,36 @@ def medallion_batch(spark: SparkSession, data_dir: str, settings: Settings = DEF
     )
 
 
+def medallion_batch(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Load the queue into a new store; return each gold event with its item count and its user's sessions."""
+    store = working_store(spark, data_dir)
+    run_batch(store, read_deliveries(spark, data_dir), settings)
+    return _described_facts(store)
+
+
+def store_catch_up(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = CATCH_UP_CUTOFFS) -> DataFrame:
+    """Load three parts of the queue to bronze, to silver and to gold; return what the store holds of each message."""
+    store = working_store(spark, data_dir)
+    first, rest = split_by_arrival(read_deliveries(spark, data_dir), cutoffs[0])
+    second, third = split_by_arrival(rest, cutoffs[1])
+
+    def run(deliveries: DataFrame, layer: str) -> None:
+        report_totals(store, run_batch(store, deliveries, Settings(target_layer=layer, export=False)))
+
+    def copies(name: str, column: str) -> DataFrame:
+        return store.read(name).groupBy("message_id").agg(F.count("*").alias(column))
+
+    run(first, "bronze")
+    run(second, "silver")
+    early = staged(store.silver_events.read().select("message_id", F.lit(2).alias("silver_run")))
+    run(third, "gold")
+    facts = _described_facts(store).withColumnRenamed("raw_message_id", "message_id")
+    loaded = facts.join(early, "message_id", "left").fillna({"silver_run": 3})
+    columns = ("silver_run", "user_id", "event_timestamp", "session_id", "item_rows", "total_sessions")
+    landed = copies("bronze", "landed").join(copies("quarantine", "quarantined"), "message_id", "left").fillna(0)
+    return landed.join(loaded.select("message_id", *columns), "message_id", "left")
+
+
 def queue_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the queue and the landed files into a working copy of silver; report the gain per event date."""
     store = working_store(spark, data_dir, "bronze_files", "silver_events", "silver_items")

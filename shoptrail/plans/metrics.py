@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import STEP_EVENTS, revenue, step_counts
-from shoptrail.functions.times import utc_date, within_days
+from shoptrail.functions.times import on_dates, utc_date, within_days
 from shoptrail.models.silver import event_dates, last_load_date, listed_rows
 from shoptrail.reports.products import product_funnels
 from shoptrail.runtime import new_work_folder
@@ -45,7 +45,7 @@ class MetricsLayer:
             metrics = _daily_list_metrics(events, items)
         else:
             new_days = event_dates(events.where(F.col("received_at") >= received_from))
-            recomputed = _daily_list_metrics(events.where(utc_date("event_timestamp").isin(new_days)), items)
+            recomputed = _daily_list_metrics(events.where(on_dates("event_timestamp", new_days)), items)
             metrics = recomputed.where(F.col("last_received_at") >= received_from)
         self.lists.upsert(metrics, ["event_date", "item_list_name"])
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.models import messages, silver
 from shoptrail.operators.incremental import absent_from, touched_by
-from shoptrail.plans.load_log import report_totals
+from shoptrail.plans.load_log import Growth, report_totals
 from shoptrail.runtime import cached, run_together, staged
 from shoptrail.schemas import SILVER_ITEMS
 from shoptrail.settings import DEFAULTS
@@ -32,6 +32,13 @@ def load_silver(store: Store, records: DataFrame, load: Load, *, with_items: boo
     return added
 
 
+def load_files(
+    store: Store, files: DataFrame, load: Load, epoch_unit: str = DEFAULTS.epoch_unit, *, with_items: bool = True
+) -> dict[str, Growth]:
+    """Load one-message files into silver, and report the rows added to each table and its new total."""
+    return report_totals(store, load_silver(store, silver.file_records(files, epoch_unit), load, with_items=with_items))
+
+
 def events_of_messages(wanted: DataFrame, events: DataFrame) -> DataFrame:
     """The silver events that were loaded from any ``message_id`` in ``wanted``."""
     return touched_by(wanted, events, ["message_id"], spread_by="event_id")
@@ -57,8 +64,7 @@ def _append_items(store: Store, copies: DataFrame, load: Load) -> int:
 def silver_events_load(spark: SparkSession, data_dir: str, epoch_unit: str = DEFAULTS.epoch_unit) -> DataFrame:
     """Load the landed files' events into a working copy of silver, and return those that were added."""
     store, load = working_store(spark, data_dir, "silver_events"), Load()
-    records = silver.file_records(read_bronze_files(spark, data_dir), epoch_unit)
-    report_totals(store, load_silver(store, records, load, with_items=False))
+    load_files(store, read_bronze_files(spark, data_dir), load, epoch_unit, with_items=False)
     return store.silver_events.read([load.id])
 
 
@@ -68,6 +74,6 @@ def silver_items_load(spark: SparkSession, data_dir: str) -> DataFrame:
     This includes the items of stored events that an earlier load left without any.
     """
     store, load = working_store(spark, data_dir, "silver_events", "silver_items"), Load()
-    report_totals(store, load_silver(store, silver.file_records(read_bronze_files(spark, data_dir)), load))
+    load_files(store, read_bronze_files(spark, data_dir), load)
     added = silver.item_rows(store.silver_events.read(), store.silver_items.read([load.id]))
     return added.select("message_id", silver.item_ordinal().alias("ordinal"), *SILVER_ITEMS.names)

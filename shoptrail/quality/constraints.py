@@ -51,14 +51,13 @@ REQUIRED = {
 def violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table and rule, with the table's size and the number of breaches, 0 included."""
     events = tables["silver_events"]
-    orphans = absent_from(events, tables["silver_items"], ["event_id"])
     own_rules = {
         "silver_events": {
             "repeated_message": _repeats(events, "message_id"),
             "event_name": F.count_if(~is_event(*FUNNEL)),
             "platform": F.count_if(~F.col("platform").isin(*PLATFORMS)),
         },
-        "silver_items": {"foreign_key": _size(orphans)},
+        "silver_items": {"foreign_key": _orphans(tables["silver_items"], events)},
         "dim_items": {"one_current_row": _ids_without_one_current_row(tables["dim_items"], "item_id")},
         "dim_users": {"one_current_row": _ids_without_one_current_row(tables["dim_users"], "user_id")},
     }
@@ -86,7 +85,7 @@ def gold_violations(tables: Mapping[str, DataFrame], gap: timedelta = SESSION_GA
         },
         "fact_event_items": {
             "missing": _size(absent_from(item_facts, due_items, ["event_item_id"])),
-            "foreign_key": _size(absent_from(facts, item_facts, ["event_id"])),
+            "foreign_key": _orphans(item_facts, facts),
         },
         "dim_items": {"missing": _size(absent_from(products, due_products, ["item_id"]))},
         "dim_users": {
@@ -97,6 +96,11 @@ def gold_violations(tables: Mapping[str, DataFrame], gap: timedelta = SESSION_GA
     return reduce(DataFrame.union, (_check(name, tables[name], rules) for name, rules in own_rules.items()))
 
 
+def _orphans(items: DataFrame, events: DataFrame) -> Column:
+    """Items are counted per event first, so that one huge event is a single row in the join."""
+    return absent_from(events, items.groupBy("event_id").count(), ["event_id"]).agg(count_total("count")).scalar()
+
+
 def _size(rows: DataFrame) -> Column:
     return rows.agg(F.count("*")).scalar()
 
@@ -127,7 +131,7 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return violations({name: read_table(spark, data_dir, name) for name in _GIVEN_TABLES})
 
 
-def gold_audit(spark: SparkSession, data_dir: str, gap: timedelta = SESSION_GAP) -> DataFrame:
+def gold_audit(spark: SparkSession, data_dir: str, gap: timedelta | None = None) -> DataFrame:
     """Whether the star schema keeps its rules and agrees with silver, or needs a repair.
 
     A store is audited as it stands. A data folder has no facts, so gold is first loaded into a working copy.
@@ -137,4 +141,4 @@ def gold_audit(spark: SparkSession, data_dir: str, gap: timedelta = SESSION_GAP)
     else:
         store = working_store(spark, data_dir, *_GIVEN_TABLES)
         load_gold(store, *read_silver(spark, data_dir), Load(), gap)
-    return gold_violations({name: store.read(name) for name in REQUIRED}, gap)
+    return gold_violations({name: store.read(name) for name in REQUIRED}, gap or store.session_gap)

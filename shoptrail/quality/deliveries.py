@@ -9,8 +9,10 @@ from shoptrail.functions.measures import count_total
 from shoptrail.functions.numbers import digits, exact_integer, read_as
 from shoptrail.models import messages
 from shoptrail.operators.groups import first_per_key
+from shoptrail.runtime import new_work_folder
 from shoptrail.schemas import ITEM_FIELDS, TEXT
 from shoptrail.sources.dataset import read_deliveries
+from shoptrail.sources.tables import Table
 
 
 def envelopes(deliveries: DataFrame) -> DataFrame:
@@ -138,9 +140,14 @@ def decode_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     return envelopes(read_deliveries(spark, data_dir))
 
 
-def normalize_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The encoding, size and state of every item payload in the queue."""
-    return payloads(read_deliveries(spark, data_dir)).drop("items")
+def normalize_items(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write every item payload of the queue in nested form, and return the encoding, size and state of each.
+
+    The nested table goes to the new folder ``output``, or else to the shared folder.
+    """
+    nested, folder = payloads(read_deliveries(spark, data_dir)), output or new_work_folder(spark, "payloads")
+    nested.write.parquet(folder)
+    return Table(spark, folder, nested.schema).read().drop("items")
 
 
 def parse_items_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Looking over bronze's one-message files before a load or a replay."""
+"""Looking over bronze before a load or a replay."""
 
 from datetime import date
 
@@ -11,12 +11,17 @@ from shoptrail.functions.binding import with_computed
 from shoptrail.functions.times import folder_date
 from shoptrail.models import messages
 from shoptrail.operators.ordered import with_row_number
+from shoptrail.plans.bronze import land
 from shoptrail.runtime import checkpointed
 from shoptrail.schemas import TEXT, record, texts
-from shoptrail.sources.dataset import read_bronze_files
+from shoptrail.sources.dataset import read_bronze_files, read_deliveries, working_store
+from shoptrail.sources.inbox import landed_between
+from shoptrail.sources.store import Load, Store, is_store
 
 REPLAY_START = date(2024, 2, 28)
 REPLAY_END = date(2024, 3, 1)
+AUDIT_START = date(2024, 3, 2)
+AUDIT_END = date(2024, 3, 5)
 
 _ANY_OBJECT = MapType(TEXT, TEXT)
 
@@ -37,15 +42,30 @@ def readability_by_day(files: DataFrame) -> DataFrame:
     )
 
 
-def landed_between(files: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
-    """The files of the arrival days from ``start`` to ``end``. Undated ones always pass: they might belong."""
-    day = F.col("folder_date")
-    dated = files.withColumn("folder_date", folder_date("file_path"))
-    if start:
-        dated = dated.where(day.isNull() | (day >= start))
-    if end:
-        dated = dated.where(day.isNull() | (day <= end))
-    return dated
+def audit_bronze(store: Store, start: date | None = None, end: date | None = None) -> DataFrame:
+    """Per ``origin`` and ``arrival_date``: a store's records, their state, and how many a range of days selects."""
+
+    def arrivals(deliveries: DataFrame, files: DataFrame, *columns: str) -> DataFrame:
+        landed = deliveries.selectExpr("'delivery' AS origin", "ingest_date AS arrival_date", *columns)
+        return landed.union(files.selectExpr("'file'", "folder_date", *columns))
+
+    deliveries, files = store.bronze_between(None, None)
+    decoded = messages.decode_deliveries(deliveries, with_items=False).withColumn("is_readable", F.isnotnull("event"))
+    state = ("is_readable", "reasons", "message_id")
+    records = arrivals(decoded, messages.decode_files(files, with_items=False), *state)
+    selected = arrivals(*store.bronze_between(start, end), "true AS is_selected")
+    return (
+        records.unionByName(selected, allowMissingColumns=True)
+        .groupBy("origin", "arrival_date")
+        .agg(
+            F.count("is_readable").alias("records"),
+            F.count_if("is_readable").alias("readable"),
+            F.count_if(~F.col("is_readable")).alias("unreadable"),
+            F.count_if(F.col("is_readable") & messages.is_valid()).alias("valid"),
+            F.count_distinct(F.when(F.col("is_readable"), F.col("message_id"))).alias("messages"),
+            F.count("is_selected").alias("selected"),
+        )
+    )
 
 
 def replay_list(files: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
@@ -99,3 +119,14 @@ def bronze_date_range(
 def payload_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema that clients really send, including keys that the load drops."""
     return key_census(read_bronze_files(spark, data_dir))
+
+
+def store_bronze_audit(
+    spark: SparkSession, data_dir: str, start: date | None = AUDIT_START, end: date | None = AUDIT_END
+) -> DataFrame:
+    """What a store's bronze holds, and in what state. A data folder's queue is first landed beside its files."""
+    if is_store(spark, data_dir):
+        return audit_bronze(Store(spark, data_dir), start, end)
+    store = working_store(spark, data_dir, "bronze_files")
+    land(store, read_deliveries(spark, data_dir), Load())
+    return audit_bronze(store, start, end)

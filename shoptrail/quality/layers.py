@@ -8,6 +8,7 @@ from shoptrail.models import messages
 from shoptrail.operators.groups import row_counts
 from shoptrail.schemas import LAYER_TABLES
 from shoptrail.sources.dataset import read_bronze_files, read_events, read_optional_table, read_silver, read_table
+from shoptrail.sources.store import is_store
 
 
 def backlog(deliveries: DataFrame, files: DataFrame, events: DataFrame) -> DataFrame:
@@ -35,9 +36,13 @@ def backlog(deliveries: DataFrame, files: DataFrame, events: DataFrame) -> DataF
     return copies.agg(summaries.alias("stages")).select(F.inline("stages"))
 
 
-def reconcile(files: DataFrame, events: DataFrame, items: DataFrame) -> DataFrame:
-    """Per message with a valid file: what bronze holds, what silver holds, and the verdict on the two."""
-    sent_items = F.when(messages.items_encoding() == "array", F.json_array_length("event.items")).otherwise(0)
+def reconcile(files: DataFrame, events: DataFrame, items: DataFrame, *, with_item_texts: bool = False) -> DataFrame:
+    """Per message with a valid file: what bronze holds, what silver holds, and the verdict on the two.
+
+    Items sent as text are loaded from deliveries but not from files, and count only ``with_item_texts``.
+    """
+    in_array = F.when(messages.items_encoding() == "array", F.json_array_length("event.items"))
+    sent_items = F.zeroifnull(messages.item_count() if with_item_texts else in_array)
     landed = (
         messages.decode_files(files)
         .where(messages.is_valid())
@@ -67,7 +72,8 @@ def pending_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze against silver, message by message."""
-    return reconcile(read_bronze_files(spark, data_dir), *read_silver(spark, data_dir))
+    files = read_bronze_files(spark, data_dir)
+    return reconcile(files, *read_silver(spark, data_dir), with_item_texts=is_store(spark, data_dir))
 
 
 def layer_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.models.facts import listed_items, listed_items_from_silver
 from shoptrail.schemas import LAYER_TABLES
-from shoptrail.sources.dataset import read_optional_table, read_silver
+from shoptrail.sources.dataset import read_optional_table, session_gap
 
 ENGAGEMENT_VIEW = "master_list_items_engagement"
 QUERYABLE_TABLES = (*LAYER_TABLES["silver"], *LAYER_TABLES["gold"])
@@ -32,19 +32,6 @@ class MissingParameter(ValueError):
     """A statement uses a ``:name`` for which no value was given."""
 
 
-def register_tables(tables: Mapping[str, DataFrame]) -> None:
-    """Make the silver and gold tables available to SQL by name, with the engagement view over them.
-
-    The view reads the stored facts, or builds them from silver as long as there are none.
-    """
-    if tables["fact_events"].inputFiles():
-        view = listed_items(tables["fact_events"], tables["fact_event_items"])
-    else:
-        view = listed_items_from_silver(tables["silver_events"], tables["silver_items"], datetime.now(UTC))
-    for name, rows in {**tables, ENGAGEMENT_VIEW: view}.items():
-        rows.createOrReplaceTempView(name)
-
-
 def run_sql(spark: SparkSession, statement: str, parameters: Mapping[str, Any]) -> DataFrame:
     """Run a statement with ``:name`` parameters. Values are bound, never pasted into the text."""
     try:
@@ -72,8 +59,17 @@ def profile(rows: DataFrame) -> DataFrame:
 
 
 def list_items_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create or replace the view of every listed item with its event's time, user and session, and return it."""
-    listed_items_from_silver(*read_silver(spark, data_dir), datetime.now(UTC)).createOrReplaceTempView(ENGAGEMENT_VIEW)
+    """Create or replace the view of every listed item with its event's time, user and session, and return it.
+
+    The view reads the stored facts, or builds them from silver as long as there are none.
+    """
+    facts = read_optional_table(spark, data_dir, "fact_events")
+    if facts.inputFiles():
+        view = listed_items(facts, read_optional_table(spark, data_dir, "fact_event_items"))
+    else:
+        events, items = (read_optional_table(spark, data_dir, name) for name in LAYER_TABLES["silver"])
+        view = listed_items_from_silver(events, items, datetime.now(UTC), session_gap(spark, data_dir))
+    view.createOrReplaceTempView(ENGAGEMENT_VIEW)
     return spark.table(ENGAGEMENT_VIEW)
 
 
@@ -86,7 +82,9 @@ def adhoc_sql(
     spark: SparkSession, data_dir: str, statement: str | None = None, parameters: Mapping[str, Any] | None = None
 ) -> DataFrame:
     """Run a statement on the folder's silver and gold tables; without one, total the iOS purchases by brand."""
-    register_tables({name: read_optional_table(spark, data_dir, name) for name in QUERYABLE_TABLES})
+    for name in QUERYABLE_TABLES:
+        read_optional_table(spark, data_dir, name).createOrReplaceTempView(name)
+    list_items_engagement(spark, data_dir)
     if statement is None:
         return run_sql(spark, BRAND_TOTALS, IOS_PURCHASES if parameters is None else parameters)
     return run_sql(spark, statement, parameters or {})

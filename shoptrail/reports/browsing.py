@@ -1,5 +1,7 @@
 """Where browsing leads from one product to another."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,19 +10,20 @@ from shoptrail.operators.graphs import pagerank
 from shoptrail.operators.groups import top_per_group
 from shoptrail.runtime import staged
 from shoptrail.schemas import PRODUCT_VIEW
-from shoptrail.sources.dataset import read_silver
+from shoptrail.settings import SESSION_GAP
+from shoptrail.sources.dataset import read_silver, session_gap
 
 
-def commonest_moves(events: DataFrame, items: DataFrame, limit: int = 5) -> DataFrame:
+def commonest_moves(events: DataFrame, items: DataFrame, limit: int = 5, gap: timedelta = SESSION_GAP) -> DataFrame:
     """For each product, the ``limit`` products most often opened next in the same session."""
     order = [F.desc("moves"), "next_item_id"]
-    top = top_per_group(product_moves(events, items), ["item_id"], order, limit, "next_rank")
+    top = top_per_group(product_moves(events, items, gap), ["item_id"], order, limit, "next_rank")
     return top.select("item_id", "next_rank", "next_item_id", "moves")
 
 
-def browsing_centrality(events: DataFrame, items: DataFrame) -> DataFrame:
+def browsing_centrality(events: DataFrame, items: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Every viewed product's PageRank over the moves between products, and the number of moves into it."""
-    moves = staged(product_moves(events, items).toDF("source", "target", "weight"))
+    moves = staged(product_moves(events, items, gap).toDF("source", "target", "weight"))
     viewed = products_on(events, items, PRODUCT_VIEW).select(F.col("item_id").alias("node")).distinct()
     arrivals = moves.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("in_weight"))
     scores = pagerank(viewed, moves).join(arrivals, "node", "left")
@@ -29,9 +32,9 @@ def browsing_centrality(events: DataFrame, items: DataFrame) -> DataFrame:
 
 def next_viewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five products that users most often open after each product."""
-    return commonest_moves(*read_silver(spark, data_dir))
+    return commonest_moves(*read_silver(spark, data_dir), gap=session_gap(spark, data_dir))
 
 
 def product_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly browsing from product to product leads to each."""
-    return browsing_centrality(*read_silver(spark, data_dir))
+    return browsing_centrality(*read_silver(spark, data_dir), gap=session_gap(spark, data_dir))

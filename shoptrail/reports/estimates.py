@@ -12,7 +12,7 @@ from shoptrail.operators.sessions import first_event, sessions, tally
 from shoptrail.runtime import new_work_folder
 from shoptrail.schemas import DATE, LONG, TEXT, record
 from shoptrail.settings import SESSION_GAP
-from shoptrail.sources.dataset import read_events, read_silver
+from shoptrail.sources.dataset import read_events, read_silver, session_gap
 from shoptrail.sources.tables import Table
 
 REACH_SKETCH = record(item_list_name=TEXT, event_date=DATE, item_rows=LONG, users=BinaryType())
@@ -96,7 +96,7 @@ def approx_list_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of session length and depth per platform."""
-    return session_percentiles(read_events(spark, data_dir))
+    return session_percentiles(read_events(spark, data_dir), gap=session_gap(spark, data_dir))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from shoptrail.operators.sessions import SESSION_KEY, SLOT_KEY, Measure, session
 from shoptrail.runtime import staged
 from shoptrail.schemas import CHECKOUT, EVENT_ORDER, FUNNEL, LIST_VIEW, PRODUCT_VIEW, PURCHASE
 from shoptrail.settings import SESSION_GAP
-from shoptrail.sources.dataset import read_events, read_silver
+from shoptrail.sources.dataset import read_events, read_silver, session_gap
 
 RECOVERY_WINDOW = timedelta(days=7)
 
@@ -119,14 +119,14 @@ def abandoned_checkouts(
 
 def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sessions reach each step from list view to purchase."""
-    return session_funnel(read_events(spark, data_dir))
+    return session_funnel(read_events(spark, data_dir), gap=session_gap(spark, data_dir))
 
 
 def ordered_product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sessions take each product through the steps in order."""
-    return product_journeys(*read_silver(spark, data_dir))
+    return product_journeys(*read_silver(spark, data_dir), gap=session_gap(spark, data_dir))
 
 
 def checkout_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checkouts that led to no purchase."""
-    return abandoned_checkouts(*read_silver(spark, data_dir))
+    return abandoned_checkouts(*read_silver(spark, data_dir), gap=session_gap(spark, data_dir))

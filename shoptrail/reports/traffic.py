@@ -11,14 +11,13 @@ from shoptrail.models.silver import with_item_totals
 from shoptrail.operators.sessions import with_session_number
 from shoptrail.schemas import LIST_VIEW, PRODUCT_VIEW, PURCHASE
 from shoptrail.settings import SESSION_GAP
-from shoptrail.sources.dataset import read_events, read_silver
+from shoptrail.sources.dataset import has_facts, read_events, read_silver, read_table, session_gap
 
 
-def totals_by_event_name(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Volume, users, sessions and time span of each event name, unknown ones included."""
+def totals_by_event_name(facts: DataFrame, session: str = "session_id") -> DataFrame:
+    """Volume, users, sessions and time span of each event name, unknown ones included. A null session is none."""
     return (
-        with_session_number(events, gap)
-        .groupBy("event_name", "user_id", "session_number")
+        facts.groupBy("event_name", "user_id", session)
         .agg(
             F.count("*").alias("events"),
             F.min("event_timestamp").alias("first"),
@@ -28,7 +27,7 @@ def totals_by_event_name(events: DataFrame, gap: timedelta = SESSION_GAP) -> Dat
         .agg(
             F.sum("events").alias("event_count"),
             F.count_distinct("user_id").alias("unique_users"),
-            F.count("*").alias("sessions"),
+            F.count(session).alias("sessions"),
             F.min("first").alias("first_event"),
             F.max("last").alias("last_event"),
         )
@@ -78,12 +77,15 @@ def totals_by_hour_of_week(events: DataFrame) -> DataFrame:
 
 def event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of each event type."""
-    return totals_by_event_name(read_events(spark, data_dir))
+    if has_facts(spark, data_dir):
+        return totals_by_event_name(read_table(spark, data_dir, "fact_events"))
+    numbered = with_session_number(read_events(spark, data_dir), session_gap(spark, data_dir))
+    return totals_by_event_name(numbered, "session_number")
 
 
 def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The growth dashboard's daily table."""
-    return totals_by_day(*read_silver(spark, data_dir))
+    return totals_by_day(*read_silver(spark, data_dir), gap=session_gap(spark, data_dir))
 
 
 def traffic_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from shoptrail.operators.trailing import trailing_users
 from shoptrail.runtime import staged
 from shoptrail.schemas import EVENT_ORDER, MONEY_TOTAL, PURCHASE
 from shoptrail.settings import SESSION_GAP
-from shoptrail.sources.dataset import read_events, read_silver, read_table
+from shoptrail.sources.dataset import read_events, read_silver, read_table, session_gap
 
 _QUINTILES = {f"p{percent}": percent for percent in (20, 40, 60, 80)}
 
@@ -109,7 +109,8 @@ def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_sessions_since(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the stored user dimension lags behind each user's sessions."""
-    return sessions_since_last_seen(read_events(spark, data_dir), read_table(spark, data_dir, "dim_users"))
+    events, users = read_events(spark, data_dir), read_table(spark, data_dir, "dim_users")
+    return sessions_since_last_seen(events, users, session_gap(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

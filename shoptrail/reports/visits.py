@@ -26,7 +26,7 @@ from shoptrail.operators.sessions import (
 )
 from shoptrail.schemas import EVENT_ORDER, MONEY_TOTAL, PRODUCT_VIEW, PURCHASE
 from shoptrail.settings import SESSION_GAP
-from shoptrail.sources.dataset import read_events, read_silver
+from shoptrail.sources.dataset import read_events, read_silver, session_gap
 
 COMPARED_GAP_MINUTES = (5, 15, 30, 60, 720)
 
@@ -135,17 +135,17 @@ def transition_matrix(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFr
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session table for dashboards."""
-    return describe_sessions(*read_silver(spark, data_dir))
+    return describe_sessions(*read_silver(spark, data_dir), gap=session_gap(spark, data_dir))
 
 
 def session_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each event belongs to the session it does."""
-    return explain_sessions(read_events(spark, data_dir))
+    return explain_sessions(read_events(spark, data_dir), gap=session_gap(spark, data_dir))
 
 
 def bounce_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily share of sessions that end after a single event."""
-    return daily_bounces(read_events(spark, data_dir))
+    return daily_bounces(read_events(spark, data_dir), gap=session_gap(spark, data_dir))
 
 
 def session_gap_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,4 +155,4 @@ def session_gap_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where users go next from each kind of event, and where they enter and leave."""
-    return transition_matrix(read_events(spark, data_dir))
+    return transition_matrix(read_events(spark, data_dir), gap=session_gap(spark, data_dir))

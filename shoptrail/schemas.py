@@ -166,6 +166,10 @@ DIM_USERS = record(
 
 LOAD_LOG = record(load_id=TEXT, loaded_at=TIME, table_name=TEXT, rows_added=LONG)
 
+REPAIR_LOG = record(
+    table_name=TEXT, fact_id=TEXT, row_key=LONG, action=TEXT, changed_columns=TEXT, session_id=TEXT, event_date=TEXT
+)
+
 TABLES = {
     "queue_messages": DELIVERY,
     "bronze_files": MESSAGE_FILE,
@@ -175,6 +179,8 @@ TABLES = {
     "fact_event_items": FACT_EVENT_ITEMS,
     "dim_items": DIM_ITEMS,
     "dim_users": DIM_USERS,
+    "old_fact_events": record(FACT_EVENTS, row_key=LONG),
+    "old_fact_event_items": record(FACT_EVENT_ITEMS, row_key=LONG),
 }
 
 LAYER_TABLES = {

@@ -17,14 +17,14 @@ class Settings:
 
     Attributes:
         target_layer: The last layer to write.
-        session_gap: The longest pause that does not end a session.
+        session_gap: The longest pause that does not end a session. ``None`` means that of the store, or 30 minutes.
         epoch_unit: The unit in which clients send ``event_timestamp``. It is never guessed from the value.
-        export: Whether a batch run ends by exporting the layers it reached.
+        export: Whether a batch run ends by bringing the export of the layers it reached up to date.
         compression: The Parquet codec of the exports.
     """
 
     target_layer: str = "gold"
-    session_gap: timedelta = SESSION_GAP
+    session_gap: timedelta | None = None
     epoch_unit: str = "microseconds"
     export: bool = True
     compression: str = COMPRESSION
@@ -34,7 +34,7 @@ class Settings:
             raise ValueError(f"target_layer must be one of {LAYERS}, not {self.target_layer!r}")
         if self.epoch_unit not in MICROS_PER_UNIT:
             raise ValueError(f"epoch_unit must be one of {tuple(MICROS_PER_UNIT)}, not {self.epoch_unit!r}")
-        if self.session_gap <= timedelta(0):
+        if self.session_gap is not None and self.session_gap <= timedelta(0):
             raise ValueError(f"session_gap must be positive, not {self.session_gap}")
 
     def reaches(self, layer: str) -> bool:

@@ -1,16 +1,19 @@
 """The data folder that a query reads.
 
 It holds one Parquet file or folder per table, named ``<table>.parquet``. The root of a store serves as well,
-with its landed deliveries standing for the queue.
+with its landed deliveries standing for the queue and for the one-message files.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.runtime import new_work_folder
-from shoptrail.schemas import TABLES
+from shoptrail.models.facts import event_facts, item_facts
+from shoptrail.models.messages import as_files
+from shoptrail.runtime import checkpointed, new_work_folder
+from shoptrail.schemas import LAYER_TABLES, TABLES
+from shoptrail.settings import SESSION_GAP
 from shoptrail.sources import folders
 from shoptrail.sources.store import Store, is_store
 from shoptrail.sources.tables import empty_table
@@ -27,7 +30,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if not is_store(spark, data_dir):
         return spark.read.schema(TABLES[name]).parquet(_path(data_dir, name))
     if name == "bronze_files":
-        return empty_table(spark, TABLES[name])
+        return as_files(Store(spark, data_dir).bronze.read())
     return Store(spark, data_dir).read("bronze" if name == "queue_messages" else name).selectExpr(*TABLES[name].names)
 
 
@@ -50,6 +53,30 @@ def read_silver(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return read_events(spark, data_dir), read_table(spark, data_dir, "silver_items")
 
 
+def read_layers(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The six tables of a data folder: silver and the dimensions as they are, and facts built from silver."""
+    tables = {name: read_table(spark, data_dir, name) for name in (*LAYER_TABLES["silver"], "dim_items", "dim_users")}
+    facts = checkpointed(event_facts(tables["silver_events"], datetime.now(UTC), session_gap(spark, data_dir)))
+    return tables | {"fact_events": facts, "fact_event_items": item_facts(tables["silver_items"], facts)}
+
+
+def has_facts(spark: SparkSession, data_dir: str) -> bool:
+    """Whether the folder is a store whose loads have reached gold."""
+    return is_store(spark, data_dir) and not Store(spark, data_dir).fact_events.is_new()
+
+
+def read_stored_facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The event and item facts of a store, or those set aside in a folder, where a ``row_key`` orders repeated ones."""
+    if is_store(spark, data_dir):
+        return Store(spark, data_dir).keyed_facts()
+    return read_table(spark, data_dir, "old_fact_events"), read_table(spark, data_dir, "old_fact_event_items")
+
+
+def session_gap(spark: SparkSession, data_dir: str) -> timedelta:
+    """The gap with which reports form sessions: that of a store, so that they agree with its facts."""
+    return Store(spark, data_dir).session_gap if is_store(spark, data_dir) else SESSION_GAP
+
+
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries waiting in the queue."""
     return _read_for_parsing(spark, data_dir, "queue_messages")
@@ -66,7 +93,9 @@ def working_store(spark: SparkSession, data_dir: str, *inherited: str) -> Store:
         name: read_bronze_files(spark, data_dir) if name == "bronze_files" else read_table(spark, data_dir, name)
         for name in inherited
     }
-    return Store(spark, new_work_folder(spark, "store"), tables)
+    store = Store(spark, new_work_folder(spark, "store"), tables)
+    store.adopt_gap(session_gap(spark, data_dir))
+    return store
 
 
 def split_by_arrival(events: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:

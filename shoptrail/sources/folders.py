@@ -29,12 +29,28 @@ def create(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself named with ``new_stamp`` and wrote in this run."""
+    file_system, location = resolve(spark, path)
+    file_system.delete(location, True)
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files below a folder."""
     file_system, location = resolve(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
+def content(spark: SparkSession, path: str) -> bytes:
+    """The bytes of a small file."""
+    file_system, location = resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def data_entries(spark: SparkSession, path: str) -> Iterator[str]:
     """The names in a folder, without markers and unfinished writes; none if it is missing."""
     file_system, location = resolve(spark, path)

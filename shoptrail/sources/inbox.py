@@ -1,15 +1,26 @@
 """Readers for what a queue consumer leaves behind: files of deliveries, or one file per message."""
 
 import re
+from datetime import date
+from functools import reduce
+from operator import or_
+from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.functions.times import folder_date, in_range
 from shoptrail.schemas import DELIVERY, TEXT, record
 from shoptrail.sources import folders
 
 _INBOX_ROW = record(DELIVERY, broken_line=TEXT)
 _INBOX_OPTIONS = {"columnNameOfCorruptRecord": "broken_line"}
+_MAX_UNDATED_RANGES = 64
+# Spark's readers skip names that begin with an underscore. Such files are looked for down to the day folders, and
+# read through the file system itself as long as they stay below this size in all.
+_FOLDER_LEVELS = 3
+_MAX_HIDDEN_BYTES = 64 << 20
 
 
 def read_inbox(spark: SparkSession, inbox: str, file_format: str = "parquet") -> DataFrame:
@@ -26,17 +37,52 @@ def stream_inbox(
 
 
 def read_message_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every non-empty ``*.json`` file below ``root``, whole: its relative ``file_path`` and ``file_content``.
+    """Every ``*.json`` file below ``root``, whole and even if empty: its relative ``file_path`` and ``file_content``.
 
     Files are read as bytes and parsed later, so a broken or very large one never fails the scan.
     """
     file_system, location = folders.resolve(spark, root)
-    prefix = re.escape(file_system.makeQualified(location).toString())
-    files = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json")
-    return files.select(
-        F.regexp_replace("path", f"^{prefix}/", "").alias("file_path"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("file_content"),
-    )
+    qualified = file_system.makeQualified(location)
+    scan = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json")
+    file_path = F.regexp_replace("path", f"^{re.escape(qualified.toString())}/", "").alias("file_path")
+
+    # Spark lists an empty file, but gives it no row.
+    prefix = f"{qualified.toUri().getPath()}/"
+    names = pa.array([unquote(urlsplit(uri).path).removeprefix(prefix) for uri in scan.inputFiles()], pa.string())
+    listed = spark.createDataFrame(pa.table({"file_path": names})).where(F.col("file_path").endswith(".json"))
+    empty = listed.join(scan.select(file_path), "file_path", "left_anti").withColumn("file_content", F.lit(""))
+
+    files = scan.select("path", "content").union(_hidden_files(spark, root))
+    return files.select(file_path, F.make_valid_utf8(F.col("content").cast(TEXT)).alias("file_content")).union(empty)
+
+
+def landed_between(files: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
+    """The files of the arrival days from ``start`` to ``end``. Undated ones always pass: they might belong.
+
+    A first look at the paths alone finds where the undated ones lie. The scan then gets ranges of paths, with which
+    it can skip the content of other days.
+    """
+    path, day = F.col("file_path"), F.col("folder_date")
+    dated = files.withColumn("folder_date", folder_date(path))
+    if not (start or end):
+        return dated
+    neighbourhood = F.regexp_extract(path, r"^([\d/]{10}|.?)", 1)
+    ranges = dated.where(day.isNull()).groupBy(neighbourhood).agg(F.min(path), F.max(path))
+    undated = ranges.take(_MAX_UNDATED_RANGES + 1)
+    if len(undated) <= _MAX_UNDATED_RANGES:
+        # A day's folder name is followed by a slash, which sorts just before the digit 0.
+        wanted = path.between(f"{start or date.min}".replace("-", "/"), f"{end or date.max}0".replace("-", "/"))
+        dated = dated.where(reduce(or_, (path.between(low, high) for _, low, high in undated), wanted))
+    return dated.where(day.isNull() | in_range(day, start, end))
+
+
+def _hidden_files(spark: SparkSession, root: str) -> DataFrame:
+    patterns = (f"{folders.literal(root)}/{'*/' * depth}_*.json" for depth in range(_FOLDER_LEVELS + 1))
+    paths = [path for pattern in patterns for path in folders.matching(spark, pattern)]
+    if sum(folders.size(spark, path) for path in paths) > _MAX_HIDDEN_BYTES:
+        raise ValueError(f"too many files below {root} have names that Spark skips, such as {paths[0]}")
+    contents = pa.array([folders.content(spark, path) for path in paths], pa.binary())
+    return spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string()), "content": contents}))
 
 
 def _keeping_broken_lines(rows: DataFrame) -> DataFrame:

@@ -1,16 +1,20 @@
 """The store: all layers under one root folder, and the record of how far each load has come."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
+from urllib.parse import parse_qsl, urlencode
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail import schemas
+from shoptrail.functions.times import in_range, micros
 from shoptrail.schemas import LAYER_TABLES, TABLES
-from shoptrail.settings import LAYERS
+from shoptrail.settings import LAYERS, SESSION_GAP
 from shoptrail.sources import folders
-from shoptrail.sources.tables import INHERITED, LoadTable, SnapshotTable, Table
+from shoptrail.sources.inbox import landed_between
+from shoptrail.sources.tables import INHERITED, KeyedTable, LoadTable, Table, empty_table, indexed_by
 
 # Spark's default would cut timestamps to milliseconds.
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"}
@@ -53,11 +57,11 @@ class Store:
         self.root = root
         self.inherited = inherited = inherited or {}
 
-        def by_load(layer: str, name: str) -> LoadTable:
-            return LoadTable(spark, f"{root}/{layer}/{name}", TABLES[name], inherited.get(name))
+        def silver(name: str, key: str) -> LoadTable:
+            return LoadTable(spark, f"{root}/silver/{name}", TABLES[name], inherited.get(name), indexed_by(key))
 
-        def dimension(name: str) -> SnapshotTable:
-            return SnapshotTable(spark, f"{root}/gold/{name}", TABLES[name], inherited.get(name), SNAPSHOTS_KEPT)
+        def dimension(name: str, key: str) -> KeyedTable:
+            return KeyedTable(spark, f"{root}/gold/{name}", TABLES[name], inherited.get(name), SNAPSHOTS_KEPT, key=key)
 
         self.bronze_files = inherited.get("bronze_files")
         self.bronze = Table(
@@ -69,19 +73,88 @@ class Store:
             file_format="json",
             options=_JSON_OPTIONS,
         )
-        self.quarantine = Table(spark, f"{root}/bronze/quarantine", schemas.QUARANTINE)
-        self.silver_events = by_load("silver", "silver_events")
-        self.silver_items = by_load("silver", "silver_items")
-        self.fact_events = Table(spark, f"{root}/gold/fact_events", schemas.FACT_EVENTS, partition_by=("event_date",))
-        self.fact_event_items = by_load("gold", "fact_event_items")
-        self.dim_items = dimension("dim_items")
-        self.dim_users = dimension("dim_users")
+        self.quarantine = Table(spark, f"{root}/bronze/quarantine", schemas.QUARANTINE, options=indexed_by("source"))
+        self.silver_events = silver("silver_events", "message_id")
+        self.silver_items = silver("silver_items", "event_id")
+        self.dim_items = dimension("dim_items", "item_id")
+        self.dim_users = dimension("dim_users", "user_id")
         self.load_log = Table(spark, f"{root}/load_log", schemas.LOAD_LOG)
+        self.repair_log = LoadTable(spark, f"{root}/repair_log", schemas.REPAIR_LOG)
+
+    @property
+    def fact_events(self) -> Table:
+        """The event facts of the current edition."""
+        return self.facts_of(self.edition)[0]
+
+    @property
+    def fact_event_items(self) -> LoadTable:
+        """The item facts of the current edition."""
+        return self.facts_of(self.edition)[1]
+
+    @property
+    def edition(self) -> str | None:
+        """The name under which the last repair wrote the facts anew, if any did."""
+        return self._noted("edition")
+
+    @property
+    def session_gap(self) -> timedelta:
+        """The gap with which the stored sessions were formed."""
+        return timedelta(microseconds=int(self._noted("gap_micros") or micros(SESSION_GAP)))
+
+    @property
+    def has_whole_history(self) -> bool:
+        """Whether the dimensions describe only events that the store holds, so that they may be restated from them."""
+        return not ({"dim_items", "dim_users"} & self.inherited.keys() or self._noted("partial_history"))
+
+    @property
+    def has_sound_tails(self) -> bool:
+        """Whether the user dimension tells where each user's stored sessions end."""
+        return self.has_whole_history and not self._noted("in_repair")
+
+    def facts_of(self, edition: str | None) -> tuple[Table, LoadTable]:
+        """The tables of event facts and item facts of an edition."""
+        folder = f"{self.root}/gold/editions/{edition}" if edition else f"{self.root}/gold"
+        events = Table(self.spark, f"{folder}/fact_events", schemas.FACT_EVENTS, partition_by=("event_date",))
+        return events, LoadTable(self.spark, f"{folder}/fact_event_items", schemas.FACT_EVENT_ITEMS)
+
+    def adopt_gap(self, gap: timedelta | None) -> timedelta:
+        """The session gap for a load: the store's own, which can be chosen until there are facts."""
+        kept = self.session_gap
+        if gap in (None, kept):
+            return kept
+        if not self.fact_events.is_new():
+            raise ValueError(f"the store's sessions have a gap of {kept}; only a repair can change it to {gap}")
+        self._note(gap_micros=micros(gap))
+        return gap
+
+    def begin_repair(self) -> None:
+        """Record that facts and dimensions may disagree until a repair ends."""
+        self._note(in_repair=True)
+
+    def end_repair(self, edition: str | None, gap: timedelta) -> None:
+        """Switch to the facts of an edition, and to the gap of their sessions, in one step."""
+        self._note(edition=edition or "", gap_micros=micros(gap), in_repair="")
+
+    def note_partial_history(self) -> None:
+        """Record for later runs that the dimensions also cover events that the store doesn't hold."""
+        if not self._noted("partial_history"):
+            self._note(partial_history=True)
 
     def read(self, name: str) -> DataFrame:
         """A table by name."""
         return getattr(self, name).read()
 
+    def keyed_facts(self) -> tuple[DataFrame, DataFrame]:
+        """The event facts and item facts, each row with a hash as the ``row_key`` that orders repeated facts."""
+        events, items = (table.read().withColumn("row_key", F.xxhash64("*")) for table in self.facts_of(self.edition))
+        return events, items
+
+    def bronze_between(self, start: date | None, end: date | None) -> tuple[DataFrame, DataFrame]:
+        """The deliveries and the one-message files that arrived from ``start`` to ``end``; ``None`` is no bound."""
+        deliveries = self.bronze.read().where(in_range(F.col("ingest_date"), start, end))
+        files = empty_table(self.spark, schemas.MESSAGE_FILE) if self.bronze_files is None else self.bronze_files
+        return deliveries, landed_between(files, start, end)
+
     def own_rows(self, name: str) -> int:
         """How many rows a table has gained since it was created or inherited."""
         return self.read(name).count() - (self.inherited[name].count() if name in self.inherited else 0)
@@ -94,7 +167,7 @@ class Store:
                 folders.create(self.spark, getattr(self, name).path)
 
     def mark(self, stage: str, *load_ids: str) -> None:
-        """Record that loads were ``started``, taken all the way through ``silver`` or ``gold``, or ``logged``."""
+        """Record that loads reached a stage: ``started``, ``silver``, ``entered_gold``, ``gold`` or ``logged``."""
         for load_id in load_ids:
             folders.create(self.spark, f"{self.root}/progress/{stage}/{load_id}")
 
@@ -102,8 +175,26 @@ class Store:
         """Whether a load was marked with ``stage``."""
         return folders.exists(self.spark, f"{self.root}/progress/{stage}/{load_id}")
 
+    def loads_at(self, stage: str) -> set[str]:
+        """The loads that were marked with ``stage``."""
+        return set(folders.data_entries(self.spark, f"{self.root}/progress/{stage}"))
+
     def unfinished(self, stage: str) -> tuple[str, ...]:
         """The loads that were started or inherited, but have not yet reached ``stage``."""
-        started = folders.data_entries(self.spark, f"{self.root}/progress/started")
-        done = folders.data_entries(self.spark, f"{self.root}/progress/{stage}")
-        return tuple(sorted({INHERITED, *started}.difference(done)))
+        return tuple(sorted({INHERITED, *self.loads_at("started")} - self.loads_at(stage)))
+
+    def announce_dates(self, load_id: str, dates: Collection[str]) -> None:
+        """Record, before it happens, that a load changes the event facts of these dates."""
+        self.mark(f"dates/{load_id}", *dates)
+
+    def announced_dates(self, load_id: str) -> set[str]:
+        """The dates whose event facts a load changed, or was about to."""
+        return self.loads_at(f"dates/{load_id}")
+
+    def _note(self, **values: object) -> None:
+        """Keep settings as the name of an empty folder, which appears whole or not at all."""
+        folders.create(self.spark, f"{self.root}/settings/{urlencode({'at': folders.new_stamp(), **values})}")
+
+    def _noted(self, name: str) -> str | None:
+        notes = sorted(folders.data_entries(self.spark, f"{self.root}/settings"))
+        return dict(parse_qsl("&".join(notes), keep_blank_values=True)).get(name)

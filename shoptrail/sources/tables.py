@@ -1,24 +1,26 @@
 """Tables as plain folders with a declared schema.
 
-Parquet has no updates, so a table changes in one of three ways: rows are appended, whole partitions are
-replaced, or a new snapshot is written beside the old ones.
+Parquet has no updates, so a table changes in one of four ways: rows are appended, whole partitions are
+replaced, a new snapshot is written beside the old ones, or changed rows are written beside a snapshot.
 """
 
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from itertools import islice
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptrail.operators.incremental import absent_from
+from shoptrail.operators.incremental import absent_from, touched_by
 from shoptrail.runtime import cached
-from shoptrail.schemas import DATE, record
+from shoptrail.schemas import DATE, TEXT, record
 from shoptrail.sources import folders
 
 # The load id that stands for whatever a table inherited.
 INHERITED = "inherited"
+# After this many updates, a keyed table is written whole again, so that reading it stays cheap.
+UPDATES_PER_SNAPSHOT = 64
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -26,6 +28,17 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def indexed_by(key: str) -> dict[str, str]:
+    """Parquet options for a Bloom filter on ``key``, sharp enough to rule out a row group for thousands of values."""
+    return {
+        "parquet.bloom.filter.max.bytes": str(4 << 20),
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        f"parquet.bloom.filter.enabled#{key}": "true",
+        f"parquet.bloom.filter.fpp#{key}": "1e-8",
+        f"parquet.bloom.filter.candidates.number#{key}": "12",
+    }
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder that is appended to, or replaced partition by partition.
@@ -51,6 +64,10 @@ class Table:
         """The rows as of now; none if the folder is missing."""
         return self._read([] if self.is_new() else [self.path])
 
+    def partitions(self) -> list[str]:
+        """The values of the first partition column, as text."""
+        return sorted(name.partition("=")[2] for name in folders.data_entries(self.spark, self.path))
+
     def read_partitions(self, **values: Collection) -> DataFrame:
         """The rows with the given dates or ids in the named partition columns. No other files are even listed."""
         choices = {name: folders.any_of(wanted) for name, wanted in values.items()}
@@ -63,28 +80,69 @@ class Table:
 
     def append_missing(self, rows: DataFrame, key: str) -> int:
         """Add the rows whose key isn't stored yet, and return how many. Repeating it adds nothing."""
-        return self.append(absent_from(self.read(), rows, [key]))
+        return self.append(rows if self.is_new() else absent_from(touched_by(rows, self.read(), [key]), rows, [key]))
 
     def replace_partitions(self, rows: DataFrame) -> int:
-        """Make ``rows`` the content of the partitions they fall in. The files of all others stay as they are."""
+        """Make ``rows`` the content of the partitions they fall in. The files of all others stay as they are.
+
+        A crash can lose these partitions until the call is repeated, so ``rows`` must not come from the table itself.
+        """
         if not self.partition_by:
             raise ValueError(f"{self.path} has no partitions to replace")
         return self._write(rows, "overwrite")
 
+    def revise_partitions(self, rows: DataFrame, revision: int | str = "") -> None:
+        """``replace_partitions`` for rows that were worked out from the table, after ``recover``.
+
+        They are first written aside, so that from then on ``recover`` can finish the change. A change that must not be
+        made twice gets a ``revision`` name, which ``has_revision`` knows afterwards.
+        """
+        copy = replace(self, path=f"{self.path}/_staged/{folders.new_stamp()}_{revision}")
+        copy.append(rows)
+        self._apply(copy, revision)
+        folders.remove_own(self.spark, copy.path)
+
+    def recover(self) -> None:
+        """Finish a revision that stopped halfway. Only the table's writer may call this."""
+        for name in sorted(folders.data_entries(self.spark, f"{self.path}/_staged")):
+            copy = replace(self, path=f"{self.path}/_staged/{name}")
+            if folders.is_complete(self.spark, copy.path) and not folders.exists(self.spark, f"{copy.path}/_applied"):
+                self._apply(copy, name.partition("_")[2])
+
+    def has_revision(self, revision: int | str) -> bool:
+        """Whether the named change was made, or can be finished; in that case it is."""
+        self.recover()
+        return folders.exists(self.spark, f"{self.path}/_revisions/{revision}")
+
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> list:
         """Insert rows or replace those with the same keys, and return the dates that were rewritten.
 
         The table must be partitioned by one date column, which is never null and never changes for a key.
         """
+        self.recover()
         (day,) = self.partition_by
         rows = rows.selectExpr(*self.schema.names)
         with cached(rows):
             touched = [row[day] for row in rows.select(day).distinct().collect()]
             if touched:
                 kept = absent_from(rows, self.read_partitions(**{day: touched}), keys)
-                self.replace_partitions(kept.unionByName(rows))
+                self.revise_partitions(kept.unionByName(rows))
         return touched
 
+    def fold_in(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], revision: int | str) -> None:
+        """Replace the days that ``rows`` fall in by ``combine`` of their old and new rows, once per ``revision``."""
+        if self.has_revision(revision):
+            return
+        (day,) = self.partition_by
+        with cached(rows):
+            stored = self.read_partitions(**{day: [value for (value,) in rows.select(day).distinct().collect()]})
+            self.revise_partitions(combine(stored.select(rows.columns).union(rows)), revision)
+
+    def _apply(self, copy: "Table", revision: int | str) -> None:
+        replace(self, rebalance=False).replace_partitions(copy.read())
+        folders.create(self.spark, f"{self.path}/_revisions/{revision}")
+        folders.create(self.spark, f"{copy.path}/_applied")
+
     def _read(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return empty_table(self.spark, self.schema)
@@ -120,6 +178,7 @@ class LoadTable:
     path: str
     schema: StructType
     inherited: DataFrame | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def is_new(self, load_ids: Collection[str] | None = None) -> bool:
         """Whether nothing was written or inherited yet by the given loads, or by any."""
@@ -133,13 +192,28 @@ class LoadTable:
             rows = empty_table(self.spark, self.schema)
         return rows.unionByName(self.inherited) if self._inherits(load_ids) else rows
 
+    def read_by_load(self, load_ids: Collection[str]) -> DataFrame:
+        """The rows of the given loads, each with its ``load_id``."""
+        rows = self._by_load().read_partitions(load_id=load_ids)
+        if self._inherits(load_ids):
+            return rows.unionByName(self.inherited.withColumn("load_id", F.lit(INHERITED)))
+        return rows
+
     def read_stream(self) -> DataFrame:
         """The written rows as a stream, which picks up each further load."""
         return self.spark.readStream.load(folders.literal(self.path), "parquet", self.schema, recursiveFileLookup=True)
 
     def append(self, load_id: str, rows: DataFrame) -> int:
         """Add rows to a load, and return how many."""
-        return Table(self.spark, self._folder(load_id), self.schema).append(rows)
+        return Table(self.spark, self._folder(load_id), self.schema, options=self.options).append(rows)
+
+    def replace(self, load_id: str, rows: DataFrame) -> int:
+        """Make ``rows`` the content of a load, in place of an earlier attempt, and return how many they are."""
+        return self._by_load().replace_partitions(rows.withColumn("load_id", F.lit(load_id)))
+
+    def _by_load(self) -> Table:
+        schema = record(self.schema, load_id=TEXT)
+        return Table(self.spark, self.path, schema, ("load_id",), rebalance=False, options=self.options)
 
     def _folder(self, load_id: str) -> str:
         return f"{self.path}/load_id={load_id}"
@@ -173,18 +247,70 @@ class SnapshotTable:
 
     def read(self, back: int = 0) -> DataFrame:
         """The newest complete snapshot, or the one ``back`` writes before it. Empty if there is none."""
-        paths = (f"{self.path}/{stamp}" for stamp in folders.stamps(self.spark, self.path))
-        complete = (path for path in paths if folders.is_complete(self.spark, path))
-        if found := next(islice(complete, back, None), None):
-            return Table(self.spark, found, self.schema).read()
-        return empty_table(self.spark, self.schema) if self.inherited is None else self.inherited
+        return self._read_snapshot(self._stamp(back))
 
     def write(self, rows: DataFrame) -> int:
         """Store ``rows`` as the new snapshot, and return how many."""
         snapshot = f"{self.path}/{folders.new_stamp()}"
-        count = Table(self.spark, snapshot, self.schema).append(rows)
+        count = self._folder(snapshot).append(rows)
         self._own_snapshots.append(snapshot)
         if self.keep and len(self._own_snapshots) > self.keep:
-            file_system, superseded = folders.resolve(self.spark, self._own_snapshots.pop(0))
-            file_system.delete(superseded, True)
+            folders.remove_own(self.spark, self._own_snapshots.pop(0))
         return count
+
+    def _stamp(self, back: int = 0) -> str | None:
+        stamps = folders.stamps(self.spark, self.path)
+        complete = (stamp for stamp in stamps if folders.is_complete(self.spark, f"{self.path}/{stamp}"))
+        return next(islice(complete, back, None), None)
+
+    def _read_snapshot(self, stamp: str | None) -> DataFrame:
+        if stamp:
+            return self._folder(f"{self.path}/{stamp}").read()
+        return empty_table(self.spark, self.schema) if self.inherited is None else self.inherited
+
+    def _folder(self, path: str) -> Table:
+        return Table(self.spark, path, self.schema)
+
+
+@dataclass(frozen=True, kw_only=True)
+class KeyedTable(SnapshotTable):
+    """A table of snapshots in which the rows of a few keys can be changed without writing the others.
+
+    Each update is a small folder of its own that belongs to the newest snapshot, and counts once its write has
+    finished. A reader gets, for each ``key``, the rows of the last update that has any.
+    """
+
+    key: str
+
+    def is_new(self) -> bool:
+        """Whether nothing was written or inherited yet."""
+        return self.inherited is None and not self._stamp()
+
+    def read(self, back: int = 0, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """A snapshot with its updates. ``narrow`` may pick keys before the versions are compared."""
+        stamp = self._stamp(back)
+        rows, updates = narrow(self._read_snapshot(stamp)), self._updates(stamp)
+        if updates:
+            log = Table(self.spark, self._update_folder(stamp), record(self.schema, version=TEXT), ("version",))
+            versions = narrow(log.read_partitions(version=updates)).unionByName(rows.withColumn("version", F.lit("")))
+            newest = F.max("version").over(Window.partitionBy(self.key))
+            rows = versions.withColumn("newest", newest).where("version = newest")
+        return rows.selectExpr(*self.schema.names)
+
+    def update(self, rows: DataFrame) -> int:
+        """Make ``rows`` all that their keys have, and return how many they are."""
+        if self.is_new():
+            return self.write(rows)
+        if len(self._updates(self._stamp())) >= UPDATES_PER_SNAPSHOT:
+            self.write(self.read())
+        return self._folder(f"{self._update_folder(self._stamp())}/version={folders.new_stamp()}").append(rows)
+
+    def _updates(self, stamp: str | None) -> list[str]:
+        markers = folders.matching(self.spark, f"{folders.literal(self._update_folder(stamp))}/version=*/_SUCCESS")
+        return [path.removesuffix("/_SUCCESS").rpartition("=")[2] for path in markers]
+
+    def _update_folder(self, stamp: str | None) -> str:
+        return f"{self.path}/updates/{stamp or INHERITED}"
+
+    def _folder(self, path: str) -> Table:
+        return Table(self.spark, path, self.schema, options=indexed_by(self.key))

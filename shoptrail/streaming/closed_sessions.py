@@ -5,19 +5,20 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions.measures import is_event
 from shoptrail.functions.times import micros, micros_between
+from shoptrail.operators.sessions import activity_slots, stitched
 from shoptrail.runtime import new_work_folder
-from shoptrail.schemas import PURCHASE, SILVER_EVENTS, TEXT, TIME, record
+from shoptrail.schemas import LONG, PURCHASE, SILVER_EVENTS, TEXT, TIME, record
 from shoptrail.settings import SESSION_GAP
-from shoptrail.sources.dataset import read_events
+from shoptrail.sources.dataset import read_events, session_gap
 from shoptrail.sources.tables import Table
 from shoptrail.streaming.running import REPLAY_BATCHES, TRIGGER_INTERVAL, arrivals, triggered
-from shoptrail.streaming.sessions import SESSION
+from shoptrail.streaming.sessions import SESSION, SESSION_COUNTS, session_counts
 
 CLOSED_SESSION = record(SESSION, timed_out_at=TIME)
 SET_ASIDE_EVENT = record(SILVER_EVENTS, reason=TEXT)
@@ -43,9 +44,7 @@ class ClosedSessions:
 
     def start(self, events: DataFrame, interval: timedelta | None = TRIGGER_INTERVAL) -> list[StreamingQuery]:
         """Start or resume both outputs: the sessions and the events set aside."""
-        lag = micros_between("event_timestamp", "received_at")
-        reason = F.when(lag > micros(self.max_lateness), "too_late").when(-lag > micros(self.max_lead), "clock_ahead")
-        screened = events.withColumn("reason", reason)
+        screened = events.withColumn("reason", self._reason())
         outputs = {
             "sessions": self._sessions(screened.where(F.col("reason").isNull())),
             "set_aside": screened.where(F.col("reason").isNotNull()),
@@ -64,6 +63,30 @@ class ClosedSessions:
         """The events that are in no session, each with its ``reason``."""
         return Table(self.spark, f"{self.root}/set_aside", SET_ASIDE_EVENT).read()
 
+    def account_for(self, events: DataFrame) -> DataFrame:
+        """Rows like sessions that together count each of the streamed ``events`` once, with a ``state``.
+
+        That is ``closed``, the reason for which a single event was set aside, or ``unreported``: the events of a
+        session that is still open, and any that came so far out of order that their session closed without them.
+        """
+        closed = self.read().withColumn("state", F.lit("closed"))
+        set_aside = self.read_set_aside().select(
+            "user_id",
+            *(F.col("event_timestamp").alias(name) for name in ("started_at", "ended_at")),
+            *(measure.value.cast(LONG).alias(name) for name, measure in session_counts().items()),
+            F.col("reason").alias("state"),
+        )
+        accepted = activity_slots(events.where(self._reason().isNull()), self.gap, **session_counts())
+        reported = closed.withColumns({name: -F.col(name) for name in SESSION_COUNTS})
+        balance = accepted.select(SESSION.names).union(reported.select(SESSION.names))
+        rest = stitched(balance, ["user_id"], self.gap, SESSION_COUNTS).where("events > 0")
+        others = set_aside.unionByName(rest.withColumn("state", F.lit("unreported")))
+        return closed.unionByName(others, allowMissingColumns=True)
+
+    def _reason(self) -> Column:
+        lag = micros_between("event_timestamp", "received_at")
+        return F.when(lag > micros(self.max_lateness), "too_late").when(-lag > micros(self.max_lead), "clock_ahead")
+
     def _sessions(self, accepted: DataFrame) -> DataFrame:
         # The extra second keeps a session open for an event that is exactly on both limits.
         delay = self.max_lateness + self.max_lead + timedelta(seconds=1)
@@ -92,9 +115,10 @@ def _merging_before_shuffle(spark: SparkSession) -> Iterator[None]:
 
 
 def stream_closed_sessions(spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream the silver events, and return the sessions that timed out. Those of the last hours are still open."""
-    job = ClosedSessions(spark, new_work_folder(spark, "closed_sessions"))
-    for stream in arrivals(read_events(spark, data_dir), f"{job.root}/inbox", batches):
+    """Stream the silver events; return the sessions that timed out, and what became of all other events."""
+    job = ClosedSessions(spark, new_work_folder(spark, "closed_sessions"), session_gap(spark, data_dir))
+    events = read_events(spark, data_dir)
+    for stream in arrivals(events, f"{job.root}/inbox", batches):
         for query in job.start(stream, interval=None):
             query.awaitTermination()
-    return job.read()
+    return job.account_for(events)

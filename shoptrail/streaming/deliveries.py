@@ -1,10 +1,7 @@
 """Streams over the raw queue: passing each message on once, and watching the queue's health."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions.measures import ratio
 from shoptrail.functions.times import utc_date
@@ -12,77 +9,71 @@ from shoptrail.models import messages
 from shoptrail.operators.groups import first_per_key
 from shoptrail.operators.incremental import absent_from, touched_by
 from shoptrail.runtime import new_work_folder
-from shoptrail.schemas import DOUBLE, LONG, TEXT, TIME, record
+from shoptrail.schemas import LONG, TEXT, TIME, record
 from shoptrail.sources.dataset import read_deliveries, read_events, read_table
-from shoptrail.sources.tables import Table, table_by_day
-from shoptrail.streaming.running import REPLAY_BATCHES, TRIGGER_INTERVAL, BatchwiseJob, arrivals, triggered
+from shoptrail.sources.tables import KeyedTable, Table, indexed_by, table_by_day
+from shoptrail.streaming.running import REPLAY_BATCHES, BatchwiseJob
 
 FIRST_DELIVERY = record(message_id=TEXT, receipt_handle=TEXT, received_at=TIME, body=TEXT)
-HEALTH_WINDOW = record(
-    window_start=TIME, deliveries=LONG, invalid=LONG, invalid_share=DOUBLE, redelivered=LONG, largest_body=LONG
-)
+_WINDOW_COUNTS = record(window_start=TIME, deliveries=LONG, invalid=LONG, redelivered=LONG, largest_body=LONG)
 
 
 class FirstDeliveries(BatchwiseJob):
     """Appends each message's earliest delivery to ``table``, unless the message is among the ``loaded`` events.
 
-    The output itself is the memory of what was seen. Unlike a state store it needs no time limit, and it
-    outlives restarts and a lost checkpoint.
+    The output itself is the memory of what was seen, beside a copy of the loaded ids that is made once. Unlike a state
+    store it needs no time limit, and it outlives a lost checkpoint. Both are indexed by message, so a small micro-batch
+    reads only the row groups that hold one of its messages.
     """
 
     def __init__(self, root: str, loaded: DataFrame) -> None:
         super().__init__(root)
         self.loaded = loaded
-        self.table = Table(loaded.sparkSession, f"{root}/messages", FIRST_DELIVERY)
+        self.table = Table(loaded.sparkSession, f"{root}/messages", FIRST_DELIVERY, options=indexed_by("message_id"))
+        self._loaded_ids = KeyedTable(loaded.sparkSession, f"{root}/loaded", record(message_id=TEXT), key="message_id")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Append the micro-batch's new messages."""
+        if self._loaded_ids.is_new():
+            self._loaded_ids.write(self.loaded)
         key = ["message_id"]
-        seen = touched_by(batch, self.loaded.select(key).union(self.table.read().select(key)), key)
+        seen = touched_by(batch, self._loaded_ids.read().union(self.table.read().select(key)), key)
         firsts = first_per_key(batch.select(FIRST_DELIVERY.names), key, ["received_at", "receipt_handle"])
         self.table.append(absent_from(seen, firsts, key))
 
 
-class QueueHealth:
-    """Keeps counts of bad bodies and redeliveries over the last hour, every quarter of an hour."""
+class QueueHealth(BatchwiseJob):
+    """Keeps counts of bad bodies and redeliveries over the last hour, every quarter of an hour.
+
+    Each micro-batch's counts are added to the stored windows, once, so deliveries may come in any order.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.root = root
-        self.table = table_by_day(spark, f"{root}/windows", HEALTH_WINDOW)
+        super().__init__(root)
+        self._table = table_by_day(spark, f"{root}/windows", _WINDOW_COUNTS)
 
-    def start(self, deliveries: DataFrame, interval: timedelta | None = TRIGGER_INTERVAL) -> StreamingQuery:
-        """Start or resume the watch. Consumers stamp ``received_at`` themselves, so a day of state is ample."""
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        """Add the micro-batch to the four windows of each of its deliveries."""
         is_redelivery = F.col("attributes")["ApproximateReceiveCount"].rlike(r"^(?!0*1?\z)\d+\z")
-        windows = (
-            messages.decode_deliveries(deliveries, with_items=False)
-            .select(
-                "received_at",
-                (~messages.is_valid()).alias("is_invalid"),
-                is_redelivery.alias("is_redelivery"),
-                F.octet_length("body").cast("long").alias("size"),
-            )
-            .withWatermark("received_at", "1 day")
-            .groupBy(F.window("received_at", "60 minutes", "15 minutes"))
-            .agg(
-                F.count("*").alias("deliveries"),
-                F.count_if("is_invalid").alias("invalid"),
-                F.count_if("is_redelivery").alias("redelivered"),
-                F.max("size").alias("largest_body"),
-            )
-            .withColumns(
-                {
-                    "window_start": F.col("window.start"),
-                    "invalid_share": ratio("invalid", "deliveries"),
-                    "day": utc_date("window.start"),
-                }
-            )
+        singles = messages.decode_deliveries(batch, with_items=False).select(
+            F.window("received_at", "60 minutes", "15 minutes")["start"].alias("window_start"),
+            F.lit(1).alias("deliveries"),
+            (~messages.is_valid()).cast(LONG).alias("invalid"),
+            is_redelivery.eqNullSafe(True).cast(LONG).alias("redelivered"),
+            F.octet_length("body").cast(LONG).alias("largest_body"),
         )
-        writer = triggered(windows, f"{self.root}/checkpoint", interval).outputMode("update")
-        return writer.foreachBatch(lambda changed, _: self.table.upsert(changed, ["window_start"])).start()
+        self._table.fold_in(_window_totals(singles), _window_totals, batch_id)
 
     def read(self) -> DataFrame:
         """One row per window with deliveries."""
-        return self.table.read().select(HEALTH_WINDOW.names)
+        share = ratio("invalid", "deliveries").alias("invalid_share")
+        return self._table.read().select("window_start", "deliveries", "invalid", share, "redelivered", "largest_body")
+
+
+def _window_totals(counts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("deliveries", "invalid", "redelivered"))
+    totals = counts.groupBy("window_start").agg(*sums, F.max("largest_body").alias("largest_body"))
+    return totals.withColumn("day", utc_date("window_start"))
 
 
 def stream_dedup(spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
@@ -95,6 +86,5 @@ def stream_dedup(spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCH
 def stream_ingest_health(spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Stream the queue, and return its health in every sliding hour."""
     job = QueueHealth(spark, new_work_folder(spark, "queue_health"))
-    for stream in arrivals(read_deliveries(spark, data_dir), f"{job.root}/inbox", batches):
-        job.start(stream, interval=None).awaitTermination()
+    job.replay(read_deliveries(spark, data_dir), batches)
     return job.read()

@@ -7,24 +7,17 @@ from shoptrail.functions.measures import ctr, is_event, revenue, step_counts
 from shoptrail.functions.times import micros, micros_between, utc_date, utc_hour_start
 from shoptrail.models.journeys import CLICK_WINDOW
 from shoptrail.models.silver import event_dates, listed_rows, product_rows
-from shoptrail.operators.incremental import absent_from, touched_by
+from shoptrail.operators.incremental import touched_by
 from shoptrail.operators.ordered import Side, match_as_of
 from shoptrail.operators.sessions import SLOT_KEY, with_slot
 from shoptrail.runtime import new_work_folder
-from shoptrail.schemas import DATE, DOUBLE, INT, LIST_VIEW, LONG, MONEY_TOTAL, PRODUCT_VIEW, TEXT, TIME, record, texts
+from shoptrail.schemas import DATE, INT, LIST_VIEW, LONG, MONEY_TOTAL, PRODUCT_VIEW, TEXT, TIME, record, texts
 from shoptrail.sources.dataset import read_silver
-from shoptrail.sources.tables import Table, table_by_day
+from shoptrail.sources.tables import Table, indexed_by, table_by_day
 from shoptrail.streaming.running import REPLAY_BATCHES, BatchwiseJob
 
-LIST_HOUR = record(
-    hour_start=TIME,
-    item_list_name=TEXT,
-    interactions=LONG,
-    impressions=LONG,
-    views=LONG,
-    ctr=DOUBLE,
-    revenue=MONEY_TOTAL,
-)
+_LIST_HOUR = record(hour_start=TIME, item_list_name=TEXT)
+_SUMS = record(interactions=LONG, impressions=LONG, views=LONG, revenue=MONEY_TOTAL)
 ATTRIBUTED_VIEW = record(
     texts("view_record_id", "impression_record_id", "user_id", "item_id", "item_list_name"),
     position_in_list=INT,
@@ -39,39 +32,42 @@ _TOUCH = record(
 )
 
 
+def items_by_arrival(events: DataFrame, items: DataFrame, folder: str) -> DataFrame:
+    """Lay items out once by the ``arrival_date`` of their event, so that a micro-batch reads only its own part.
+
+    A store's silver items need no such copy: they lie by load, and are indexed by event.
+    """
+    dated = items.join(events.select("event_id", utc_date("received_at").alias("arrival_date")), "event_id")
+    table = Table(items.sparkSession, folder, dated.schema, ("arrival_date",), options=indexed_by("event_id"))
+    table.append(dated)
+    return table.read()
+
+
 class HourlyListMetrics(BatchwiseJob):
     """Keeps each list's metrics per hour of event time, looking up the events' rows in ``items``.
 
-    The table is the only state, so no event is too late, and a micro-batch reads only the days it touches.
-    Each row names the last batch that was added to it, so a repeated batch counts once.
+    The table is the only state, so no event is too late. A micro-batch reads only the days it touches, and counts once.
     """
 
     def __init__(self, root: str, items: DataFrame) -> None:
         super().__init__(root)
         self.items = items
-        self._table = table_by_day(items.sparkSession, f"{root}/hours", record(LIST_HOUR, batch_id=LONG))
+        self._table = table_by_day(items.sparkSession, f"{root}/hours", record(_LIST_HOUR, _SUMS))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Update the hours in which the micro-batch has events."""
-        key, sums = ["day", "hour_start", "item_list_name"], ["interactions", "impressions", "views", "revenue"]
+        key, sums = ["day", *_LIST_HOUR.names], [F.sum(name).alias(name) for name in _SUMS.names]
         timed = batch.withColumns({"day": utc_date("event_timestamp"), "hour_start": utc_hour_start("event_timestamp")})
         own = (
-            listed_rows(timed, touched_by(batch, self.items, ["event_id"]))
+            listed_rows(timed, _items_of(batch, self.items))
             .groupBy(key)
             .agg(F.count("*").alias("interactions"), *step_counts("impressions", "views"), revenue())
-            .withColumn("batch_id", F.lit(batch_id))
         )
-        stored = self._table.read_partitions(day=event_dates(batch)).drop("ctr")
-        totals = (
-            stored.unionByName(absent_from(stored, own, [*key, "batch_id"]))
-            .groupBy(key)
-            .agg(*(F.sum(name).alias(name) for name in sums), F.max("batch_id").alias("batch_id"))
-        )
-        self._table.replace_partitions(totals.select("*", ctr()))
+        self._table.fold_in(own, lambda rows: rows.groupBy(key).agg(*sums), batch_id)
 
     def read(self) -> DataFrame:
         """One row per hour and list with item rows."""
-        return self._table.read().select(LIST_HOUR.names)
+        return self._table.read().select(*_LIST_HOUR.names, "interactions", "impressions", "views", ctr(), "revenue")
 
 
 class ViewAttribution(BatchwiseJob):
@@ -91,7 +87,7 @@ class ViewAttribution(BatchwiseJob):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Match the micro-batch's views, and the stored views that its impressions may have led to."""
         browsing = batch.where(is_event(LIST_VIEW, PRODUCT_VIEW))
-        touches = product_rows(browsing, touched_by(browsing, self.items, ["event_id"]))
+        touches = product_rows(browsing, _items_of(browsing, self.items))
         folder = {"day": utc_date("event_timestamp"), "batch_id": F.lit(batch_id)}
         self._touches.replace_partitions(touches.withColumns(folder))
 
@@ -108,6 +104,13 @@ class ViewAttribution(BatchwiseJob):
         return self._table.read().select(ATTRIBUTED_VIEW.names)
 
 
+def _items_of(batch: DataFrame, items: DataFrame) -> DataFrame:
+    if "arrival_date" in items.columns:
+        days = [day for (day,) in batch.select(utc_date("received_at")).distinct().collect()]
+        items = items.where(F.col("arrival_date").isin(days))
+    return touched_by(batch, items, ["event_id"])
+
+
 def _match(touches: DataFrame) -> DataFrame:
     views = Side(is_event(PRODUCT_VIEW), ["item_record_id", "day"])
     impressions = Side(is_event(LIST_VIEW), ["item_record_id", "item_list_name", "item_list_index"])
@@ -127,7 +130,8 @@ def _match(touches: DataFrame) -> DataFrame:
 def stream_list_metrics(spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Stream the silver events, and return the final hourly metrics of every list."""
     events, items = read_silver(spark, data_dir)
-    job = HourlyListMetrics(new_work_folder(spark, "list_hours"), items)
+    root, needed = new_work_folder(spark, "list_hours"), items.select("event_id", "item_list_name", "price", "quantity")
+    job = HourlyListMetrics(root, items_by_arrival(events, needed, f"{root}/items"))
     job.replay(events.select("event_id", "event_timestamp", "event_name", "received_at"), batches)
     return job.read()
 
@@ -135,6 +139,8 @@ def stream_list_metrics(spark: SparkSession, data_dir: str, batches: int = REPLA
 def stream_click_attribution(spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Stream the silver events, and return each product view with the impression that led to it."""
     events, items = read_silver(spark, data_dir)
-    job = ViewAttribution(new_work_folder(spark, "view_attribution"), items)
+    root = new_work_folder(spark, "view_attribution")
+    needed = items.select("event_id", "item_record_id", "item_id", "item_list_name", "item_list_index")
+    job = ViewAttribution(root, items_by_arrival(events, needed, f"{root}/items"))
     job.replay(events.select("event_id", "user_id", "event_timestamp", "event_name", "received_at"), batches)
     return job.read()

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,14 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import count_total
 from shoptrail.operators.groups import row_counts
+from shoptrail.operators.skew import salted_join
 from shoptrail.plans.drills import PlannedStop, stop_after
+from shoptrail.plans.exports import LayerExport
 from shoptrail.plans.load_log import logged_totals
 from shoptrail.plans.medallion import run_layers
+from shoptrail.runtime import new_work_folder
 from shoptrail.schemas import LAYER_TABLES
-from shoptrail.settings import DEFAULTS, Settings
+from shoptrail.settings import COMPRESSION, DEFAULTS, Settings
 from shoptrail.sources import folders
 from shoptrail.sources.dataset import read_deliveries, working_store
 from shoptrail.sources.store import Load, Store
@@ -27,15 +31,21 @@ class LayerStream(BatchwiseJob):
 
     Each micro-batch is one load, and counts as done only when its last table is written. There is no
     watermark: events of any age are filed under their own date, and the tables end up as after a single batch.
+    With an ``export``, that follows the store after each micro-batch.
     """
 
     def __init__(
-        self, store: Store, settings: Settings = DEFAULTS, on_written: Callable[[str], None] = lambda table: None
+        self,
+        store: Store,
+        settings: Settings = DEFAULTS,
+        on_written: Callable[[str], None] = lambda table: None,
+        export: LayerExport | None = None,
     ) -> None:
         super().__init__(f"{store.root}/stream")
         self.store = store
         self.settings = settings
         self.on_written = on_written
+        self.export = export
         store.create_tables(settings.target_layer)
         self.totals: dict[str, int] = {}
         self._name = self._lasting_name()
@@ -49,6 +59,8 @@ class LayerStream(BatchwiseJob):
         is_first = not self.totals
         load = Load(load_id, scope=None if is_first else (load_id,), on_written=self.on_written)
         added = run_layers(self.store, batch, load, self.settings)
+        if self.export and self.settings.reaches("silver"):
+            self.export.follow(self.store, self.settings.target_layer)
         if is_first:
             self.totals = logged_totals(self.store)
         else:
@@ -80,6 +92,33 @@ def stream_medallion(spark: SparkSession, data_dir: str, batches: int = REPLAY_B
     )
 
 
+def stream_exports(
+    spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES, compression: str = COMPRESSION
+) -> DataFrame:
+    """Stream the queue into a new store with an export beside it; return what the export alone says of each session."""
+    export = LayerExport(spark, new_work_folder(spark, "export"), compression)
+    LayerStream(working_store(spark, data_dir), export=export).replay(read_deliveries(spark, data_dir), batches)
+
+    key = ["event_date", "user_id", "session_id"]
+    facts = export.read("fact_events").select("event_id", *key)
+    columns = {
+        "fact_events": "events",
+        "silver_events": "silver_event_rows",
+        "silver_items": "silver_item_rows",
+        "fact_event_items": "item_rows",
+    }
+    tables = (export.read(name).select("event_id", F.lit(name).alias("table")) for name in columns)
+    origins = reduce(DataFrame.union, tables)
+    counts = origins.groupBy("event_id").agg(*(F.count_if(F.col("table") == name).alias(name) for name in columns))
+    sessions = facts.join(counts, "event_id").groupBy(key).agg(*(F.sum(name).alias(columns[name]) for name in columns))
+
+    shown = export.read("fact_event_items").join(facts, "event_id").select(*key, "item_id").distinct()
+    known = salted_join(shown, export.read("dim_items").where("is_current"), ["item_id"], spread_by="session_id")
+    described = sessions.join(known.groupBy(key).agg(F.count("*").alias("products")), key, "left").fillna(0)
+    users = export.read("dim_users").select("user_id", "total_sessions")
+    return described.join(users, "user_id", "left").select(*described.columns, "total_sessions")
+
+
 def stream_resume(spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Stream the queue, stop one micro-batch between silver and gold, restart, and count every table."""
     store = working_store(spark, data_dir)

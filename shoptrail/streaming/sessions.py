@@ -1,85 +1,127 @@
-"""Sessions and the user dimension from an event stream, exact however late events come."""
+"""Sessions and the user dimension from an event stream, exact however late events come.
+
+Both jobs keep each user's activity as *parts*: what falls on one day of one session. An event, late or not, changes
+only the parts of its own day, so a micro-batch reads the days it touches and nothing else of the history.
+"""
 
-from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.functions.keys import surrogate_key
 from shoptrail.functions.measures import is_event
-from shoptrail.functions.times import utc_date
-from shoptrail.models.dimensions import merge_users, platform_measures
-from shoptrail.operators.incremental import touched_by
-from shoptrail.operators.sessions import Measure, activity_slots, sessions_from_slots, tally
-from shoptrail.runtime import new_work_folder
-from shoptrail.schemas import DIM_USERS, LONG, PURCHASE, TEXT, TIME, record
+from shoptrail.functions.times import micros, utc_date
+from shoptrail.models.dimensions import platform_measures
+from shoptrail.operators.incremental import BatchKeys
+from shoptrail.operators.sessions import Measure, activity_slots, stitched, tally
+from shoptrail.runtime import cached, new_work_folder
+from shoptrail.schemas import INT, LONG, PURCHASE, TEXT, TIME, record
 from shoptrail.settings import SESSION_GAP
-from shoptrail.sources.dataset import read_events
+from shoptrail.sources.dataset import read_events, session_gap
 from shoptrail.sources.store import SNAPSHOTS_KEPT
-from shoptrail.sources.tables import SnapshotTable, Table, table_by_day
+from shoptrail.sources.tables import KeyedTable, table_by_day
 from shoptrail.streaming.running import REPLAY_BATCHES, BatchwiseJob
 
-SESSION = record(user_id=TEXT, started_at=TIME, ended_at=TIME, events=LONG, orders=LONG)
-
-
-class _SlotJob(BatchwiseJob):
-    """Remembers each micro-batch as its activity slots, which is all that sessions need of the events."""
+_SPAN = record(user_id=TEXT, started_at=TIME, ended_at=TIME)
+SESSION = record(_SPAN, events=LONG, orders=LONG)
+SESSION_COUNTS = ("events", "orders")
+_EVENT = record(event_timestamp=TIME, message_id=TEXT, event_id=TEXT, platform=TEXT)
+_USER = record(user_id=TEXT, first=_EVENT, last=_EVENT, total_sessions=INT)
 
-    def __init__(self, root: str, gap: timedelta) -> None:
-        super().__init__(root)
-        self.gap = gap
 
-    def _sessions_of_users_in(self, batch: DataFrame, batch_id: int, measures: Mapping[str, Measure]) -> DataFrame:
-        """Store the micro-batch's slots, in place of any earlier attempt, and form its users' sessions anew."""
-        slots = activity_slots(batch, self.gap, **measures).withColumn("batch_id", F.lit(batch_id).cast(LONG))
-        log = Table(batch.sparkSession, f"{self.root}/slots", slots.schema, ("batch_id",), rebalance=False)
-        log.replace_partitions(slots)
-        return sessions_from_slots(touched_by(batch, log.read(), ["user_id"], spread_by="slot"), self.gap, **measures)
+def session_counts() -> dict[str, Measure]:
+    """The measures behind ``SESSION_COUNTS``."""
+    return {"events": tally(), "orders": tally(is_event(PURCHASE))}
 
 
-class LiveSessions(_SlotJob):
-    """Keeps a table of all sessions, open ones included. Only the start dates that change are rewritten."""
+class LiveSessions(BatchwiseJob):
+    """Keeps all sessions, open ones included. One that runs past midnight is stored in parts, and read as one."""
 
     def __init__(self, spark: SparkSession, root: str, gap: timedelta = SESSION_GAP) -> None:
-        super().__init__(root, gap)
-        self._table = table_by_day(spark, f"{root}/sessions", SESSION)
+        super().__init__(root)
+        self.gap = gap
+        self._parts = table_by_day(spark, f"{root}/sessions", SESSION)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Open, extend and merge the sessions of the micro-batch's users."""
-        key = ["user_id", "started_at"]
-        current = self._sessions_of_users_in(batch, batch_id, {"events": tally(), "orders": tally(is_event(PURCHASE))})
-        stored = touched_by(batch, self.read(), ["user_id"]).select(*key, F.col("events").alias("stored_events"))
-        # A session that is gone is overwritten with nulls, since a write can't empty a partition.
-        changes = current.join(stored, key, "full").where(~F.col("events").eqNullSafe(F.col("stored_events")))
-        self._table.upsert(changes.select(*SESSION.names, utc_date("started_at").alias("day")), key)
+        slots = _dated_slots(batch, self.gap, **session_counts())
+        self._parts.fold_in(slots, lambda rows: stitched(rows, ["user_id", "day"], self.gap, SESSION_COUNTS), batch_id)
 
     def read(self) -> DataFrame:
         """The sessions over all events so far."""
-        return self._table.read().where(F.col("events").isNotNull()).select(SESSION.names)
+        return stitched(self._parts.read(), ["user_id"], self.gap, SESSION_COUNTS)
 
 
-class LiveUsers(_SlotJob):
-    """Keeps the user dimension in ``table``."""
+class LiveUsers(BatchwiseJob):
+    """Keeps the user dimension. A micro-batch writes only the rows of its own users."""
 
     def __init__(self, spark: SparkSession, root: str, gap: timedelta = SESSION_GAP) -> None:
-        super().__init__(root, gap)
-        self.table = SnapshotTable(spark, f"{root}/dim_users", DIM_USERS, keep=SNAPSHOTS_KEPT)
+        super().__init__(root)
+        self.gap = gap
+        self._parts = table_by_day(spark, f"{root}/sessions", _SPAN)
+        stored = record(_USER, batch_id=LONG)
+        self._users = KeyedTable(spark, f"{root}/dim_users", stored, keep=SNAPSHOTS_KEPT, key="user_id")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        """Insert or restate the micro-batch's users."""
-        visits = self._sessions_of_users_in(batch, batch_id, platform_measures())
-        self.table.write(merge_users(self.table.read(), visits))
+        """Insert or restate the micro-batch's users, then remember its activity."""
+        if self._parts.has_revision(batch_id):
+            return
+        with cached(_dated_slots(batch, self.gap, **platform_measures())) as slots:
+            users = BatchKeys(slots, ["user_id"])
+            stored = self._users.read(narrow=users.narrow)
+            changes = self._changes(slots, users).withColumn("batch_id", F.lit(None).cast(LONG))
+            # A row that names this batch already is from an attempt that stopped before it stored the parts.
+            totals = stored.unionByName(changes).groupBy("user_id").agg(*_user_totals(), F.max("batch_id").alias("was"))
+            pending = totals.where(~F.col("was").eqNullSafe(batch_id))
+            self._users.update(pending.withColumn("batch_id", F.lit(batch_id).cast(LONG)))
+            spans = slots.select(*_SPAN.names, "day")
+            self._parts.fold_in(spans, lambda rows: stitched(rows, ["user_id", "day"], self.gap), batch_id)
+
+    def read(self) -> DataFrame:
+        """The dimension over all events so far."""
+        return self._users.read().select(
+            surrogate_key("user_id", F.lit(0)).alias("user_sk"),
+            "user_id",
+            *(F.col(end)["platform"].alias(f"{end}_platform") for end in ("first", "last")),
+            *(F.col(end)["event_timestamp"].alias(f"{end}_seen_at") for end in ("first", "last")),
+            "total_sessions",
+            F.lit(True).alias("is_current"),
+        )
+
+    def _changes(self, slots: DataFrame, users: BatchKeys) -> DataFrame:
+        """Rows to add to the users' totals: the slots' events, and the sessions around them after less those before."""
+        reach = F.sequence(_date_after("started_at", -2 * self.gap), _date_after("ended_at", self.gap))
+        days = [day for (day,) in slots.select(F.explode(reach)).distinct().collect()]
+        nearby = users.narrow(self._parts.read_partitions(day=days)).select(_SPAN.names)
+        before = nearby.withColumn("total_sessions", F.explode(F.lit([-1, 1])))
+        both = before.union(slots.select(*_SPAN.names, F.lit(1)))
+        counted = stitched(both, ["user_id", "total_sessions"], self.gap).select("user_id", "total_sessions")
+        return slots.select("user_id", "first", "last").unionByName(counted, allowMissingColumns=True)
+
+
+def _dated_slots(events: DataFrame, gap: timedelta, /, **measures: Measure) -> DataFrame:
+    return activity_slots(events, gap, **measures).drop("slot").withColumn("day", utc_date("started_at"))
+
+
+def _date_after(time: str, span: timedelta) -> Column:
+    return utc_date(F.timestamp_micros(F.unix_micros(time) + micros(span)))
+
+
+def _user_totals() -> list[Column]:
+    sessions = F.sum("total_sessions").cast(INT).alias("total_sessions")
+    return [F.min("first").alias("first"), F.max("last").alias("last"), sessions]
 
 
 def stream_sessions(spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Stream the silver events, and return the final session table."""
-    job = LiveSessions(spark, new_work_folder(spark, "live_sessions"))
+    job = LiveSessions(spark, new_work_folder(spark, "live_sessions"), session_gap(spark, data_dir))
     job.replay(read_events(spark, data_dir).select("user_id", "event_timestamp", "event_name", "received_at"), batches)
     return job.read()
 
 
 def stream_dim_users(spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Stream the silver events into an empty user dimension, and return it."""
-    job = LiveUsers(spark, new_work_folder(spark, "live_users"))
+    job = LiveUsers(spark, new_work_folder(spark, "live_users"), session_gap(spark, data_dir))
     job.replay(read_events(spark, data_dir), batches)
-    return job.table.read()
+    return job.read()

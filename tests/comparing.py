@@ -6,7 +6,16 @@ from itertools import compress
 import duckdb
 import pyarrow as pa
 
-INPUT_TABLES = ("queue_messages", "bronze_files", "silver_events", "silver_items", "dim_items", "dim_users")
+INPUT_TABLES = (
+    "queue_messages",
+    "bronze_files",
+    "silver_events",
+    "silver_items",
+    "dim_items",
+    "dim_users",
+    "old_fact_events",
+    "old_fact_event_items",
+)
 
 
 def connect(data_dir):

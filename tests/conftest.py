@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from shoptrail.operators import skew
+from shoptrail.operators import incremental, skew
 from shoptrail.plans.medallion import run_batch
 from shoptrail.runtime import build_session
 from shoptrail.settings import Settings
@@ -37,6 +37,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no folder of sample data")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -76,6 +78,7 @@ def configured(spark):
 def like_a_cluster(configured, monkeypatch):
     """Spreads even a handful of rows over several partitions, joins them by shuffling, and salts repeated keys."""
     monkeypatch.setattr(skew, "PIECE_ROWS", 2)
+    monkeypatch.setattr(incremental, "MAX_LISTED_KEYS", 2)
     settings = {
         "spark.sql.shuffle.partitions": "7",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

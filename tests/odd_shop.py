@@ -68,7 +68,7 @@ REPLAYS = [None, "later", "", "2024-02-10T10:00:00Z", "2024-02-10T05:00:00.25000
 
 
 def odd_shop(seed=7):
-    """The six input tables, as lists of rows."""
+    """The input tables, as lists of rows."""
     pick = random.Random(seed).choice
     events = _events(pick)
     items = [row for source in events for row in _items(pick, source)] + [item({"event_id": "missing"}, "orphan")]
@@ -90,6 +90,8 @@ def odd_shop(seed=7):
         "dim_users": _dimension(
             pick, "user", ["guest", "u1", "", "gone"], total_sessions=[4, None], last_platform=["WEB"]
         ),
+        "old_fact_events": _old_facts(pick, events, _old_event_fact),
+        "old_fact_event_items": _old_facts(pick, items, _old_item_fact),
     }
 
 
@@ -189,3 +191,25 @@ def _dimension(pick, prefix, ids, **choices):
         for natural, flags in zip(ids, states, strict=True)
         for number, is_current in enumerate(flags)
     ]
+
+
+def _old_facts(pick, sources, as_fact):
+    """Facts damaged on purpose: some are lost, some doubled, and most have a wrong column."""
+    copies = [source for source in sources for _ in range(pick([0, 1, 1, 1, 2]))]
+    return [as_fact(pick, source) | {"row_key": -number} for number, source in enumerate(copies)]
+
+
+def _old_event_fact(pick, source):
+    time = source["event_timestamp"]
+    return source | {
+        "event_id": pick([source["event_id"]] * 9 + ["gone"]),
+        "session_id": pick([None, "shared", str(time.date()), source["event_id"]]),
+        "event_date": str(time.date()),
+        "event_hour": pick([time.hour, 0]),
+        "raw_message_id": pick([source["message_id"], None]),
+    }
+
+
+def _old_item_fact(pick, source):
+    flags = {name: pick([True, False, None]) for name in ("in_stock", "has_discount")}
+    return source | flags | {"event_item_id": source["item_record_id"], "position_in_list": source["item_list_index"]}

@@ -97,7 +97,7 @@ def test_a_repair_restores_a_lost_date_and_applies_a_new_gap(store, queue, loade
     run_batch(store, queue(BATCHES[2]), Settings(target_layer="silver", export=False))
     for lost in files(tmp_path / "gold/fact_events/event_date=2024-02-10"):
         lost.unlink()
-    repair_gold(store)
+    repair_gold(store, timedelta(minutes=30))
     assert contents(store) == loaded_at_once
     run_batch(store, queue(), NO_EXPORT)
     assert contents(store) == loaded_at_once

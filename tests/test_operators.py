@@ -113,11 +113,14 @@ def test_a_hot_key_meets_its_own_total_in_many_tasks(spark):
     assert max(sizes) < 3_000 / 5
 
 
-def test_keys_beyond_the_largest_are_joined_whole(spark, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
-    rows = spark.range(100).withColumn("key", F.col("id") % 10)
-    assert len(skew.hot_keys(rows, ["key"])) == 2
-    assert skew.salted_join(rows, spark.range(10).toDF("key"), ["key"], spread_by="id").count() == 100
+@pytest.mark.parametrize("broadcast_keys", [0, 10_000])
+def test_every_hot_key_is_split_however_many_there_are(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(skew, "BROADCAST_KEYS", broadcast_keys)
+    rows = spark.range(1_500 * 40).withColumn("key", F.col("id") % 1_500)
+    joined = skew.salted_join(rows, spark.range(1_500).toDF("key"), ["key"], spread_by="id")
+    per_key = joined.select("key", F.spark_partition_id().alias("task")).groupBy("key")
+    outcomes = per_key.agg(F.count("*"), F.count_distinct("task") > 1).drop("key")
+    assert tuples(outcomes) == [(40, True)] * 1_500
     with pytest.raises(ValueError, match="full"):
         skew.salted_join(rows, rows, ["key"], "full", spread_by="id")
 
@@ -203,3 +206,12 @@ def test_pagerank_with_a_hub_dead_ends_and_a_closed_cycle(spark):
 def test_first_per_key_keeps_whole_rows(spark, rows):
     first = groups.first_per_key(as_frame(spark, rows), ["key"], ["time", "id"])
     assert sorted(records(first), key=lambda row: repr(row["key"])) == [group[0] for group in by_key(rows)]
+
+
+def test_a_few_keys_of_any_text_become_a_filter(spark, monkeypatch):
+    monkeypatch.setattr(incremental, "MAX_LISTED_KEYS", 100)
+    keys = ["plain", "", "it's", "back\\slash", "${spark.app.id}", "line\nbreak", "é😀"]
+    batch, history = (
+        spark.createDataFrame([(key,) for key in [*keys, *more]], "key string") for more in ([None], ["x", None])
+    )
+    assert tuples(incremental.touched_by(batch, history, ["key"])) == sorted((key,) for key in keys)

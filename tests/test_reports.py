@@ -5,8 +5,8 @@ import pytest
 from shoptrail.models.facts import event_facts
 from shoptrail.quality.constraints import gold_violations, violations
 from shoptrail.quality.events import held_back_periods
-from shoptrail.quality.landed_files import landed_between
 from shoptrail.reports import analyst, lists
+from shoptrail.sources.inbox import landed_between
 from tests.builders import DAY, at, event, frame, item, tuples
 
 

@@ -1,17 +1,23 @@
 """Properties that decide whether a job holds up on a cluster."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from shoptrail.catalog import all_queries
+from shoptrail.functions.times import on_dates
+from shoptrail.models.journeys import product_moves
 from shoptrail.operators import skew
 from shoptrail.operators.ordered import with_next
+from shoptrail.quality.deliveries import payloads
 from shoptrail.reports.baskets import association_rules
+from shoptrail.sources.dataset import read_deliveries, read_events, read_table
+from shoptrail.sources.inbox import landed_between
 from shoptrail.sources.tables import Table
-from tests.builders import tuples
+from tests.builders import event, frame, item, tuples
 from tests.comparing import assert_same_table
 
 QUERIES = all_queries()
@@ -39,8 +45,30 @@ def test_scans_are_pruned_and_filtered(plan_of):
     assert "ReadSchema: struct<event_id:string,item_id:string,item_list_name:string,item_list_index:int>" in plan
 
 
-def test_a_body_is_parsed_once_however_many_filters_follow(plan_of):
-    assert plan_of("normalize_items").count('opening":"$1"') == 1
+def test_a_body_is_parsed_once_however_many_filters_follow(spark, odd_dir, capsys):
+    payloads(read_deliveries(spark, odd_dir)).explain("formatted")
+    assert capsys.readouterr().out.count('opening":"$1"') == 1
+
+
+def test_days_are_chosen_by_filters_that_the_scan_can_use(spark, odd_dir, capsys, configured):
+    days = [date(2024, 2, 28), date(2024, 2, 29)]
+    with configured({"spark.sql.maxMetadataStringLength": "2000"}):
+        landed_between(read_table(spark, odd_dir, "bronze_files"), *days).explain()
+        read_events(spark, odd_dir).where(on_dates("event_timestamp", [*days, date(1970, 1, 20)])).explain()
+    by_path, by_time = re.findall(r"PushedFilters: \[(.*?)\]", capsys.readouterr().out)
+    assert "And(GreaterThanOrEqual(file_path,2024/02/28),LessThanOrEqual(file_path,2024/02/290))" in by_path
+    assert by_time.count("GreaterThanOrEqual(event_timestamp") == 2
+
+
+def test_two_large_views_are_paired_in_several_tasks(spark, capsys):
+    views = [event("u", 0), event("u", 1)]
+    items = frame(spark, "silver_items", [item(view, str(number)) for view in views for number in range(2_000)])
+    moves = product_moves(frame(spark, "silver_events", views), items)
+    assert tuples(moves.groupBy("moves").count()) == [(1, 2_000 * 1_999)]
+    moves.explain()
+    assert re.search(
+        r"hashpartitioning\(next_event_id#\d+, block#\d+L, 4\), REPARTITION_BY_NUM", capsys.readouterr().out
+    )
 
 
 def test_top_products_are_limited_before_the_shuffle(plan_of):

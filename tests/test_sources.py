@@ -5,10 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.plans.exports import LayerExport, export_table, refresh_dates, with_event_date
+from shoptrail.plans.silver import load_files
 from shoptrail.runtime import shared_folder
-from shoptrail.schemas import LONG, record
+from shoptrail.schemas import LONG, TEXT, record
+from shoptrail.sources import tables
 from shoptrail.sources.inbox import read_message_files
-from shoptrail.sources.tables import INHERITED, LoadTable, SnapshotTable
+from shoptrail.sources.store import Load, Store
+from shoptrail.sources.tables import INHERITED, KeyedTable, LoadTable, SnapshotTable
 from tests.builders import DAY, event, frame, tuples
 
 IDS = record(id=LONG)
@@ -77,7 +80,29 @@ def test_message_files_are_read_whole_with_relative_paths(spark, tmp_path):
     (root / "2024/02/28").mkdir(parents=True)
     (root / "2024/02/28/a b.json").write_text('{\n  "message_id": "é"\n}', encoding="utf-8")
     (root / "notes.txt").write_text("not a message")
-    assert tuples(read_message_files(spark, str(root))) == [("2024/02/28/a b.json", '{\n  "message_id": "é"\n}')]
+    (root / "2024/02/28/100% empty.json").touch()
+    (root / "2024/02/28/_no time.json").write_text("{}")
+    files = read_message_files(spark, str(root))
+    assert tuples(files) == [
+        ("2024/02/28/100% empty.json", ""),
+        ("2024/02/28/_no time.json", "{}"),
+        ("2024/02/28/a b.json", '{\n  "message_id": "é"\n}'),
+    ]
+    assert load_files(Store(spark, str(tmp_path / "store")), files, Load())["quarantine"] == (3, 3)
+
+
+def test_a_keyed_table_shows_each_key_s_last_finished_update(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "UPDATES_PER_SNAPSHOT", 2)
+    schema = record(name=TEXT, value=LONG)
+    table = KeyedTable(
+        spark, str(tmp_path), schema, spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], schema), key="name"
+    )
+    for rows in ([("a", 4)], [("a", 5), ("c", 6)], [("c", 7), ("c", 8)]):
+        table.update(spark.createDataFrame(rows, schema))
+    failing = spark.range(9).where(F.assert_true(F.col("id") < 8, "disk full").isNull())
+    with pytest.raises(Exception, match="disk full"):
+        table.update(failing.selectExpr("'b' AS name", "id AS value"))
+    assert tuples(table.read()) == [("a", 5), ("b", 3), ("c", 7), ("c", 8)]
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -14,12 +14,12 @@ from shoptrail.settings import Settings
 from shoptrail.sources.inbox import stream_inbox
 from shoptrail.sources.store import Store
 from shoptrail.streaming.closed_sessions import ClosedSessions
-from shoptrail.streaming.deliveries import FirstDeliveries
+from shoptrail.streaming.deliveries import FirstDeliveries, QueueHealth
 from shoptrail.streaming.engagement import HourlyListMetrics, ViewAttribution
 from shoptrail.streaming.medallion import LayerStream
 from shoptrail.streaming.running import arrivals, stop_after_batch
 from shoptrail.streaming.sessions import LiveSessions, LiveUsers
-from tests.builders import DAY, at, event, frame, item, tuples
+from tests.builders import DAY, at, body, delivery, event, frame, item, tuples
 from tests.story import BATCHES, contents
 
 MIDNIGHT = 14 * 3600
@@ -118,10 +118,10 @@ def test_a_late_event_merges_sessions_across_midnight(spark, tmp_path):
 def test_late_events_restate_a_user_under_the_same_key(spark, tmp_path):
     job = LiveUsers(spark, str(tmp_path))
     update_twice(spark, job, [event("u", 0), event("u", 3000)])
-    ((key, sessions_before),) = tuples(job.table.read(), "user_sk", "total_sessions")
+    ((key, sessions_before),) = tuples(job.read(), "user_sk", "total_sessions")
     job.update(frame(spark, "silver_events", [event("u", 1500), event("u", -5, platform="WEB")]), 1)
     assert sessions_before == 2
-    assert tuples(job.table.read()) == [(key, "u", "WEB", "IOS", at(-5), at(3000), 1, True)]
+    assert tuples(job.read()) == [(key, "u", "WEB", "IOS", at(-5), at(3000), 1, True)]
 
 
 def test_a_repeated_batch_counts_once_in_the_hourly_metrics(spark, tmp_path):
@@ -174,3 +174,21 @@ def test_sessions_close_once_and_untimely_events_are_set_aside(spark, tmp_path):
         ("v", at(DAY), at(DAY), 1),
     ]
     assert tuples(job.read_set_aside(), "user_id", "reason") == [("fast clock", "clock_ahead"), ("u", "too_late")]
+    states = job.account_for(frame(spark, "silver_events", rows)).groupBy("state").sum("events")
+    assert tuples(states) == [("clock_ahead", 1), ("closed", 4), ("too_late", 1), ("unreported", 1)]
+
+
+def test_queue_health_counts_every_delivery_when_the_newest_come_first(spark, tmp_path):
+    again, first = {"ApproximateReceiveCount": "2"}, {"ApproximateReceiveCount": "01"}
+    newest = [delivery("c", "[]", received=9 * DAY)]
+    oldest = [delivery("a", "é", attributes=first), delivery("b", body("u", 0), received=899.999999, attributes=again)]
+    job = QueueHealth(spark, str(tmp_path / "health"))
+    for rows in (newest, oldest, [delivery("d", "", received=900)]):
+        job.start(deliver(spark, tmp_path / "inbox", rows), interval=None).awaitTermination()
+    size = len(oldest[1]["body"])
+    assert tuples(job.read()) == [
+        (at(-2700), 2, 1, 1 / 2, 1, size),
+        *((at(start), 3, 2, 2 / 3, 1, size) for start in (-1800, -900, 0)),
+        (at(900), 1, 1, 1.0, 0, 0),
+        *((at(9 * DAY + start), 1, 1, 1.0, 0, 2) for start in (-2700, -1800, -900, 0)),
+    ]

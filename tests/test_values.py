@@ -45,7 +45,11 @@ CASES = {
             "2024-01-01T05:00:00.123456-05:00": utc(2024, 1, 1, 10, 0, 0, 123456),
             "2024-01-01T15:30+0530": utc(2024, 1, 1, 10),
             "2024-01-01": utc(2024, 1, 1),
-            **dict.fromkeys(["later", "now", "", "2024", "10:30", "2024-02-30T00:00:00Z"]),
+            "20240301T101500Z": utc(2024, 3, 1, 10, 15),
+            "2024-03-01T10:15:00,5Z": utc(2024, 3, 1, 10, 15, 0, 500_000),
+            "2024-03-01T10Z": utc(2024, 3, 1, 10),
+            "20240301T12+02": utc(2024, 3, 1, 10),
+            **dict.fromkeys(["later", "now", "", "2024", "10:30", "2024-02-30T00:00:00Z", "2024-0301", "1709288100"]),
         },
     ),
     "folder_date": (

@@ -13,6 +13,8 @@ from shoptrail.llm.arrays import Ragged, opens_run
 from shoptrail.runtime import supply_library
 
 SHARD_BYTES = 4 << 20
+# A sender addresses at most this many buckets, so that what it sends to each stays worth packing.
+MAX_FAN_OUT = 4096
 # What stands in for a null id, so that such documents come last.
 NO_ID = 2**63 - 1
 IDENTITY = ["doc", "variant"]
@@ -21,6 +23,8 @@ IDENTITY = ["doc", "variant"]
 _ROW_BYTES = 64
 _SHARDS_PER_BUCKET = 2
 _LARGEST_COUNT = 2**32 - 1
+_QUESTIONS = "bucket long, sender long, cells binary, counts binary"
+_ANSWERS = "bucket long, sender long, totals binary"
 
 
 class Shards(NamedTuple):
@@ -61,47 +65,87 @@ def map_with_counts(
 ) -> DataFrame:
     """Call ``finish`` with each shard, the features of its texts, and how often each feature occurs in the corpus.
 
-    Features outnumber documents by hundreds, so they travel packed: a shard sends every bucket its distinct keys
-    and their counts, and gets the totals back in the same order. A key in a third of all documents thus costs
-    one entry per shard. Keys that agree in their bucket and low 32 bits share a total, so totals are rarely too
-    high, never too low, and alike wherever a key occurs.
+    Features outnumber documents by hundreds, so they travel packed: a shard sends each bucket its distinct keys and
+    their counts, and gets the totals back in the same order. Where there are too many buckets for that, they form a
+    tree. So no task gets more than a few shards' worth, even if a key is in every document.
+
+    Keys that agree in their bucket and low 32 bits share a *cell*, and so a total. Totals are thus rarely too high,
+    never too low, and alike wherever a key occurs.
     """
-    buckets = math.ceil(shards.number / _SHARDS_PER_BUCKET)
+    needed = math.ceil(shards.number / _SHARDS_PER_BUCKET)
+    levels = max(math.ceil(math.log(needed, MAX_FAN_OUT)), 1)
+    fan_out = math.ceil(needed ** (1 / levels))
+    span = fan_out ** (levels - 1)
 
     def cells_of(keys: np.ndarray) -> np.ndarray:
-        return (keys >> 32) * buckets >> 32 << 32 | keys & 0xFFFFFFFF
+        return (keys >> 32) * fan_out**levels >> 32 << 32 | keys & 0xFFFFFFFF
 
     def ask(shard: pa.Table) -> pa.Table:
         cells, counts = np.unique(cells_of(extract(shard["text"]).keys), return_counts=True)
-        bucket = (cells >> 32).view(np.int64)
-        firsts = np.flatnonzero(opens_run(bucket))
-        offsets = np.append(firsts, len(cells))
-        return pa.table(
-            {
-                "bucket": bucket[firsts],
-                "shard": np.full(len(firsts), shard["shard"][0].as_py()),
-                "cells": Ragged(cells.astype(np.uint32), offsets).to_binary(),
-                "counts": Ragged(counts.astype(np.uint32), offsets).to_binary(),
-            }
-        )
+        return _questions(cells, counts, shard["shard"][0].as_py(), span)
 
     def conclude(shard: pa.Table, answers: pa.Table) -> pa.Table:
         features = extract(shard["text"])
-        cells, position = np.unique(cells_of(features.keys), return_inverse=True)
-        totals = Ragged.from_binary(answers.sort_by("bucket")["totals"], np.uint32).values
-        if len(totals) != len(cells):
-            raise RuntimeError("the documents changed while they were being read")
-        return finish(shard, features, totals[position])
+        return finish(shard, features, _totals_of(cells_of(features.keys), answers))
 
     by_shard = shards.rows.groupBy("shard")
-    questions = by_shard.applyInArrow(ask, "bucket long, shard long, cells binary, counts binary")
-    answers = questions.groupBy("bucket").applyInArrow(_add_up, "bucket long, shard long, totals binary")
-    return by_shard.cogroup(answers.groupBy("shard")).applyInArrow(conclude, schema)
-
-
-def _add_up(questions: pa.Table) -> pa.Table:
-    cells, offsets = Ragged.from_binary(questions["cells"], np.uint32)
-    _, position = np.unique(cells, return_inverse=True)
-    totals = np.bincount(position, Ragged.from_binary(questions["counts"], np.uint32).values)
-    answers = Ragged(np.minimum(totals, _LARGEST_COUNT).astype(np.uint32)[position], offsets)
-    return questions.select(["bucket", "shard"]).append_column("totals", answers.to_binary())
+    answers = _answers(by_shard.applyInArrow(ask, _QUESTIONS), span, fan_out)
+    return by_shard.cogroup(answers.groupBy("sender")).applyInArrow(conclude, schema)
+
+
+def _answers(questions: DataFrame, span: int, fan_out: int) -> DataFrame:
+    """Answer questions to buckets that each stand for ``span`` final ones, through relays that pool several senders."""
+
+    def add_up(asked: pa.Table) -> pa.Table:
+        cells = Ragged.from_binary(asked["cells"], np.uint32)
+        _, position, totals = _pooled(cells, asked)
+        return _reply(asked, cells._replace(values=totals[position]))
+
+    def pass_on(asked: pa.Table) -> pa.Table:
+        distinct, _, totals = _pooled(Ragged.from_binary(asked["cells"], np.uint64), asked)
+        return _questions(distinct, totals, asked["relay"][0].as_py(), span // fan_out)
+
+    def hand_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        cells = Ragged.from_binary(asked["cells"], np.uint64)
+        return _reply(asked, cells._replace(values=_totals_of(cells.values, answers)))
+
+    if span == 1:
+        return questions.groupBy("bucket").applyInArrow(add_up, _ANSWERS)
+    relays = questions.withColumn("relay", F.expr(f"sender div {fan_out}")).groupBy("bucket", "relay")
+    onward = _answers(relays.applyInArrow(pass_on, _QUESTIONS), span // fan_out, fan_out)
+    returned = onward.withColumn("parent", F.expr(f"bucket div {fan_out}")).groupBy("parent", "sender")
+    return relays.cogroup(returned).applyInArrow(hand_back, _ANSWERS)
+
+
+def _questions(cells: np.ndarray, counts: np.ndarray, sender: int, span: int) -> pa.Table:
+    """A row for each bucket of some ascending cells. A final bucket needs only their low bits."""
+    bucket = (cells >> 32).view(np.int64) // span
+    firsts = np.flatnonzero(opens_run(bucket))
+    offsets = np.append(firsts, len(cells))
+    return pa.table(
+        {
+            "bucket": bucket[firsts],
+            "sender": np.full(len(firsts), sender),
+            "cells": Ragged(cells if span > 1 else cells.astype(np.uint32), offsets).to_binary(),
+            "counts": Ragged(counts.astype(np.uint32), offsets).to_binary(),
+        }
+    )
+
+
+def _pooled(cells: Ragged, asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct cells, where among them each of ``cells`` is, and their summed counts."""
+    distinct, position = np.unique(cells.values, return_inverse=True)
+    totals = np.bincount(position, Ragged.from_binary(asked["counts"], np.uint32).values)
+    return distinct, position, np.minimum(totals, _LARGEST_COUNT).astype(np.uint32)
+
+
+def _reply(asked: pa.Table, totals: Ragged) -> pa.Table:
+    return asked.select(["bucket", "sender"]).append_column("totals", totals.to_binary())
+
+
+def _totals_of(cells: np.ndarray, answers: pa.Table) -> np.ndarray:
+    distinct, position = np.unique(cells, return_inverse=True)
+    totals = Ragged.from_binary(answers.sort_by("bucket")["totals"], np.uint32).values
+    if len(totals) != len(distinct):
+        raise RuntimeError("the documents changed while they were being read")
+    return totals[position]

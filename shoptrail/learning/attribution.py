@@ -5,10 +5,12 @@ lost. A list's removal effect is the share of conversion that is lost if enterin
 """
 
 import math
+from collections.abc import Callable
 from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,20 +18,20 @@ from shoptrail.functions.measures import is_event, ratio
 from shoptrail.models.silver import listed_rows
 from shoptrail.operators.ordered import with_next
 from shoptrail.operators.sessions import SESSION_KEY, SLOT_KEY, Measure, session_slots, with_slot
-from shoptrail.runtime import staged, staged_with
+from shoptrail.runtime import staged, staged_with, supply_library
 from shoptrail.schemas import EVENT_ORDER, LIST_VIEW, PURCHASE
 from shoptrail.settings import SESSION_GAP
-from shoptrail.sources.dataset import read_silver
+from shoptrail.sources.dataset import read_silver, session_gap
 
-# Up to this many lists the chain is solved as one small matrix; beyond, by iterating in Spark.
-MAX_DENSE_LISTS = 1_000
+_LISTS_PER_TASK = 100
 _NEGLIGIBLE_EFFECT = 1e-9
 _NEGLIGIBLE_MASS = 1e-12
+# The solver stops at this relative residual, and forgets its search directions after this many.
+_TOLERANCE = 1e-14
+_DIRECTIONS = 200
 
 
-def removal_effects(
-    events: DataFrame, items: DataFrame, gap: timedelta = SESSION_GAP, max_dense_lists: int = MAX_DENSE_LISTS
-) -> DataFrame:
+def removal_effects(events: DataFrame, items: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Per list on any path: the chain's conversion with it, without it, and the relative drop."""
     first_purchase = Measure(F.min, F.when(is_event(PURCHASE), F.struct(*EVENT_ORDER)))
     whole_session = Window.partitionBy(SESSION_KEY)
@@ -40,10 +42,7 @@ def removal_effects(
     slots, totals = staged_with(
         slots, sessions=F.count_if(opens), converted=F.count_if(opens & F.col("purchase").isNotNull())
     )
-    steps = staged(_list_steps(events, items, slots, gap))
-
-    is_small = steps.select("source").distinct().count() <= max_dense_lists
-    lost = (_conversions_through_dense if is_small else _conversions_through_iterated)(steps)
+    lost = conversions_through(staged(_list_steps(events, items, slots, gap)))
     # A chain fitted to whole paths converts exactly as often as the paths did.
     converted, sessions = F.lit(totals["converted"]), F.lit(totals["sessions"])
     is_on_every_path = F.col("conversions") > converted * (1 - _NEGLIGIBLE_MASS)
@@ -80,57 +79,54 @@ def _list_steps(events: DataFrame, items: DataFrame, slots: DataFrame, gap: time
     )
 
 
-def _conversions_through_dense(steps: DataFrame) -> DataFrame:
-    """The expected conversions that pass each list, from the fundamental matrix of the chain.
+def conversions_through(steps: DataFrame) -> DataFrame:
+    """The expected ``conversions`` of the paths that pass each list, given the counts of steps between lists.
 
-    The paths that reach a list are its visits divided by the visits that one arrival leads to.
+    Each task gets these counts, which don't grow with traffic, and solves the sparse chain for a block of lists.
     """
-    counts = steps.collect()
-    names = sorted({row.source for row in counts})
-    index = {name: position for position, name in enumerate(names)}
-    visits, conversions, moves = np.zeros(len(names)), np.zeros(len(names)), np.zeros((len(names), len(names)))
-    for row in counts:
-        visits[index[row.source]] += row.steps
-        conversions[index[row.source]] += row.conversions
-        if row.target is not None:
-            moves[index[row.source], index[row.target]] = row.steps
-
-    fundamental = np.linalg.inv(np.eye(len(names)) - moves / visits[:, None])
-    through = visits / fundamental.diagonal() * (fundamental @ (conversions / visits))
-    return steps.sparkSession.createDataFrame(
-        pa.table({"item_list_name": pa.array(names, pa.string()), "conversions": through})
-    )
+    supply_library(steps.sparkSession)
+    blocks = max(math.ceil(steps.select("source").distinct().count() / _LISTS_PER_TASK), 1)
+    copies = steps.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).repartition(blocks, "block")
+    schema = "item_list_name string, conversions double"
+    return copies.groupBy("block").applyInArrow(lambda counts: _solve_block(counts, blocks), schema)
 
 
-def _conversions_through_iterated(steps: DataFrame) -> DataFrame:
-    """The same without a matrix: from each list, walk on until the path returns to it or ends.
+def _solve_block(counts: pa.Table, blocks: int) -> pa.Table:
+    """The paths that reach a list are its visits divided by the visits that one arrival leads to.
 
-    A path has one last visit to a list, so the conversions that pass the list are its visits times the chance
-    of converting without coming back.
+    Steps are divided by the roots of the visits at both their ends, which makes the system positive definite.
     """
-    visits = steps.groupBy("source").agg(F.sum("steps").cast("double").alias("visits"))
-    # Of the steps that end a path, only those that convert are followed.
-    followed = F.when(F.col("target").isNull(), F.col("conversions")).otherwise(F.col("steps"))
-    chances = staged(steps.join(visits, "source").select("source", "target", ratio(followed, "visits").alias("chance")))
-
-    starts = visits.select(F.col("source").alias("item_list_name"), "source", F.col("visits").alias("mass"))
-    has_converted = F.col("source").isNull()
-    walks, still_walking = starts, math.inf
-    while still_walking > _NEGLIGIBLE_MASS:
-        advanced = (
-            walks.join(chances, "source")
-            .select("item_list_name", F.col("target").alias("source"), (F.col("mass") * F.col("chance")).alias("mass"))
-            .where(~F.col("source").eqNullSafe(F.col("item_list_name")))
-            .unionByName(walks.where(has_converted))
-            .groupBy("item_list_name", "source")
-            .agg(F.sum("mass").alias("mass"))
-        )
-        walks, found = staged_with(advanced, walking=F.sum(F.when(~has_converted, F.col("mass"))))
-        still_walking = found["walking"] or 0
-    converted = walks.where(has_converted).select("item_list_name", F.col("mass").alias("conversions"))
-    return starts.select("item_list_name").join(converted, "item_list_name", "left").fillna(0)
+    names = counts["source"].unique().sort()
+    source, target = (pc.index_in(counts[end], names).fill_null(-1).to_numpy() for end in ("source", "target"))
+    steps, conversions = counts["steps"].to_numpy(), np.bincount(source, counts["conversions"].to_numpy())
+    root_visits = np.sqrt(np.bincount(source, steps))
+    source, steps, target = (column[target >= 0] for column in (source, steps, target))
+    shares = steps / root_visits[source] / root_visits[target]
+
+    def outflow(values: np.ndarray) -> np.ndarray:
+        return values - np.bincount(source, shares * values[target], len(names))
+
+    own = np.arange(counts["block"][0].as_py(), len(names), blocks)
+    visits_per_arrival = [_solve(outflow, np.eye(1, len(names), index)[0])[index] for index in own]
+    converting_visits = root_visits * _solve(outflow, conversions / root_visits)
+    return pa.table({"item_list_name": names.take(own), "conversions": converting_visits[own] / visits_per_arrival})
+
+
+def _solve(apply: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray) -> np.ndarray:
+    """The vector that a positive definite map takes to ``wanted``, by generalized conjugate residuals."""
+    solution, residual, directions = np.zeros(len(wanted)), wanted, []
+    while np.linalg.norm(residual) > _TOLERANCE * np.linalg.norm(wanted):
+        direction, image = residual, apply(residual)
+        for earlier, its_image in directions:
+            overlap = image @ its_image
+            direction, image = direction - overlap * earlier, image - overlap * its_image
+        direction, image = direction / np.linalg.norm(image), image / np.linalg.norm(image)
+        step = residual @ image
+        solution, residual = solution + step * direction, residual - step * image
+        directions = [*directions, (direction, image)] if len(directions) < _DIRECTIONS else []
+    return solution
 
 
 def markov_list_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much conversion would drop without each list."""
-    return removal_effects(*read_silver(spark, data_dir))
+    return removal_effects(*read_silver(spark, data_dir), session_gap(spark, data_dir))

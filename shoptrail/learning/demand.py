@@ -1,9 +1,8 @@
 """A week's forecast of daily purchases per category."""
 
 from datetime import date
-from statistics import median_low
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import count_total, is_event
@@ -16,12 +15,9 @@ from shoptrail.sources.dataset import read_silver
 FORECAST_START = date(2024, 2, 19)
 
 # A day counts half as much as one that is this many days more recent.
-_HALF_LIFE_DAYS = 10
-# Weekday factors stay near 1 until a weekday has about this many purchases behind it.
-_PRIOR_PURCHASES = 200
-# A day this many times below or above the recent median is a stray clock, an outage or a one-off sale.
-_OUTLIER_FACTOR = 4
-_RECENT_DAYS = 21
+_HALF_LIFE_DAYS = 6
+# Weekdays change more slowly, and each comes only once a week.
+_WEEKDAY_HALF_LIFE_DAYS = 56
 
 
 def daily_demand(events: DataFrame, items: DataFrame) -> DataFrame:
@@ -33,50 +29,64 @@ def daily_demand(events: DataFrame, items: DataFrame) -> DataFrame:
 def forecast_week(demand: DataFrame, start: date) -> DataFrame:
     """Forecast the seven days from ``start`` out of the days before it, beside what happened and the week before.
 
-    A forecast is the category's level times a weekday factor. The level is an exponentially weighted mean of
-    its own days. The factors are fitted on the whole shop, since most categories sell too little to show theirs.
+    A forecast is the category's level times a weekday factor. Both are medians over all days, weighted by recency, so
+    they follow a lasting shift but not a one-off sale. The factors are fitted on the whole shop, since most categories
+    sell too little to show theirs.
     """
     offset = F.col("offset")
     demand = staged(demand.withColumn("offset", F.datediff("day", F.lit(start))))
-    shop_days = dict(demand.where(offset < 0).groupBy("offset").agg(F.sum("demand")).collect())
-    weights = _day_weights(shop_days)
-    factors = _weekday_factors(shop_days, weights)
-    exposure = sum(weight * factors[day % 7] for day, weight in weights.items()) or 1.0
-
-    day_weight = F.map_from_arrays(F.lit(list(weights)).cast("array<int>"), F.lit(list(weights.values())))[offset]
-    level = F.zeroifnull(F.sum(F.col("demand") * day_weight)) / exposure
+    factors = _weekday_factors(demand.where(offset < 0))
+    counts = demand.groupBy("item_category").agg(
+        F.array(*(count_total(F.when(offset == day, F.col("demand"))) for day in range(-7, 7))).alias("fortnight")
+    )
     week = (
         F.struct(
             F.date_add(F.lit(start), day).alias("forecast_date"),
-            count_total(F.when(offset == day, F.col("demand"))).alias("actual"),
-            count_total(F.when(offset == day - 7, F.col("demand"))).alias("week_before"),
-            (level * factors[day]).alias("forecast"),
+            F.col("fortnight")[day + 7].alias("actual"),
+            F.col("fortnight")[day].alias("week_before"),
+            (F.col("level") * factors[day]).alias("forecast"),
         )
         for day in range(7)
     )
-    return (
-        demand.groupBy("item_category")
-        .agg(F.bool_or(offset < 0).alias("has_history"), F.array(*week).alias("week"))
-        .where("has_history")
-        .select("item_category", F.inline("week"))
+    levels = _levels(demand.where(offset < 0), factors)
+    return counts.join(levels, "item_category").select("item_category", F.inline(F.array(*week)))
+
+
+def _levels(history: DataFrame, factors: list[float]) -> DataFrame:
+    """Each category's median demand, net of the weekday. The days without any since its first count as zeros."""
+    days = history.withColumns(
+        {"value": F.col("demand") / F.lit(factors)[F.pmod("offset", 7)], "weight": _recency(_HALF_LIFE_DAYS)}
+    )
+    decay = 0.5 ** (1 / _HALF_LIFE_DAYS)
+    since_first = decay * (1 - F.min("weight").over(Window.partitionBy("item_category"))) / (1 - decay)
+    medians = _weighted_medians(days, "item_category", since_first)
+    return medians.select("item_category", F.zeroifnull("median").alias("level"))
+
+
+def _weekday_factors(history: DataFrame) -> list[float]:
+    """For each of the forecast's days, the median ratio of its weekday's demand to that of the week around it."""
+    shop_days = history.groupBy("offset").agg(F.sum("demand").alias("demand"))
+    around = shop_days.withColumn("shift", F.explode(F.sequence(F.lit(-3), F.lit(3))))
+    own = F.max(F.when(F.col("shift") == 0, F.col("demand")))
+    ratios = (
+        around.groupBy((F.col("offset") + F.col("shift")).alias("offset"))
+        .agg((own / F.median("demand")).alias("value"), F.count("*").alias("days"))
+        .where("days = 7")
+        .withColumns({"weekday": F.pmod("offset", 7), "weight": _recency(_WEEKDAY_HALF_LIFE_DAYS)})
     )
+    found = dict(_weighted_medians(ratios, "weekday", F.sum("weight").over(Window.partitionBy("weekday"))).collect())
+    return [found.get(day, 1.0) for day in range(7)]
 
 
-def _day_weights(shop_days: dict[int, int]) -> dict[int, float]:
-    """The weight of each ordinary day, given the shop's demand by day."""
-    if not shop_days:
-        return {}
-    usual = median_low(shop_days[day] for day in sorted(shop_days)[-_RECENT_DAYS:])
-    ordinary = [day for day, total in shop_days.items() if 1 / _OUTLIER_FACTOR <= total / usual <= _OUTLIER_FACTOR]
-    latest = max(ordinary)
-    return {day: 0.5 ** ((latest - day) / _HALF_LIFE_DAYS) for day in ordinary}
+def _recency(half_life_days: int) -> Column:
+    return F.pow(2.0, F.col("offset") / half_life_days)
 
 
-def _weekday_factors(shop_days: dict[int, int], weights: dict[int, float]) -> list[float]:
-    """Demand on each of the forecast's weekdays relative to an average day, over whole ordinary weeks."""
-    starts = [start for start in weights if start % 7 == 0 and all(start + day in weights for day in range(7))]
-    totals = [_PRIOR_PURCHASES + sum(shop_days[start + day] for start in starts) for day in range(7)]
-    return [7 * total / sum(totals) for total in totals]
+def _weighted_medians(days: DataFrame, key: str, total_weight: Column) -> DataFrame:
+    """Per key, the largest ``value`` that half of the total ``weight`` reaches; null if the rows weigh less."""
+    at_or_above = F.sum("weight").over(Window.partitionBy(key).orderBy(F.desc("value")))
+    reached = days.withColumn("reached", F.when(2 * at_or_above >= total_weight, F.col("value")))
+    return reached.groupBy(key).agg(F.max("reached").alias("median"))
 
 
 def category_demand_forecast(spark: SparkSession, data_dir: str, start: date = FORECAST_START) -> DataFrame:

@@ -27,7 +27,8 @@ def fit_probability(training: DataFrame, features: Mapping[str, Column], label:
 
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
     model = LogisticRegression(regParam=_REGULARIZATION, tol=1e-4).fit(vectors)
-    terms = (value * weight for value, weight in zip(numeric.values(), model.coefficients.tolist(), strict=True))
+    weights = model.coefficients.toArray().tolist()
+    terms = (value * weight for value, weight in zip(numeric.values(), weights, strict=True))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 

@@ -1,28 +1,30 @@
 """The chance, at a session's first event, that the session leads to a purchase."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.measures import is_event
+from shoptrail.functions.measures import discount_flag, is_event, stock_flag
 from shoptrail.learning.logistic import fit_probability, smoothed_log_rate
 from shoptrail.operators.sessions import first_event, sessions, tally
 from shoptrail.runtime import staged_with
 from shoptrail.schemas import CHECKOUT, FUNNEL, PURCHASE
-from shoptrail.sources.dataset import CUTOFF, read_events
+from shoptrail.settings import SESSION_GAP
+from shoptrail.sources.dataset import CUTOFF, read_silver, session_gap
 
 # After this many sessions, a user's own record weighs as much as the shop's.
 _PRIOR_SESSIONS = 6
 
 
-def predict_purchases(events: DataFrame, cutoff: datetime) -> DataFrame:
+def predict_purchases(events: DataFrame, items: DataFrame, cutoff: datetime, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Learn from the events before ``cutoff``, and give each later session its outcome and a probability.
 
-    The model knows only how the session began and how the user's earlier sessions went.
+    The model knows only the session's first event, that event's items, and how the user's earlier sessions went.
     """
     visits = sessions(
         events,
+        gap,
         first=first_event("event_name"),
         checkouts=tally(is_event(CHECKOUT)),
         orders=tally(is_event(PURCHASE)),
@@ -38,6 +40,7 @@ def predict_purchases(events: DataFrame, cutoff: datetime) -> DataFrame:
             "left_a_basket": F.lag(checked_out & ~converted, default=False).over(in_order),
         }
     )
+    described = described.withColumn("event_id", F.col("first.event_id")).join(_offers(items), "event_id", "left")
 
     is_training, label = F.col("started_at") < cutoff, F.col("known_orders") > 0
     described, totals = staged_with(described, sessions=F.count_if(is_training), conversions=F.count_if(label))
@@ -48,6 +51,16 @@ def predict_purchases(events: DataFrame, cutoff: datetime) -> DataFrame:
     )
 
 
+def _offers(items: DataFrame) -> DataFrame:
+    """What each event showed: how many items, how dear, and which share was discounted or sold out."""
+    return items.groupBy("event_id").agg(
+        F.log1p(F.count("*")).alias("items_shown"),
+        F.avg(F.log1p(F.greatest("price", F.lit(0)))).alias("price_level"),
+        F.avg(discount_flag().cast("int")).alias("discounted"),
+        F.avg((~stock_flag()).cast("int")).alias("sold_out"),
+    )
+
+
 def _features(conversion_rate: float) -> dict[str, Column]:
     earlier_sessions = F.col("session_number") - 1
     return {
@@ -57,9 +70,10 @@ def _features(conversion_rate: float) -> dict[str, Column]:
             for name in ("earlier_conversions", "earlier_checkouts")
         },
         "left_a_basket": F.col("left_a_basket"),
+        **{name: F.zeroifnull(name) for name in ("items_shown", "price_level", "discounted", "sold_out")},
     }
 
 
 def session_purchase_propensity(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Predicted and actual conversion of the sessions that start from ``cutoff`` on."""
-    return predict_purchases(read_events(spark, data_dir), cutoff)
+    return predict_purchases(*read_silver(spark, data_dir), cutoff, session_gap(spark, data_dir))

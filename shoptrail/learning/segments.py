@@ -1,5 +1,7 @@
 """Segments of users who browse and buy alike."""
 
+from datetime import timedelta
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +11,15 @@ from shoptrail.functions.measures import is_event
 from shoptrail.operators.sessions import sessions, tally
 from shoptrail.runtime import staged, staged_with
 from shoptrail.schemas import FUNNEL
-from shoptrail.sources.dataset import read_events
+from shoptrail.settings import SESSION_GAP
+from shoptrail.sources.dataset import read_events, session_gap
 
 STEP_COUNTS = dict(zip(("list_views", "product_views", "checkouts", "orders"), FUNNEL, strict=True))
 
 
-def activity_profiles(events: DataFrame) -> DataFrame:
+def activity_profiles(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Per user: the number of sessions, and of events at each funnel step."""
-    visits = sessions(events, **{name: tally(is_event(event)) for name, event in STEP_COUNTS.items()})
+    visits = sessions(events, gap, **{name: tally(is_event(event)) for name, event in STEP_COUNTS.items()})
     return visits.groupBy("user_id").agg(
         F.count("*").alias("sessions"), *(F.sum(name).alias(name) for name in STEP_COUNTS)
     )
@@ -49,4 +52,4 @@ def _centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's activity counts and one of five segments."""
-    return assign_segments(activity_profiles(read_events(spark, data_dir)))
+    return assign_segments(activity_profiles(read_events(spark, data_dir), session_gap(spark, data_dir)))

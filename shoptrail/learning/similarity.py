@@ -1,6 +1,10 @@
-"""Related products, learned from what shoppers open close together in a session."""
+"""Related products, from a factorization of the table of which sessions opened which products."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import is_event
@@ -9,78 +13,112 @@ from shoptrail.operators.groups import top_per_group
 from shoptrail.operators.ordered import with_row_number
 from shoptrail.operators.sessions import SESSION_KEY, with_session_number
 from shoptrail.operators.skew import hot_keys, salted_join
-from shoptrail.runtime import staged
+from shoptrail.runtime import staged, staged_with, supply_library
 from shoptrail.schemas import CHECKOUT, PRODUCT_VIEW, PURCHASE
-from shoptrail.sources.dataset import read_silver
+from shoptrail.settings import SESSION_GAP
+from shoptrail.sources.dataset import read_silver, session_gap
 
 # What clients send as the id when they have none. It must not end up on a shelf.
 PLACEHOLDER_IDS = ("", "(not set)")
 
-CONTEXT = 4
-# Added to each product's total, so that one chance meeting of two rare products doesn't look like kinship.
-_SHRINKAGE = 5.0
+_DIMENSIONS = 48
+_PASSES = 5
+# Neighbours are looked for in blocks of at least this many products, under several orderings of all.
+_BLOCK_PRODUCTS = 1_000
+_ORDERINGS = 4
 
 
-def related_products(events: DataFrame, items: DataFrame, limit: int = 10, context: int = CONTEXT) -> DataFrame:
-    """Each opened product's ``limit`` nearest, with a ``similarity`` between 0 and 1.
+def related_products(events: DataFrame, items: DataFrame, limit: int = 10, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Each opened product's ``limit`` nearest, as far as that many others were opened.
 
-    As with words in a sentence, two products co-occur when a session opens them within ``context`` products
-    of each other, and count for more the closer they are. The work is thus linear in the length of a session.
-    Similarity is that count relative to both products' totals. Rare products meet few others, so a product is
-    also similar to its neighbours' nearest, by the two similarities multiplied; ``is_direct`` is then false.
+    ``similarity`` is the cosine of the two ``product_vectors``. Where such neighbours are too few, as for a product
+    that was only ever opened alone, the most opened products fill the shelf, with ``is_fallback`` and no similarity.
     """
-    direct = staged(_nearest(_co_occurrence(events, items, context).withColumn("is_direct", F.lit(True)), limit))
-    onward = direct.select("item_id", "similar_item_id", "similarity").toDF("similar_item_id", "reached", "onward")
-    indirect = salted_join(direct, onward, ["similar_item_id"], spread_by="item_id").select(
-        "item_id", "reached", F.col("similarity") * F.col("onward"), F.lit(False)
+    opened = staged(
+        product_rows(with_session_number(events, gap).where(is_event(PRODUCT_VIEW, CHECKOUT, PURCHASE)), items)
+        .where(~F.col("item_id").isin(*PLACEHOLDER_IDS))
+        .select(F.xxhash64(*SESSION_KEY).alias("session"), "item_id")
+        .distinct()
     )
+    products = opened.groupBy("item_id").count()
+    favourites = [row.item_id for row in products.orderBy(F.desc("count"), "item_id").take(limit + 1)]
+    fillers = F.posexplode(F.lit(favourites).cast("array<string>")).alias("popularity_rank", "similar_item_id")
     candidates = (
-        direct.drop("similarity_rank")
-        .union(indirect)
+        _neighbours(product_vectors(opened), limit)
+        .unionByName(products.select("item_id", fillers), allowMissingColumns=True)
         .where(F.col("item_id") != F.col("similar_item_id"))
         .groupBy("item_id", "similar_item_id")
-        .agg(F.max(F.struct("similarity", "is_direct")).alias("best"))
-        .select("item_id", "similar_item_id", "best.*")
+        .agg(*(F.max(name).alias(name) for name in ("similarity", "popularity_rank")))
     )
-    shelves = _nearest(candidates, limit)
-    return shelves.select("item_id", "similarity_rank", "similar_item_id", "similarity", "is_direct")
+    order = [F.desc_nulls_last("similarity"), F.asc_nulls_last("popularity_rank"), "similar_item_id"]
+    shelves = top_per_group(candidates, ["item_id"], order, limit, "similarity_rank")
+    is_fallback = F.isnull("similarity").alias("is_fallback")
+    return shelves.select("item_id", "similarity_rank", "similar_item_id", "similarity", is_fallback)
 
 
-def _co_occurrence(events: DataFrame, items: DataFrame, context: int) -> DataFrame:
-    opened = (
-        product_rows(with_session_number(events).where(is_event(PRODUCT_VIEW, CHECKOUT, PURCHASE)), items)
-        .where(~F.col("item_id").isin(*PLACEHOLDER_IDS))
-        .groupBy(*SESSION_KEY, "item_id")
-        .agg(F.min("event_timestamp").alias("opened_at"))
-    )
-    placed = with_row_number(opened, SESSION_KEY, ["opened_at", "item_id"], "place")
-    offsets = [offset for offset in range(-context, context + 1) if offset]
-    around = placed.withColumn("offset", F.explode(F.lit(offsets))).select(
-        *SESSION_KEY,
-        (F.col("place") + F.col("offset")).alias("place"),
-        F.col("item_id").alias("similar_item_id"),
-        (context + 1 - F.abs("offset")).alias("closeness"),
-    )
-    pairs = staged(
-        placed.join(around, [*SESSION_KEY, "place"])
-        .groupBy("item_id", "similar_item_id")
-        .agg(F.sum("closeness").alias("together"))
-    )
-    totals = pairs.groupBy("item_id").agg((F.sum("together") + _SHRINKAGE * context).alias("total"))
-    # Every pair is there in both directions, so the same bestsellers are hot on either side.
-    bestsellers = hot_keys(pairs, ["item_id"])
-    pairs = salted_join(pairs, totals, ["item_id"], spread_by="similar_item_id", hot=bestsellers)
-    other_totals = totals.toDF("similar_item_id", "other_total")
-    pairs = salted_join(pairs, other_totals, ["similar_item_id"], spread_by="item_id", hot=bestsellers)
-    similarity = F.col("together") / F.sqrt(F.col("total") * F.col("other_total"))
-    return pairs.select("item_id", "similar_item_id", similarity.alias("similarity"))
+def product_vectors(opened: DataFrame) -> DataFrame:
+    """A ``vector`` for each ``item_id`` that shares a ``session`` with another.
+
+    This is power iteration from a random start. In turn, a product takes the direction of its sessions and a session
+    that of its products, so every opening counts and no products are ever paired. Long sessions count for less. The
+    direction common to all is taken out after each pass.
+    """
+    shared = opened.groupBy("session").count().where("count > 1")
+    weights = shared.select("session", (1 / F.sqrt("count")).alias("weight"))
+    long_sessions, bestsellers = hot_keys(opened, ["session"]), hot_keys(opened, ["item_id"])
+    links = staged(salted_join(opened, weights, ["session"], spread_by="item_id", hot=long_sessions))
+    vectors = _centred(_direction(links.withColumn("vector", _each("getbit(session, {}) - 0.5d")), "item_id", "weight"))
+    for _ in range(_PASSES):
+        sessions = _direction(salted_join(links, vectors, ["item_id"], spread_by="session", hot=bestsellers), "session")
+        drawn = salted_join(links, sessions, ["session"], spread_by="item_id", hot=long_sessions)
+        vectors = _centred(_direction(drawn, "item_id", "weight"))
+    return vectors
+
+
+def _each(component: str) -> Column:
+    """An array with the SQL expression ``component`` for each dimension."""
+    return F.expr(f"array({', '.join(map(component.format, range(_DIMENSIONS)))})")
+
+
+def _direction(rows: DataFrame, key: str, weight: str = "1") -> DataFrame:
+    """The weighted sum of each key's vectors, at length 1. Fixed-point sums don't depend on the order of rows."""
+    totals = rows.groupBy(key).agg(_each(f"double(sum(bigint(vector[{{}}] * {weight} * 1e6)))").alias("total"))
+    length = F.greatest(F.sqrt(F.aggregate("total", F.lit(0.0), lambda so_far, x: so_far + x * x)), F.lit(1.0))
+    return totals.select(key, F.zip_with("total", F.array_repeat(length, _DIMENSIONS), F.try_divide).alias("vector"))
+
+
+def _centred(vectors: DataFrame) -> DataFrame:
+    means = {f"x{axis}": F.expr(f"avg(bigint(vector[{axis}] * 1e6)) / 1e6") for axis in range(_DIMENSIONS)}
+    vectors, found = staged_with(vectors, **means)
+    centre = F.lit([found[name] or 0.0 for name in means])
+    return vectors.withColumn("vector", F.zip_with("vector", centre, lambda x, mean: x - mean))
+
+
+def _neighbours(vectors: DataFrame, limit: int) -> DataFrame:
+    """Each product's nearest in its blocks. Each ordering sorts by the components' signs, from another one on."""
+    supply_library(vectors.sparkSession)
+    total = max(vectors.count(), 1)
+    blocks = max(total // max(_BLOCK_PRODUCTS, limit + 1), 1)
+    signs = F.repeat(F.array_join(_each("int(vector[{}] > 0)"), ""), 2)
+    ordered = vectors.withColumn("first", F.explode(F.lit(list(range(1, _DIMENSIONS, _DIMENSIONS // _ORDERINGS)))))
+    ranked = with_row_number(ordered, [], ["first", F.substr(signs, F.col("first")), "item_id"], "place")
+    schema = "item_id string, similar_item_id string, similarity double"
+    by_block = ranked.withColumn("block", F.expr(f"(place - 1) * {blocks} div {total}")).groupBy("block")
+    return by_block.applyInArrow(lambda block: _nearest_in(block, limit), schema)
 
 
-def _nearest(candidates: DataFrame, limit: int) -> DataFrame:
-    order = [F.desc("similarity"), "similar_item_id"]
-    return top_per_group(candidates, ["item_id"], order, limit, "similarity_rank")
+def _nearest_in(block: pa.Table, limit: int) -> pa.Table:
+    block = block.sort_by("item_id")
+    vectors = block["vector"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
+    vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+    cosines = (vectors @ vectors.T).round(9)
+    np.fill_diagonal(cosines, -np.inf)
+    nearest = np.argsort(-cosines, axis=1, kind="stable")[:, : min(limit, len(block) - 1)]
+    own, other = np.arange(len(block)).repeat(nearest.shape[1]), nearest.ravel()
+    names, similarity = block["item_id"], cosines[own, other]
+    return pa.table({"item_id": names.take(own), "similar_item_id": names.take(other), "similarity": similarity})
 
 
 def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products for each product's related-items shelf."""
-    return related_products(*read_silver(spark, data_dir))
+    return related_products(*read_silver(spark, data_dir), gap=session_gap(spark, data_dir))

@@ -24,7 +24,7 @@ from shoptrail.learning import (
 from shoptrail.reports.baskets import copurchase_components
 from shoptrail.reports.browsing import product_pagerank
 from shoptrail.sources.dataset import CUTOFF, read_silver
-from tests.builders import event, frame, item, records, tuples
+from tests.builders import DAY, event, frame, item, records, tuples
 
 INTERACTIONS = ("view_item", "begin_checkout", "purchase")
 
@@ -104,8 +104,7 @@ def test_position_bias_equals_the_update_per_impression(spark, odd_dir, odd_sess
     assert {(row["kind"], row["key_value"]): row["estimate"] for row in found} == pytest.approx(estimates)
 
 
-@pytest.mark.parametrize("max_dense_lists", [attribution.MAX_DENSE_LISTS, 0], ids=["dense", "iterated"])
-def test_removal_effects_equal_solving_each_chain(spark, odd_dir, odd_sessions, max_dense_lists):
+def test_removal_effects_equal_solving_each_chain(spark, odd_dir, odd_sessions):
     start, converted, lost = 0, 1, 2
     steps = Counter()
     for session in odd_sessions:
@@ -122,12 +121,33 @@ def test_removal_effects_equal_solving_each_chain(spark, odd_dir, odd_sessions,
         shares[states.index(without)] = 0
         return np.linalg.inv(np.eye(len(states)) - shares)[start, converted]
 
-    found = tuples(attribution.removal_effects(*read_silver(spark, odd_dir), max_dense_lists=max_dense_lists))
+    found = tuples(attribution.removal_effects(*read_silver(spark, odd_dir)))
     assert [name for name, *_ in found] == sorted(states[3:])
     for name, *figures in found:
         assert figures == pytest.approx([conversion(lost), conversion(name), 1 - conversion(name) / conversion(lost)])
 
 
+def test_a_chain_of_thousands_of_lists_equals_walking_it_without_each(spark):
+    chance, lists = np.random.default_rng(1), 2_000
+    paths = [[first, *chance.integers(lists, size=chance.integers(8)).tolist(), None] for first in range(lists)]
+    counts = Counter(step for path in paths for step in pairwise(path))
+    rows = [
+        (f"{a:04}", None if b is None else f"{b:04}", n, int(b is None and a % 3 == 0)) for (a, b), n in counts.items()
+    ]
+    steps = spark.createDataFrame(rows, "source string, target string, steps long, conversions long")
+    found = tuples(attribution.conversions_through(steps))
+    assert len(found) == lists
+
+    source, target, count, converted = np.array([(int(a), int(b or lists), *rest) for a, b, *rest in rows]).T
+    visits = np.bincount(source, count)[source]
+    for removed in range(0, lists, 41):
+        chance = np.zeros(lists + 1)
+        for _ in range(300):
+            chance = np.bincount(source, (converted + count * chance[target]) / visits, lists + 1)
+            chance[removed] = 0
+        assert found[removed][1] == pytest.approx(converted.sum() - chance.sum(), abs=1e-9)
+
+
 def test_pagerank_equals_the_stationary_distribution(spark, odd_dir, odd_sessions):
     views = [named(session, "view_item") for session in odd_sessions]
     nodes = sorted({product for session in views for row in session for product in row["products"]})
@@ -185,12 +205,20 @@ def test_every_later_session_gets_its_outcome_and_a_probability(spark, odd_dir,
     assert tuples(found, "user_id", "started_at", "converted") == sorted(row for row in expected if row[1] >= CUTOFF)
 
 
+def test_the_first_event_s_items_inform_the_purchase_prediction(spark):
+    firsts = [event(f"u{number}", number // 40 * 3 * DAY) for number in range(60)]
+    purchases = [event(f"u{number}", number // 40 * 3 * DAY + 1, "purchase") for number in range(1, 60, 2)]
+    items = frame(spark, "silver_items", [item(first, "A", in_stock=number % 2) for number, first in enumerate(firsts)])
+    found = records(propensity.predict_purchases(frame(spark, "silver_events", firsts + purchases), items, CUTOFF))
+    assert len(found) == 20 and all(abs(row["probability"] - row["converted"]) < 0.1 for row in found)
+
+
 def test_predictions_do_not_depend_on_what_happens_afterwards(spark, odd_dir):
     events, items = read_silver(spark, odd_dir)
     shortened = events.where(F.col("event_timestamp") < CUTOFF + timedelta(days=2))
     for predict, key in (
         (lambda known: clicks.predict_clicks(known, items, CUTOFF), ["item_record_id"]),
-        (lambda known: propensity.predict_purchases(known, CUTOFF), ["user_id", "started_at"]),
+        (lambda known: propensity.predict_purchases(known, items, CUTOFF), ["user_id", "started_at"]),
     ):
         early, late = (
             {row[:-1]: row[-1] for row in tuples(predict(known), *key, "probability")} for known in (shortened, events)
@@ -233,21 +261,24 @@ def test_similar_products_mostly_share_a_category(spark, large_dir):
     by_chance = (pd.Series(category).value_counts(normalize=True) ** 2).sum()
     assert (shelves.item_id.map(category) == shelves.similar_item_id.map(category)).mean() > 4 * by_chance
     assert (shelves.item_id != shelves.similar_item_id).all()
-    assert shelves.groupby("item_id").size().eq(10).mean() > 0.95
+    assert shelves.groupby("item_id").size().eq(10).all()
 
 
-def test_shelves_are_topped_up_through_neighbours_and_skip_placeholders(spark):
-    visits = {"u": ["lamp", "bulb", "(not set)", None, "lamp"], "v": ["bulb", "cable"], "w": ["alone"]}
+def test_every_opened_product_gets_a_full_shelf_without_placeholders(spark):
+    visits = {
+        "u": ["lamp", "bulb", "(not set)", None, "lamp"], "v": ["bulb", "cable"], "w": ["alone"], "x": ["pot", "pan"]
+    }
     views = [
         (event(user, second), product) for user, products in visits.items() for second, product in enumerate(products)
     ]
     events = frame(spark, "silver_events", [view for view, _ in views])
-    shelves = similarity.related_products(events, frame(spark, "silver_items", [item(*view) for view in views]))
-    assert tuples(shelves.where("item_id = 'lamp'"), "similarity_rank", "similar_item_id", "is_direct") == [
-        (1, "bulb", True),
-        (2, "cable", False),
-    ]
-    assert tuples(shelves.select("item_id").distinct()) == [("bulb",), ("cable",), ("lamp",)]
+    found = similarity.related_products(events, frame(spark, "silver_items", [item(*view) for view in views]))
+    shelves = {product: [row[2::2] for row in rows] for product, rows in groupby(tuples(found), itemgetter(0))}
+    assert {product: len(shelf) for product, shelf in shelves.items()} == dict.fromkeys(
+        ["alone", "bulb", "cable", "lamp", "pan", "pot"], 5
+    )
+    assert shelves["lamp"][:2] == [("bulb", False), ("cable", False)]
+    assert (shelves["lamp"][-1], shelves["alone"][0]) == (("alone", True), ("bulb", True))
 
 
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
@@ -294,3 +325,11 @@ def test_a_day_with_a_third_of_all_demand_does_not_set_the_forecast(spark):
     rows = [("toys", start + timedelta(days=day), 1700 if day == -3 else 100) for day in range(-35, 0)]
     table = spark.createDataFrame(pa.table(list(zip(*rows, strict=True)), ["item_category", "day", "demand"]))
     assert [row[4] for row in tuples(demand.forecast_week(table, start))] == pytest.approx([100] * 7)
+
+
+def test_the_forecast_follows_a_lasting_rise_or_stop(spark):
+    start = date(2024, 2, 19)
+    rows = [("toys", start + timedelta(days=day), 500 if day >= -10 else 100) for day in range(-35, 0)]
+    rows += [("sleds", start + timedelta(days=day), 1) for day in range(-35, -10)]
+    table = spark.createDataFrame(pa.table(list(zip(*rows, strict=True)), ["item_category", "day", "demand"]))
+    assert [row[4] for row in tuples(demand.forecast_week(table, start))] == pytest.approx([0] * 7 + [500] * 7)

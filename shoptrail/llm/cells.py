@@ -60,5 +60,6 @@ def with_preceding(rows: DataFrame, key: Column, value: str, name: str) -> DataF
     copies = keyed.withColumn("lent", F.explode(F.when(closes_cell, F.lit([0, 1])).otherwise(F.lit([0]))))
     placed = copies.withColumn("cell", (F.col("cell") + F.col("lent")) % max(cells.size, 1))
     in_cell = Window.partitionBy("cell").orderBy(F.desc("lent"), "key")
-    paired = placed.withColumn("before", F.lag(F.col("row")[value]).over(in_cell)).where(F.col("lent") == 0)
-    return paired.select(F.col("row").withField(name, F.col("before")).alias("row")).select("row.*")
+    # Picking the value before the window would send it through the shuffle a second time.
+    paired = placed.withColumn("before", F.lag("row").over(in_cell)).where(F.col("lent") == 0)
+    return paired.select(F.col("row").withField(name, F.col("before")[value]).alias("row")).select("row.*")

@@ -8,7 +8,7 @@ from their user's *tail*, the time of the last event and the number of sessions,
 
 from collections.abc import Callable, Collection
 from datetime import datetime, timedelta
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from shoptrail.functions.measures import count_total
 from shoptrail.functions.times import micros, micros_between, utc_date
 from shoptrail.models.dimensions import platform_measures, user_sessions
 from shoptrail.models.facts import event_facts, event_facts_without_session
-from shoptrail.operators.incremental import absent_from, touched_by
+from shoptrail.operators.incremental import absent_from, broadcast_bytes, broadcast_if_small, touched_by
 from shoptrail.operators.sessions import SESSION_KEY, SLOT_KEY, Measure, merged, session_slots, tally, with_slot
 from shoptrail.runtime import checkpointed, checkpointed_with
 from shoptrail.settings import SESSION_GAP
@@ -26,6 +26,8 @@ from shoptrail.sources.dataset import CUTOFF, read_events, split_by_arrival, wor
 from shoptrail.sources.store import Load
 from shoptrail.sources.tables import Table
 
+_RIGHT_ID = [*SLOT_KEY, "right_id"]
+
 
 class Merged(NamedTuple):
     """How many facts a merge ``added``, and its users' sessions from the first that changed on."""
@@ -56,22 +58,18 @@ def merge_event_facts(
 
     incoming = event_facts_without_session(events, load.time)
     if tails is None:
-        slots = _slots(touched_by(events, table.read(), ["user_id"], spread_by="event_id").unionByName(incoming), gap)
+        histories = touched_by(events, table.read(), ["user_id"], spread_by="event_id")
+        slots, found = _settled(_slots(histories.unionByName(incoming), gap))
+        stored = touched_by(events, table.read_partitions(event_date=found["gaining"].split()), ["event_id"])
+        incoming, missing = checkpointed_with(absent_from(stored, incoming, ["event_id"]), added=F.count("*"))
+        found |= missing
     else:
-        slots = _continued(_slots(_with_recent_facts(incoming, table, tails, gap), gap), tails, gap)
-    slots, found = checkpointed_with(
-        slots.withColumn("right_id", session_id()),
-        stale=_dates_where((F.col("lowest") != F.col("right_id")) | (F.col("highest") != F.col("lowest"))),
-        gaining=_dates_where(F.col("incoming") > 0),
-        added=count_total("incoming"),
-    )
+        slots, found = _settled_from_tails(incoming, table, tails, gap)
     stale_dates, gaining_dates = found["stale"].split(), found["gaining"].split()
-    if tails is None:
-        stored = touched_by(events, table.read_partitions(event_date=gaining_dates), ["event_id"])
-        incoming, found = checkpointed_with(absent_from(stored, incoming, ["event_id"]), added=F.count("*"))
+    right_ids = broadcast_if_small(slots.select(_RIGHT_ID), found["bytes"])
 
     def with_sessions(facts: DataFrame) -> DataFrame:
-        joined = with_slot(facts, gap).join(slots.select(*SLOT_KEY, "right_id"), SLOT_KEY, "left")
+        joined = with_slot(facts, gap).join(right_ids, SLOT_KEY, "left")
         return joined.withColumn("session_id", F.coalesce("right_id", "session_id"))
 
     announce({*stale_dates, *gaining_dates})
@@ -81,18 +79,34 @@ def merge_event_facts(
         table.revise_partitions(with_sessions(stale.unionByName(incoming.where(on_stale_date))))
     if found["added"] and set(gaining_dates) - set(stale_dates):
         table.append(with_sessions(incoming.where(~on_stale_date)))
-    return Merged(found["added"], slots.groupBy(SESSION_KEY).agg(*merged(platform_measures())))
+    visits = slots.repartition("user_id").groupBy(SESSION_KEY).agg(*merged(platform_measures()))
+    return Merged(found["added"], visits)
+
+
+def _settled(slots: DataFrame, **more: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint slots with their ``right_id``, and find the ``stale`` dates and those ``gaining`` events."""
+    return checkpointed_with(
+        slots.withColumn("right_id", session_id()),
+        stale=_dates_where((F.col("lowest") != F.col("right_id")) | (F.col("highest") != F.col("lowest"))),
+        gaining=_dates_where(F.col("incoming") > 0),
+        added=count_total("incoming"),
+        bytes=broadcast_bytes(_RIGHT_ID),
+        **more,
+    )
 
 
-def _with_recent_facts(incoming: DataFrame, table: Table, tails: DataFrame, gap: timedelta) -> DataFrame:
-    """Add the stored facts of the users with a late event, from a gap before the earliest such event on."""
-    late = incoming.groupBy("user_id").agg(F.min("event_timestamp").alias("earliest")).join(tails, "user_id")
-    late = late.where(F.col("earliest") <= F.col("last_seen_at"))
-    reach = F.timestamp_micros(F.unix_micros(F.min("earliest")) - micros(gap))
-    if not (since := late.agg(utc_date(reach).cast("string")).first()[0]):
-        return incoming
-    recent = table.read_partitions(event_date=[day for day in table.partitions() if day >= since])
-    return touched_by(late, recent, ["user_id"], spread_by="event_id").unionByName(incoming)
+def _settled_from_tails(
+    incoming: DataFrame, table: Table, tails: DataFrame, gap: timedelta
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Take events to be in order. If some are late, add their users' facts from a gap before the earliest on."""
+    is_late = F.col("started_at") <= F.col("last_seen_at")
+    reach = F.timestamp_micros(F.unix_micros(F.min(F.when(is_late, F.col("started_at")))) - micros(gap))
+    slots, found = _settled(_continued(_slots(incoming, gap), tails, gap), since=utc_date(reach).cast("string"))
+    if not found["since"]:
+        return slots, found
+    recent = table.read_partitions(event_date=[day for day in table.partitions() if day >= found["since"]])
+    histories = touched_by(slots.where(is_late), recent, ["user_id"], spread_by="event_id")
+    return _settled(_continued(_slots(histories.unionByName(incoming), gap), tails, gap))
 
 
 def _slots(facts: DataFrame, gap: timedelta) -> DataFrame:
@@ -115,7 +129,7 @@ def _continued(slots: DataFrame, tails: DataFrame, gap: timedelta) -> DataFrame:
     continues = (micros_between("last_seen_at", "begin") <= micros(gap)).cast("int")
     earlier = F.zeroifnull(F.col("total_sessions") - F.greatest("included", continues))
     joined = counted.join(tails.select("user_id", "last_seen_at", "total_sessions"), "user_id", "left")
-    return joined.withColumn("session_number", F.col("session_number") + earlier).select(slots.columns)
+    return joined.withColumn("session_number", F.col("session_number") + earlier)
 
 
 def _dates_where(condition: Column) -> Column:

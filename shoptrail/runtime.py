@@ -40,6 +40,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join without sorting wherever every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Look at a small batch in one job, rather than in several that each take a few more partitions.
+    "spark.sql.limit.initialNumPartitions": "32",
 }
 
 

@@ -256,7 +256,8 @@ def _first_copies(passages: DataFrame) -> DataFrame:
 
 def _spans_besides(passages: DataFrame, firsts: DataFrame) -> DataFrame:
     spans = passages.select(*_PLACE, (F.col("start") + F.length("bytes")).alias("end"))
-    return spans.join(firsts, _PLACE, "left_anti")
+    # Spark takes the windows for no more than their segments, and would broadcast them.
+    return spans.join(firsts.hint("merge"), _PLACE, "left_anti")
 
 
 def _windows(segments: DataFrame, min_length: int) -> DataFrame:

@@ -67,9 +67,7 @@ def fit_languages(docs: DataFrame, centroids: int = 4, sample_size: int = 1000,
     def cluster(sample: pa.Table) -> pa.Table:
         return _language_centroids(sample.sort_by("draw"), idf, centroids, leniency)
 
-    drawn = labelled.withColumn("draw", F.xxhash64("text"))
-    chosen = top_per_group(drawn.select("lang", "draw").distinct(), ["lang"], ["draw"], sample_size, "rank")
-    sample = drawn.join(F.broadcast(chosen), ["lang", "draw"], "left_semi").dropDuplicates(["lang", "draw"])
+    sample = _sampled(labelled, sizes, sample_size)
     found = sample.groupBy("lang").applyInArrow(cluster, _CENTROIDS).toArrow().sort_by("lang")
     vectors, floors = (contiguous(found[name]).flatten().to_numpy() for name in ("centroid", "floors"))
     return LanguageModel(
@@ -103,6 +101,14 @@ def _predict(texts: pa.Array, model: LanguageModel) -> pa.Array:
     return pa.record_batch(fields).to_struct_array()
 
 
+def _sampled(docs: DataFrame, sizes: dict[str, int], sample_size: int) -> DataFrame:
+    """Each language's distinct texts with the lowest ``draw``. Only about twice as many as wanted are shuffled."""
+    shares = F.create_map(*(F.lit(value) for lang, size in sizes.items() for value in (lang, 2 * sample_size / size)))
+    drawn = docs.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
+    likely = drawn.where(F.col("draw") <= shares.cast("map<string, double>")[F.col("lang")]).distinct()
+    return top_per_group(likely, ["lang"], ["draw"], sample_size, "rank")
+
+
 def _inverse_frequencies(docs: DataFrame, total: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holders = np.zeros(_FEATURES, np.int64)

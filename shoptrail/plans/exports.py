@@ -96,7 +96,7 @@ class LayerExport:
         return jobs
 
     def _progress(self, stamp: str, step: str) -> str:
-        return f"{self.root}/_progress/{stamp}/{step}"
+        return f"{self.root}/{stamp}/_progress/{step}"
 
     def _table(self, stamp: str, name: str) -> Table:
         return export_table(self.spark, f"{self.root}/{stamp}/{_layer_of(name)}/{name}", name, self.compression)

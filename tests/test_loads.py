@@ -87,7 +87,7 @@ def test_each_target_layer_stops_there_and_is_caught_up_later(store, queue, load
     assert not (tmp_path / "silver").exists()
     run_batch(store, queue(BATCHES[1]), Settings(target_layer="silver"))
     assert not (tmp_path / "gold").exists()
-    assert sorted(path.name for path in tmp_path.glob("export/*/*/*")) == ["silver_events", "silver_items"]
+    assert sorted(path.name for path in tmp_path.glob("export/*/[!_]*/*")) == ["silver_events", "silver_items"]
     run_batch(store, queue(BATCHES[2]), NO_EXPORT)
     assert contents(store) == loaded_at_once
 

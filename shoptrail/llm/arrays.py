@@ -45,6 +45,11 @@ def contiguous(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
 
 
+def only_where(flags: pa.Array | np.ndarray, values: pa.Array) -> pa.Array:
+    """The flagged values, and nulls for the others. Given a null scalar, Arrow would misread a slice of strings."""
+    return pc.if_else(flags, values, pa.nulls(len(values), values.type))
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """The running total of ``sizes``, from 0. Unsigned 64-bit totals wrap around."""
     totals = np.zeros(len(sizes) + 1, np.uint64 if sizes.dtype == np.uint64 else np.int64)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm import partenum
-from shoptrail.llm.arrays import Ragged, contiguous, mix, offsets_of, sums_between
+from shoptrail.llm.arrays import Ragged, contiguous, mix, offsets_of, only_where, sums_between
 from shoptrail.llm.components import smallest_reachable
 from shoptrail.llm.shards import IDENTITY, NO_ID, SHARD_BYTES, identity, map_with_counts, sharded
 from shoptrail.llm.tasks import freeing_shuffles
@@ -130,9 +130,9 @@ def _profile(shard: pa.Table, signed: _Signed, counts: np.ndarray) -> pa.Table:
         {
             **{name: shard[name] for name in ("doc_id", *IDENTITY)},
             "n_shingles": signed.n_shingles,
-            "digest": pc.if_else(sizes > 0, digests, None),
+            "digest": only_where(sizes > 0, digests),
             "signatures": Ragged(signed.keys[joined].view(np.int64), offsets_of(sizes)).to_lists(),
-            "text": pc.if_else(sizes > 0, contiguous(shard["text"]), None),
+            "text": only_where(sizes > 0, contiguous(shard["text"])),
         }
     )
 

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from shoptrail.llm.arrays import only_where
 from shoptrail.llm.disguises import HINT_OF_DISGUISE, Normalised
 from shoptrail.llm.tasks import per_text
 
@@ -79,7 +80,7 @@ def spans_in(text: str) -> list[Span]:
 
 def _suspects(texts: pa.Array) -> list[str | None]:
     """The texts that can hold personal data at all, and None for the many others."""
-    return pc.if_else(pc.match_substring_regex(texts, f"[0-9@]|{HINT_OF_DISGUISE}"), texts, None).to_pylist()
+    return only_where(pc.match_substring_regex(texts, f"[0-9@]|{HINT_OF_DISGUISE}"), texts).to_pylist()
 
 
 def _masked(text: str) -> str:

@@ -23,7 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 
-from shoptrail.llm.arrays import Ragged, offsets_of, slices_of
+from shoptrail.llm.arrays import Ragged, offsets_of, only_where, slices_of
 from shoptrail.llm.piece_models import SPACE_MARK, Kind, PieceModel, parse_model
 from shoptrail.llm.tasks import per_text
 from shoptrail.llm.units import encode_by_units
@@ -50,7 +50,9 @@ class PieceCodec:
 
     def encode(self, text: Column | str) -> Column:
         """The ids of the pieces of a whole text."""
-        return per_text(lambda texts: _compiled(self._content.value).encode(texts), "array<int>", text, _CHUNK_BYTES)
+        return per_text(
+            lambda texts: _compiled(self._content.value).encode(texts), "array<int>", text, _CHUNK_BYTES
+        )
 
     def decode(self, ids: Column | str) -> Column:
         """The text of some ids. Control pieces write nothing, and bytes that aren't UTF-8 write U+FFFD."""
@@ -110,7 +112,7 @@ class PieceTransducer:
         added = b" " * (self._model.adds_space or self._model.squeezes_spaces)
         raw = Ragged(written.values, written.offsets[offsets]).to_binary().to_pylist()
         texts = pa.array([text.removeprefix(added).decode(errors="replace") for text in raw], pa.string())
-        return pc.if_else(lists.is_valid(), texts, None)
+        return only_where(lists.is_valid(), texts)
 
     def _normalised(self, texts: pa.Array) -> pa.Array:
         texts = pc.replace_substring(texts.cast(pa.string()), SPACE_MARK, " ")

@@ -65,6 +65,12 @@ def test_very_long_runs_are_read_to_their_end(spark):
         assert tuple(row.first) == ("email", row.n_chars - 15, row.n_chars, True)
 
 
+def test_texts_far_into_a_large_batch_are_read_as_themselves(spark):
+    texts = [f"é{number} ann@example.org" if number % 2 else "filler " * 100_000 for number in range(30)]
+    masked = sorted(mask_personal_data(frame(spark, list(enumerate(texts))).coalesce(1)).collect())
+    assert [row.text for row in masked] == [text.replace("ann@example.org", "[EMAIL]") for text in texts]
+
+
 def test_the_digest_covers_plain_spans_and_the_listing_all(spark, tmp_path, rows):
     texts = [*(text for _, text in rows), "é 192.0.2.1 a@b.c b [at] c.d"]
     found = sorted(personal_data_spans(spark, write_folder(tmp_path, list(enumerate(texts)))).collect())

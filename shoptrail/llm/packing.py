@@ -22,6 +22,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from shoptrail.llm.arrays import Ragged, offsets_of
 from shoptrail.llm.shards import IDENTITY, sharded
+from shoptrail.llm.tasks import release_memory
 from shoptrail.llm.units import encode_by_units
 
 _PIECES = """doc_id long, doc_tokens long, start long, length long, sequence_id long, offset long, cost double,
@@ -72,6 +73,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def pack(shard: pa.Table) -> pa.Table:
+        release_memory()
         return _pack(shard.sort_by([(name, "ascending") for name in IDENTITY]), _encoder(definition.value), packing)
 
     return sharded(docs, packing.shard_bytes).rows.groupBy("shard").applyInArrow(pack, _PIECES)
@@ -118,6 +120,7 @@ def place(lengths: list[int], packing: Packing) -> list[Placement]:
 
 def _pack(shard: pa.Table, encoder: "_Encoder", packing: Packing) -> pa.Table:
     tokens = encoder.encode(shard["text"])
+    release_memory()
     ids, sizes = np.insert(tokens.values, tokens.offsets[1:], packing.end_id).astype("<u4"), tokens.sizes + 1
     document, start, length, sequence, offset = np.array(sorted(place(sizes.tolist(), packing))).T.copy()
     return pa.table(

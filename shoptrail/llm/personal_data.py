@@ -55,7 +55,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         found = [spans_in(text) if text else [] for text in _suspects(texts)]
         return pa.array(found, pa.list_(pa.struct(_SPAN_FIELDS)))
 
-    return docs.withColumn("spans", per_text(find, _SPANS, "text", _CHUNK_BYTES))
+    return docs.withColumn("spans", per_text(find, _SPANS, "text", chunk_bytes=_CHUNK_BYTES))
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     def mask(texts: pa.Array) -> pa.Array:
         return pc.coalesce(pa.array([text and _masked(text) for text in _suspects(texts)], texts.type), texts)
 
-    return docs.withColumn("text", per_text(mask, "string", "text", _CHUNK_BYTES))
+    return docs.withColumn("text", per_text(mask, "string", "text", chunk_bytes=_CHUNK_BYTES))
 
 
 def spans_in(text: str) -> list[Span]:

@@ -51,7 +51,7 @@ class PieceCodec:
     def encode(self, text: Column | str) -> Column:
         """The ids of the pieces of a whole text."""
         return per_text(
-            lambda texts: _compiled(self._content.value).encode(texts), "array<int>", text, _CHUNK_BYTES
+            lambda texts: _compiled(self._content.value).encode(texts), "array<int>", text, chunk_bytes=_CHUNK_BYTES
         )
 
     def decode(self, ids: Column | str) -> Column:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm.arrays import Ragged, contiguous, expand, merged_ranges, mix, offsets_of, opens_run, slices_of
 from shoptrail.llm.shards import IDENTITY, NO_ID, SHARD_BYTES, identity, map_with_counts, sharded
 from shoptrail.llm.suffix_arrays import maximal_repeats
-from shoptrail.llm.tasks import freeing_shuffles
+from shoptrail.llm.tasks import freeing_shuffles, per_text, release_memory
 from shoptrail.llm.texts import ODD_MULTIPLIER, Texts, chunks
 from shoptrail.operators.groups import first_per_key
 from shoptrail.operators.skew import salted_join
@@ -71,14 +71,14 @@ def mark_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Data
     Rows that are equal in id and text are one document, and all get its result. An empty table stays empty.
     """
     spans = F.arrow_udf(_merged_spans, "array<struct<start: long, end: long>>")("start", "end")
-    kept = F.arrow_udf(_kept_bytes, "binary")("row.text", "start", "end")
+    kept = per_text(_kept_bytes, "binary", "row.text", "start", "end")
     row = F.col("row").withField("repeated_spans", spans).withField("kept_bytes", kept)
     return _with_spans(docs, search).select(row.alias("row")).select("row.*")
 
 
 def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
     """Cut the spans of ``mark_repeats`` out of ``text``. A character that loses a byte goes whole; null stays null."""
-    row = F.col("row").withField("text", F.arrow_udf(_kept_text, "string")("row.text", "start", "end"))
+    row = F.col("row").withField("text", per_text(_kept_text, "string", "row.text", "start", "end"))
     return _with_spans(docs, search).select(row.alias("row")).select("row.*")
 
 
@@ -193,6 +193,7 @@ def _per_anchor(segments: DataFrame, scan: Callable[[pa.Table], Iterator[pa.Tabl
     """Call ``scan`` with all segments of a few uncrowded anchors at a time."""
 
     def scan_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for part in _whole_anchors(batches):
             for result in scan(part):
                 yield from result.to_batches()

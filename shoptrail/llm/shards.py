@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import Ragged, opens_run
+from shoptrail.llm.tasks import release_memory
 from shoptrail.runtime import supply_library
 
 SHARD_BYTES = 4 << 20
@@ -81,10 +82,12 @@ def map_with_counts(
         return (keys >> 32) * fan_out**levels >> 32 << 32 | keys & 0xFFFFFFFF
 
     def ask(shard: pa.Table) -> pa.Table:
+        release_memory()
         cells, counts = np.unique(cells_of(extract(shard["text"]).keys), return_counts=True)
         return _questions(cells, counts, shard["shard"][0].as_py(), span)
 
     def conclude(shard: pa.Table, answers: pa.Table) -> pa.Table:
+        release_memory()
         features = extract(shard["text"])
         return finish(shard, features, _totals_of(cells_of(features.keys), answers))
 

@@ -7,22 +7,29 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm.texts import CHUNK_BYTES, chunks
+from shoptrail.llm.texts import CHUNK_BYTES, chunk_rows
 from shoptrail.runtime import supply_library
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def per_text(
-    function: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str, chunk_bytes: int = CHUNK_BYTES
+    function: Callable[..., pa.Array], result_type: str, *columns: Column | str, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
-    """A column computed by ``function``, which is given whole texts of about ``chunk_bytes`` in all per call."""
+    """A column computed by ``function`` from a text and any further columns, about ``chunk_bytes`` of text per call."""
     supply_library(SparkSession.active())
 
-    def by_chunk(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(chunk) for chunk in chunks(texts, chunk_bytes)])
+    def by_chunk(*batch: pa.Array) -> pa.Array:
+        release_memory()
+        parts = [function(*(column[rows] for column in batch)) for rows in chunk_rows(batch[0], chunk_bytes)]
+        return pa.concat_arrays(parts)
 
-    return F.arrow_udf(by_chunk, result_type)(text)
+    return F.arrow_udf(by_chunk, result_type)(*columns)
+
+
+def release_memory() -> None:
+    """Hand back what Arrow has freed. A worker serves many tasks, and would otherwise stay as large as it ever was."""
+    pa.default_memory_pool().release_unused()
 
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:

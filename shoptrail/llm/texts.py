@@ -17,11 +17,16 @@ ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 _ITS_INVERSE = pow(ODD_MULTIPLIER, -1, 1 << 64)
 
 
-def chunks(texts: pa.Array | pa.ChunkedArray, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
-    """Consecutive runs of whole texts, each of about ``chunk_bytes``. A text may also be a list of tokens."""
+def chunks(texts: pa.Array | pa.ChunkedArray) -> Iterator[pa.Array]:
+    """Consecutive runs of whole texts, each of about ``CHUNK_BYTES``."""
     texts = contiguous(texts)
+    return (texts[rows] for rows in chunk_rows(texts, CHUNK_BYTES))
+
+
+def chunk_rows(texts: pa.Array, chunk_bytes: int) -> Iterator[slice]:
+    """Consecutive runs of rows, each with about ``chunk_bytes`` of text. A text may also be a list of tokens."""
     sizes = pc.list_value_length(texts) if pa.types.is_list(texts.type) else pc.binary_length(texts)
-    return (texts[rows] for rows in slices_of(pc.fill_null(sizes, 0).to_numpy() + 8, chunk_bytes))
+    return slices_of(pc.fill_null(sizes, 0).to_numpy() + 8, chunk_bytes)
 
 
 class Texts:

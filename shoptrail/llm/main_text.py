@@ -1,51 +1,23 @@
 """Extracting the article from a web page by scoring its tree.
 
-Elements that are furniture by their tag, role or class are left out. Every remaining paragraph earns points for
+Elements that are furniture by their tag, role, class or build are left out. Every remaining paragraph earns points for
 its length and its commas, and passes them up to its ancestors, less to each. A container's points are discounted by
 the share of its text that is links. The best container is the article, with those siblings that look like more of it.
 """
 
 import re
-from collections import Counter
-from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from collections import defaultdict
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from shoptrail.llm.page_trees import HEADINGS, PARAGRAPHS, Block, Element, PageTree, Standing
 from shoptrail.llm.tasks import per_text
 
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PARAGRAPHS = _HEADINGS | set("p pre li dt dd caption figcaption address summary".split())
-_BLOCKS = _PARAGRAPHS | set(
-    """article aside blockquote center details dialog div dl fieldset figure footer form header hgroup hr main menu
-    nav ol section table tbody td tfoot th thead tr ul""".split()
-)
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_FURNITURE_TAGS = frozenset(
-    """aside audio button canvas dialog footer iframe label menu nav noscript object script select style svg template
-    textarea title video""".split()
-)
-_FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-# Words in a class or id that mark furniture for certain, that mostly do, and that speak for content.
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert adverts advertisement advertising breadcrumb breadcrumbs comment comments consent
-    cookie cookies disqus gdpr newsletter pagination popup promo related replies reply share sponsor
-    sponsored""".split()
-)
-_DOUBTFUL_WORDS = frozenset(
-    """aside banner foot footer header masthead menu modal nav navbar navigation notice pager sidebar social subscribe
-    toolbar widget""".split()
-)
-_CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-# The open elements that a start tag ends, besides paragraphs, and those beyond which it doesn't look for them.
-_IMPLIED_ENDS = {
-    "li": ({"li"}, {"ul", "ol", "menu"}),
-    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, {"dl"})),
-    **dict.fromkeys(("td", "th"), ({"td", "th"}, {"table"})),
-    "tr": ({"tr"}, {"table"}),
-    "a": ({"a"}, set()),
-}
+# These are parts of a running text. They pass points on, but can't be the article.
+_RUNNING_TEXT = PARAGRAPHS | set("blockquote dl figure hgroup ol ul".split())
+_TABLE_PARTS = frozenset("tbody td tfoot th thead tr".split())
 
 # The share of a paragraph's points that its container gets, then that one's parent, and so on.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -53,12 +25,20 @@ _CONTENT_FACTOR, _DOUBTFUL_FACTOR = 3.0, 0.02
 _SIBLING_SHARE, _PROSE_CHARS = 0.2, 80
 _MAX_LINK_SHARE, _PROSE_LINK_SHARE = 0.5, 0.25
 
+# What opens a reader's post, how many alike make a thread, and what heads one, in English, German, Spanish and French.
+_BYLINE = re.compile(r"\d[-./]\d\d?[-./]\d|\d:\d\d|\b(?:ago|said|says|wrote|schrieb|sagt|dijo|dice|dit|écrit)\b")
+_THREAD_POSTS = 3
+_THREAD_HEADING = re.compile(
+    r"[\d ]*(?:(?:reader |user )?comments?|responses|replies|leave a \w+|kommentare|comentarios|commentaires)[\d ():]*",
+    re.IGNORECASE,
+)
+
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add the ``text`` of the article in each whole ``html``, as ``main_text`` gives it.
 
     Null and empty pages, and those without an article, give the empty text. Rows are read one by one, so repeated
-    rows agree and an empty table stays empty.
+    rows agree and an empty table stays empty. A column ``text`` is replaced, and all others pass through.
     """
 
     def extract(htmls: pa.Array) -> pa.Array:
@@ -72,175 +52,175 @@ def main_text(html: str) -> str:
 
     Broken markup is mended much as browsers do. Of two equally good containers, the earlier wins.
     """
-    page = _Page()
-    page.feed(html)
-    page.close()
-    _score(page)
-    best = max(page.elements, key=lambda element: element.score)
-    if not best.score:
+    page = PageTree(html)
+    headline = _headline(page)
+    _clear_wrappers(page, headline)
+    _mark_threads(page, set(_lineage(headline)))
+    scores = _scores(page, headline)
+    best = max(scores, key=scores.get)
+    if not scores[best]:
         return ""
-    kept = _article_parts(best)
+    kept = _article_parts(best, scores)
     for element in page.elements:
-        if element.parent in kept and not element.is_clutter:
-            kept.add(element)
-    return "\n".join(text for element, text in page.blocks if element in kept)
-
-
-@dataclass(eq=False, slots=True)
-class _Element:
-    """A block element. Once scored, its counts include those of its descendants."""
-
-    tag: str
-    parent: "_Element | None"
-    # What its name says for or against it; doubt also extends to its descendants.
-    factor: float = 1.0
-    is_doubtful: bool = False
-    children: list["_Element"] = field(default_factory=list)
-    chars: int = 0
-    link_chars: int = 0
-    points: float = 0.0
-
-    @property
-    def link_share(self) -> float:
-        return self.link_chars / max(self.chars, 1)
-
-    @property
-    def score(self) -> float:
-        return self.points and self.points * self.factor * (1 - self.link_share)
-
-    @property
-    def is_clutter(self) -> bool:
-        """Whether it doesn't belong even inside the article."""
-        return self.is_doubtful or self.tag not in _PARAGRAPHS and self.link_share > _MAX_LINK_SHARE
-
-
-class _Page(HTMLParser):
-    """The block ``elements`` outside the furniture, parents first, and the ``blocks`` of text directly in them."""
-
-    def __init__(self):
-        super().__init__()
-        self.elements = [_Element("html", None)]
-        self.blocks: list[tuple[_Element, str]] = []
-        # Each open tag with the block that its text goes to, or None within furniture.
-        self._open: list[tuple[str, _Element | None]] = [("", self.elements[0])]
-        self._open_tags: Counter[str] = Counter()
-        self._text: list[str] = []
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ("html", "head", "body"):
-            return
-        if tag in _BLOCKS:
-            self._end_block()
-            self._close("p")
-        if tag in _IMPLIED_ENDS:
-            self._close_implied(*_IMPLIED_ENDS[tag])
-        if tag in _VOID:
-            self.handle_data(" " * (tag == "br"))
-            return
-        self._open.append((tag, self._enter(tag, dict(attrs))))
-        self._open_tags[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCKS:
-            self._end_block()
-        self._close(tag)
-
-    def handle_data(self, data: str) -> None:
-        if block := self._open[-1][1]:
-            self._text.append(data)
-            if self._open_tags["a"]:
-                block.link_chars += len(" ".join(data.split()))
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Browsers read ``<![...>`` as a comment, where the base class would raise an error."""
-        return self.parse_bogus_comment(i, report)
-
-    def close(self) -> None:
-        """Finish the text, but not a tag or comment in which the page breaks off."""
-        if not re.match("<[A-Za-z/!?]", self.rawdata):
-            super().close()
-        self._end_block()
-
-    def _enter(self, tag: str, attrs: dict[str, str | None]) -> _Element | None:
-        parent = self._open[-1][1]
-        words = _name_words(attrs) if attrs else frozenset()
-        is_article = tag in ("article", "main") or attrs.get("role") == "main"
-        if parent is None or tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS or attrs and _is_set_aside(attrs):
-            return None
-        if tag not in _BLOCKS:
-            return parent
-        # A header within an article holds its title.
-        is_frame = tag == "form" or tag == "header" and not self._open_tags["article"]
-        element = _Element(tag, parent, min(parent.factor, 1.0))
-        if is_frame or words & _DOUBTFUL_WORDS and not is_article:
-            element.factor, element.is_doubtful = element.factor * _DOUBTFUL_FACTOR, True
-        elif is_article or words & _CONTENT_WORDS:
-            element.factor = _CONTENT_FACTOR * (1.0 if is_article else element.factor)
-        parent.children.append(element)
-        self.elements.append(element)
-        return element
-
-    def _close(self, tag: str) -> None:
-        """End the innermost open ``tag``, if any, and whatever was left open in it."""
-        remaining = self._open_tags[tag] - 1
-        while self._open_tags[tag] > remaining >= 0:
-            if self._open[-1][0] in _BLOCKS:
-                self._end_block()
-            self._open_tags[self._open.pop()[0]] -= 1
-
-    def _close_implied(self, ended: set[str], limits: set[str]) -> None:
-        if any(self._open_tags[tag] for tag in ended):
-            nearest = next(tag for tag, _ in reversed(self._open) if tag in ended or tag in limits)
-            if nearest in ended:
-                self._close(nearest)
-
-    def _end_block(self) -> None:
-        if self._text and (text := " ".join("".join(self._text).split())):
-            block = next(block for _, block in reversed(self._open) if block)
-            block.chars += len(text)
-            self.blocks.append((block, text))
-        self._text.clear()
-
-
-def _name_words(attrs: dict[str, str | None]) -> frozenset[str]:
-    """The words of an element's classes and id. A class such as ``has-sidebar`` describes its surroundings."""
-    names = re.sub(r"(?<![A-Za-z])(?:has|with|no|category|tag)[-_]\S*", "", f"{attrs.get('class')} {attrs.get('id')}")
-    return frozenset(word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+(?![a-z])", names))
-
-
-def _is_set_aside(attrs: dict[str, str | None]) -> bool:
-    is_styled_away = re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", attrs.get("style") or "", re.IGNORECASE)
-    is_hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true" or bool(is_styled_away)
-    return is_hidden or attrs.get("role") in _FURNITURE_ROLES
-
-
-def _score(page: _Page) -> None:
+        if element.children and element in kept:
+            kept.update(_without_clutter(element.children))
+    return "\n".join(block.text for block in page.blocks if block.element in kept)
+
+
+def _lineage(element: Element | None) -> Iterator[Element]:
+    """An element and its ancestors, from the inside out."""
+    while element:
+        yield element
+        element = element.parent
+
+
+def _headline(page: PageTree) -> Element | None:
+    """The longest ``h1`` that the page's title repeats, or else the last, since a site's name comes first."""
+    candidates = [block for block in page.blocks if block.element.tag == "h1"][::-1]
+    found = max(candidates, key=lambda block: len(block.text) * (block.text in page.title), default=None)
+    return found and found.element
+
+
+def _clear_wrappers(page: PageTree, headline: Element | None) -> None:
+    """Lift the suspicion that names such as ``ad-free`` or ``entry-header`` cast on what holds the article."""
+    prose = {element: element.chars - element.link_chars for element in page.elements}
     for element in reversed(page.elements[1:]):
-        if not element.is_doubtful:
+        prose[element.parent] += prose[element]
+    around = list(_lineage(headline))
+    cleared = [
+        *_lineage(next((element for element in page.elements if element.tag == "main"), None)),
+        *_lineage(next((element for element in around if element.tag == "article"), None)),
+    ]
+    for element in around:
+        if element.standing is not Standing.HEADER:
+            is_wrapper = 2 * prose[element] > prose[page.elements[0]]
+        else:
+            is_wrapper = element.parent.standing in (Standing.ARTICLE, Standing.CONTENT)
+        cleared += [element] * is_wrapper
+    cleared += [element for element in page.elements if element.tag == "header" and _heads_a_text(element)]
+    for element in cleared:
+        if element.is_suspect:
+            element.standing = Standing.ARTICLE if element.tag in ("article", "main") else Standing.PLAIN
+
+
+def _heads_a_text(header: Element) -> bool:
+    """Whether a header opens an article or a section, perhaps from within one wrapper."""
+    holders = header.parent, header.parent.parent or header.parent
+    return header.standing is Standing.HEADER and any(holder.tag in ("article", "section") for holder in holders)
+
+
+def _mark_threads(page: PageTree, around_headline: set[Element]) -> None:
+    """Find reader comments that no name gives away: by their heading, or as like siblings that open with bylines."""
+    openings: dict[Element, Block] = {}
+    for block in page.blocks:
+        for element in _lineage(block.element):
+            if openings.setdefault(element, block) is not block:
+                break
+    alike = defaultdict(list)
+    for element, opening in openings.items():
+        if element.parent and element.children and element not in around_headline and element.tag not in _TABLE_PARTS:
+            alike[element.parent, element.tag, element.classes].append(element)
+            if opening.element.tag in HEADINGS and _THREAD_HEADING.fullmatch(opening.text):
+                element.standing = Standing.FURNITURE
+    for posts in alike.values():
+        if len(posts) >= _THREAD_POSTS and all(_is_byline(openings[post]) for post in posts):
+            for post in (post for post in posts if not post.is_suspect):
+                post.standing = Standing.DOUBTFUL
+
+
+def _is_byline(block: Block) -> bool:
+    is_label = len(block.text) < _PROSE_CHARS and block.text[-1] not in ".!?" and block.element.tag not in HEADINGS
+    return is_label and bool(block.tags & {"time", "cite"} or block.tags == {"a"} or _BYLINE.search(block.text))
+
+
+def _scores(page: PageTree, headline: Element | None) -> dict[Element, float]:
+    """Pass counts and points up the tree, and weigh each element's points by its standing and its links."""
+    for element in reversed(page.elements[1:]):
+        if not element.is_suspect:
             element.parent.chars += element.chars
             element.parent.link_chars += element.link_chars
-    for element, text in page.blocks:
-        points = min(len(text) / 25, 1) + min(len(text) / 100, 3) + sum(map(text.count, ",，、،"))
-        for share in (0, *_SHARES) if element.tag in _PARAGRAPHS else _SHARES:
+    factors, containers = {None: 1.0}, {}
+    for element in page.elements:
+        factors[element] = _factor(element.standing, min(factors[element.parent], 1.0))
+        passes_on = element.tag in _RUNNING_TEXT and not element.is_suspect
+        containers[element] = containers[element.parent] if passes_on else element
+
+    beside_headline = 0.0
+    for block in page.blocks:
+        points = min(len(block.text) / 25, 1) + min(len(block.text) / 100, 3) + sum(map(block.text.count, ",，、،"))
+        points *= 1 - block.element.link_share
+        beside_headline += points * (containers[block.element] is containers.get(headline))
+        for element, share in zip(_lineage(containers[block.element]), _SHARES, strict=False):
             element.points += points * share
-            if element.is_doubtful or not (element := element.parent):
+            if element.is_suspect:
                 break
-
-
-def _article_parts(best: _Element) -> set[_Element]:
-    """The best container, and those siblings that score well, are prose, or are the heading of such a part."""
-    floor, parts = best.points * (1 - best.link_share) * _SIBLING_SHARE, {best}
+    weighed = {element: element.points * factors[element] for element in page.elements}
+    # A headline vouches for the paragraphs beside it as a name would.
+    if headline and (holder := containers[headline]).standing is Standing.PLAIN:
+        weighed[holder] += beside_headline * factors[holder] * (_CONTENT_FACTOR - 1)
+    return {element: points and points * (1 - element.link_share) for element, points in weighed.items()}
+
+
+def _factor(standing: Standing, inherited: float) -> float:
+    """How much an element's points count. Doubt extends to descendants, except to an article."""
+    match standing:
+        case Standing.ARTICLE:
+            return _CONTENT_FACTOR * (inherited > 0)
+        case Standing.CONTENT:
+            return _CONTENT_FACTOR * inherited
+        case Standing.PLAIN:
+            return inherited
+        case Standing.FURNITURE:
+            return 0.0
+    return _DOUBTFUL_FACTOR * inherited
+
+
+def _article_parts(best: Element, scores: dict[Element, float]) -> set[Element]:
+    """The best container, those siblings that continue it, and the running text and headings that lead to them."""
+    parts, floor = {best}, scores[best] * _SIBLING_SHARE
+    if best.standing is Standing.PLAIN:
+        floor = min(floor, best.points * (1 - best.link_share) * _SIBLING_SHARE)
+    for element in _lineage(best):
+        if element.tag == "article":
+            return parts | {element}
+        if element.is_suspect:
+            break
     # A wrapper around nothing else has the siblings that matter.
-    while best.parent and best.parent.chars == best.chars and not best.is_doubtful:
+    while best.parent and best.parent.chars == best.chars and not best.is_suspect and best.tag != "main":
         best = best.parent
-    if not best.parent or any(part.tag in ("article", "main") for part in (*parts, best)):
+    if not best.parent or best.tag == "main" or best not in (siblings := _without_clutter(best.parent.children)):
         return parts
-    if best.parent.tag == "article":
-        return parts | {best.parent}
-    is_next_kept = False
-    for sibling in reversed([child for child in best.parent.children if child.chars and not child.is_clutter]):
-        is_prose = sibling.tag == "p" and sibling.chars >= _PROSE_CHARS and sibling.link_share < _PROSE_LINK_SHARE
-        is_heading = sibling.tag in _HEADINGS and is_next_kept
-        if is_next_kept := sibling is best or sibling.score >= floor * best.factor or is_prose or is_heading:
-            parts.add(sibling)
-    return parts
+
+    def continues(sibling: Element) -> bool:
+        is_prose = sibling.tag == "p" and sibling.link_share < _PROSE_LINK_SHARE
+        is_alike = bool(best.classes) and (sibling.tag, sibling.classes) == (best.tag, best.classes)
+        return sibling is best or is_alike or sibling.chars >= _PROSE_CHARS and (is_prose or scores[sibling] >= floor)
+
+    found = [place for place, sibling in enumerate(siblings) if continues(sibling)]
+    first = next((place for place in reversed(range(found[0])) if siblings[place].tag == "h1"), found[0])
+    while first and siblings[first - 1].tag in (*HEADINGS, "header"):
+        first -= 1
+    between = (part for part in siblings[first : found[-1]] if part.tag in (*_RUNNING_TEXT, "table", "header"))
+    return parts | {*between, *(siblings[place] for place in found)}
+
+
+def _without_clutter(siblings: list[Element]) -> list[Element]:
+    """Those that belong inside an article: not the suspect ones, nor lists of links with their headings."""
+    kept, is_section_empty, has_links = [], True, False
+    for element in reversed([sibling for sibling in siblings if sibling.chars and not sibling.is_suspect]):
+        is_cell = element.tag == "tr" or element.tag in _TABLE_PARTS and element.chars < _PROSE_CHARS
+        if element.tag in HEADINGS:
+            kept += [element] * (element.tag == "h1" or not (is_section_empty and has_links))
+            is_section_empty, has_links = True, False
+        elif element.tag in PARAGRAPHS or element.link_share <= _MAX_LINK_SHARE or is_cell and _is_in_grid(element):
+            kept.append(element)
+            is_section_empty = False
+        else:
+            has_links = True
+    return kept[::-1]
+
+
+def _is_in_grid(part: Element) -> bool:
+    """Whether a row or cell belongs to a table of data, whose rows have several cells of plain text."""
+    cells = (part if part.tag == "tr" else part.parent).children
+    return len(cells) > 1 and not any(cell.children or cell.chars >= _PROSE_CHARS for cell in (*cells[:2], cells[-1]))

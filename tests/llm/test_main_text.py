@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shoptrail.llm.main_text import main_text
+from shoptrail.llm.page_trees import PageTree
 from shoptrail.llm.queries import page_texts
 
 FIRST = "The harbour was quiet, the boats were in, and nobody on the long grey quay expected the weather to turn."
@@ -14,6 +15,11 @@ SECOND = "By noon, however, the wind had risen, and the first heavy drops were d
 NOISE = "Buy now, pay later, save more, and tell your friends, your family, and your neighbours about this offer. " * 4
 BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
 LINKS = "".join(f"<li><a href='/{n}'>Another long headline, with commas, about something else</a>" for n in range(9))
+TITLED = f"<h1>Storm</h1>{BODY}"
+
+
+def posts(byline):
+    return f"<div class=q7>{byline}<p>{NOISE}</p></div>" * 12
 
 
 @pytest.mark.parametrize(
@@ -41,6 +47,68 @@ def test_the_heading_and_prose_beside_the_best_container_are_kept():
     assert main_text(page).split("\n") == ["Storm", FIRST, *[FIRST, SECOND] * 9]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article class='post comments-open'>{TITLED}</article><div>Imprint, terms, and privacy</div>",
+        f"<div class=ad-free><main>{TITLED}</main><div class=ad>{NOISE}</div></div>",
+        f"<div class=layout-sidebar-right><div>{TITLED}</div></div><div>Imprint, terms, and privacy</div>",
+        f"<article><header class=entry-header><h1>Storm</h1></header><div class=entry>{BODY}</div></article>",
+        f"<title>Storm | Site</title><div class=top-header><h1>Site</h1>{NOISE}</div><div>{TITLED}</div>",
+        f"<title>Storm | Site</title><div class=post><header><h1>Storm</h1></header>{BODY}</div>",
+        f"<div><a name=top>{TITLED}</div>",
+    ],
+)
+def test_a_misleading_name_does_not_hide_the_article(page):
+    assert main_text(page) == f"Storm\n{FIRST}\n{SECOND}"
+
+
+@pytest.mark.parametrize(
+    "rest",
+    [
+        f"<div>{posts('<b>ann</b> <time>Monday</time>')}</div>",
+        f"<div>{posts('<div>ann wrote on 2024-03-01:</div>')}</div>",
+        f"<div><h3>Have your say</h3><div>{posts('<a href=/ann>ann</a>')}</div></div>",
+        f"<section><h2>12 Comments</h2><p>{NOISE}<p>{NOISE}</section>",
+        posts("<cite>ann</cite>"),
+    ],
+)
+def test_reader_comments_need_no_name_to_be_left_out(rest):
+    assert main_text(f"<div><div class=x1>{TITLED}</div>{rest}</div>") == f"Storm\n{FIRST}\n{SECOND}"
+
+
+def test_the_text_under_the_headline_beats_a_longer_one_elsewhere():
+    page = f"<div><div>{TITLED}</div><div>Print</div></div><div><div>About</div><div><p>{NOISE[:210]}</div></div>"
+    assert main_text(page) == f"Storm\n{FIRST}\n{SECOND}"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div><h1>Storm</h1><p>Brief.<ul>{f'<li>{FIRST}' * 9}</ul><p>End.</div>",
+        f"<div><h1>Storm</h1><p>Brief.<blockquote>{f'<p>{FIRST}' * 9}</blockquote><p>End.</div>",
+        f"<article><h1>Storm</h1><div><p>Brief.<div><div>{f'<p>{FIRST}' * 9}</div></div></div><p>End.</article>",
+        f"<div class=k><h1>Storm</h1><p>Brief.</div><div class=k>{f'<p>{FIRST}' * 9}</div><div class=k>End.</div>",
+        f"<h1>Storm</h1><ul><li>Brief.</ul><div class=k>{f'<p>{FIRST}' * 9}</div><div class=k>End.</div>",
+    ],
+)
+def test_short_parts_of_an_article_stay(page):
+    assert main_text(f"{page}<div>Imprint</div>").split("\n") == ["Storm", "Brief.", *[FIRST] * 9, "End."]
+
+
+def test_code_tables_and_dated_sections_stay_whole():
+    days = "".join(f"<section><h2>2024-03-0{day}</h2><p>{FIRST}</section>" for day in (1, 2, 3))
+    rows = "".join(f"<tr><td><a href=/boats>Boat {number}</a><td>lost in the storm" for number in (1, 2, 3))
+    page = f"<article><pre>x = 1 <span class=comment># one</span></pre>{days}<table>{rows}</table></article>"
+    expected = ["x = 1 # one", *(f"2024-03-0{day}\n{FIRST}" for day in (1, 2, 3))]
+    assert main_text(page) == "\n".join([*expected, *(f"Boat {number}\nlost in the storm" for number in (1, 2, 3))])
+
+
+def test_a_heading_goes_with_its_list_of_links_but_not_with_an_advert():
+    page = f"<article><h2>Storm</h2><div class=ad>{NOISE}</div>{BODY}<h2>More</h2><ul>{LINKS}</ul></article>"
+    assert main_text(page) == f"Storm\n{FIRST}\n{SECOND}"
+
+
 def test_every_block_of_an_article_is_decoded_and_tidied():
     page = """<div class=ad>An advert, longer than all the rest</div><article><header><h1> A &amp; B </h1></header>
         <p>caf&eacute;&nbsp;&#x41;<b>B</b>\n c<br>d &amp;lt;</p><p></p>loose<ul><li>one<li><a href=/>t</a>wo too</ul>
@@ -64,6 +132,19 @@ def test_no_markup_raises_or_leaves_untidy_lines(parts):
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
 
 
+TAGS = st.sampled_from("div p h1 h2 ul li table tr td article main header section form time".split() + ["a href=/"])
+NAMES = st.sampled_from(["", "", " class=ad", " class=menu", " class=post", " class=header", " role=main"])
+WORDS = st.sampled_from([FIRST, "x", "Comments"])
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.builds("<{}{}>".format, TAGS, NAMES) | TAGS.map("</{}>".format) | WORDS, min_size=8))
+def test_any_tree_gives_some_of_its_blocks_in_page_order(parts):
+    page = "".join(parts)
+    blocks = (block.text for block in PageTree(page).blocks)
+    assert all(line in blocks for line in main_text(page).splitlines())
+
+
 def test_odd_pages(spark, tmp_path):
     htmls = [BODY, BODY, None, "", "<nav>Home</nav>", "no markup 😀", BODY * 5000]
     pages = pa.table(

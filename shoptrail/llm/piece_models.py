@@ -35,12 +35,15 @@ class PieceModel:
     is_bpe: bool
     adds_space: bool = True
     squeezes_spaces: bool = True
+    character_map: bytes = b""
 
 
 def parse_model(content: bytes) -> PieceModel:
-    """Read a unigram or BPE model with byte fallback. Features that aren't supported are refused, not ignored."""
+    """Read a unigram or BPE model. Features that aren't supported are refused, not ignored."""
     fields = list(_fields(content))
-    trainer, normaliser = (dict(_fields(dict(fields).get(number, b""))) for number in (2, 3))
+    trainer, normaliser, denormaliser = (
+        dict(_fields(b"".join(value for number, value in fields if number == wanted))) for wanted in (2, 3, 5)
+    )
     pieces = tuple(
         Piece(piece[1].decode(), struct.unpack("<f", piece.get(2, bytes(4)))[0], Kind(piece.get(3, Kind.NORMAL)))
         for piece in (dict(_fields(value)) for number, value in fields if number == 1)
@@ -48,16 +51,16 @@ def parse_model(content: bytes) -> PieceModel:
     normal = {piece.text for piece in pieces if piece.kind == Kind.NORMAL}
     unsupported = {
         "a type other than unigram or BPE": trainer.get(3, 1) > 2,
-        "no byte fallback": not trainer.get(35),
         "spaces at the end of pieces": trainer.get(24),
-        "a character map": normaliser.get(2),
+        "a character map for decoding": denormaliser.get(2),
         "unescaped spaces": not normaliser.get(5, True),
         "user-defined or unused pieces": any(piece.kind in (Kind.USER_DEFINED, Kind.UNUSED) for piece in pieces),
         "pieces of unknown characters": not normal.issuperset("".join(normal)),
     }
     if found := [name for name, applies in unsupported.items() if applies]:
         raise ValueError(f"can't compile a model with {', '.join(found)}")
-    return PieceModel(pieces, trainer.get(3) == 2, bool(normaliser.get(3, True)), bool(normaliser.get(4, True)))
+    adds_space, squeezes_spaces = (bool(normaliser.get(number, True)) for number in (3, 4))
+    return PieceModel(pieces, trainer.get(3) == 2, adds_space, squeezes_spaces, normaliser.get(2, b""))
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

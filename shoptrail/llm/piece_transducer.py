@@ -2,9 +2,10 @@
 
 A model compiles to a cascade of three machines:
 
-* The *normaliser* rewrites spaces and adds the leading one.
+* The *normaliser* applies the model's character map, rewrites spaces and adds the leading one.
 * The *lexicon* is a trie over UTF-8 bytes. The node of a piece has an arc back to the root that writes its id, and
-  the root has a costly loop for every byte, which writes that byte's fallback piece.
+  the root has a costly loop for every byte, which writes that byte's fallback piece. A model without such
+  pieces writes the unknown piece instead, once for each run of unknown characters.
 * For a BPE model, the *merge filter* remembers the last piece and admits only those that merging leaves apart
   from it. Just one sequence of pieces passes it for any text, the one that BPE gives. See Berglund, Martens and
   van der Merwe, "Constructing a BPE tokenization DFA", 2024.
@@ -23,9 +24,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 
-from shoptrail.llm.arrays import Ragged, offsets_of, only_where, slices_of
+from shoptrail.llm.arrays import Ragged, offsets_of, only_where, opens_run, slices_of
+from shoptrail.llm.character_maps import CharacterMap
 from shoptrail.llm.piece_models import SPACE_MARK, Kind, PieceModel, parse_model
 from shoptrail.llm.tasks import per_text
+from shoptrail.llm.texts import chunks
 from shoptrail.llm.units import encode_by_units
 
 _CHUNK_BYTES = 8 << 20
@@ -72,7 +75,9 @@ class PieceTransducer:
         texts = [piece.text.replace(SPACE_MARK, " ") for piece in model.pieces]
         normal = {texts[i]: i for i, piece in enumerate(model.pieces) if piece.kind == Kind.NORMAL}
         fallback = {int(texts[i][1:-1], 16): i for i, piece in enumerate(model.pieces) if piece.kind == Kind.BYTE}
-        self._fallback = np.array([fallback[byte] for byte in range(256)])
+        self._unknown = None if len(fallback) == 256 else [piece.kind for piece in model.pieces].index(Kind.UNKNOWN)
+        self._fallback = np.array([fallback.get(byte, self._unknown) for byte in range(256)])
+        self._map = CharacterMap(model.character_map) if model.character_map else None
         self._compile_lexicon(normal)
 
         scores = {text: model.pieces[i].score for text, i in normal.items()}
@@ -102,6 +107,10 @@ class PieceTransducer:
         normalised = Ragged.from_binary(self._normalised(texts))
         pairs = np.roll(normalised.values, 1).astype(np.uint16) << 8 | normalised.values
         ids = encode_by_units(normalised, self._passes_root[pairs], self._encode_units)
+        if self._unknown is not None:
+            is_written = (ids.values != self._unknown) | opens_run(ids.values)
+            is_written[ids.offsets[:-1][ids.sizes > 0]] = True
+            ids = Ragged(ids.values[is_written], offsets_of(is_written)[ids.offsets])
         offsets = pa.array(ids.offsets, pa.int32())
         return pa.ListArray.from_arrays(offsets, ids.values.view(np.int32), mask=texts.is_null())
 
@@ -115,11 +124,14 @@ class PieceTransducer:
         return only_where(lists.is_valid(), texts)
 
     def _normalised(self, texts: pa.Array) -> pa.Array:
-        texts = pc.replace_substring(texts.cast(pa.string()), SPACE_MARK, " ")
+        texts = texts.cast(pa.string())
+        prefixes = pc.if_else(pc.equal(texts, ""), "", " " * self._model.adds_space)
+        if self._map:
+            texts = pa.concat_arrays([self._map.apply(chunk) for chunk in chunks(texts)])
         if self._model.squeezes_spaces:
-            texts = pc.utf8_trim(pc.replace_substring_regex(texts, "  +", " "), " ")
-        prefixed = pc.binary_join_element_wise("", texts, " " * self._model.adds_space)
-        return pc.if_else(pc.equal(texts, ""), texts, prefixed)
+            texts = pc.utf8_ltrim(pc.replace_substring_regex(texts, "  +", " "), " ")
+        texts = pc.binary_join_element_wise(prefixes, pc.replace_substring(texts, SPACE_MARK, " "), "")
+        return pc.utf8_rtrim(texts, " ") if self._model.squeezes_spaces else texts
 
     def _encode_units(self, units: pa.BinaryArray) -> pa.BinaryArray:
         parts = slices_of(pc.binary_length(units).to_numpy(), _LATTICE_BYTES)

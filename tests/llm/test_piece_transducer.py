@@ -1,8 +1,12 @@
+import struct
+import sys
+import unicodedata
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from shoptrail.llm.piece_models import Kind, Piece, PieceModel, parse_model
 from shoptrail.llm.piece_transducer import PieceTransducer
@@ -12,6 +16,13 @@ FRAGMENTS = [
     " ", "   ", "▁", "\n", "the", "ing", "inter", "national", "e", "s", "==", "-", "12", "<s>", "<0x41>", "ß", "中", "𓀀"
 ]
 TEXTS = st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=8)
+# Letters that combine, that fold into several, that become spaces and that vanish.
+REWRITTEN = st.lists(st.text("aeAE \t\n▁\u0301\u0323\u0302\u00a0\u200b\x00\x01¨ﬁ㎏Ａｶﾞ\u1112\u1161\u11ab"), max_size=8)
+
+
+def field(number, value):
+    """A field of a protocol buffer, with a small number or a short message."""
+    return bytes([number << 3, value]) if isinstance(value, int) else bytes([number << 3 | 2, len(value)]) + value
 
 
 @pytest.fixture(scope="module")
@@ -69,10 +80,56 @@ def test_a_unigram_model_takes_the_most_probable_of_all_segmentations(text, weig
     assert unigram.decode(ids).to_pylist() == [" ".join(text.split())]
 
 
-def test_an_unsupported_model_is_refused(content):
-    normaliser_with_a_character_map = b"\x1a\x03\x12\x01x"
-    with pytest.raises(ValueError, match="character map"):
-        parse_model(content + normaliser_with_a_character_map)
+@pytest.fixture(scope="module", params=[("nmt_nfkc", 1, 1), ("nmt_nfkc_cf", 1, 0), ("nfkc", 0, 1), ("identity", 1, 1)])
+def normalising(request, content):
+    """The transducer and the library, for the same pieces behind another normaliser."""
+    rules, adds_space, squeezes_spaces = request.param
+    character_map = SentencePieceNormalizer(rule_name=rules).serialized_model_proto()
+    changed = content + character_map + field(3, field(3, adds_space) + field(4, squeezes_spaces) + field(5, 1))
+    return PieceTransducer(parse_model(changed)), SentencePieceProcessor(model_proto=changed)
+
+
+@settings(deadline=None, max_examples=150)
+@given(texts=TEXTS | REWRITTEN)
+def test_a_character_map_rewrites_texts_alike(normalising, texts):
+    transducer, library = normalising
+    ids = transducer.encode(pa.array(["skipped", None, *texts], pa.string())[1:])
+    assert ids.to_pylist() == [None, *map(library.encode, texts)]
+
+
+def test_every_character_is_normalised_alike(normalising):
+    transducer, library = normalising
+    known = [c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) not in ("Cn", "Co", "Cs")]
+    texts = ["".join(known[first : first + 50]) for first in range(0, len(known), 50)]
+    texts += [unicodedata.normalize("NFD", text) for text in texts]
+    assert transducer.encode(pa.array(texts)).to_pylist() == library.encode(texts, num_threads=1)
+
+
+@pytest.mark.parametrize("model_type", [1, 2], ids=["unigram", "bpe"])
+@settings(deadline=None, max_examples=50)
+@given(texts=st.lists(st.text("ab é中", max_size=12), max_size=6))
+def test_without_byte_fallback_a_run_of_unknown_characters_is_one_piece(model_type, texts):
+    # A vocabulary made up for the test.
+    pieces = [("<unk>", Kind.UNKNOWN), *((text, Kind.NORMAL) for text in "ab ▁a ▁ab ▁ a b".split())]
+    content = field(2, field(3, model_type)) + field(3, field(3, 0))
+    for rank, (text, kind) in enumerate(pieces):
+        content += field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", -(rank**0.5)) + field(3, kind))
+    library = SentencePieceProcessor(model_proto=content)
+    ids = PieceTransducer(parse_model(content)).encode(pa.array(texts, pa.string()))
+    assert ids.to_pylist() == [library.encode(text) for text in texts]
+
+
+@pytest.mark.parametrize(
+    ("addition", "reason"),
+    [
+        (field(3, field(2, b"x")), "character map is damaged"),
+        (field(5, field(2, b"x")), "character map for decoding"),
+        (field(1, field(1, b"<sep>") + field(3, Kind.USER_DEFINED)), "user-defined"),
+    ],
+)
+def test_an_unsupported_model_is_refused(content, addition, reason):
+    with pytest.raises(ValueError, match=reason):
+        PieceTransducer(parse_model(content + addition))
 
 
 def test_odd_documents_make_the_round_trip(spark, corpus_dir, rows, library):

@@ -9,7 +9,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm.cells import with_preceding
 from shoptrail.llm.crf import ChainCrf
 from shoptrail.llm.hilbert import hilbert_shards
 from shoptrail.llm.languages import fit_languages, identify_languages
@@ -20,8 +19,7 @@ from shoptrail.llm.personal_data import KINDS, find_personal_data
 from shoptrail.llm.piece_transducer import PieceCodec
 from shoptrail.llm.quality import UNTRAINED, fit_line_model, judge_quality
 from shoptrail.llm.repeats import mark_repeats
-from shoptrail.llm.shards import identity
-from shoptrail.llm.sketches import containment, resemblance, scaled_sketch
+from shoptrail.llm.sketches import scaled_sketch
 from shoptrail.runtime import staged
 from shoptrail.sources import folders
 
@@ -55,32 +53,9 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> Dat
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "curve_index")
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's sketch, and how well sketches tell a half-rewritten text from an unrelated one.
-
-    The next document is that with the next lower id, or the highest for the lowest. The edited text has its second
-    half replaced by the start of the next document.
-    """
-    docs = read_corpus(spark, data_dir).select("doc_id", _text().alias("text"))
-    paired = with_preceding(docs, F.struct(*identity()), "text", "next")
-    half = F.shiftright(F.length("text"), 1)
-    edited = F.concat(F.left("text", F.length("text") - half), F.left("next", half))
-    sketched = paired.withColumn("edited", edited).select(
-        "doc_id",
-        F.length("text").cast("long").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"),
-        *(scaled_sketch(name).alias(name) for name in ("text", "edited", "next")),
-    )
-    return sketched.select(
-        "doc_id",
-        "n_chars",
-        "edited_sha256",
-        _in_hex("text").alias("fingerprint"),
-        _in_hex("edited").alias("edited_fingerprint"),
-        resemblance("text", "edited").alias("near_edited"),
-        resemblance("text", "next").alias("near_next"),
-        containment("text", "edited").alias("contained_in_edited"),
-    )
+def document_fingerprints(spark: SparkSession, data_dir: str, scale: int = 8) -> DataFrame:
+    """Each document's ``sketch``, to store and later compare with those of other texts."""
+    return _texts(spark, data_dir).select("doc_id", scaled_sketch("text", scale).alias("sketch"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,9 +140,5 @@ def _text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
-def _in_hex(sketch: str) -> Column:
-    return F.array_join(F.transform(sketch, lambda value: F.hex(value)), ",")
-
-
 def _tokenizer_file(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

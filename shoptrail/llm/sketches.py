@@ -64,6 +64,22 @@ def resemblance(first: Column | str, second: Column | str) -> Column:
     return F.when(either == 0, 1.0).otherwise(shared / either)
 
 
+def compare_texts(rows: DataFrame, text: str, others: Sequence[str], scale: int = 8) -> DataFrame:
+    """Sketch several columns of text, such as the versions of a page, and compare one with each of the ``others``.
+
+    Adds ``<name>_sketch`` for all of them, and for the others ``near_<name>`` and ``contained_in_<name>``: the
+    ``resemblance`` to ``text``, and the ``containment`` of ``text``. Columns that have these names are replaced. A null
+    is an empty text. Rows are read one by one, so repeated rows agree and an empty table stays empty.
+    """
+    sketched = rows.withColumns({f"{name}_sketch": scaled_sketch(name, scale) for name in (text, *others)})
+    estimates = {
+        f"{prefix}_{name}": estimate(f"{text}_sketch", f"{name}_sketch")
+        for name in others
+        for prefix, estimate in (("near", resemblance), ("contained_in", containment))
+    }
+    return sketched.withColumns(estimates)
+
+
 def _threshold(scale: int) -> int:
     if scale < 1:
         raise ValueError(f"scale must be at least 1, not {scale}")

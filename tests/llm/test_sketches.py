@@ -1,12 +1,10 @@
-import hashlib
-
 import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.llm.queries import document_fingerprints
-from shoptrail.llm.sketches import coarsened, containment, merged, merged_by, resemblance, scaled_sketch
+from shoptrail.llm.sketches import coarsened, compare_texts, containment, merged, merged_by, resemblance, scaled_sketch
 from tests.llm import plain
-from tests.llm.corpus import edited, frame, odd_texts, prose, write_folder
+from tests.llm.corpus import edited, frame, prose
 
 
 def test_at_scale_one_estimates_are_exact(spark, rows):
@@ -40,23 +38,17 @@ def test_sketches_merge_and_coarsen_like_their_texts(spark):
     assert sorted(hashes) == texts.select(whole).first()[0]
 
 
-def test_each_text_is_edited_with_the_one_before(spark, like_a_cluster, tmp_path):
-    texts = odd_texts()
-    found = sorted(document_fingerprints(spark, write_folder(tmp_path, list(enumerate(texts)))).collect())
-    texts, by_text = [text or "" for text in texts], {}
-    for row, text, following in zip(found, texts, [texts[-1], *texts[:-1]], strict=True):
-        half = len(text) // 2
-        assert row.n_chars == len(text)
-        assert row.edited_sha256 == hashlib.sha256((text[: len(text) - half] + following[:half]).encode()).hexdigest()
-        assert by_text.setdefault(text, row.fingerprint) == row.fingerprint
-        assert text != following or row.near_next == 1
-    assert all(0.1 < row.near_edited < 0.7 and row.near_next == 0 for row in found[14:24])
-
-
-def test_repeated_and_nameless_rows_each_get_a_fingerprint(spark, corpus_dir, rows):
-    found = document_fingerprints(spark, corpus_dir).collect()
-    assert len(found) == len(rows) and all(None not in row[1:7] for row in found)
+def test_a_text_is_compared_with_each_of_its_versions(spark):
+    text, more = prose("text", 400), prose("more", 400)
+    rows = [(text, f"{text} {more}", more, "clash"), (None, "", more, "clash")]
+    versions = spark.createDataFrame(rows, ["text", "longer", "other", "near_other"])
+    full, empty = compare_texts(versions, "text", ["longer", "other"]).collect()
+    assert full.near_longer == pytest.approx(0.5, abs=0.15) and full.contained_in_longer == 1
+    assert (full.near_other, full.contained_in_other) == (0, 0)
+    assert (empty.text_sketch, empty.near_longer, empty.near_other, empty.contained_in_other) == ([], 1, 0, None)
 
 
-def test_a_single_document_follows_itself(spark, tmp_path):
-    assert document_fingerprints(spark, write_folder(tmp_path, [(5, prose(1, 99))])).first().near_next == 1
+def test_every_row_gets_a_fingerprint_and_equal_texts_the_same(spark, corpus_dir, rows):
+    by_text = {"": []}
+    for row, (doc_id, text) in zip(document_fingerprints(spark, corpus_dir).collect(), rows, strict=True):
+        assert (row.doc_id, row.sketch) == (doc_id, by_text.setdefault(text or "", row.sketch))

@@ -19,6 +19,8 @@ _ISO_8601 = (
     r"^(?=\d{8}|\d{4}-\d\d-)(\d{4})-?(\d\d)-?(\d\d)"
     r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 )
+# Week dates and ordinal dates, though not seven digits alone. Groups: year, week, day of the week, day of the year.
+_COUNTED_DATE = r"^(?!\d{7}\z)(\d{4})-?(?:W(\d\d)-?([1-7])|(\d{3}))(?=[T ]|\z)"
 _MAX_TIME_RANGES = 32
 
 
@@ -97,6 +99,7 @@ def from_iso_8601(text: Column) -> Column:
 
     A plain cast would use the session's zone, and would take junk such as ``'2024'`` or ``'10:30'``.
     """
+    text = F.when(text.rlike(_COUNTED_DATE), _with_calendar_date(text)).otherwise(text)
     spelled_out = F.regexp_replace(text, _ISO_8601, "$1-$2-$3T$4:$5:$6.$7 $8")
     filled = F.regexp_replace(F.regexp_replace(spelled_out, r"(?<=[T:.])(?!\d)", "00"), r" \z", "Z")
     return F.when(text.rlike(_ISO_8601), F.replace(filled, F.lit(" ")).try_cast("timestamp"))
@@ -106,3 +109,14 @@ def folder_date(path: Column | str) -> Column:
     """The date in a leading ``YYYY/MM/DD/`` of a path; null if there is none or no such day exists."""
     prefix = F.regexp_extract(path, r"^(?!0000)(\d{4}/\d\d/\d\d)/", 1)
     return F.translate(prefix, "/", "-").try_cast("date")
+
+
+def _with_calendar_date(text: Column) -> Column:
+    """A text with its leading week date or ordinal date written as a calendar date; null if there is no such day."""
+    year, week, weekday, ordinal = (F.regexp_extract(text, _COUNTED_DATE, n).try_cast("int") for n in (1, 2, 3, 4))
+    new_year = F.make_date(year, F.lit(1), F.lit(1))
+    # The first week is the one with the fourth of January.
+    by_week = F.date_add(monday_of(F.date_add(new_year, 3)), 7 * (week - 1) + weekday - 1)
+    by_ordinal = F.date_add(new_year, ordinal - 1)
+    day = F.when(F.weekofyear(by_week) == week, by_week).when(F.year(by_ordinal) == year, by_ordinal)
+    return F.concat(day.cast("string"), F.regexp_replace(text, _COUNTED_DATE, ""))

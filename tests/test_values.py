@@ -49,6 +49,12 @@ CASES = {
             "2024-03-01T10:15:00,5Z": utc(2024, 3, 1, 10, 15, 0, 500_000),
             "2024-03-01T10Z": utc(2024, 3, 1, 10),
             "20240301T12+02": utc(2024, 3, 1, 10),
+            "2024-W09-5T10:15Z": utc(2024, 3, 1, 10, 15),
+            "2020W537": utc(2021, 1, 3),
+            "2025-W01-1": utc(2024, 12, 30),
+            "2024-366": utc(2024, 12, 31),
+            "2024061T12+02": utc(2024, 3, 1, 10),
+            **dict.fromkeys(["2024-W53-1", "2024-W00-1", "2024-W09-8", "2023-366", "2024-000", "2024061", "2024-061T"]),
             **dict.fromkeys(["later", "now", "", "2024", "10:30", "2024-02-30T00:00:00Z", "2024-0301", "1709288100"]),
         },
     ),

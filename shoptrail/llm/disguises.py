@@ -1,11 +1,13 @@
 """Transducers that undo the ways of hiding an address or number, and remember where each character came from."""
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from typing import NamedTuple
+from urllib.parse import unquote
 
 # Cyrillic and Greek letters, and the Latin ones they look like.
 _LOOKALIKES = dict(
@@ -23,8 +25,11 @@ _DIGIT_NAMES = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
     "zéro un deux trois quatre cinq six sept huit neuf",
 )
-_SPELLED = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
+_SPELLED = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())} | {"oh": "0"}
 _DIGIT_NAME = "|".join(sorted(_SPELLED, key=len, reverse=True))
+_REPEATS = {"double ": 2, "triple ": 3}
+_REPEAT_NAME = "|".join(_REPEATS)
+_SPOKEN_DIGITS = f"(?:{_REPEAT_NAME})?(?:{_DIGIT_NAME})"
 _AT_NAME, _DOT_NAME = "at|arroba|arobase", "dot|punkt|punto"
 
 
@@ -32,20 +37,24 @@ def _bracketed(choices: str) -> str:
     return rf"[\[({{<] ?(?:{choices}) ?[\])}}>]"
 
 
-_DOT = rf" ?{_bracketed(_DOT_NAME + '|point|[.]')} ?| (?:{_DOT_NAME}) "
-_NUMERAL = rf"(?:{_DIGIT_NAME}|[0-9]++)\b"
+_DOT = rf" {{0,3}}{_bracketed(_DOT_NAME + '|point|[.]')} {{0,3}}| (?:{_DOT_NAME}) |_dot_|-dot-"
+_NUMERAL = rf"(?:{_SPOKEN_DIGITS}|[0-9]++)\b"
 _NUMBER = re.compile(rf"\b(?:plus )?{_NUMERAL}(?:(?:{_DOT}|[ ().-]{{1,3}}){_NUMERAL}){{2,}}", re.IGNORECASE)
-_NUMBER_WORD = re.compile(rf"plus |\b({_DIGIT_NAME})\b(?:[ -](?=(?:{_DIGIT_NAME})\b))?", re.IGNORECASE)
+_NUMBER_WORD = re.compile(rf"plus |\b({_REPEAT_NAME}|)({_DIGIT_NAME})\b(?:[ -](?={_SPOKEN_DIGITS}\b))?", re.IGNORECASE)
 # A plain "at" is an everyday word. It stands for the sign only in capitals, or before a disguised dot.
 _SIGN = re.compile(
-    rf"({_DOT})| ?{_bracketed(_AT_NAME + '|@')} ?| @ |(?-i: AT )| (?:{_AT_NAME}) (?=[a-z0-9.-]++(?:{_DOT}))",
+    rf"({_DOT}| \. (?-i:(?=[a-z0-9])))| {{0,3}}{_bracketed(_AT_NAME + '|@')} {{0,3}}| @ |(?-i: AT )"
+    rf"| (?:{_AT_NAME}) (?=[a-z0-9.-]++(?:{_DOT}))|(?:_at_|-at-)(?=[a-z0-9.]++(?:{_DOT}))",
     re.IGNORECASE,
 )
+_NAMED_SIGN = "&(?:commat|period|plus);"
+_ESCAPE = re.compile(rf"&#[0-9]{{1,7}};|&#[xX][0-9a-fA-F]{{1,6}};|{_NAMED_SIGN}|%40|%2[bBeE]")
 _UNUSUAL = r"[^\x00-\x7f\xc0-\xff]"
 
-# Every text without digits or "@" that the transducers change matches this, which Arrow's RE2 can search for.
+# Every text without digits or "@" that can hide an identifier matches this, which Arrow's RE2 can search for.
 HINT_OF_DISGUISE = (
-    rf"{_UNUSUAL}| AT |(?i:{_DOT}|{_bracketed(_AT_NAME)}|(?:(?:{_DIGIT_NAME})[ ().-]+){{2}}(?:{_DIGIT_NAME}))"
+    rf"{_UNUSUAL}|{_NAMED_SIGN}| AT "
+    rf"|(?i:{_DOT}|{_bracketed(_AT_NAME)}|(?:{_SPOKEN_DIGITS}[ ().-]+){{2}}{_SPOKEN_DIGITS})"
 )
 
 
@@ -60,6 +69,11 @@ class Edit(NamedTuple):
 Transducer = Callable[[str], Iterable[Edit]]
 
 
+def escapes(text: str) -> Iterator[Edit]:
+    """Write the characters that HTML references such as ``&#64;`` and URL escapes such as ``%40`` stand for."""
+    return (Edit(*escape.span(), html.unescape(unquote(escape[0]))) for escape in _ESCAPE.finditer(text))
+
+
 def homoglyphs(text: str) -> Iterator[Edit]:
     """Write wide, styled and foreign forms of ASCII characters plainly, and drop invisible characters."""
     for run in re.finditer(f"{_UNUSUAL}+", text):
@@ -74,15 +88,18 @@ def spelled_digits(text: str) -> Iterator[Edit]:
     """Write digits for their names, where three or more numerals follow each other."""
     for number in _NUMBER.finditer(text):
         for word in _NUMBER_WORD.finditer(text, *number.span()):
-            yield Edit(*word.span(), _SPELLED.get(word[1].lower(), word[0]) if word[1] else "+")
+            if not word[2]:
+                yield Edit(*word.span(), "+")
+            elif digit := _SPELLED.get(word[2].lower()):
+                yield Edit(*word.span(), digit * _REPEATS.get(word[1].lower(), 1))
 
 
 def spelled_signs(text: str) -> Iterator[Edit]:
-    """Write ``@`` and ``.`` for forms such as ``[at]``, ``(dot)`` and `` dot ``."""
+    """Write ``@`` and ``.`` for forms such as ``[at]``, ``_at_``, ``(dot)`` and `` dot ``."""
     return (Edit(*sign.span(), "." if sign[1] else "@") for sign in _SIGN.finditer(text))
 
 
-TRANSDUCERS: tuple[Transducer, ...] = (homoglyphs, spelled_digits, spelled_signs)
+TRANSDUCERS: tuple[Transducer, ...] = (escapes, homoglyphs, spelled_digits, spelled_signs)
 
 
 class Normalised:

@@ -22,12 +22,21 @@ DISGUISED = [
     ("email", "ａｎｎ＠ｅｘａｍｐｌｅ．ｏｒｇ"),
     ("email", "a​nn‍@exam­ple.org"),
     ("email", "аnn {аt} ex​ample dоt org"),
+    ("email", "ann @ example . org"),
+    ("email", "ann  [at]  example  [dot]  org"),
+    ("email", "ann_at_example_dot_org"),
+    ("email", "ann-at-example-dot-org"),
+    ("email", "ann%40example%2Eorg"),
+    ("email", "ann&commat;example&period;org"),
+    ("email", "&#97;nn&#xFF20;example&#46;or&#103;"),
+    ("ip", "192 . 0 . 2 . 17"),
     ("ip", "192[.]0[.]2[.]17"),
     ("ip", "one nine two dot zero dot two dot one seven"),
     ("ip", "١٩٢.٠.٢.١٧"),
     ("card", "four one one one 1111 1111 one-one-one-one"),
     ("card", "𝟒𝟏𝟏𝟏 𝟏𝟏𝟏𝟏–𝟏𝟏𝟏𝟏 𝟏𝟏𝟏𝟏"),
     ("phone", "plus one (two zero two) five five five-0143"),
+    ("phone", "plus one two oh two triple five oh one Double Four"),
     ("phone", "+49 DREI null fünf fünf fünf null eins vier drei"),
 ]
 FRAGMENTS = ["a", "B", "_", "@", ".", "-", "+", " ", "(", ")", "0", "1", "25", "256", "4111 1111", "1111", "x.y", "é"]
@@ -47,6 +56,7 @@ def test_a_disguise_is_mapped_back_to_its_own_characters(kind, hidden):
 
 def test_disguises_are_masked_and_innocent_texts_stay(spark):
     innocent = [None, "", "Meet at noon. One of two at example.org", "the dot com era", "1.2.3.400", "4111111111111112"]
+    innocent += ["a stay-at-home polka-dot-dress", "oh oh oh, a double one", "Up 5%2e . then &#0; &#9999999; &#1;"]
     texts = [*innocent, *(f"Try {hidden}!" for _, hidden in DISGUISED)]
     masked = sorted(mask_personal_data(frame(spark, list(enumerate(texts)))).collect())
     assert [row.text for row in masked] == [*innocent, *(f"Try [{kind.upper()}]!" for kind, _ in DISGUISED)]
@@ -59,7 +69,7 @@ def test_neighbouring_and_overlapping_numbers_are_all_masked(spark):
 
 
 def test_very_long_runs_are_read_to_their_end(spark):
-    texts = [f"{run * 100_000}, ann@example.org" for run in ("a", "1", "1.", "a@", "one ", " at a")]
+    texts = [f"{run * 100_000}, ann@example.org" for run in ("a", "1", "1.", "a@", "one ", " at a", "-at-a", "%40")]
     found = find_personal_data(frame(spark, list(enumerate(texts))))
     for row in found.selectExpr("n_chars", "spans[0] as first").collect():
         assert tuple(row.first) == ("email", row.n_chars - 15, row.n_chars, True)

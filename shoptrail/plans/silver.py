@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.models import messages, silver
 from shoptrail.operators.incremental import absent_from, touched_by
 from shoptrail.plans.load_log import Growth, report_totals
-from shoptrail.runtime import cached, run_together, staged
+from shoptrail.runtime import cached, staged
 from shoptrail.schemas import SILVER_ITEMS
 from shoptrail.settings import DEFAULTS
 from shoptrail.sources.dataset import read_bronze_files, working_store
@@ -20,11 +20,9 @@ def load_silver(store: Store, records: DataFrame, load: Load, *, with_items: boo
     load that stopped between two tables is completed.
     """
     with cached(records), cached(silver.first_valid_copies(records)) as copies:
-        jobs = {
-            "quarantine": lambda: store.quarantine.append_missing(records.where(~messages.is_valid()), "source"),
-            "silver_events": lambda: _append_events(store, copies, load),
-        }
-        added = run_together(store.spark, jobs)
+        # The first write fills the cache. Side by side, both writes could parse the same records.
+        added = {"quarantine": store.quarantine.append_missing(records.where(~messages.is_valid()), "source")}
+        added["silver_events"] = _append_events(store, copies, load)
         load.on_written("silver_events")
         if with_items:
             added["silver_items"] = _append_items(store, copies, load)
@@ -57,7 +55,10 @@ def _append_items(store: Store, copies: DataFrame, load: Load) -> int:
     if not store.silver_items.is_new(load.scope):
         events = staged(events_of_messages(copies, events).select("message_id", "event_id"))
         events = absent_from(silver.item_rows(events, store.silver_items.read(load.scope)), events, ["message_id"])
-    owners = events.groupBy("message_id").agg(F.min("event_id").alias("event_id"))
+    owners = events.select("message_id", "event_id")
+    # Only events from elsewhere can share a message.
+    if load.scope != (load.id,):
+        owners = owners.groupBy("message_id").agg(F.min("event_id").alias("event_id"))
     return store.silver_items.append(load.id, silver.silver_items(copies.join(owners, "message_id")))
 
 

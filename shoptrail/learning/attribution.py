@@ -18,6 +18,7 @@ from shoptrail.functions.measures import is_event, ratio
 from shoptrail.models.silver import listed_rows
 from shoptrail.operators.ordered import with_next
 from shoptrail.operators.sessions import SESSION_KEY, SLOT_KEY, Measure, session_slots, with_slot
+from shoptrail.operators.skew import hot_keys, salted_join
 from shoptrail.runtime import staged, staged_with, supply_library
 from shoptrail.schemas import EVENT_ORDER, LIST_VIEW, PURCHASE
 from shoptrail.settings import SESSION_GAP
@@ -66,9 +67,10 @@ def _list_steps(events: DataFrame, items: DataFrame, slots: DataFrame, gap: time
         .groupBy("user_id", *EVENT_ORDER)
         .agg(F.min("item_list_name").alias("source"))
     )
+    # Measuring the list views themselves would join events and items a second time.
+    crowded = hot_keys(with_slot(events.where(is_event(LIST_VIEW)), gap), SLOT_KEY)
     on_path = (
-        with_slot(list_views, gap)
-        .join(slots, SLOT_KEY)
+        salted_join(with_slot(list_views, gap), slots, SLOT_KEY, spread_by="event_id", hot=crowded)
         .where(F.col("purchase").isNull() | (F.struct(*EVENT_ORDER) < F.col("purchase")))
         .withColumn("converts", F.col("purchase").isNotNull())
     )

@@ -56,7 +56,7 @@ class BatchKeys:
     def _small_values(self) -> DataFrame | None:
         # Dropping repeats costs a shuffle, so it is tried only if the keys don't fit as they are.
         for values in (self._values, self._values.distinct()):
-            if values.agg(broadcast_bytes(self._keys)).first()[0] <= MAX_BROADCAST_BYTES:
+            if fits_broadcast(values.agg(broadcast_bytes(self._keys)).first()[0]):
                 return values
         return None
 
@@ -82,14 +82,14 @@ def without_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFr
     children = children.where(F.col(key).isNotNull())
     orphans = children.select(key).distinct().join(parents, key, "left_anti")
     orphans, found = checkpointed_with(orphans, size=broadcast_bytes([key]))
-    if found["size"] <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(found["size"]):
         return children.join(F.broadcast(orphans), key, "left_anti")
     return children.join(parents, key, "left_semi")
 
 
-def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
-    """Mark rows for broadcast, if their ``broadcast_bytes`` allow it."""
-    return F.broadcast(rows) if measured_bytes <= MAX_BROADCAST_BYTES else rows
+def fits_broadcast(measured_bytes: int) -> bool:
+    """Whether rows with these ``broadcast_bytes`` may be broadcast."""
+    return measured_bytes <= MAX_BROADCAST_BYTES
 
 
 def broadcast_bytes(keys: Sequence[str]) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import micros, micros_between, period_number
+from shoptrail.operators.skew import salted_join
 from shoptrail.schemas import EVENT_ORDER
 from shoptrail.settings import SESSION_GAP
 
@@ -103,7 +104,12 @@ def stitched(spans: DataFrame, keys: Sequence[str], gap: timedelta, sums: Sequen
     )
 
 
+def join_slots(events: DataFrame, slots: DataFrame, gap: timedelta = SESSION_GAP, how: str = "inner") -> DataFrame:
+    """Give each event the columns of its slot. The events of a crowded slot, such as a bot's, go to many tasks."""
+    return salted_join(with_slot(events, gap), slots, SLOT_KEY, how, spread_by="event_id")
+
+
 def with_session_number(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Add each event's ``session_number``."""
     numbers = session_slots(events, gap).select(*SLOT_KEY, "session_number")
-    return with_slot(events, gap).join(numbers, SLOT_KEY).drop("slot")
+    return join_slots(events, numbers, gap).drop("slot")

@@ -18,8 +18,17 @@ from shoptrail.functions.measures import count_total
 from shoptrail.functions.times import micros, micros_between, utc_date
 from shoptrail.models.dimensions import platform_measures, user_sessions
 from shoptrail.models.facts import event_facts, event_facts_without_session
-from shoptrail.operators.incremental import absent_from, broadcast_bytes, broadcast_if_small, touched_by
-from shoptrail.operators.sessions import SESSION_KEY, SLOT_KEY, Measure, merged, session_slots, tally, with_slot
+from shoptrail.operators.incremental import absent_from, broadcast_bytes, fits_broadcast, touched_by
+from shoptrail.operators.sessions import (
+    SESSION_KEY,
+    SLOT_KEY,
+    Measure,
+    join_slots,
+    merged,
+    session_slots,
+    tally,
+    with_slot,
+)
 from shoptrail.runtime import checkpointed, checkpointed_with
 from shoptrail.settings import SESSION_GAP
 from shoptrail.sources.dataset import CUTOFF, read_events, split_by_arrival, working_store
@@ -66,10 +75,13 @@ def merge_event_facts(
     else:
         slots, found = _settled_from_tails(incoming, table, tails, gap)
     stale_dates, gaining_dates = found["stale"].split(), found["gaining"].split()
-    right_ids = broadcast_if_small(slots.select(_RIGHT_ID), found["bytes"])
+    right_ids = slots.select(_RIGHT_ID)
 
     def with_sessions(facts: DataFrame) -> DataFrame:
-        joined = with_slot(facts, gap).join(right_ids, SLOT_KEY, "left")
+        if fits_broadcast(found["bytes"]):
+            joined = with_slot(facts, gap).join(F.broadcast(right_ids), SLOT_KEY, "left")
+        else:
+            joined = join_slots(facts, right_ids, gap, "left")
         return joined.withColumn("session_id", F.coalesce("right_id", "session_id"))
 
     announce({*stale_dates, *gaining_dates})

@@ -84,7 +84,9 @@ def adhoc_sql(
     """Run a statement on the folder's silver and gold tables; without one, total the iOS purchases by brand."""
     for name in QUERYABLE_TABLES:
         read_optional_table(spark, data_dir, name).createOrReplaceTempView(name)
-    list_items_engagement(spark, data_dir)
+    # Without stored facts, defining the view takes a pass over the events.
+    if ENGAGEMENT_VIEW in f"{statement} {parameters}".lower():
+        list_items_engagement(spark, data_dir)
     if statement is None:
         return run_sql(spark, BRAND_TOTALS, IOS_PURCHASES if parameters is None else parameters)
     return run_sql(spark, statement, parameters or {})

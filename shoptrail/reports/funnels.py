@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from shoptrail.functions.measures import is_event, ratio
 from shoptrail.functions.times import micros, micros_between
 from shoptrail.models.silver import product_rows, with_item_totals
-from shoptrail.operators.sessions import SESSION_KEY, SLOT_KEY, Measure, session_slots, sessions, tally, with_slot
+from shoptrail.operators.sessions import (
+    SESSION_KEY,
+    SLOT_KEY,
+    Measure,
+    join_slots,
+    session_slots,
+    sessions,
+    tally,
+    with_slot,
+)
 from shoptrail.runtime import staged
 from shoptrail.schemas import CHECKOUT, EVENT_ORDER, FUNNEL, LIST_VIEW, PRODUCT_VIEW, PURCHASE
 from shoptrail.settings import SESSION_GAP
@@ -71,7 +80,7 @@ def _journey_bounds(events: DataFrame, items: DataFrame, gap: timedelta) -> Data
     place = F.struct(*EVENT_ORDER)
     whole_journey = Window.partitionBy(*SESSION_KEY, "item_id")
     return (
-        product_rows(with_slot(events, gap).where(is_event(*FUNNEL)).join(session_slots(events, gap), SLOT_KEY), items)
+        product_rows(join_slots(events.where(is_event(*FUNNEL)), session_slots(events, gap), gap), items)
         .groupBy("item_id", *SESSION_KEY, "slot")
         .agg(
             F.min(F.when(is_event(LIST_VIEW), place)).alias("first_listing"),
@@ -101,11 +110,8 @@ def abandoned_checkouts(
         F.max("last_order").over(Window.partitionBy(SESSION_KEY)).alias("last_order"),
         F.min("first_order").over(later_slots).alias("next_order"),
     )
-    abandoned = (
-        with_slot(events.where(is_event(CHECKOUT)), gap)
-        .join(outlook, SLOT_KEY)
-        .where(F.col("last_order").isNull() | (F.col("last_order") < F.col("event_timestamp")))
-    )
+    checkouts = join_slots(events.where(is_event(CHECKOUT)), outlook, gap)
+    abandoned = checkouts.where(F.col("last_order").isNull() | (F.col("last_order") < F.col("event_timestamp")))
     soon_enough = micros_between("event_timestamp", "next_order") <= micros(recovery)
     return with_item_totals(abandoned, items).select(
         "event_id",

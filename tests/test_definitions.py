@@ -4,6 +4,7 @@ import pytest
 
 from shoptrail.catalog import all_queries
 from shoptrail.definitions import sql_definitions
+from shoptrail.operators import incremental
 from tests.builders import write_data_dir
 from tests.comparing import assert_same_table, connect, query_table
 
@@ -36,6 +37,12 @@ def test_on_awkward_data(spark, odd_dir, name):
     check(spark, name, odd_dir)
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_late_events_merge_alike_where_nothing_fits_a_broadcast(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(incremental, "MAX_BROADCAST_BYTES", -1)
+    check(spark, "late_events_merge", odd_dir)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_tables(spark, empty_dir, name):
     if name in DEFINITIONS:

@@ -1,6 +1,7 @@
 """Properties that decide whether a job holds up on a cluster."""
 
 import re
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -12,6 +13,7 @@ from shoptrail.functions.times import on_dates
 from shoptrail.models.journeys import product_moves
 from shoptrail.operators import skew
 from shoptrail.operators.ordered import with_next
+from shoptrail.operators.sessions import with_session_number
 from shoptrail.quality.deliveries import payloads
 from shoptrail.reports.baskets import association_rules
 from shoptrail.sources.dataset import read_deliveries, read_events, read_table
@@ -71,6 +73,15 @@ def test_two_large_views_are_paired_in_several_tasks(spark, capsys):
     )
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_burst_of_one_user_gets_its_session_in_many_tasks(spark):
+    burst = [event("bot", 0, event_id=str(number)) for number in range(700)]
+    numbered = with_session_number(frame(spark, "silver_events", [*burst, event("bot", 7_200)]))
+    assert tuples(numbered.groupBy("session_number").count()) == [(1, 700), (2, 1)]
+    tasks = Counter(tuples(numbered.select(F.spark_partition_id().alias("task"), "session_number")))
+    assert max(tasks.values()) < 200
+
+
 def test_top_products_are_limited_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of("top_products_per_category"))
 

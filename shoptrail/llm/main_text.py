@@ -53,14 +53,14 @@ def main_text(html: str) -> str:
     Broken markup is mended much as browsers do. Of two equally good containers, the earlier wins.
     """
     page = PageTree(html)
-    headline = _headline(page)
-    _clear_wrappers(page, headline)
+    headline, is_title = _headline(page)
+    _clear_wrappers(page, headline, is_title)
     _mark_threads(page, set(_lineage(headline)))
     scores = _scores(page, headline)
     best = max(scores, key=scores.get)
     if not scores[best]:
         return ""
-    kept = _article_parts(best, scores)
+    kept = _article_parts(best, scores, headline)
     for element in page.elements:
         if element.children and element in kept:
             kept.update(_without_clutter(element.children))
@@ -74,14 +74,15 @@ def _lineage(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
-def _headline(page: PageTree) -> Element | None:
-    """The longest ``h1`` that the page's title repeats, or else the last, since a site's name comes first."""
-    candidates = [block for block in page.blocks if block.element.tag == "h1"][::-1]
-    found = max(candidates, key=lambda block: len(block.text) * (block.text in page.title), default=None)
-    return found and found.element
+def _headline(page: PageTree) -> tuple[Element | None, bool]:
+    """The longest heading that the page's title repeats, and True; or else the last ``h1``, and False."""
+    headings = [block for block in reversed(page.blocks) if block.element.tag in ("h1", "h2")]
+    if repeated := [block for block in headings if block.text in page.title]:
+        return max(repeated, key=lambda block: (len(block.text), block.element.tag == "h1")).element, True
+    return next((block.element for block in headings if block.element.tag == "h1"), None), False
 
 
-def _clear_wrappers(page: PageTree, headline: Element | None) -> None:
+def _clear_wrappers(page: PageTree, headline: Element | None, is_title: bool) -> None:
     """Lift the suspicion that names such as ``ad-free`` or ``entry-header`` cast on what holds the article."""
     prose = {element: element.chars - element.link_chars for element in page.elements}
     for element in reversed(page.elements[1:]):
@@ -90,23 +91,28 @@ def _clear_wrappers(page: PageTree, headline: Element | None) -> None:
     cleared = [
         *_lineage(next((element for element in page.elements if element.tag == "main"), None)),
         *_lineage(next((element for element in around if element.tag == "article"), None)),
+        *_article_headers(page),
     ]
     for element in around:
-        if element.standing is not Standing.HEADER:
-            is_wrapper = 2 * prose[element] > prose[page.elements[0]]
+        if element.standing is Standing.HEADER:
+            is_wrapper = is_title and element.parent.standing in (Standing.ARTICLE, Standing.CONTENT)
         else:
-            is_wrapper = element.parent.standing in (Standing.ARTICLE, Standing.CONTENT)
-        cleared += [element] * is_wrapper
-    cleared += [element for element in page.elements if element.tag == "header" and _heads_a_text(element)]
+            is_wrapper = 2 * prose[element] > prose[page.elements[0]]
+        if is_wrapper:
+            cleared.append(element)
     for element in cleared:
         if element.is_suspect:
             element.standing = Standing.ARTICLE if element.tag in ("article", "main") else Standing.PLAIN
 
 
-def _heads_a_text(header: Element) -> bool:
-    """Whether a header opens an article or a section, perhaps from within one wrapper."""
-    holders = header.parent, header.parent.parent or header.parent
-    return header.standing is Standing.HEADER and any(holder.tag in ("article", "section") for holder in holders)
+def _article_headers(page: PageTree) -> Iterator[Element]:
+    """The headers within articles, which hold their titles rather than the site's."""
+    inside = set()
+    for element in page.elements:
+        if element.tag == "article" or element.parent in inside:
+            inside.add(element)
+            if element.tag == "header" and element.standing is Standing.HEADER:
+                yield element
 
 
 def _mark_threads(page: PageTree, around_headline: set[Element]) -> None:
@@ -175,7 +181,7 @@ def _factor(standing: Standing, inherited: float) -> float:
     return _DOUBTFUL_FACTOR * inherited
 
 
-def _article_parts(best: Element, scores: dict[Element, float]) -> set[Element]:
+def _article_parts(best: Element, scores: dict[Element, float], headline: Element | None) -> set[Element]:
     """The best container, those siblings that continue it, and the running text and headings that lead to them."""
     parts, floor = {best}, scores[best] * _SIBLING_SHARE
     if best.standing is Standing.PLAIN:
@@ -197,7 +203,7 @@ def _article_parts(best: Element, scores: dict[Element, float]) -> set[Element]:
         return sibling is best or is_alike or sibling.chars >= _PROSE_CHARS and (is_prose or scores[sibling] >= floor)
 
     found = [place for place, sibling in enumerate(siblings) if continues(sibling)]
-    first = next((place for place in reversed(range(found[0])) if siblings[place].tag == "h1"), found[0])
+    first = siblings.index(headline) if headline in siblings[: found[0]] else found[0]
     while first and siblings[first - 1].tag in (*HEADINGS, "header"):
         first -= 1
     between = (part for part in siblings[first : found[-1]] if part.tag in (*_RUNNING_TEXT, "table", "header"))

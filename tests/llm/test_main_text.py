@@ -57,6 +57,9 @@ def test_the_heading_and_prose_beside_the_best_container_are_kept():
         f"<title>Storm | Site</title><div class=top-header><h1>Site</h1>{NOISE}</div><div>{TITLED}</div>",
         f"<title>Storm | Site</title><div class=post><header><h1>Storm</h1></header>{BODY}</div>",
         f"<div><a name=top>{TITLED}</div>",
+        f"<section><header><h1>Site</h1>All the news</header><div>{TITLED}</div></section>",
+        f"<div id=main><header><h1>Site</h1>All the news</header><div><h2>Storm</h2>{BODY}</div></div>",
+        f"<title>Site: Storm</title><div id=main><header><h1>Site</h1></header><div><h2>Storm</h2>{BODY}</div></div>",
     ],
 )
 def test_a_misleading_name_does_not_hide_the_article(page):

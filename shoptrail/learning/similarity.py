@@ -1,6 +1,8 @@
 """Related products, from a factorization of the table of which sessions opened which products."""
 
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +25,10 @@ PLACEHOLDER_IDS = ("", "(not set)")
 
 _DIMENSIONS = 48
 _PASSES = 5
-# Neighbours are looked for in blocks of at least this many products, under several orderings of all.
+# Cosines are worked out for two blocks of this many products at a time. It bounds memory and changes no result.
 _BLOCK_PRODUCTS = 1_000
-_ORDERINGS = 4
+# The score of a product against itself, below that of any other.
+_ITSELF = 1 - 2**63
 
 
 def related_products(events: DataFrame, items: DataFrame, limit: int = 10, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -95,28 +98,55 @@ def _centred(vectors: DataFrame) -> DataFrame:
 
 
 def _neighbours(vectors: DataFrame, limit: int) -> DataFrame:
-    """Each product's nearest in its blocks. Each ordering sorts by the components' signs, from another one on."""
+    """Each product's ``limit`` nearest among all others. Ties go to the lower ``item_id``.
+
+    Every block of products meets every block, so the arithmetic grows with the square of the catalogue. A block is
+    one row, and pairs of them stream through the tasks without a shuffle; only each task's best are merged.
+    """
     supply_library(vectors.sparkSession)
-    total = max(vectors.count(), 1)
-    blocks = max(total // max(_BLOCK_PRODUCTS, limit + 1), 1)
-    signs = F.repeat(F.array_join(_each("int(vector[{}] > 0)"), ""), 2)
-    ordered = vectors.withColumn("first", F.explode(F.lit(list(range(1, _DIMENSIONS, _DIMENSIONS // _ORDERINGS)))))
-    ranked = with_row_number(ordered, [], ["first", F.substr(signs, F.col("first")), "item_id"], "place")
+    ranked = with_row_number(vectors, [], ["item_id"], "place")
+    by_block = ranked.groupBy(F.expr(f"(place - 1) div {_BLOCK_PRODUCTS}").alias("block"))
+    blocks = staged(by_block.agg(F.sort_array(F.collect_list(F.struct("place", "item_id", "vector"))).alias("own")))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = chain.from_iterable(batch.to_struct_array() for batch in batches)
+        for _, of_block in groupby(pairs, lambda pair: pair["block"].as_py()):
+            yield _nearest_in(of_block, limit)
+
     schema = "item_id string, similar_item_id string, similarity double"
-    by_block = ranked.withColumn("block", F.expr(f"(place - 1) * {blocks} div {total}")).groupBy("block")
-    return by_block.applyInArrow(lambda block: _nearest_in(block, limit), schema)
-
-
-def _nearest_in(block: pa.Table, limit: int) -> pa.Table:
-    block = block.sort_by("item_id")
-    vectors = block["vector"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
-    vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-    cosines = (vectors @ vectors.T).round(9)
-    np.fill_diagonal(cosines, -np.inf)
-    nearest = np.argsort(-cosines, axis=1, kind="stable")[:, : min(limit, len(block) - 1)]
-    own, other = np.arange(len(block)).repeat(nearest.shape[1]), nearest.ravel()
-    names, similarity = block["item_id"], cosines[own, other]
-    return pa.table({"item_id": names.take(own), "similar_item_id": names.take(other), "similarity": similarity})
+    found = blocks.crossJoin(blocks.select(F.col("own").alias("other"))).mapInArrow(search, schema)
+    return top_per_group(found, ["item_id"], [F.desc("similarity"), "similar_item_id"], limit, "rank").drop("rank")
+
+
+def _nearest_in(pairs: Iterable[pa.StructScalar], limit: int) -> pa.RecordBatch:
+    """For each product of the ``own`` block that all ``pairs`` share, the nearest in their ``other`` blocks."""
+    best = None
+    for pair in pairs:
+        (places, names, units), (other_places, other_names, other_units) = map(_unpacked, (pair["own"], pair["other"]))
+        # One integer orders by the cosine to nine decimals, in its upper half, and then by the lower place.
+        scores = np.rint(units @ other_units.T * 1e9).astype(np.int64) << 32 | (1 << 32) - other_places
+        if places[0] == other_places[0]:
+            np.fill_diagonal(scores, _ITSELF)
+        found = _highest(scores, np.broadcast_to(other_names, scores.shape), limit)
+        best = _highest(*map(np.hstack, zip(best, found, strict=True)), limit) if best else found
+    scores, similar = best
+    rows, _ = kept = np.nonzero(scores != _ITSELF)
+    own, other = (pa.array(ids, pa.string()) for ids in (names[rows], similar[kept]))
+    return pa.record_batch({"item_id": own, "similar_item_id": other, "similarity": (scores[kept] >> 32) / 1e9})
+
+
+def _unpacked(block: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places and ids of a block's products, and their vectors at length 1."""
+    places, names, vectors = block.values.flatten()
+    vectors = vectors.flatten().to_numpy().reshape(len(names), -1)
+    units = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+    return places.to_numpy().astype(np.int64), names.to_numpy(zero_copy_only=False), units
+
+
+def _highest(scores: np.ndarray, names: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``limit`` highest scores of each row, in any order, and the names that go with them."""
+    columns = np.argpartition(-scores, min(limit, scores.shape[1] - 1), axis=1)[:, :limit]
+    return np.take_along_axis(scores, columns, axis=1), np.take_along_axis(names, columns, axis=1)
 
 
 def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -264,6 +264,23 @@ def test_similar_products_mostly_share_a_category(spark, large_dir):
     assert shelves.groupby("item_id").size().eq(10).all()
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize(("products", "directions"), [(5_001, 5_001), (3_001, 400), (1, 1)])
+def test_neighbours_are_the_nearest_of_the_whole_catalogue(spark, products, directions):
+    vectors = np.random.default_rng(0).normal(size=(directions, 48))[np.arange(products) % directions]
+    names = [f"p{number:05}" for number in range(products)]
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = (units @ units.T).round(9)
+    np.fill_diagonal(cosines, -np.inf)
+    nearest = np.argsort(-cosines, axis=1, kind="stable")[:, : min(10, products - 1)]
+    expected = {(names[own], names[other]): cosines[own, other] for own, row in enumerate(nearest) for other in row}
+
+    catalogue = spark.createDataFrame(pa.table({"item_id": names, "vector": list(vectors)}))
+    found = tuples(similarity._neighbours(catalogue, 10))
+    assert len(expected.keys() - {row[:2] for row in found}) == 0
+    assert [row[2] for row in found] == pytest.approx([expected[pair] for pair in sorted(expected)], abs=2e-9)
+
+
 def test_every_opened_product_gets_a_full_shelf_without_placeholders(spark):
     visits = {
         "u": ["lamp", "bulb", "(not set)", None, "lamp"], "v": ["bulb", "cable"], "w": ["alone"], "x": ["pot", "pan"]

@@ -29,6 +29,8 @@ _LONGEST_GRAM = 4
 _CLUSTERING_PASSES = 5
 # Together with the number of features and centroids, this bounds the model, which every task gets.
 _MAX_LANGUAGES = 256
+# Texts that are drawn beyond twice the sample, so that chance doesn't leave even a tiny sample short.
+_SPARE_TEXTS = 64
 _LETTER = r"\p{L}"
 _CENTROIDS = "lang string, centroid array<float>, floors array<float>"
 _PREDICTION = "struct<language: string, nearest_language: string, cosine: double>"
@@ -59,15 +61,16 @@ def fit_languages(docs: DataFrame, centroids: int = 4, sample_size: int = 1000,
     """
     supply_library(docs.sparkSession)
     labelled = docs.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    sizes = dict(labelled.groupBy("lang").count().take(_MAX_LANGUAGES + 1))
+    counts = F.count("*").alias("rows"), F.count_distinct(F.xxhash64("text")).alias("texts")
+    sizes = labelled.groupBy("lang").agg(*counts).take(_MAX_LANGUAGES + 1)
     if len(sizes) > _MAX_LANGUAGES:
         raise ValueError(f"can't learn more than {_MAX_LANGUAGES} languages")
-    idf = _inverse_frequencies(labelled, sum(sizes.values()))
+    idf = _inverse_frequencies(labelled, sum(size.rows for size in sizes))
 
     def cluster(sample: pa.Table) -> pa.Table:
         return _language_centroids(sample.sort_by("draw"), idf, centroids, leniency)
 
-    sample = _sampled(labelled, sizes, sample_size)
+    sample = _sampled(labelled, {size.lang: size.texts for size in sizes}, sample_size)
     found = sample.groupBy("lang").applyInArrow(cluster, _CENTROIDS).toArrow().sort_by("lang")
     vectors, floors = (contiguous(found[name]).flatten().to_numpy() for name in ("centroid", "floors"))
     return LanguageModel(
@@ -102,8 +105,12 @@ def _predict(texts: pa.Array, model: LanguageModel) -> pa.Array:
 
 
 def _sampled(docs: DataFrame, sizes: dict[str, int], sample_size: int) -> DataFrame:
-    """Each language's distinct texts with the lowest ``draw``. Only about twice as many as wanted are shuffled."""
-    shares = F.create_map(*(F.lit(value) for lang, size in sizes.items() for value in (lang, 2 * sample_size / size)))
+    """Each language's distinct texts with the lowest ``draw``. Only about twice as many as wanted are shuffled.
+
+    ``sizes`` counts distinct texts, not rows, since all copies of a text share one draw.
+    """
+    wanted = 2 * sample_size + _SPARE_TEXTS
+    shares = F.create_map(*(F.lit(value) for lang, size in sizes.items() for value in (lang, wanted / size)))
     drawn = docs.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
     likely = drawn.where(F.col("draw") <= shares.cast("map<string, double>")[F.col("lang")]).distinct()
     return top_per_group(likely, ["lang"], ["draw"], sample_size, "rank")

@@ -30,6 +30,15 @@ def test_held_out_texts_get_their_language_in_either_script(spark, model):
     assert np.linalg.norm(model.centroids, axis=0) == pytest.approx(1, abs=1e-3)
 
 
+@pytest.mark.parametrize("sample_size", [1, 10, 50])
+def test_copies_do_not_thin_the_sample_of_a_small_language(spark, sample_size):
+    rows = [(n, prose(n, 20, "bb"), "bb") for n in range(30)]
+    docs = frame(spark, rows + rows[:1] * 20_000)
+    # With as many centroids as texts, each sampled text gets its own.
+    learned = fit_languages(docs, centroids=sample_size, sample_size=sample_size)
+    assert learned.languages == ["bb"] * min(sample_size, len(rows))
+
+
 def test_texts_far_from_every_centroid_are_rejected(spark, model):
     texts = ["Αυτό το κείμενο δεν μοιάζει με καμία γνωστή γλώσσα", "这段文字不属于任何学过的语言", "xylykyp pyvyx fyk kuukkuu päivää"]
     found = identify_languages(frame(spark, list(enumerate(texts))), model).collect()

@@ -58,10 +58,9 @@ def containment(part: Column | str, whole: Column | str) -> Column:
 
 
 def resemblance(first: Column | str, second: Column | str) -> Column:
-    """The estimated Jaccard similarity of two texts. Equal sketches give 1, even empty ones."""
+    """The estimated Jaccard similarity of two texts; null if both sketches are empty, which tells nothing."""
     shared = F.size(F.array_intersect(first, second))
-    either = F.size(first) + F.size(second) - shared
-    return F.when(either == 0, 1.0).otherwise(shared / either)
+    return F.try_divide(shared, F.size(first) + F.size(second) - shared)
 
 
 def compare_texts(rows: DataFrame, text: str, others: Sequence[str], scale: int = 8) -> DataFrame:
@@ -70,16 +69,25 @@ def compare_texts(rows: DataFrame, text: str, others: Sequence[str], scale: int
     Adds ``<name>_sketch`` for all of them, and for the others ``near_<name>`` and ``contained_in_<name>``: the
     ``resemblance`` to ``text``, and the ``containment`` of ``text``. Columns that have these names are replaced. A null
     is an empty text. Rows are read one by one, so repeated rows agree and an empty table stays empty.
+
+    Where both sketches are empty, ``near_<name>`` comes from all shingles of the two texts. Two blank texts give 1.
     """
     sketched = rows.withColumns({f"{name}_sketch": scaled_sketch(name, scale) for name in (text, *others)})
-    estimates = {
-        f"{prefix}_{name}": estimate(f"{text}_sketch", f"{name}_sketch")
-        for name in others
-        for prefix, estimate in (("near", resemblance), ("contained_in", containment))
-    }
+    estimates = {}
+    for name in others:
+        estimates[f"near_{name}"] = _nearness(text, name)
+        estimates[f"contained_in_{name}"] = containment(f"{text}_sketch", f"{name}_sketch")
     return sketched.withColumns(estimates)
 
 
+def _nearness(first: str, second: str) -> Column:
+    """The resemblance of two sketched columns of text. Only pairs without any hash are sketched again, at scale 1."""
+    own, other = f"{first}_sketch", f"{second}_sketch"
+    has_no_hash = F.size(own) + F.size(other) == 0
+    whole = (scaled_sketch(F.when(has_no_hash, F.col(name)), scale=1) for name in (first, second))
+    return F.coalesce(resemblance(own, other), resemblance(*whole), F.lit(1.0))
+
+
 def _threshold(scale: int) -> int:
     if scale < 1:
         raise ValueError(f"scale must be at least 1, not {scale}")

@@ -48,6 +48,18 @@ def test_a_text_is_compared_with_each_of_its_versions(spark):
     assert (empty.text_sketch, empty.near_longer, empty.near_other, empty.contained_in_other) == ([], 1, 0, None)
 
 
+def test_texts_with_empty_sketches_are_compared_by_all_their_shingles(spark):
+    texts = [prose(seed, 6) for seed in range(40)]
+    rows = [(text, other) for text in texts for other in (text.upper(), f"{text} more", prose(text, 6), None)]
+    compared = compare_texts(spark.createDataFrame(rows, ["text", "other"]), "text", ["other"])
+    empty = compared.where(F.size("text_sketch") + F.size("other_sketch") == 0)
+    found = empty.select("text", "other", "near_other", resemblance("text_sketch", "other_sketch")).collect()
+    for text, other, near, estimate in found:
+        a, b = plain.shingles(text), plain.shingles(other)
+        assert (near, estimate) == (len(a & b) / len(a | b), None)
+    assert {row.near_other for row in found} == {0, 2 / 3, 1}
+
+
 def test_every_row_gets_a_fingerprint_and_equal_texts_the_same(spark, corpus_dir, rows):
     by_text = {"": []}
     for row, (doc_id, text) in zip(document_fingerprints(spark, corpus_dir).collect(), rows, strict=True):

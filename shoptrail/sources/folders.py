@@ -61,6 +61,19 @@ def data_entries(spark: SparkSession, path: str) -> Iterator[str]:
                 yield name
 
 
+def files_below(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """The relative path and the size of every file below a folder, hidden ones included."""
+    file_system, location = resolve(spark, path)
+    listing = file_system.listStatusIterator(location)
+    while listing.hasNext():
+        status = listing.next()
+        name = status.getPath().getName()
+        if status.isDirectory():
+            yield from ((f"{name}/{rest}", length) for rest, length in files_below(spark, f"{path}/{name}"))
+        else:
+            yield name, status.getLen()
+
+
 def has_data(spark: SparkSession, path: str) -> bool:
     """Whether a folder holds anything but markers and unfinished writes."""
     return any(data_entries(spark, path))

@@ -4,23 +4,18 @@ import re
 from datetime import date
 from functools import reduce
 from operator import or_
-from urllib.parse import unquote, urlsplit
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import folder_date, in_range
 from shoptrail.schemas import DELIVERY, TEXT, record
 from shoptrail.sources import folders
+from shoptrail.sources.skipped_files import read_skipped_files
 
 _INBOX_ROW = record(DELIVERY, broken_line=TEXT)
 _INBOX_OPTIONS = {"columnNameOfCorruptRecord": "broken_line"}
 _MAX_UNDATED_RANGES = 64
-# Spark's readers skip names that begin with an underscore. Such files are looked for down to the day folders, and
-# read through the file system itself as long as they stay below this size in all.
-_FOLDER_LEVELS = 3
-_MAX_HIDDEN_BYTES = 64 << 20
 
 
 def read_inbox(spark: SparkSession, inbox: str, file_format: str = "parquet") -> DataFrame:
@@ -45,15 +40,12 @@ def read_message_files(spark: SparkSession, root: str) -> DataFrame:
     qualified = file_system.makeQualified(location)
     scan = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json")
     file_path = F.regexp_replace("path", f"^{re.escape(qualified.toString())}/", "").alias("file_path")
+    scanned = scan.select(file_path, "content")
 
-    # Spark lists an empty file, but gives it no row.
-    prefix = f"{qualified.toUri().getPath()}/"
-    names = pa.array([unquote(urlsplit(uri).path).removeprefix(prefix) for uri in scan.inputFiles()], pa.string())
-    listed = spark.createDataFrame(pa.table({"file_path": names})).where(F.col("file_path").endswith(".json"))
-    empty = listed.join(scan.select(file_path), "file_path", "left_anti").withColumn("file_content", F.lit(""))
-
-    files = scan.select("path", "content").union(_hidden_files(spark, root))
-    return files.select(file_path, F.make_valid_utf8(F.col("content").cast(TEXT)).alias("file_content")).union(empty)
+    # Spark does read a few names that look hidden, such as those with an equals sign.
+    skipped = read_skipped_files(spark, root, ".json").join(scanned.select("file_path"), "file_path", "left_anti")
+    file_content = F.make_valid_utf8(F.col("content").cast(TEXT)).alias("file_content")
+    return scanned.union(skipped).select("file_path", file_content)
 
 
 def landed_between(files: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
@@ -76,15 +68,6 @@ def landed_between(files: DataFrame, start: date | None = None, end: date | None
     return dated.where(day.isNull() | in_range(day, start, end))
 
 
-def _hidden_files(spark: SparkSession, root: str) -> DataFrame:
-    patterns = (f"{folders.literal(root)}/{'*/' * depth}_*.json" for depth in range(_FOLDER_LEVELS + 1))
-    paths = [path for pattern in patterns for path in folders.matching(spark, pattern)]
-    if sum(folders.size(spark, path) for path in paths) > _MAX_HIDDEN_BYTES:
-        raise ValueError(f"too many files below {root} have names that Spark skips, such as {paths[0]}")
-    contents = pa.array([folders.content(spark, path) for path in paths], pa.binary())
-    return spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string()), "content": contents}))
-
-
 def _keeping_broken_lines(rows: DataFrame) -> DataFrame:
     """A line that is no delivery becomes the body of one, so it is landed and quarantined like any bad message."""
     return rows.withColumn("body", F.coalesce("body", "broken_line")).drop("broken_line")

@@ -91,6 +91,23 @@ def test_message_files_are_read_whole_with_relative_paths(spark, tmp_path):
     assert load_files(Store(spark, str(tmp_path / "store")), files, Load())["quarantine"] == (3, 3)
 
 
+@pytest.mark.parametrize("only_hadoop_opens_it", [False, True])
+def test_empty_and_hidden_message_files_are_read_at_any_depth_and_size(spark, tmp_path, only_hadoop_opens_it):
+    # Made-up files, of which only the names and sizes matter.
+    sizes = {"a.json": 1, "_a=b.json": 2, ".c.json": 3, "_old é/d.json": 4, "x/2024/02/28/09/_e.json": 5}
+    sizes |= {"x/2024/02/28/09/100% empty.json": 0, "_empty.json": 0}
+    sizes |= {f"2024/02/28/_{number}.json": 5 << 20 for number in range(13)}
+    root = tmp_path / "é 100%"
+    for name, size in (sizes | {"_SUCCESS": 0}).items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text("x" * size)
+    if only_hadoop_opens_it:
+        spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.messages.link./in", tmp_path.as_uri())
+        root = f"viewfs://messages/in/{root.name}"
+    files = read_message_files(spark, str(root))
+    assert tuples(files.select("file_path", F.length("file_content"))) == sorted(sizes.items())
+
+
 def test_a_keyed_table_shows_each_key_s_last_finished_update(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "UPDATES_PER_SNAPSHOT", 2)
     schema = record(name=TEXT, value=LONG)

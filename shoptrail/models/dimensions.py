@@ -13,24 +13,33 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.keys import surrogate_key
 from shoptrail.models.silver import product_rows
+from shoptrail.operators.incremental import are_few
 from shoptrail.operators.ordered import run_pieces
 from shoptrail.operators.sessions import Measure, first_event, last_event, sessions
+from shoptrail.operators.sieve import Sieve
+from shoptrail.runtime import checkpointed
 from shoptrail.schemas import DIM_ITEMS, DIM_USERS, EVENT_ORDER, ITEM_ROW_ORDER, PRODUCT_ATTRIBUTES
 from shoptrail.settings import SESSION_GAP
 
 
 def product_sightings(events: DataFrame, items: DataFrame) -> DataFrame:
-    """Per product: when it was first and last shown, and the attributes on its latest item row."""
-    return (
-        product_rows(events, items)
-        .groupBy("item_id")
-        .agg(
-            F.min("event_timestamp").alias("first_seen_at"),
-            F.max("event_timestamp").alias("last_seen_at"),
-            F.max_by(F.struct(*PRODUCT_ATTRIBUTES), F.struct(*ITEM_ROW_ORDER)).alias("latest"),
-        )
-        .select("item_id", "first_seen_at", "last_seen_at", "latest.*")
-    )
+    """Per product: when it was first and last shown, and the attributes on its latest item row.
+
+    The times are found first, from ids alone. Attributes are then shuffled only for events at a product's last time.
+    """
+    times = F.min("event_timestamp").alias("first_seen_at"), F.max("event_timestamp").alias("last_seen_at")
+    latest = F.max_by(F.struct(*PRODUCT_ATTRIBUTES), F.struct(*ITEM_ROW_ORDER)).alias("latest")
+    by_product = product_rows(events, items).groupBy("item_id")
+    if are_few(events):
+        seen = by_product.agg(*times, latest)
+    else:
+        spans = checkpointed(by_product.agg(*times))
+        ends = spans.withColumnRenamed("last_seen_at", "event_timestamp")
+        last_events = Sieve(ends, ["event_timestamp"]).passing(events)
+        their_rows = product_rows(last_events, Sieve(last_events, ["event_id"]).passing(items))
+        last_rows = Sieve(ends, ["item_id", "event_timestamp"]).passing(their_rows)
+        seen = spans.join(last_rows.groupBy("item_id").agg(latest), "item_id")
+    return seen.select("item_id", "first_seen_at", "last_seen_at", "latest.*")
 
 
 def merge_products(stored: DataFrame, sightings: DataFrame, *, restate: bool = False) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import count_total
+from shoptrail.operators.sieve import Sieve
 from shoptrail.operators.skew import salted_join
 from shoptrail.runtime import checkpointed_with
 
@@ -74,6 +75,17 @@ def absent_from(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
     return batch.join(history.select(*keys).distinct(), list(keys), "left_anti")
 
 
+def still_missing(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """``absent_from`` for a large batch of wide rows. Keys are compared alone, and nearly all rows stay in place."""
+    absent, found = checkpointed_with(absent_from(history, batch.select(key), [key]), size=broadcast_bytes([key]))
+    wanted, is_wanted = absent.toDF("_wanted"), F.col(key).eqNullSafe(F.col("_wanted"))
+    if fits_broadcast(found["size"]):
+        return batch.join(F.broadcast(wanted), is_wanted, "left_semi")
+    stored = Sieve(history, [key])
+    doubtful = Sieve(absent, [key]).passing(stored.passing(batch))
+    return stored.ruled_out(batch).unionByName(doubtful.join(wanted, is_wanted, "left_semi"))
+
+
 def without_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """The rows of ``children`` whose key occurs in ``parents``.
 
@@ -87,6 +99,11 @@ def without_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFr
     return children.join(parents, key, "left_semi")
 
 
+def are_few(rows: DataFrame) -> bool:
+    """Whether ``rows`` are so few that further jobs to spare them a shuffle would cost more than it does."""
+    return len(rows.select(F.lit(0)).take(MAX_LISTED_KEYS + 1)) <= MAX_LISTED_KEYS
+
+
 def fits_broadcast(measured_bytes: int) -> bool:
     """Whether rows with these ``broadcast_bytes`` may be broadcast."""
     return measured_bytes <= MAX_BROADCAST_BYTES

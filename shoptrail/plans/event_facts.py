@@ -7,6 +7,7 @@ from their user's *tail*, the time of the last event and the number of sessions,
 """
 
 from collections.abc import Callable, Collection
+from dataclasses import replace
 from datetime import datetime, timedelta
 from typing import Any, NamedTuple
 
@@ -18,7 +19,7 @@ from shoptrail.functions.measures import count_total
 from shoptrail.functions.times import micros, micros_between, utc_date
 from shoptrail.models.dimensions import platform_measures, user_sessions
 from shoptrail.models.facts import event_facts, event_facts_without_session
-from shoptrail.operators.incremental import absent_from, broadcast_bytes, fits_broadcast, touched_by
+from shoptrail.operators.incremental import broadcast_bytes, fits_broadcast, still_missing, touched_by
 from shoptrail.operators.sessions import (
     SESSION_KEY,
     SLOT_KEY,
@@ -29,6 +30,7 @@ from shoptrail.operators.sessions import (
     tally,
     with_slot,
 )
+from shoptrail.operators.sieve import Sieve
 from shoptrail.runtime import checkpointed, checkpointed_with
 from shoptrail.settings import SESSION_GAP
 from shoptrail.sources.dataset import CUTOFF, read_events, split_by_arrival, working_store
@@ -69,8 +71,8 @@ def merge_event_facts(
     if tails is None:
         histories = touched_by(events, table.read(), ["user_id"], spread_by="event_id")
         slots, found = _settled(_slots(histories.unionByName(incoming), gap))
-        stored = touched_by(events, table.read_partitions(event_date=found["gaining"].split()), ["event_id"])
-        incoming, missing = checkpointed_with(absent_from(stored, incoming, ["event_id"]), added=F.count("*"))
+        stored = Sieve(events, ["event_id"]).passing(table.read_partitions(event_date=found["gaining"].split()))
+        incoming, missing = checkpointed_with(still_missing(stored, incoming, "event_id"), added=F.count("*"))
         found |= missing
     else:
         slots, found = _settled_from_tails(incoming, table, tails, gap)
@@ -87,8 +89,16 @@ def merge_event_facts(
     announce({*stale_dates, *gaining_dates})
     on_stale_date = F.col("event_date").isin(stale_dates)
     if stale_dates:
-        stale = table.read_partitions(event_date=stale_dates)
-        table.revise_partitions(with_sessions(stale.unionByName(incoming.where(on_stale_date))))
+        stale, arriving = table.read_partitions(event_date=stale_dates), incoming.where(on_stale_date)
+        if fits_broadcast(found["bytes"]):
+            table.revise_partitions(with_sessions(stale.unionByName(arriving)))
+        else:
+            # Facts that keep their session already lie by date, so only the others are shuffled.
+            marked = Sieve(slots.where(_is_stale()), SLOT_KEY).marked(with_slot(stale, gap), "may_change")
+            may_change = F.col("may_change") | F.isnull("session_id")
+            moving, staying = (marked.where(chosen).select(stale.columns) for chosen in (may_change, ~may_change))
+            moved = with_sessions(moving.unionByName(arriving)).select(stale.columns).hint("rebalance", "event_date")
+            replace(table, rebalance=False).revise_partitions(staying.union(moved))
     if found["added"] and set(gaining_dates) - set(stale_dates):
         table.append(with_sessions(incoming.where(~on_stale_date)))
     visits = slots.repartition("user_id").groupBy(SESSION_KEY).agg(*merged(platform_measures()))
@@ -99,7 +109,7 @@ def _settled(slots: DataFrame, **more: Column) -> tuple[DataFrame, dict[str, Any
     """Checkpoint slots with their ``right_id``, and find the ``stale`` dates and those ``gaining`` events."""
     return checkpointed_with(
         slots.withColumn("right_id", session_id()),
-        stale=_dates_where((F.col("lowest") != F.col("right_id")) | (F.col("highest") != F.col("lowest"))),
+        stale=_dates_where(_is_stale()),
         gaining=_dates_where(F.col("incoming") > 0),
         added=count_total("incoming"),
         bytes=broadcast_bytes(_RIGHT_ID),
@@ -144,6 +154,11 @@ def _continued(slots: DataFrame, tails: DataFrame, gap: timedelta) -> DataFrame:
     return joined.withColumn("session_number", F.col("session_number") + earlier)
 
 
+def _is_stale() -> Column:
+    """Whether a slot has a stored id other than its ``right_id``."""
+    return (F.col("lowest") != F.col("right_id")) | (F.col("highest") != F.col("lowest"))
+
+
 def _dates_where(condition: Column) -> Column:
     """Aggregate: the dates that the slots which meet ``condition`` lie on, with spaces between them."""
     days = F.sequence(utc_date("started_at"), utc_date("ended_at")).cast("array<string>")

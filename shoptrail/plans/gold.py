@@ -11,7 +11,7 @@ from shoptrail.functions.measures import count_total
 from shoptrail.models import dimensions
 from shoptrail.models.facts import as_item_facts, event_facts, item_facts
 from shoptrail.operators.groups import row_counts
-from shoptrail.operators.incremental import BatchKeys, absent_from
+from shoptrail.operators.incremental import BatchKeys, still_missing
 from shoptrail.plans.drills import PlannedStop, stop_after
 from shoptrail.plans.event_facts import merge_event_facts
 from shoptrail.runtime import checkpointed, checkpointed_with
@@ -72,7 +72,10 @@ def load_gold(
 
 def append_item_facts(table: LoadTable, items: DataFrame, facts: DataFrame, load: Load) -> int:
     """Add the item facts that are missing for the events in ``facts``, and return how many."""
-    return table.append(load.id, absent_from(table.read(load.scope), item_facts(items, facts), ["event_item_id"]))
+    due = item_facts(items, facts)
+    if not table.is_new(load.scope):
+        due = still_missing(table.read(load.scope), due, "event_item_id")
+    return table.append(load.id, due)
 
 
 def _rows_for(dimension: KeyedTable, batch: DataFrame) -> tuple[DataFrame, int]:

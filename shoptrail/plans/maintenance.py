@@ -108,7 +108,8 @@ def restore(store: Store, export: LayerExport) -> None:
     for name in (name for name in _ALL_TABLES if not store.has_reached(_RESTORED, name)):
         table, rows = getattr(store, name), export.read(name)
         if name == "fact_events":
-            table.replace_partitions(rows)
+            # The export already lies by date.
+            replace(table, rebalance=False).replace_partitions(rows)
         elif name.startswith("dim_"):
             table.write(rows)
         else:

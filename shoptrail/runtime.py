@@ -20,6 +20,9 @@ Result = TypeVar("Result")
 _LIBRARY = Path(__file__).parent
 _supplied_applications: set[str] = set()
 
+# Stored rows are mostly random ids, which this codec nearly halves and Snappy leaves as they are.
+DENSE_CODEC = "zstd"
+
 # Settings that can only be made before the session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",

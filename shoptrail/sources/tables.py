@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.operators.incremental import absent_from, touched_by
-from shoptrail.runtime import cached
+from shoptrail.runtime import DENSE_CODEC, cached
 from shoptrail.schemas import DATE, TEXT, record
 from shoptrail.sources import folders
 
@@ -156,6 +156,8 @@ class Table:
             rows = rows.hint("rebalance", *self.partition_by)
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(list(self.partition_by))
+        if self.file_format == "parquet" and "compression" not in self.options:
+            writer = writer.option("compression", DENSE_CODEC)
         writer.save(self.path, self.file_format, mode, partitionOverwriteMode="dynamic", **self.options)
         return written.get["rows"]
 

@@ -89,14 +89,18 @@ def still_missing(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 def without_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """The rows of ``children`` whose key occurs in ``parents``.
 
-    Orphans are usually rare, so they are found on the key column alone, and the wide rows stay where they are.
+    Orphans are found on the key column alone, and the wide rows stay where they are. If the orphans are too many to
+    broadcast, only those rows are shuffled that pass the sieves of both the orphans and the parents.
     """
     children = children.where(F.col(key).isNotNull())
     orphans = children.select(key).distinct().join(parents, key, "left_anti")
     orphans, found = checkpointed_with(orphans, size=broadcast_bytes([key]))
     if fits_broadcast(found["size"]):
         return children.join(F.broadcast(orphans), key, "left_anti")
-    return children.join(parents, key, "left_semi")
+    orphaned = Sieve(orphans, [key])
+    known = Sieve(parents.select(F.col(key).try_cast(children.schema[key].dataType).alias(key)), [key])
+    doubtful = known.passing(orphaned.passing(children))
+    return doubtful.join(orphans, key, "left_anti").unionByName(orphaned.ruled_out(children))
 
 
 def are_few(rows: DataFrame) -> bool:

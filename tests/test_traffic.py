@@ -88,3 +88,14 @@ def test_a_late_event_moves_only_the_facts_that_it_renumbers(spark, tmp_path, sh
     with shuffling_under(20 * WIDE):
         merge_event_facts(table, frame(spark, "silver_events", late), Load(time=at(0)))
     assert tuples(table.read()) == tuples(at_once.read())
+
+
+def test_many_orphans_are_dropped_without_shuffling_the_rows(spark, shuffling_under, monkeypatch):
+    monkeypatch.setattr(incremental, "MAX_BROADCAST_BYTES", 0)
+    events = [event("u", number) for number in range(200)]
+    items = frame(spark, "silver_items", [item(source, "A", item_name=noise(n)) for n, source in enumerate(events)])
+    parents, expected = frame(spark, "silver_events", events[:120] * 2), sorted((noise(n),) for n in range(120))
+    with shuffling_under(20 * WIDE):
+        assert tuples(incremental.without_orphans(items, parents, "event_id"), "item_name") == expected
+    monkeypatch.setattr(sieve, "SIEVE_WORDS", 4)
+    assert tuples(incremental.without_orphans(items, parents, "event_id"), "item_name") == expected

@@ -11,6 +11,8 @@ from shoptrail.functions.times import utc_date, utc_hour
 from shoptrail.operators.incremental import without_orphans
 from shoptrail.operators.ordered import with_row_number
 from shoptrail.operators.sessions import with_session_number
+from shoptrail.operators.sieve import Sieve
+from shoptrail.runtime import DENSE_CODEC, checkpointed, staged
 from shoptrail.schemas import FACT_EVENT_ITEMS, TEXT
 from shoptrail.settings import SESSION_GAP
 
@@ -38,7 +40,7 @@ def compare_facts(stored: DataFrame, due: DataFrame) -> DataFrame:
     time isn't compared, and a fact that is kept keeps its own.
     """
     key, fact = due.columns[0], F.struct(*due.columns)
-    numbered = with_row_number(stored.select(key, "row_key", fact.alias("old")), [key], ["row_key"], "copy")
+    numbered = _with_copy_number(stored.select(key, "row_key", fact.alias("old")), key)
     paired = numbered.where("copy = 1").join(due.select(key, fact.alias("new")), key, "full")
     old, new = F.col("old"), F.col("new")
     differing = (F.when(~old[name].eqNullSafe(new[name]), name) for name in due.columns if name != "processed_at")
@@ -53,6 +55,25 @@ def compare_facts(stored: DataFrame, due: DataFrame) -> DataFrame:
     )
 
 
+def compare_item_facts(stored: DataFrame, due: DataFrame) -> DataFrame:
+    """``compare_facts`` for item facts, with only the ``event_id`` in each ``fact``.
+
+    They have no audit time, so the right ones are just those that are ``due``. Their content travels as 128 bits of
+    its SHA-256, and only facts that differ in it are compared column by column.
+    """
+    ids = F.col("event_item_id").alias("fact_id"), "event_id"
+    content = [name for name in due.columns if name not in ("event_item_id", "event_id")]
+    digest = F.unhex(F.substring(F.sha2(F.to_json(F.struct(*content)), 256), 1, 32)).alias("digest")
+
+    def compared(old: DataFrame, new: DataFrame) -> DataFrame:
+        return staged(compare_facts(old, new).withColumn("fact", F.struct("fact.event_id")), DENSE_CODEC)
+
+    by_digest = compared(stored.select(*ids, digest, "row_key"), due.select(*ids, digest))
+    updated = Sieve(by_digest.where("action = 'updated'"), ["fact_id"])
+    sides = stored.select(*ids, *content, "row_key"), due.select(*ids, *content)
+    return updated.ruled_out(by_digest).union(compared(*map(updated.passing, sides)))
+
+
 def listed_items(facts: DataFrame, facts_of_items: DataFrame) -> DataFrame:
     """The analysts' view: every item fact that names a list, with its event's time, user and session."""
     return (
@@ -75,6 +96,14 @@ def listed_items_from_silver(events: DataFrame, items: DataFrame, processed_at:
     return listed_items(event_facts(events, processed_at, gap), as_item_facts(items))
 
 
+def _with_copy_number(stored: DataFrame, key: str) -> DataFrame:
+    """Number the rows of each id by ``row_key``, as ``copy``. A row whose id has a hash of its own needs no sorting."""
+    hashed = stored.withColumn("_hash", F.xxhash64(key))
+    repeated = Sieve(checkpointed(hashed.groupBy("_hash").count().where("count > 1")), ["_hash"])
+    numbered = with_row_number(repeated.passing(hashed), [key], ["row_key"], "copy")
+    return numbered.unionByName(repeated.ruled_out(hashed).withColumn("copy", F.lit(1))).drop("_hash")
+
+
 def _as_facts(events: DataFrame, session: Column, processed_at: datetime) -> DataFrame:
     return events.select(
         "event_id",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import utc_date
 from shoptrail.models import dimensions
-from shoptrail.models.facts import compare_facts, event_facts, item_facts
+from shoptrail.models.facts import compare_facts, compare_item_facts, event_facts, item_facts
 from shoptrail.models.messages import identify_files
 from shoptrail.models.silver import delivery_records, file_records, last_load_date
 from shoptrail.operators.incremental import touched_by
@@ -21,7 +21,7 @@ from shoptrail.plans.exports import LayerExport
 from shoptrail.plans.gold import load_gold
 from shoptrail.plans.load_log import Growth, record_load, report_totals
 from shoptrail.plans.silver import events_of_messages, load_silver
-from shoptrail.runtime import new_work_folder, staged, staged_with
+from shoptrail.runtime import DENSE_CODEC, new_work_folder, staged, staged_with
 from shoptrail.schemas import LAYER_TABLES, LONG, TEXT
 from shoptrail.settings import DEFAULTS, Settings
 from shoptrail.sources.dataset import read_deliveries, read_layers, read_stored_facts, working_store
@@ -77,15 +77,17 @@ def repair_gold(
         old_events, old_items = found or store.keyed_facts()
         action = F.col("action")
         tallies = {"wrong": F.count_if(action != "kept"), "inserted": F.count_if(action == "inserted")}
-        by_event, of_events = staged_with(compare_facts(old_events, event_facts(events, load.time, gap)), **tallies)
-        by_item, of_items = staged_with(compare_facts(old_items, item_facts(items, events)), **tallies)
+        due_events, due_items = event_facts(events, load.time, gap), item_facts(items, events)
+        by_event, of_events = staged_with(compare_facts(old_events, due_events), DENSE_CODEC, **tallies)
+        by_item = compare_item_facts(old_items, due_items)
+        of_items = by_item.agg(*(tally.alias(name) for name, tally in tallies.items())).first()
         added |= {"fact_events": of_events["inserted"], "fact_event_items": of_items["inserted"]}
 
         edition = store.edition
         if found or of_events["wrong"] or of_items["wrong"]:
             new_events, new_items = store.facts_of(edition := load.id)
             new_events.append(by_event.where("action != 'deleted'").select("fact.*"))
-            new_items.append(load.id, by_item.where("action != 'deleted'").select("fact.*"))
+            new_items.append(load.id, due_items)
         for name, merge, seen in (
             ("dim_items", dimensions.merge_products, dimensions.product_sightings(events, items)),
             ("dim_users", dimensions.merge_users, dimensions.user_sessions(events, gap)),

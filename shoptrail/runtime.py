@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 from typing import Any, TypeVar
 
@@ -113,7 +114,7 @@ def checkpointed_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     return _observed(checkpointed, rows, aggregates)
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, codec: str | None = None) -> DataFrame:
     """Write ``rows`` as Parquet to a new place in the shared folder, and read them back.
 
     Unlike a checkpoint, the result has a true size and can be read by column, but Spark never cleans it up.
@@ -122,13 +123,13 @@ def staged(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_work_folder(spark, "staged")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=codec)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def staged_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def staged_with(rows: DataFrame, codec: str | None = None, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``staged`` rows, and aggregates of them that are gathered on the way."""
-    return _observed(staged, rows, aggregates)
+    return _observed(partial(staged, codec=codec), rows, aggregates)
 
 
 @contextmanager

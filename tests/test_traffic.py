@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.models import dimensions
+from shoptrail.models.facts import as_item_facts, compare_facts, compare_item_facts
 from shoptrail.operators import incremental, sieve
 from shoptrail.plans.event_facts import merge_event_facts
 from shoptrail.plans.gold import append_item_facts
@@ -99,3 +100,27 @@ def test_many_orphans_are_dropped_without_shuffling_the_rows(spark, shuffling_un
         assert tuples(incremental.without_orphans(items, parents, "event_id"), "item_name") == expected
     monkeypatch.setattr(sieve, "SIEVE_WORDS", 4)
     assert tuples(incremental.without_orphans(items, parents, "event_id"), "item_name") == expected
+
+
+def test_stored_facts_are_shuffled_once_to_be_compared(spark, shuffling_under):
+    rows = [(str(number), noise(number), number) for number in range(200)]
+    surplus = [("0", "later copy", 200), (None, "no id", 201), (None, "no id", 202)]
+    stored = spark.createDataFrame(surplus + rows, "id string, name string, row_key long")
+    due = spark.createDataFrame([row[:2] for row in rows], "id string, name string")
+    with shuffling_under(500 * WIDE):
+        found = tuples(compare_facts(stored, due), "row_key", "action")
+    assert found == [(number, "kept" if number < 200 else "deleted") for number in range(203)]
+
+
+def test_only_item_facts_that_differ_are_shuffled_whole(spark, shuffling_under):
+    items = [item(event("u", 0), "A", item_name=noise(n), item_list_index=n) for n in range(200)]
+    damaged = [items[0] | {"event_id": "other", "item_brand": ""}, items[1] | {"item_name": None}, *items[2:199]]
+    stored = as_item_facts(frame(spark, "silver_items", damaged)).withColumn("row_key", F.col("position_in_list"))
+    with shuffling_under(40 * WIDE):
+        compared = compare_item_facts(stored, as_item_facts(frame(spark, "silver_items", items)))
+    assert tuples(compared, "row_key", "action", "changed_columns") == [
+        (0, "updated", "event_id,item_brand"),
+        (1, "updated", "item_name"),
+        *((number, "kept", None) for number in range(2, 199)),
+        (None, "inserted", None),
+    ]

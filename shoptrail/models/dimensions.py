@@ -59,9 +59,24 @@ def platform_measures() -> dict[str, Measure]:
     return {"first": first_event("platform"), "last": last_event("platform")}
 
 
+def without_inner_ids(events: DataFrame, message_id: str = "message_id") -> DataFrame:
+    """Blank the ids of events that can't be their user's first or last, where ids break no tie that matters.
+
+    They would otherwise make up most of what the ``platform_measures`` shuffle.
+    """
+    if are_few(events):
+        return events
+    time = "event_timestamp"
+    spans = events.groupBy("user_id").agg(F.array(F.min(time), F.max(time)).alias(time))
+    marked = Sieve(spans.withColumn(time, F.explode(time)), ["user_id", time]).marked(events, "_at_end")
+    may_decide = F.col("_at_end") | F.col(time).isNull()
+    ids = {name: F.when(may_decide, F.col(name)) for name in (message_id, "event_id")}
+    return marked.withColumns(ids).drop("_at_end")
+
+
 def user_sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Sessions with the ``platform_measures``."""
-    return sessions(events, gap, **platform_measures())
+    """Sessions with the ``platform_measures``. Ids break ties only at a user's very first and last time."""
+    return sessions(without_inner_ids(events), gap, **platform_measures())
 
 
 def merge_users(stored: DataFrame, visits: DataFrame, *, restate: bool = False) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.keys import session_id
 from shoptrail.functions.measures import count_total
 from shoptrail.functions.times import micros, micros_between, utc_date
-from shoptrail.models.dimensions import platform_measures, user_sessions
+from shoptrail.models.dimensions import platform_measures, user_sessions, without_inner_ids
 from shoptrail.models.facts import event_facts, event_facts_without_session
 from shoptrail.operators.incremental import broadcast_bytes, fits_broadcast, still_missing, touched_by
 from shoptrail.operators.sessions import (
@@ -70,7 +70,7 @@ def merge_event_facts(
     incoming = event_facts_without_session(events, load.time)
     if tails is None:
         histories = touched_by(events, table.read(), ["user_id"], spread_by="event_id")
-        slots, found = _settled(_slots(histories.unionByName(incoming), gap))
+        slots, found = _settled(_slots(without_inner_ids(histories.unionByName(incoming), "raw_message_id"), gap))
         stored = Sieve(events, ["event_id"]).passing(table.read_partitions(event_date=found["gaining"].split()))
         incoming, missing = checkpointed_with(still_missing(stored, incoming, "event_id"), added=F.count("*"))
         found |= missing

@@ -124,3 +124,12 @@ def test_only_item_facts_that_differ_are_shuffled_whole(spark, shuffling_under):
         *((number, "kept", None) for number in range(2, 199)),
         (None, "inserted", None),
     ]
+
+
+def test_only_a_user_s_outer_events_are_shuffled_with_their_ids(spark, shuffling_under):
+    inner = [event("u", number * 4_000, message_id=noise(number)) for number in range(1, 200)]
+    tied = [event("u", time, platform=name) for time in (0, 800_000) for name in ("TV", "WEB", "ANDROID", "IOS")]
+    with shuffling_under(20 * WIDE):
+        visits = dimensions.user_sessions(frame(spark, "silver_events", inner + tied))
+        users = dimensions.merge_users(frame(spark, "dim_users", []), visits)
+        assert tuples(users, "first_platform", "last_platform", "total_sessions") == [("TV", "IOS", 201)]

@@ -10,6 +10,7 @@ from shoptrail.models.silver import event_dates, listed_rows, product_rows
 from shoptrail.operators.incremental import touched_by
 from shoptrail.operators.ordered import Side, match_as_of
 from shoptrail.operators.sessions import SLOT_KEY, with_slot
+from shoptrail.operators.sieve import Sieve
 from shoptrail.runtime import new_work_folder
 from shoptrail.schemas import DATE, INT, LIST_VIEW, LONG, MONEY_TOTAL, PRODUCT_VIEW, TEXT, TIME, record, texts
 from shoptrail.sources.dataset import read_silver
@@ -96,8 +97,10 @@ class ViewAttribution(BatchwiseJob):
         reach = with_slot(browsing.select("user_id", around), CLICK_WINDOW)
         stored = with_slot(self._touches.read_partitions(day=event_dates(reach)), CLICK_WINDOW)
         # Slots are taken whole, so a view can lack only impressions older than any it is matched with here.
-        nearby = touched_by(reach, stored, SLOT_KEY, spread_by="item_record_id")
-        self._table.upsert(_match(nearby), ["view_record_id"])
+        # For the same reason, a slot that passes the sieve by chance changes nothing.
+        nearby = Sieve(reach, SLOT_KEY).passing(stored)
+        viewed = Sieve(nearby.where(is_event(PRODUCT_VIEW)), ["user_id", "item_id"])
+        self._table.upsert(_match(viewed.passing(nearby)), ["view_record_id"])
 
     def read(self) -> DataFrame:
         """One row per view with a matching impression."""

@@ -13,6 +13,7 @@ from shoptrail.operators import incremental, sieve
 from shoptrail.plans.event_facts import merge_event_facts
 from shoptrail.plans.gold import append_item_facts
 from shoptrail.sources.store import Load, Store
+from shoptrail.streaming.engagement import ViewAttribution
 from tests.builders import at, event, frame, item, tuples
 
 WIDE = 4_000
@@ -133,3 +134,13 @@ def test_only_a_user_s_outer_events_are_shuffled_with_their_ids(spark, shuffling
         visits = dimensions.user_sessions(frame(spark, "silver_events", inner + tied))
         users = dimensions.merge_users(frame(spark, "dim_users", []), visits)
         assert tuples(users, "first_platform", "last_platform", "total_sessions") == [("TV", "IOS", 201)]
+
+
+def test_impressions_of_unviewed_products_are_shuffled_only_to_be_stored(spark, tmp_path, shuffling_under, monkeypatch):
+    monkeypatch.setattr(incremental, "MAX_BROADCAST_BYTES", 0)
+    shown, view = event("u", 0, "view_item_list"), event("u", 60)
+    items = [item(shown, str(number), item_list_name=noise(number)) for number in range(200)] + [item(view, "7")]
+    job = ViewAttribution(str(tmp_path), frame(spark, "silver_items", items))
+    with shuffling_under(500 * WIDE):
+        job.update(frame(spark, "silver_events", [shown, view]), 0)
+    assert tuples(job.read(), "item_id", "item_list_name") == [("7", noise(7))]

@@ -245,26 +245,28 @@ def _rows(source: pa.Table, rows: np.ndarray, **columns: np.ndarray | pa.Array)
 
 
 def _later_windows(segments: DataFrame, min_length: int) -> DataFrame:
-    """The spans of repeated windows. Only the first of several equal segments needs to be taken apart."""
-    distinct = staged(_first_copies(segments))
-    windows = _windows(distinct, min_length)
-    return _spans_besides(segments, distinct).union(_spans_besides(windows, _first_copies(windows)))
+    """The spans of repeated windows. Only the first of several equal segments needs to be taken apart.
 
-
-def _first_copies(passages: DataFrame) -> DataFrame:
-    return first_per_key(passages.select(*_PLACE, "bytes"), ["bytes"], _PLACE)
+    All windows repeat but the first of each kind. So a segment's spans are the runs of windows between its *stops*:
+    such first windows, and its end.
+    """
+    distinct = staged(_first_copies(segments.select(*_PLACE, "bytes"))).withColumn("segment", F.col("start"))
+    firsts = _first_copies(_windows(distinct, min_length, "segment")).select(*IDENTITY, "segment", "start")
+    ends = segments.select(*_PLACE, F.col("start") + F.length("bytes") - min_length + 1)
+    stops = firsts.union(ends).toDF(*IDENTITY, "segment", "stop")
+    previous = F.lag("stop").over(Window.partitionBy(*IDENTITY, "segment").orderBy("stop"))
+    runs = stops.withColumn("start", F.coalesce(previous + 1, "segment")).where("start < stop")
+    return runs.select(*_PLACE, (F.col("stop") - 1 + min_length).alias("end"))
 
 
-def _spans_besides(passages: DataFrame, firsts: DataFrame) -> DataFrame:
-    spans = passages.select(*_PLACE, (F.col("start") + F.length("bytes")).alias("end"))
-    # Spark takes the windows for no more than their segments, and would broadcast them.
-    return spans.join(firsts.hint("merge"), _PLACE, "left_anti")
+def _first_copies(passages: DataFrame) -> DataFrame:
+    return first_per_key(passages, ["bytes"], _PLACE)
 
 
-def _windows(segments: DataFrame, min_length: int) -> DataFrame:
+def _windows(segments: DataFrame, min_length: int, *kept: str) -> DataFrame:
     shifted = segments.withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("bytes") - min_length)))
     window = F.substring("bytes", F.col("shift") + 1, min_length)
-    return shifted.select(*IDENTITY, (F.col("start") + F.col("shift")).alias("start"), window.alias("bytes"))
+    return shifted.select(*IDENTITY, (F.col("start") + F.col("shift")).alias("start"), window.alias("bytes"), *kept)
 
 
 def _merged_by_row(starts: pa.Array, ends: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

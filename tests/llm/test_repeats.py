@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shoptrail.llm.queries import repeated_passages
-from shoptrail.llm.repeats import RepeatSearch, mark_repeats, remove_repeats, repeat_groups
+from shoptrail.llm.repeats import RepeatSearch, _with_spans, mark_repeats, remove_repeats, repeat_groups
 from shoptrail.llm.suffix_arrays import maximal_repeats
 from tests.llm import plain
 from tests.llm.corpus import frame, prose
@@ -84,3 +84,14 @@ def test_a_passage_is_one_group_with_all_its_occurrences(spark, anchor_segments)
         (len(short), {(1, len(long) + 2), (None, 3)}),
         (len(long), {(1, 1), (2, 2), (2, len(long) + 3), (3, 0)}),
     ]
+
+
+def test_near_copies_of_a_common_passage_give_spans_by_run_and_not_by_window(spark):
+    # Near copies made up for the test: each has another character replaced.
+    passage = prose("common", 200)[:400]
+    rows = [(number, f"{passage[: number * 7]}#{passage[number * 7 + 1 :]}") for number in range(50)]
+    docs, search = frame(spark, rows), RepeatSearch(anchor_segments=1)
+    assert max(len(row.start or ()) for row in _with_spans(docs, search).collect()) < 25
+    marked = mark_repeats(docs, search).collect()
+    found = {(row.doc_id, row.text): (list(map(tuple, row.repeated_spans)), row.kept_bytes) for row in marked}
+    assert found == plain.repeated_spans(rows)

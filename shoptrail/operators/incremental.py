@@ -97,6 +97,9 @@ def without_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFr
     orphans, found = checkpointed_with(orphans, size=broadcast_bytes([key]))
     if fits_broadcast(found["size"]):
         return children.join(F.broadcast(orphans), key, "left_anti")
+    # Sieves are worth their broadcasts only where they keep other columns out of the shuffle.
+    if children.columns == [key]:
+        return children.join(orphans, key, "left_anti")
     orphaned = Sieve(orphans, [key])
     known = Sieve(parents.select(F.col(key).try_cast(children.schema[key].dataType).alias(key)), [key])
     doubtful = known.passing(orphaned.passing(children))

@@ -13,7 +13,7 @@ from shoptrail.functions.measures import line_amount, money_total
 from shoptrail.functions.numbers import nearest_integer, read_as
 from shoptrail.functions.times import from_epoch, utc_date
 from shoptrail.models import messages
-from shoptrail.operators.groups import first_per_key
+from shoptrail.operators.groups import top_per_group
 from shoptrail.schemas import ITEM_FIELDS, SILVER_ITEMS, TEXT, TIME
 from shoptrail.settings import DEFAULTS
 
@@ -68,7 +68,9 @@ def first_valid_copies(records: DataFrame) -> DataFrame:
     """The record that counts for each message: its first valid file, else its earliest valid delivery."""
     precedence, content = ["is_delivery", "file_path", "received_at", "raw"], ["event", "event_timestamp"]
     candidates = records.where(messages.is_valid()).select("message_id", *precedence, *content)
-    return first_per_key(candidates, ["message_id"], precedence).select("message_id", *content)
+    # Ranking only sorts these wide rows. An aggregate would sort them too, and copy each into and out of its buffer.
+    first = top_per_group(candidates, ["message_id"], [*precedence, *content], 1, "copy_number")
+    return first.select("message_id", *content)
 
 
 def silver_events(copies: DataFrame, loaded_at: datetime) -> DataFrame:

@@ -14,15 +14,17 @@ from shoptrail.sources.store import Load, Store
 
 
 def load_silver(store: Store, records: DataFrame, load: Load, *, with_items: bool = True) -> dict[str, int]:
-    """Quarantine the invalid bronze records, then append the events and items that silver lacks.
+    """Quarantine the invalid bronze records, and append the events and items that silver lacks.
 
     Returns the rows added per table. Each step skips what is already stored, so a rerun adds nothing and a
     load that stopped between two tables is completed.
     """
     with cached(records), cached(silver.first_valid_copies(records)) as copies:
-        # The first write fills the cache. Side by side, both writes could parse the same records.
-        added = {"quarantine": store.quarantine.append_missing(records.where(~messages.is_valid()), "source")}
-        added["silver_events"] = _append_events(store, copies, load)
+        # Events go first, since their shuffle fills the cache on all cores at once. The quarantine starts by peeking
+        # at its keys, which would parse one partition, then a few, and only then the rest.
+        events = _append_events(store, copies, load)
+        rejected = store.quarantine.append_missing(records.where(~messages.is_valid()), "source")
+        added = {"quarantine": rejected, "silver_events": events}
         load.on_written("silver_events")
         if with_items:
             added["silver_items"] = _append_items(store, copies, load)

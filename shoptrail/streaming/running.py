@@ -13,6 +13,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 TRIGGER_INTERVAL = timedelta(seconds=5)
 REPLAY_BATCHES = 3
 
+# Tasks can't share a row group, so it is kept below the 4 MB from which Spark splits files.
+_INBOX_ROW_GROUP_BYTES = 2 << 20
+
 
 def triggered(stream: DataFrame, checkpoint: str, interval: timedelta | None) -> DataStreamWriter:
     """A writer that keeps its progress in ``checkpoint``. Without an interval it takes what is there and ends."""
@@ -67,6 +70,7 @@ def arrivals(table: DataFrame, inbox: str, batches: int = REPLAY_BATCHES) -> Ite
     """Add a table to ``inbox`` in parts by ``received_at``, and yield the folder as a stream after each.
 
     The parts are of about equal size and may each be many files. Rows received together stay together.
+    Where the table lies in order of arrival a part is only a few files, so each can be read by many tasks.
     """
     received = F.unix_micros("received_at")
     shares = [part / batches for part in range(batches)]
@@ -74,5 +78,5 @@ def arrivals(table: DataFrame, inbox: str, batches: int = REPLAY_BATCHES) -> Ite
     for start, end in pairwise([None, *starts[1:], None]):
         part = table if start is None else table.where(received >= start)
         part = part if end is None else part.where(received < end)
-        part.write.parquet(inbox, mode="append")
+        part.write.option("parquet.block.size", _INBOX_ROW_GROUP_BYTES).parquet(inbox, mode="append")
         yield table.sparkSession.readStream.schema(table.schema).parquet(inbox)
